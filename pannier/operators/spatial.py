@@ -1,0 +1,135 @@
+"""Exact spatial operators that compare only what lies close together."""
+
+import itertools
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pannier.functions.geo import EARTH_RADIUS_M, cartesian_m, great_circle_m
+from pannier.operators.graph import connected_components
+from pannier.operators.lookup import lookup
+from pannier.workspace import materialize
+
+_AXES = ("x", "y", "z")
+
+# Space is cut into cubes of 2**level metres. Points are pooled in the smallest; the largest span the Earth twice.
+_CELL_LEVEL, _TOP_LEVEL = 7, 25
+_CELL_DIAGONAL_M = math.sqrt(3) * 2**_CELL_LEVEL
+_SEARCH_LEVELS = list(range(_CELL_LEVEL + 2, _TOP_LEVEL + 1))
+
+# Grid cells are labelled in tiles of 2**8 by 2**8. Their ids stay in (y, x) order for any x of less than 2**30 in size.
+_TILE_BITS = 8
+_IDS_PER_ROW = 2**32
+
+
+def nearest_place(points: DataFrame, places: DataFrame, point_id: str, place_id: str) -> DataFrame:
+    """Find each point's nearest place, however far. Both frames have their id and a usable ``lat`` and ``lon``.
+
+    Returns the two ids and ``distance_m``, once per point id. Ties go to the lowest place id, and without places the
+    last two columns are null. The search runs once per occupied cell of about a hundred metres, so its cost follows
+    the area covered. Each point is then measured only against the few places that can be nearest within its cell.
+    """
+    located = points.withColumn("position", cartesian_m(F.col("lat"), F.col("lon")))
+    located = located.withColumn("cell", _cube(F.col("position"), F.lit(_CELL_LEVEL)))
+    sites = places.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")).agg(F.min(place_id).alias(place_id))
+    contenders = _contenders(located, sites).select("cell", *sites.columns)
+
+    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
+    match = F.when(F.col(place_id).isNotNull(), F.struct(distance.alias("distance_m"), place_id))
+    return (
+        lookup(located.drop("position"), materialize(contenders), "cell")
+        .groupBy(point_id)
+        .agg(F.min(match).alias("nearest"))
+        .select(point_id, f"nearest.{place_id}", "nearest.distance_m")
+    )
+
+
+def _contenders(located: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pair each occupied cell with the sites at most a cell's diagonal farther from its centre than the nearest."""
+    side = 2**_CELL_LEVEL
+    centre = F.struct(*(((_step(F.col("position")[a], side) + 0.5) * side - EARTH_RADIUS_M).alias(a) for a in _AXES))
+    cells = located.select("cell", centre.alias("centre")).distinct()
+
+    # At each level a site is listed in all eight cubes within half a side of it.
+    corners = [_cube(F.col("site"), F.col("level"), shift) for shift in itertools.product((-0.5, 0.5), repeat=3)]
+    listed = (
+        sites.withColumn("site", cartesian_m(F.col("site_lat"), F.col("site_lon")))
+        .withColumn("level", F.explode(F.lit(_SEARCH_LEVELS)))
+        .withColumn("cube", F.explode(F.array(*corners)))
+    )
+
+    def meet(searches: DataFrame, found: DataFrame) -> DataFrame:
+        # Spark doesn't count the listing's fan-out in its size estimate and would broadcast it unchecked.
+        pairs = searches.withColumn("cube", _cube(F.col("centre"), F.col("level"))).join(found.hint("shuffle_hash"), ["level", "cube"])
+        return pairs.withColumn("gap_m", F.sqrt(sum((F.col("centre")[a] - F.col("site")[a]) ** 2 for a in _AXES)))
+
+    # Any one site of a cube bounds the distance to the nearest, and so gives the level at which one cube lists them all.
+    samples = listed.groupBy("level", "cube").agg(F.min("site").alias("site"))
+    searches = (
+        meet(cells.withColumn("level", F.explode(F.lit(_SEARCH_LEVELS))), samples)
+        .groupBy("cell", "centre")
+        .agg(F.ceil(F.log2(2 * (F.min("gap_m") + _CELL_DIAGONAL_M + 1))).cast("int").alias("level"))
+    )
+    return (
+        meet(searches, listed)
+        .withColumn("least_gap_m", F.min("gap_m").over(Window.partitionBy("cell")))
+        .where(F.col("gap_m") <= F.col("least_gap_m") + _CELL_DIAGONAL_M + 1)
+    )
+
+
+def _step(coordinate: Column, side: Column | int) -> Column:
+    return F.floor((coordinate + EARTH_RADIUS_M) / side)
+
+
+def _cube(position: Column, level: Column, shift: tuple[float, ...] = (0, 0, 0)) -> Column:
+    """The number of the cube that holds ``position`` once it is moved by ``shift`` sides along each axis."""
+    side = F.call_function("shiftleft", F.lit(1), level)
+    x, y, z = (_step(position[axis] + sides * side, side) for axis, sides in zip(_AXES, shift, strict=True))
+    return (x * 2**20 + y) * 2**20 + z
+
+
+def touching_cells(cells: DataFrame) -> DataFrame:
+    """Group grid cells (``y``, ``x``) that are linked by chains of shared sides or corners.
+
+    Adds ``cluster``, a number that is equal for linked cells. Each task labels tiles of bounded size, which overlap by
+    one cell. Only the pieces that meet in an overlap are left for the distributed search.
+    """
+    tiles = [
+        F.struct(F.shiftright(F.col("y") + up, _TILE_BITS), F.shiftright(F.col("x") + right, _TILE_BITS))
+        for up, right in itertools.product((0, 1), repeat=2)
+    ]
+    placed = cells.select(
+        "*",
+        (F.col("y").cast("long") * _IDS_PER_ROW + F.col("x")).alias("_id"),
+        F.posexplode(F.array_distinct(F.array(*tiles))).alias("_copy", "_tile"),
+        (tiles[0] != tiles[-1]).alias("_is_shared"),
+    )
+    schema = placed.withColumn("node", F.col("_id")).schema
+    pieces = materialize(placed.groupBy("_tile").applyInArrow(_tile_labeller(), schema))
+
+    overlaps = pieces.where("_is_shared").select(F.min("node").over(Window.partitionBy("_id")), "node").toDF("a", "b")
+    joined = lookup(pieces.where("_copy = 0"), materialize(connected_components(overlaps)), "node")
+    return joined.select(*cells.columns, F.coalesce("component", "node").alias("cluster"))
+
+
+def _tile_labeller():
+    later_neighbours = np.array([1, _IDS_PER_ROW - 1, _IDS_PER_ROW, _IDS_PER_ROW + 1])
+
+    def label(tile: pa.Table) -> pa.Table:
+        """Add ``node``: the lowest id that each cell is linked to within the tile."""
+        tile = tile.sort_by("_id")
+        ids = tile["_id"].to_numpy()
+        wanted = ids[:, None] + later_neighbours
+        first, direction = np.nonzero(np.isin(wanted, ids))
+        second = np.searchsorted(ids, wanted[first, direction])
+        root = np.arange(len(ids))
+        while (root[first] != root[second]).any():
+            np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+            while (root != root[root]).any():
+                root = root[root]
+        return tile.append_column("node", pa.array(ids[root]))
+
+    return label
