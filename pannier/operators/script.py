@@ -18,11 +18,15 @@ from pannier.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
-# Comments, raw text, text and quoted names: the places where a semicolon doesn't end a statement.
+# Where a semicolon doesn't end a statement: in comments, raw text, text and quoted names.
 _COMMENT_OR_QUOTED = re.compile(
-    r"""(?P<comment>--[^\n]*|/\*.*?\*/)|\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`""",
-    re.DOTALL,
+    r"""(?P<comment> --[^\n]* | /\* )
+      | \b[rR]'[^']*' | \b[rR]"[^"]*"
+      | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
+      | `[^`]*`""",
+    re.DOTALL | re.VERBOSE,
 )
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
 
 
 class Statement(NamedTuple):
@@ -89,7 +93,7 @@ def run_sql_script(
 
 def split_statements(script: str) -> list[Statement]:
     """Cut a script at the semicolons outside comments and quotes. A script that opens with ``BEGIN`` stays whole."""
-    outline = _COMMENT_OR_QUOTED.sub(lambda found: (" " if found["comment"] else "?") * len(found[0]), script)
+    outline = _outline(script)
     pieces = r"\S.*" if re.match(r"\s*(\w+\s*:\s*)?BEGIN\b", outline, re.IGNORECASE) else r"[^;\s][^;]*"
     return [
         Statement(
@@ -101,6 +105,25 @@ def split_statements(script: str) -> list[Statement]:
     ]
 
 
+def _outline(script: str) -> str:
+    """The script at its own length, with comments blanked out and quoted text overwritten."""
+    parts, position = [], 0
+    while found := _COMMENT_OR_QUOTED.search(script, position):
+        end = _end_of_comment(script, found.start()) if found[0] == "/*" else found.end()
+        parts += script[position : found.start()], (" " if found["comment"] else "?") * (end - found.start())
+        position = end
+    return "".join(parts) + script[position:]
+
+
+def _end_of_comment(script: str, start: int) -> int:
+    depth = 0
+    for bracket in _COMMENT_BRACKET.finditer(script, start):
+        depth += 1 if bracket[0] == "/*" else -1
+        if depth == 0:
+            return bracket.end()
+    raise ValueError("The script has a comment that is never closed.")
+
+
 def _read_script(spark: SparkSession, path: str | Path) -> str:
     if re.match(r"\w+:/", str(path)):
         return StoragePath(spark, str(path)).read_text().replace("\r\n", "\n")

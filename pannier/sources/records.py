@@ -20,8 +20,8 @@ from pannier.functions.fields import has_value, parse_field
 LINE_SCHEMA = "line STRING"
 CORRUPT_LINE = "corrupt_line"
 
-# Under this setting the last of a repeated JSON key counts; otherwise the line is corrupt. Spark reads it when a job
-# starts, so it has to hold while the parsed rows are computed.
+# Under this setting the last of a repeated JSON key counts; otherwise the line is corrupt. Spark reads it while it
+# plans, so it has to hold from the call of the parser until the job has started.
 LAST_JSON_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": True}
 
 

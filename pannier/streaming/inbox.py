@@ -12,7 +12,6 @@ from pannier.frames import Schema
 from pannier.operators.merge import KeyedTable
 from pannier.session import settings
 from pannier.sources.files import FileGlob
-from pannier.sources.records import LAST_JSON_KEY_WINS
 
 # A query keeps the settings that it was started under. State lives on the executors' disks rather than their heaps,
 # and only its changes go to the checkpoint.
@@ -22,7 +21,6 @@ _QUERY_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-    **LAST_JSON_KEY_WINS,
 }
 
 

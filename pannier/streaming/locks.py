@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pannier.functions.geo import is_usable_position
 from pannier.operators.merge import KeyedTable, id_segments
-from pannier.sources.records import LINE_SCHEMA, good_records, parse_json_lines
+from pannier.session import settings
+from pannier.sources.records import LAST_JSON_KEY_WINS, LINE_SCHEMA, good_records, parse_json_lines
 from pannier.sources.tables import LOCK_MESSAGE_SCHEMA
 from pannier.streaming.inbox import Inbox
 
@@ -37,5 +38,6 @@ def last_known_state(messages: DataFrame) -> DataFrame:
 
 def stream_bike_last_state(spark: SparkSession, inbox: Inbox, table: str) -> StreamingQuery:
     """Start keeping ``table`` current with each bike's ``last_known_state``, passing over invalid lines."""
-    messages = good_records(parse_json_lines(inbox.read(spark, LINE_SCHEMA, "text"), LOCK_MESSAGE_SCHEMA))
-    return inbox.merge_into(last_known_state(messages), bike_state_table(table))
+    with settings(spark, LAST_JSON_KEY_WINS):
+        messages = good_records(parse_json_lines(inbox.read(spark, LINE_SCHEMA, "text"), LOCK_MESSAGE_SCHEMA))
+        return inbox.merge_into(last_known_state(messages), bike_state_table(table))
