@@ -99,7 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pannier", description="Load files, run SQL scripts and export the results.")
     parser.add_argument("--master", help="the Spark master; by default as configured for spark-submit")
     parser.add_argument("--conf", **pairs, help="a Spark setting")
-    parser.add_argument("--metastore", action="store_true", help="keep tables in the Hive metastore between commands")
+    parser.add_argument(
+        "--metastore",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="keep tables in the Hive metastore, so that they outlive the command",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run) -> argparse.ArgumentParser:

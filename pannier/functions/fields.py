@@ -4,8 +4,6 @@ Spark's casts are generous: they trim, accept ``1e3`` and ``2024-06`` and cut su
 the written form of its type and fit it, or it gives null.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The two spellings of null in a delimited file.
@@ -39,21 +37,14 @@ def written_form(data_type: T.DataType) -> str:
     return f"\\A(?:{form})\\z"
 
 
-def has_value(field: Column) -> Column:
-    """True unless the field spells null."""
-    return ~field.isin(*NULL_MARKERS)
-
-
-def parse_field(field: Column, data_type: T.DataType) -> Column:
-    """The field's value; null if it spells null, isn't of the type's form or doesn't fit the type."""
-    if isinstance(data_type, T.StringType):
-        return F.when(has_value(field), field)
-    return F.when(field.rlike(written_form(data_type)), field.try_cast(data_type))
+def spells_null_sql(field: str) -> str:
+    """SQL that is true if the text ``field`` stands for null."""
+    markers = ", ".join(f"r'{marker}'" for marker in NULL_MARKERS)
+    return f"{field} IN ({markers})"
 
 
 def parse_field_sql(field: str, data_type: T.DataType) -> str:
-    """``parse_field`` as a SQL expression."""
+    """SQL for the value of the text ``field``; null if it spells null, isn't of the type's form or doesn't fit it."""
     if isinstance(data_type, T.StringType):
-        markers = ", ".join(f"r'{marker}'" for marker in NULL_MARKERS)
-        return f"if({field} IN ({markers}), NULL, {field})"
+        return f"if({spells_null_sql(field)}, NULL, {field})"
     return f"if({field} RLIKE r'{written_form(data_type)}', try_cast({field} AS {data_type.simpleString()}), NULL)"

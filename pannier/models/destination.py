@@ -1,12 +1,11 @@
 """A guess at where a hire will end, made when it starts.
 
-Riders keep returning to a few stations of their own, and each station feeds a few others. The model has one list of
-favourite destinations per rider, per start station and per pair of the two. Each list votes for its entries with their
-share of its trips, and the stations with the most votes are the prediction.
+Riders keep returning to a few stations of their own, and each station feeds a few others. The model is a list of
+favourite destinations for each rider and for each start station. A hire's two lists vote for their entries with the
+entry's share of the list's trips, and the stations with the most votes are the prediction.
 """
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,19 +15,13 @@ from pannier.functions.times import wall_clock
 from pannier.models import DEFAULT_CUTOFF
 from pannier.operators.lookup import lookup
 from pannier.reports.common import between_known_stations, stations_as
-from pannier.sources.tables import Tables, distinct_trips
+from pannier.sources.tables import Tables, distinct_trips, read_table
 from pannier.workspace import materialize
 
+VOTERS = ("rider_id", "start_station_id")
 
-class Voter(NamedTuple):
-    """The favourites per value of ``key``. ``prior_trips`` are added to a list's own, so a short history says less."""
-
-    key: str
-    weight: float
-    prior_trips: int
-
-
-VOTERS = (Voter("habit", 1.0, 12), Voter("rider_id", 1.0, 4), Voter("start_station_id", 1.0, 4))
+# Imagined trips that are added to each list's own, so that a short history says less.
+PRIOR_TRIPS = 4
 
 
 def destination_prediction(
@@ -36,41 +29,49 @@ def destination_prediction(
 ) -> DataFrame:
     """For each station-to-station trip from ``cutoff`` on, its true end station and the likeliest ones, best first.
 
-    Only trips before ``cutoff`` are learned from. Where they suggest too few stations, the busiest fill the list.
+    Only trips before ``cutoff`` are learned from. Where they suggest too few stations, those that are most popular
+    overall fill the list.
     """
-    is_past = (F.col("started_at") < wall_clock(cutoff)).alias("is_past")
-    trips = distinct_trips(spark, tables, "rider_id", "start_station_id", "end_station_id", is_past)
-    habit = F.concat(F.col("rider_id").cast("string"), F.lit(" from "), F.col("start_station_id").cast("string"))
-    trips = between_known_stations(trips, tables)
-    history = materialize(trips.where("is_past").groupBy("rider_id", "start_station_id", "end_station_id").count())
 
-    hires = ballots = trips.where("NOT is_past").withColumn("habit", habit)
+    def station_trips(where: Column) -> DataFrame:
+        return between_known_stations(distinct_trips(spark, tables, *VOTERS, "end_station_id", where=where), tables)
+
+    is_later = F.col("started_at") >= wall_clock(cutoff)
+    favourites = materialize(_favourites(station_trips(~is_later), guesses))
+
+    hires, census = station_trips(is_later), read_table(spark, tables, "trips").where(is_later)
     for voter in VOTERS:
-        favourites = materialize(_favourites(history.withColumn("habit", habit), voter, guesses))
-        ballots = lookup(ballots, favourites, voter.key, census=hires)
+        lists = favourites.where(F.col(voter).isNotNull()).select(voter, F.col("votes").alias(f"{voter}_votes"))
+        hires = lookup(hires, lists, voter, census=census)
 
-    arrivals = union_all([history, stations_as(spark, tables, "end_station_id")]).groupBy("end_station_id").agg(F.sum("count").alias("trips"))
-    busiest = [row.end_station_id for row in arrivals.orderBy(F.desc("trips"), "end_station_id").take(guesses)]
-    votes = F.flatten(F.array_compact(F.array(*(f"{voter.key}_votes" for voter in VOTERS))))
-    ranked = F.array_distinct(F.concat(_by_total_vote(F.col("votes")), F.lit(busiest).cast("array<bigint>")))
-    return ballots.withColumn("votes", votes).select("trip_id", "end_station_id", F.slice(ranked, 1, guesses).alias("predicted"))
+    votes = F.flatten(F.array_compact(F.array(*(f"{voter}_votes" for voter in VOTERS))))
+    fillers = _most_popular(favourites, stations_as(spark, tables, "station"), guesses)
+    ranked = F.array_distinct(F.concat(_by_total_vote(F.col("votes")), F.lit(fillers).cast("array<bigint>")))
+    predicted = F.slice(ranked, 1, guesses).alias("predicted")
+    return hires.withColumn("votes", votes).select("trip_id", "end_station_id", predicted)
 
 
-def _favourites(history: DataFrame, voter: Voter, length: int) -> DataFrame:
-    """Each key's most frequent destinations with their votes. A key has at most one row per station to sort."""
-    per_key = Window.partitionBy(voter.key)
-    vote = voter.weight * F.col("trips") / (F.sum("trips").over(per_key) + voter.prior_trips)
+def _favourites(trips: DataFrame, length: int) -> DataFrame:
+    """One row of ``votes`` per rider and per start station. A list has at most one entry per station to sort."""
+    one_list = Window.partitionBy(*VOTERS)
+    place = F.row_number().over(one_list.orderBy(F.desc("count"), "end_station_id"))
     return (
-        history.where(F.col(voter.key).isNotNull())
-        .groupBy(voter.key, F.col("end_station_id").alias("station"))
-        .agg(F.sum("count").alias("trips"))
-        .withColumns({"vote": vote, "place": F.row_number().over(per_key.orderBy(F.desc("trips"), "station"))})
+        trips.groupingSets([[voter, "end_station_id"] for voter in VOTERS], *VOTERS, "end_station_id")
+        .count()
+        .withColumns({"vote": F.col("count") / (F.sum("count").over(one_list) + PRIOR_TRIPS), "place": place})
         .where(F.col("place") <= length)
-        .groupBy(voter.key)
-        .agg(F.collect_list(F.struct("station", "vote")).alias(f"{voter.key}_votes"))
+        .groupBy(*VOTERS)
+        .agg(F.collect_list(F.struct(F.col("end_station_id").alias("station"), "vote")).alias("votes"))
     )
 
 
+def _most_popular(favourites: DataFrame, stations: DataFrame, count: int) -> list[int]:
+    """The ``count`` stations that are on the lists of the most start stations."""
+    mentions = favourites.where("start_station_id IS NOT NULL").select(F.explode("votes.station").alias("station"))
+    ranking = union_all([stations, mentions]).groupBy("station").count().orderBy(F.desc("count"), "station")
+    return [row.station for row in ranking.take(count)]
+
+
 def _by_total_vote(votes: Column) -> Column:
     """The stations named in ``votes``, those with the greatest total first and ties going to the lowest id."""
 

@@ -76,21 +76,19 @@ def load_feed(spark: SparkSession, feed: Feed) -> LoadReport:
     base, matching = str(files.base), files.names()
     if not matching and not feed.optional:
         raise FileNotFoundError(f"No file matches {feed.files}.")
+
+    table = GuardedTable(spark, feed.table)
+    new_paths = {f"{base}/{name}": name for name in matching}
+    for note in table.notes():
+        for path in note["paths"]:
+            new_paths.pop(path, None)
+    new, known = list(new_paths.values()), sorted(set(matching) - set(new_paths.values()))
+
     with settings(spark, LAST_JSON_KEY_WINS):
-        records = _read_records(files, feed, matching)
-        accepted, rejected = records.drop(CORRUPT_LINE).schema, records.select(SOURCE_FILE, CORRUPT_LINE).schema
-        table = GuardedTable(spark, feed.table, accepted, rejected)
-
-        new_paths = {f"{base}/{name}": name for name in matching}
-        for note in table.notes():
-            for path in note["paths"]:
-                new_paths.pop(path, None)
-        new, known = list(new_paths.values()), sorted(set(matching) - set(new_paths.values()))
+        records = _read_records(files, feed, new)
+        table.declare(records.drop(CORRUPT_LINE).schema, records.select(SOURCE_FILE, CORRUPT_LINE).schema)
         if not new:
             return LoadReport(feed.table, new, known)
-        if known:
-            records = _read_records(files, feed, new)
-
         with table.stage(records, F.col(CORRUPT_LINE).isNotNull()) as staged:
             findings = (feed.table, new, known, staged.accepted_rows, staged.rejected_rows)
             if feed.strict and staged.rejected_rows:

@@ -13,21 +13,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Find, in one scan without a shuffle, a short list that includes every key with over half a partition's rows."""
+    share = max(0.5 / _shuffle_partitions(rows), SMALLEST_HOT_SHARE)
+    return rows.select(key).dropna().freqItems([key], support=share).first()[0]
+
+
 def lookup(facts: DataFrame, master: DataFrame, key: str, how: str = "left", census: DataFrame | None = None) -> DataFrame:
     """Join ``facts`` to ``master``, which has at most one row per ``key``; ``how`` is ``left`` or ``inner``.
 
     A master table of checked size is broadcast. A larger one is joined by shuffle, with the facts of null and hot keys
     salted over all partitions and only the hot keys' master rows replicated. The hot keys are counted in ``census``,
-    if that is a cheaper source of the key column than ``facts``; they affect the balance, never the result.
+    if that is a cheaper source of the key column than ``facts``; they affect the balance, never the result. A
+    stream cannot be counted beforehand, so all its keys are treated as hot.
     """
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = (facts if census is None else census).select(key).dropna()
-    hot_keys = keys.freqItems([key], support=max(0.5 / salts, SMALLEST_HOT_SHARE)).first()[0]
-    is_hot = F.col(key).isin(hot_keys)
+    salts = _shuffle_partitions(facts)
+    is_hot = F.lit(True) if facts.isStreaming else F.col(key).isin(hot_keys(facts if census is None else census, key))
     # The salt depends on the row alone, so a task that is run again sends each row where it went the first time.
     salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0).cast("long")))
     return facts.withColumn("_salt", salt).join(master.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

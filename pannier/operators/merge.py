@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.operators.lookup import fits_broadcast
 from pannier.session import DYNAMIC_OVERWRITE, settings
 from pannier.sources.stores import Table, WarehouseTable
 
@@ -69,8 +70,20 @@ class KeyedTable:
         self.declare(changes)
         touched = [row[SEGMENT] for row in rows.select(SEGMENT).distinct().collect()] if existed else []
         stored = spark.table(self.name).where(F.col(SEGMENT).isin(touched))
-        merged = greatest_per_key(stored.unionByName(rows), [*self.key, SEGMENT])
-        writer = F.pmod(F.xxhash64(*self.key), F.lit(WRITERS_PER_SEGMENT))
-        clustered = merged.withColumn("_writer", writer).hint("rebalance", SEGMENT, "_writer").drop("_writer")
         with settings(spark, DYNAMIC_OVERWRITE):
-            clustered.write.insertInto(self.name, overwrite=True)
+            self._merged(stored, rows).write.insertInto(self.name, overwrite=True)
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = rows.select(F.struct(*self.key).alias("_key"))
+        if fits_broadcast(stored) or not fits_broadcast(keys):
+            return self._winners(stored.unionByName(rows))
+        # Few changes to a large table: the rows that they don't concern are copied without being shuffled.
+        keys, has_key = F.broadcast(keys), F.struct(*self.key) == F.col("_key")
+        contested = stored.join(keys, has_key, "left_semi").unionByName(rows)
+        return stored.join(keys, has_key, "left_anti").unionByName(self._winners(contested))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """Each key's greatest row, gathered so that a segment is written by several tasks but not by all."""
+        winners = greatest_per_key(rows, [*self.key, SEGMENT])
+        writer = F.pmod(F.xxhash64(*self.key), F.lit(WRITERS_PER_SEGMENT))
+        return winners.withColumn("_writer", writer).hint("rebalance", SEGMENT, "_writer").drop("_writer")

@@ -13,11 +13,13 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from pannier.frames import union_all
 from pannier.sources.storage import StoragePath
 from pannier.sources.stores import WarehouseTable
 
@@ -30,6 +32,11 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def read_with_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Everything that was loaded, accepted or not. A column that only one of the two tables has is null elsewhere."""
+    return union_all([spark.table(table), spark.table(quarantine_of(table))])
+
+
 def latest_load_id(spark: SparkSession, table: str) -> int:
     """The ``load_id`` of the table's newest load, or 0 if it has none."""
     partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
@@ -46,13 +53,18 @@ class StagedLoad:
 
 
 class GuardedTable:
-    """The table ``name`` with the columns ``accepted``, and its quarantine with the columns ``rejected``."""
+    """The table ``name`` and its quarantine."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._table, self._quarantine = _LoadedTable(spark, name), _LoadedTable(spark, quarantine_of(name))
 
-    def __init__(self, spark: SparkSession, name: str, accepted: StructType, rejected: StructType):
-        self._table = _LoadedTable(spark, name, accepted)
-        self._quarantine = _LoadedTable(spark, quarantine_of(name), rejected)
-        # Finishes a load that was committed by a run that stopped before it could tell the catalog.
-        self._register(self._table.load_ids())
+    def declare(self, accepted: StructType, rejected: StructType) -> None:
+        """Get the two tables ready for a load, with the columns ``accepted`` and ``rejected``."""
+        self._table.declare(accepted)
+        self._quarantine.declare(rejected)
+        # The last run may have stopped between committing its load and telling the catalog.
+        if load_ids := self._table.load_ids():
+            self._register(load_ids[-1])
 
     def notes(self) -> Iterator[dict]:
         """The notes of all published loads, oldest first."""
@@ -79,30 +91,34 @@ class GuardedTable:
         (accepted / _NOTE_FILE).write_text(json.dumps(note or {}))
         rejected.rename(self._quarantine.partition(load_id))
         accepted.rename(self._table.partition(load_id))
-        self._register([load_id])
+        self._register(load_id)
         return load_id
 
-    def _register(self, load_ids: list[int]) -> None:
-        if load_ids:
-            self._quarantine.register(load_ids)
-            self._table.register(load_ids)
+    def _register(self, load_id: int) -> None:
+        self._quarantine.register(load_id)
+        self._table.register(load_id)
 
 
 class _LoadedTable:
     """A warehouse table with one partition per load."""
 
-    def __init__(self, spark: SparkSession, name: str, columns: StructType):
-        table = WarehouseTable(name, partition_by=(LOAD_ID,))
-        table.declare(spark, StructType([*columns, StructField(LOAD_ID, IntegerType())]))
-        self._spark, self._name, self.folder = spark, name, table.location(spark)
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._table = spark, WarehouseTable(name, partition_by=(LOAD_ID,))
+
+    @cached_property
+    def folder(self) -> StoragePath:
+        return self._table.location(self._spark)
+
+    def declare(self, columns: StructType) -> None:
+        self._table.declare(self._spark, StructType([*columns, StructField(LOAD_ID, IntegerType())]))
 
     def partition(self, load_id: int) -> StoragePath:
         return self.folder / f"{LOAD_ID}={load_id}"
 
     def load_ids(self) -> list[int]:
-        parts = (entry.name.partition("=") for entry in self.folder.entries())
+        entries = self.folder.entries() if self._table.exists(self._spark) else []
+        parts = (entry.name.partition("=") for entry in entries)
         return sorted(int(value) for column, _, value in parts if column == LOAD_ID)
 
-    def register(self, load_ids: list[int]) -> None:
-        partitions = " ".join(f"PARTITION ({LOAD_ID} = {load_id})" for load_id in load_ids)
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+    def register(self, load_id: int) -> None:
+        self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {load_id})")

@@ -1,12 +1,16 @@
 """The service's feeds and nightly batches. Hand a batch to ``run_batch``; ``*_files`` arguments are globs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pannier.frames import small_frame
 from pannier.functions.sql import FIELD_READERS, register_functions
-from pannier.operators.feeds import Feed
+from pannier.operators.feeds import DeliveryRefused, Feed
 from pannier.operators.land import Landing, land_files
 from pannier.operators.script import run_sql_script
-from pannier.plans.batch import Batch
+from pannier.plans.batch import Batch, run_batch
 from pannier.scripts import script_path
 from pannier.sources.storage import StoragePath
 from pannier.sources.stores import Store
@@ -48,6 +52,24 @@ def gated_delivery_batch(trip_files: str, database: str, sink: Store) -> Batch:
     return Batch(database=database, feeds=[feed], scripts=[script_path("day_lines")], sink=sink)
 
 
+def run_gated_deliveries(spark: SparkSession, drops: Mapping[int, str], database: str, sink: Store) -> DataFrame:
+    """Work off a backlog of deliveries, given as globs by number, going on after any that is refused.
+
+    Returns per ``drop_no`` the ``outcome`` (published or refused), its ``good_lines`` and ``bad_lines``, and
+    ``sink_lines``, the lines that the sink's table accounts for afterwards.
+    """
+    published, log = sink.table("day_lines"), []
+    for drop_no, trip_files in sorted(drops.items()):
+        try:
+            load, outcome = run_batch(spark, gated_delivery_batch(trip_files, database, sink)).loads[0], "published"
+        except DeliveryRefused as refusal:
+            load, outcome = refusal.report, "refused"
+        sink_lines = published.read(spark).agg(F.sum("line_count")).first()[0] if published.exists(spark) else None
+        log.append((drop_no, outcome, load.good_lines, load.bad_lines, sink_lines or 0))
+    schema = "drop_no INT, outcome STRING, good_lines BIGINT, bad_lines BIGINT, sink_lines BIGINT"
+    return small_frame(spark, log, schema)
+
+
 def bike_activity_batch(trip_files: str, lock_files: str, database: str, sink: Store) -> Batch:
     """Publishes ``bike_activity``, which sets each bike's trips beside the messages of its lock."""
     feeds = [trip_feed(trip_files), lock_feed(lock_files)]

@@ -16,14 +16,20 @@ READING_LIFETIME = timedelta(hours=2)
 
 def area_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips, distinct riders and fares by start station, with subtotals per district and city and a grand total."""
-    trips = with_start_station(distinct_trips(spark, tables, "start_station_id", "rider_id", "fare"), tables, "city", "district")
+    # The rollup copies each row four times, so the trips are first summed as far as the distinct count allows.
+    habits = (
+        distinct_trips(spark, tables, "start_station_id", "rider_id", "fare")
+        .groupBy("start_station_id", "rider_id")
+        .agg(F.count("*").alias("trips"), F.sum("fare").alias("fare"))
+    )
     level = F.get(F.lit(["station", "district", "city", "total"]), F.bit_count(F.grouping_id()))
     return (
-        trips.withColumnRenamed("start_station_id", "station_id")
+        with_start_station(habits, tables, "city", "district")
+        .withColumnRenamed("start_station_id", "station_id")
         .rollup("city", "district", "station_id")
         .agg(
             level.alias("area_level"),
-            F.count("*").alias("trips"),
+            F.sum("trips").alias("trips"),
             F.count_distinct("rider_id").alias("riders"),
             money_total("fare").alias("total_fare"),
         )

@@ -1,8 +1,11 @@
 -- Usage reports straight from landed files, counting each trip in its latest revision.
 -- Reads: landed_trips. Leaves: rpt_hourly_demand, rpt_ride_lengths, rpt_channels.
 
-DROP TABLE IF EXISTS landed_facts;
-CREATE TABLE landed_facts USING parquet AS
+CREATE TABLE IF NOT EXISTS landed_facts (
+    trip_date DATE, hour_of_day INT, ride_length STRING, channel STRING, trips BIGINT, fares DECIMAL(18, 2)
+) USING parquet;
+
+INSERT OVERWRITE landed_facts
 SELECT CAST(latest.started_at AS DATE) AS trip_date,
        hour(latest.started_at) AS hour_of_day,
        CASE WHEN latest.ended_at - latest.started_at > INTERVAL 60 MINUTES THEN 'over 60 min'
@@ -21,22 +24,25 @@ FROM (
 )
 GROUP BY ALL;
 
-DROP TABLE IF EXISTS rpt_hourly_demand;
-CREATE TABLE rpt_hourly_demand USING parquet AS
-SELECT trip_date || ' ' || lpad(hour_of_day, 2, '0') AS group_key,
-       sum(trips) AS trips,
-       CAST(sum(fares) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS rpt_hourly_demand (
+    group_key STRING, trips BIGINT, total_fare DECIMAL(18, 2)
+) USING parquet;
+
+INSERT OVERWRITE rpt_hourly_demand
+SELECT trip_date || ' ' || lpad(hour_of_day, 2, '0'), sum(trips), sum(fares)
 FROM landed_facts
 GROUP BY ALL;
 
-DROP TABLE IF EXISTS rpt_ride_lengths;
-CREATE TABLE rpt_ride_lengths USING parquet AS
-SELECT ride_length AS group_key, sum(trips) AS trips, CAST(sum(fares) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS rpt_ride_lengths LIKE rpt_hourly_demand;
+
+INSERT OVERWRITE rpt_ride_lengths
+SELECT ride_length, sum(trips), sum(fares)
 FROM landed_facts
 GROUP BY ALL;
 
-DROP TABLE IF EXISTS rpt_channels;
-CREATE TABLE rpt_channels USING parquet AS
-SELECT channel AS group_key, sum(trips) AS trips, CAST(sum(fares) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS rpt_channels LIKE rpt_hourly_demand;
+
+INSERT OVERWRITE rpt_channels
+SELECT channel, sum(trips), sum(fares)
 FROM landed_facts
 GROUP BY ALL;

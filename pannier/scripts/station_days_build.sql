@@ -1,12 +1,13 @@
 -- Builds trips and fares per day and start station from the trips received so far, stored by day.
 -- Takes: received_before. Reads: trips. Leaves: station_days.
 
-DROP TABLE IF EXISTS station_days;
-CREATE TABLE station_days (
+SET spark.sql.sources.partitionOverwriteMode=static;
+
+CREATE TABLE IF NOT EXISTS station_days (
     start_station_id BIGINT, trips BIGINT, total_fare DECIMAL(18, 2), refreshed BOOLEAN, trip_date DATE
 ) USING parquet PARTITIONED BY (trip_date);
 
-INSERT INTO station_days
+INSERT OVERWRITE station_days
 SELECT /*+ REBALANCE(trip_date) */ start_station_id, count(*), coalesce(sum(fare), 0), false, trip_date
 FROM (
     SELECT DISTINCT trip_id, CAST(started_at AS DATE) AS trip_date, start_station_id, fare

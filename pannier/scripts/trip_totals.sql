@@ -2,8 +2,11 @@
 -- Reads: trip_records, stations. Leaves: by_day, by_station, by_city.
 
 -- The three reports share the one shuffle that settles corrections. Ties go to the greatest fields, left to right.
-DROP TABLE IF EXISTS current_trips;
-CREATE TABLE current_trips USING parquet AS
+CREATE TABLE IF NOT EXISTS current_trips (
+    rider_id BIGINT, start_station_id BIGINT, trip_date DATE, fare DECIMAL(8, 2)
+) USING parquet;
+
+INSERT OVERWRITE current_trips
 SELECT latest.rider_id, latest.start_station_id, CAST(latest.started_at AS DATE) AS trip_date, latest.fare
 FROM (
     SELECT max(struct(revision, rider_id, bike_id, start_station_id, end_station_id,
@@ -12,30 +15,26 @@ FROM (
     GROUP BY trip_id
 );
 
-DROP TABLE IF EXISTS by_day;
-CREATE TABLE by_day USING parquet AS
-SELECT CAST(trip_date AS STRING) AS group_key,
-       count(*) AS trips,
-       count(DISTINCT rider_id) AS riders,
-       CAST(coalesce(sum(fare), 0) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS by_day (
+    group_key STRING, trips BIGINT, riders BIGINT, total_fare DECIMAL(18, 2)
+) USING parquet;
+
+INSERT OVERWRITE by_day
+SELECT CAST(trip_date AS STRING), count(*), count(DISTINCT rider_id), coalesce(sum(fare), 0)
 FROM current_trips
 GROUP BY trip_date;
 
-DROP TABLE IF EXISTS by_station;
-CREATE TABLE by_station USING parquet AS
-SELECT CAST(start_station_id AS STRING) AS group_key,
-       count(*) AS trips,
-       count(DISTINCT rider_id) AS riders,
-       CAST(coalesce(sum(fare), 0) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS by_station LIKE by_day;
+
+INSERT OVERWRITE by_station
+SELECT CAST(start_station_id AS STRING), count(*), count(DISTINCT rider_id), coalesce(sum(fare), 0)
 FROM current_trips
 GROUP BY start_station_id;
 
-DROP TABLE IF EXISTS by_city;
-CREATE TABLE by_city USING parquet AS
-SELECT city AS group_key,
-       count(*) AS trips,
-       count(DISTINCT rider_id) AS riders,
-       CAST(coalesce(sum(fare), 0) AS DECIMAL(18, 2)) AS total_fare
+CREATE TABLE IF NOT EXISTS by_city LIKE by_day;
+
+INSERT OVERWRITE by_city
+SELECT city, count(*), count(DISTINCT rider_id), coalesce(sum(fare), 0)
 FROM current_trips
 LEFT JOIN stations ON station_id = start_station_id
 GROUP BY city;

@@ -11,15 +11,17 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pannier.sources.files import Options
+from pannier.sources.storage import StoragePath
 from pannier.sources.stores import Store, Table
-from pannier.workspace import unique_name
+from pannier.workspace import scratch_folder, unique_name
 
 URL_SETTING = "spark.pannier.jdbc.url"
 STAGING_ATTEMPTS = 3
@@ -35,20 +37,28 @@ _RENAME_BY_KIND = {
 
 @dataclass(frozen=True)
 class Slices:
-    """How to divide a read: ``count`` ranges of ``column``. Rows outside the bounds or with a null arrive too."""
+    """How to divide a read: into ``count`` equal ranges of the integer ``column`` between its expected bounds."""
 
     column: str
-    lower: int | str
-    upper: int | str
+    lower: int
+    upper: int
     count: int
 
+    def conditions(self, quoted_column: str) -> list[str]:
+        """SQL conditions of which every row meets exactly one, also if it is null or outside the bounds."""
+        cuts = sorted({self.lower + (self.upper - self.lower) * step // self.count for step in range(1, self.count)})
+        if not cuts:
+            return ["1 = 1"]
+        between = (f"{quoted_column} >= {low} AND {quoted_column} < {high}" for low, high in pairwise(cuts))
+        return [f"({quoted_column} < {cuts[0]} OR {quoted_column} IS NULL)", *between, f"{quoted_column} >= {cuts[-1]}"]
+
 
 @dataclass(frozen=True)
 class Database(Store):
     """The default schema of a JDBC connection.
 
-    ``options`` are Spark's JDBC options, such as ``user`` and ``batchsize``. At most ``connections`` tasks use the
-    database at a time.
+    ``options`` are Spark's JDBC options, such as ``user`` and ``batchsize``. ``connections`` is the number of
+    slices in a read, and the most tasks in a write.
     """
 
     url: str = field(repr=False)
@@ -72,9 +82,9 @@ class Database(Store):
             folds_to_upper = connection.getMetaData().storesUpperCaseIdentifiers()
         return sorted(name.lower() if folds_to_upper else name for name in names)
 
-    def spark_options(self) -> dict:
+    def spark_options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer."""
-        return {
+        options = {
             "url": self.url,
             "preferTimestampNTZ": True,
             "fetchsize": 10_000,
@@ -83,12 +93,13 @@ class Database(Store):
             "pushDownPredicate": self.kind != "derby",
             **self.options,
         }
+        return {name: str(value) for name, value in options.items()}
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[JavaObject]:
         """Open a connection for one transaction, which is committed only if the block ends without an error."""
         jvm = spark._jvm
-        given = {name: str(value) for name, value in self.spark_options().items()} | {"dbtable": "unused"}
+        given = self.spark_options() | {"dbtable": "unused"}
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(given))
         with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
@@ -123,7 +134,10 @@ class Database(Store):
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
-    """A table of a relational database. Without ``slices`` it is read in ranges of its first integer column."""
+    """A table of a relational database. Without ``slices`` it is read in ranges of its first integer column.
+
+    A slice that turns out to hold several times its share of the rows is cut again along another integer column.
+    """
 
     database: Database
     name: str
@@ -140,18 +154,21 @@ class JdbcTable(Table):
         return self.name.lower() in map(str.lower, self.database.table_names(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        slices = self.slices or self._even_slices(spark)
-        if slices is None:
-            return self._reader(spark).load()
-        return self._reader(spark).load(
-            partitionColumn=slices.column, lowerBound=slices.lower, upperBound=slices.upper, numPartitions=slices.count
-        )
+        whole = self._scan(spark)
+        integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
+        if not (self.slices or integers):
+            return whole
+        slices = self.slices or self._even_slices(spark, integers[0], self.database.connections)
+        conditions = self._conditions(spark, slices)
+        if others := [name for name in integers if name != slices.column]:
+            conditions = self._without_heavy_slices(spark, conditions, others[0])
+        return self._scan(spark, conditions)
 
     def apply_changes(self, changes: DataFrame, key: str, is_deleted: str) -> None:
         """Send only the changes to the database, which applies them in one transaction."""
         spark = changes.sparkSession
         quoted_key, flag = self.database.quoted(spark, key), self.database.quoted(spark, is_deleted)
-        columns = self._reader(spark).load().columns
+        columns = self._scan(spark).columns
         with self._staged(changes.select(*columns, F.col(is_deleted).cast("int"))) as staged:
             self.database.execute(
                 spark,
@@ -160,18 +177,18 @@ class JdbcTable(Table):
                 f"{self._insert_from(spark, staged, columns)} WHERE {flag} = 0",
             )
 
+    def _create(self, rows: DataFrame) -> None:
+        with self._staged(rows) as staged:
+            self.database.execute(rows.sparkSession, self._rename_from(staged))
+
     def _replace(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         with self._staged(rows) as staged:
-            rename = _RENAME_BY_KIND.get(self.database.kind, _USUAL_RENAME).format(old=staged, new=self.name)
-            if not self.exists(spark):
-                statements = [rename]
-            elif self._reader(spark).load().dtypes == rows.dtypes:
-                # Refilling keeps the table's indexes and grants.
-                statements = [f"DELETE FROM {self.name}", self._insert_from(spark, staged, rows.columns)]
+            # Refilling keeps the table's indexes and grants, so it is dropped only if its columns change.
+            if self._scan(spark).dtypes == rows.dtypes:
+                self.database.execute(spark, f"DELETE FROM {self.name}", self._insert_from(spark, staged, rows.columns))
             else:
-                statements = [f"DROP TABLE {self.name}", rename]
-            self.database.execute(spark, *statements)
+                self.database.execute(spark, f"DROP TABLE {self.name}", self._rename_from(staged))
 
     def _append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staged:
@@ -202,25 +219,45 @@ class JdbcTable(Table):
         names = self.database.quoted(spark, *columns)
         return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staged}"
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**self.database.spark_options(), dbtable=self.name)
-
-    def _even_slices(self, spark: SparkSession) -> Slices | None:
-        for column in self._reader(spark).load().schema:
-            if isinstance(column.dataType, IntegralType):
-                name = self.database.quoted(spark, column.name)
-                lower, upper = self.database.integers(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name}")
-                return Slices(column.name, lower, upper, self.database.connections)
-        return None
+    def _rename_from(self, staged: str) -> str:
+        return _RENAME_BY_KIND.get(self.database.kind, _USUAL_RENAME).format(old=staged, new=self.name)
+
+    def _scan(self, spark: SparkSession, conditions: list[str] | None = None) -> DataFrame:
+        """Read with one task per condition, or with a single task."""
+        options = self.database.spark_options()
+        return spark.read.jdbc(self.database.url, self.name, predicates=conditions, properties=options)
+
+    def _conditions(self, spark: SparkSession, slices: Slices) -> list[str]:
+        return slices.conditions(self.database.quoted(spark, slices.column))
+
+    def _even_slices(self, spark: SparkSession, column: str, count: int, where: str = "1 = 1") -> Slices:
+        name = self.database.quoted(spark, column)
+        lower, upper = self.database.integers(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name} WHERE {where}")
+        return Slices(column, lower, upper, count)
+
+    def _without_heavy_slices(self, spark: SparkSession, conditions: list[str], column: str) -> list[str]:
+        tallies = ", ".join(f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions)
+        sizes = self.database.integers(spark, f"SELECT {tallies} FROM {self.name}")
+        balanced = []
+        for condition, size in zip(conditions, sizes, strict=True):
+            shares = round(size * len(sizes) / max(sum(sizes), 1))
+            if shares > 1:
+                parts = self._conditions(spark, self._even_slices(spark, column, shares, condition))
+                balanced += (f"{condition} AND {part}" for part in parts)
+            else:
+                balanced.append(condition)
+        return balanced
 
 
 def session_database(spark: SparkSession) -> Database:
     """The database named in ``spark.pannier.jdbc.url``.
 
-    A local session without that setting gets a new in-memory Derby database, which lives inside Spark's own process.
+    A local session without that setting gets a new Derby database, which runs inside Spark's own process.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    return Database(f"jdbc:derby:memory:{unique_name('store')};create=true")
+    scheme, _, folder = str(StoragePath(spark, scratch_folder(spark, "store"))).partition(":")
+    place = folder if scheme == "file" else f"memory:{unique_name('store')}"
+    return Database(f"jdbc:derby:{place};create=true")

@@ -5,17 +5,14 @@ Each parser takes a frame with a ``line`` column. It returns the frame's other c
 columns. A column declared ``NOT NULL`` must have a value. Blank lines give no row.
 """
 
-import operator
 import re
-from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pannier.frames import Schema, as_struct
-from pannier.functions.fields import has_value, parse_field
+from pannier.functions.fields import parse_field_sql, spells_null_sql
 
 LINE_SCHEMA = "line STRING"
 CORRUPT_LINE = "corrupt_line"
@@ -28,11 +25,11 @@ LAST_JSON_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": True}
 def parse_delimited(lines: DataFrame, schema: Schema, sep: str = ",") -> DataFrame:
     """Cut each line at every ``sep``, without quoting or trimming. A good line has one valid field per column."""
     columns = as_struct(schema)
-    fields = {column.name: F.get("_fields", place) for place, column in enumerate(columns)}
-    record = F.struct(*(parse_field(fields[column.name], column.dataType).alias(column.name) for column in columns))
-    parsed = _non_blank(lines).withColumn("_fields", F.split("line", re.escape(sep))).withColumn("_record", record)
-    all_read = _all(F.col("_record")[name].isNotNull() | ~has_value(field) for name, field in fields.items())
-    return _sort_out(parsed, lines.columns, columns, (F.size("_fields") == len(columns)) & all_read)
+    fields = {name: f"get(_fields, {place})" for place, name in enumerate(columns.names)}
+    record = _struct({column.name: parse_field_sql(fields[column.name], column.dataType) for column in columns})
+    parsed = _non_blank(lines).withColumn("_fields", F.split("line", re.escape(sep)))
+    checks = [f"(_record.`{name}` IS NOT NULL OR {spells_null_sql(field)})" for name, field in fields.items()]
+    return _sort_out(parsed, lines.columns, columns, record, [f"size(_fields) = {len(columns)}", *checks])
 
 
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
@@ -44,81 +41,79 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     columns = as_struct(schema)
     # The JSON parser stops after one value. Inside a list it has to go on to the closing mark, which is found in
     # second place only if the line is exactly one value. A line cannot fake the mark, as it is the line's own hash.
-    mark = F.xxhash64("line")
-    listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), mark.cast("string"), F.lit("]")))
-    is_one_value = F.try_variant_get("_listed", "$[1]", "bigint") == mark
-    record, conforms = _from_members(F.col("_members"), columns)
-    parsed = (
-        _non_blank(lines)
-        .withColumn("_listed", listed)
-        .withColumn("_members", F.try_variant_get("_listed", "$[0]", _members_ddl(columns)))
-        .withColumn("_record", record)
-    )
-    return _sort_out(parsed, lines.columns, columns, is_one_value & conforms)
+    parsed = _non_blank(lines).selectExpr("*", "try_parse_json('[' || line || ',' || xxhash64(line) || ']') AS _json")
+    checks = [
+        "try_variant_get(_json, '$[1]', 'bigint') = xxhash64(line)",
+        "_record IS NOT NULL",
+        _nothing_lost("_record", "_json", "$[0]", columns),
+    ]
+    return _sort_out(parsed, lines.columns, columns, _json_value("_json", "$[0]", columns), checks)
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
     """Keep the good lines of a parser's output."""
     # A plain filter would be pushed below the projections and parse each line again for every column it checks.
-    record = F.struct(*(name for name in parsed.columns if name != CORRUPT_LINE))
-    return parsed.select(F.inline(F.when(F.col(CORRUPT_LINE).isNull(), F.array(record))))
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return parsed.selectExpr(f"inline(if({CORRUPT_LINE} IS NULL, array(struct(* EXCEPT ({CORRUPT_LINE}))), NULL))")
 
 
 def _non_blank(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.where(~line.isin("", "\r")).withColumn("line", without_return)
-
-
-def _sort_out(parsed: DataFrame, given: list[str], columns: T.StructType, conforms: Column) -> DataFrame:
-    record, is_good = F.col("_record"), F.col("_is_good")
-    is_complete = _all(record[column.name].isNotNull() for column in columns if not column.nullable)
-    return parsed.withColumn("_is_good", F.coalesce(conforms & is_complete, F.lit(False))).select(
-        *(name for name in given if name != "line"),
-        *(F.when(is_good, record[name]).alias(name) for name in columns.names),
-        F.when(~is_good, F.col("line")).alias(CORRUPT_LINE),
+    without_return = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return lines.where(r"line NOT IN ('', '\r')").withColumn("line", without_return)
+
+
+def _sort_out(parsed: DataFrame, given: list[str], columns: T.StructType, record: str, checks: list[str]) -> DataFrame:
+    """Compute ``record`` once as ``_record``, and keep it for the lines that pass all ``checks``."""
+    required = [f"_record.`{column.name}` IS NOT NULL" for column in columns if not column.nullable]
+    return (
+        parsed.selectExpr("*", f"{record} AS _record")
+        .selectExpr("*", f"({' AND '.join(checks + required)}) IS TRUE AS _is_good")
+        .selectExpr(
+            *(f"`{name}`" for name in given if name != "line"),
+            *(f"if(_is_good, _record.`{name}`, NULL) AS `{name}`" for name in columns.names),
+            f"if(_is_good, NULL, line) AS {CORRUPT_LINE}",
+        )
     )
 
 
-def _members_ddl(columns: T.StructType) -> str:
-    return "struct<" + ", ".join(f"`{name}`: variant" for name in columns.names) + ">"
-
-
-def _from_members(members: Column, columns: T.StructType) -> tuple[Column, Column]:
-    decoded = {column.name: _from_variant(members[column.name], column.dataType) for column in columns}
-    record = F.struct(*(value.alias(name) for name, (value, _) in decoded.items()))
-    return F.when(members.isNotNull(), record), members.isNotNull() & _all(fits for _, fits in decoded.values())
+def _struct(members: dict[str, str]) -> str:
+    return "struct(" + ", ".join(f"{value} AS `{name}`" for name, value in members.items()) + ")"
 
 
-def _from_variant(variant: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """Return the JSON value as ``data_type``, and whether it is absent, null or truly of that type."""
-    if isinstance(data_type, T.StructType):
-        value, fits = _from_members(F.try_variant_get(variant, "$", _members_ddl(data_type)), data_type)
-    elif isinstance(data_type, T.ArrayType):
-        items = F.try_variant_get(variant, "$", "array<variant>")
-        value = F.transform(items, lambda item: _from_variant(item, data_type.elementType)[0])
-        fits = items.isNotNull() & F.forall(items, lambda item: _from_variant(item, data_type.elementType)[1])
-    else:
-        value = _scalar_from_variant(variant, data_type)
-        fits = value.isNotNull()
-    return value, fits | variant.isNull() | F.is_variant_null(variant)
+def _json_value(variant: str, path: str, data_type: T.DataType) -> str:
+    """SQL for the value at ``path`` in a variant. Any part that isn't written as its type is null."""
 
+    def read_as(ddl: str) -> str:
+        return f"try_variant_get({variant}, '{path}', '{ddl}')"
 
-def _scalar_from_variant(variant: Column, data_type: T.DataType) -> Column:
-    written_as = F.schema_of_variant(variant)
+    written_as = f"schema_of_variant({read_as('variant')})"
     match data_type:
+        case T.StructType():
+            members = {one.name: _json_value(variant, f'{path}["{one.name}"]', one.dataType) for one in data_type}
+            return f"if({read_as('struct<>')} IS NULL, NULL, {_struct(members)})"
+        case T.ArrayType(elementType=item_type):
+            return f"transform({read_as('array<variant>')}, item -> {_json_value('item', '$', item_type)})"
         case T.IntegralType():
-            is_right_kind = written_as == "BIGINT"
+            is_right_kind = f"{written_as} = 'BIGINT'"
         case T.FractionalType():
-            is_right_kind = F.substring_index(written_as, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        case T.BooleanType():
-            is_right_kind = written_as == "BOOLEAN"
-        case T.StringType():
-            is_right_kind = written_as == "STRING"
+            is_right_kind = f"substring_index({written_as}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+        case T.BooleanType() | T.StringType():
+            is_right_kind = f"{written_as} = '{data_type.simpleString().upper()}'"
+        case _:
+            return parse_field_sql(_json_value(variant, path, T.StringType()), data_type)
+    return f"if({is_right_kind}, {read_as(data_type.simpleString())}, NULL)"
+
+
+def _nothing_lost(value: str, variant: str, path: str, data_type: T.DataType) -> str:
+    """SQL that is true if ``value``, as made by ``_json_value``, is null only where the JSON is absent or null."""
+    match data_type:
+        case T.StructType():
+            members = ((f"{value}.`{one.name}`", variant, f'{path}["{one.name}"]', one.dataType) for one in data_type)
+            parts_are_whole = " AND ".join(_nothing_lost(*member) for member in members)
+        case T.ArrayType(elementType=item_type):
+            items = f"try_variant_get({variant}, '{path}', 'array<variant>')"
+            is_whole = _nothing_lost("got", "item", "$", item_type)
+            parts_are_whole = f"NOT array_contains(zip_with({value}, {items}, (got, item) -> {is_whole}), false)"
         case _:
-            return parse_field(_scalar_from_variant(variant, T.StringType()), data_type)
-    return F.when(is_right_kind, F.try_variant_get(variant, "$", data_type.simpleString()))
+            parts_are_whole = "true"
+    written = f"try_variant_get({variant}, '{path}', 'variant')"
+    return f"if({value} IS NULL, {written} IS NULL OR is_variant_null({written}), {parts_are_whole})"

@@ -1,6 +1,7 @@
 """The two ends of a transfer. A *store* holds tables by name: a warehouse database, a folder or a SQL database."""
 
 import json
+import secrets
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pannier.session import settings
 from pannier.sources.files import Options, read_options, write_options
 from pannier.sources.storage import StoragePath
 from pannier.workspace import materialize
@@ -30,9 +32,13 @@ class Table(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows that the table holds now."""
 
+    @abstractmethod
+    def _create(self, rows: DataFrame) -> None:
+        """Create the table, which is absent, with ``rows``."""
+
     @abstractmethod
     def _replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content, creating it if need be."""
+        """Make ``rows`` the whole content of the existing table."""
 
     @abstractmethod
     def _append(self, rows: DataFrame) -> None:
@@ -42,15 +48,17 @@ class Table(ABC):
         """Write ``rows``, creating the table if it is absent. ``mode`` says what happens to an existing one."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; choose from {', '.join(WRITE_MODES)}.")
-        if mode == "overwrite" or not self.exists(rows.sparkSession):
+        if not self.exists(rows.sparkSession):
+            self._create(rows)
+        elif mode == "overwrite":
             self._replace(rows)
-        elif mode == "errorifexists":
-            raise WriteRefused(f"{self} exists already.")
-        else:
+        elif mode == "append":
             stored = self.read(rows.sparkSession)
             if self._layout(stored) != self._layout(rows):
                 raise WriteRefused(f"{self} has the columns {self._layout(stored)}, not {self._layout(rows)}.")
             self._append(rows.select(*(f"`{name}`" for name in stored.columns)))
+        else:
+            raise WriteRefused(f"{self} exists already.")
 
     def apply_changes(self, changes: DataFrame, key: str, is_deleted: str) -> None:
         """Insert, replace or, where the column ``is_deleted`` is true, remove rows. ``changes`` has one row per key."""
@@ -79,6 +87,11 @@ def _clustered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _own_work_folder() -> dict[str, int]:
+    # Writes to a folder share one work folder by default, so an append would also commit what a killed job left there.
+    return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+
+
 @dataclass(frozen=True)
 class WarehouseTable(Table):
     """A Parquet table in Spark's catalog."""
@@ -109,12 +122,19 @@ class WarehouseTable(Table):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         return StoragePath(spark, details["Location"])
 
+    def _create(self, rows: DataFrame) -> None:
+        self._save(rows, "errorifexists")
+
     def _replace(self, rows: DataFrame) -> None:
-        writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.saveAsTable(self.name, format="parquet", mode="overwrite")
+        self._save(rows, "overwrite")
 
     def _append(self, rows: DataFrame) -> None:
-        _clustered(rows, self.partition_by).write.insertInto(self.name)
+        with settings(rows.sparkSession, _own_work_folder()):
+            _clustered(rows, self.partition_by).write.insertInto(self.name)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        writer.saveAsTable(self.name, format="parquet", mode=mode)
 
 
 @dataclass(frozen=True)
@@ -158,6 +178,10 @@ class FileTable(Table):
             reader = reader.schema(StructType.fromJson(json.loads(schema_file.read_text())))
         return reader.load(self.path)
 
+    def _create(self, rows: DataFrame) -> None:
+        self._save(rows, "append")
+        self._schema_file(rows.sparkSession).write_text(rows.schema.json())
+
     def _replace(self, rows: DataFrame) -> None:
         self._save(rows, "overwrite")
         self._schema_file(rows.sparkSession).write_text(rows.schema.json())
@@ -166,7 +190,7 @@ class FileTable(Table):
         self._save(rows, "append")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        options = write_options(self.format, self.options) | {"partitionOverwriteMode": "static"}
+        options = write_options(self.format, self.options) | _own_work_folder() | {"partitionOverwriteMode": "static"}
         writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.options(**options).save(self.path, format=self.format, mode=mode)
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: a folder as their source, a way to start and resume, and removal of repeats."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pannier.frames import Schema
 from pannier.operators.merge import KeyedTable
-from pannier.session import settings
+from pannier.session import runs_on_one_machine, settings
 from pannier.sources.files import FileGlob
 
 # A query keeps the settings that it was started under. State lives on the executors' disks rather than their heaps,
@@ -46,13 +47,13 @@ class Inbox:
 
     def append_to(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Start adding each of the stream's rows exactly once to a warehouse table."""
-        with settings(rows.sparkSession, _QUERY_SETTINGS):
+        with _query_settings(rows.sparkSession):
             return self._writer(rows).toTable(table, format="parquet")
 
     def merge_into(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Start merging the changed rows of a streaming aggregate into ``table``. A repeated batch does no harm."""
         table.declare(rows)
-        with settings(rows.sparkSession, _QUERY_SETTINGS):
+        with _query_settings(rows.sparkSession):
             return self._writer(rows).outputMode("update").foreachBatch(lambda batch, _: _merge_batch(batch, table)).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -74,6 +75,14 @@ def first_sightings(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
 
 
+def _query_settings(spark: SparkSession) -> AbstractContextManager:
+    # Each shuffle partition gets a state store of its own, and Spark's default of 200 is too many for one machine.
+    partitions = "spark.sql.shuffle.partitions"
+    if runs_on_one_machine(spark) and spark.conf.get(partitions, None) is None:
+        return settings(spark, _QUERY_SETTINGS | {partitions: spark.sparkContext.defaultParallelism})
+    return settings(spark, _QUERY_SETTINGS)
+
+
 def _merge_batch(batch: DataFrame, table: KeyedTable) -> None:
     # A merge reads its changes twice, and the stateful steps that produce them should run once.
     batch.persist()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pannier.functions.times import time_slot
 from pannier.functions.values import money_total
+from pannier.operators.lookup import lookup
 from pannier.operators.merge import KeyedTable
 from pannier.sources.tables import SCHEMAS
 from pannier.streaming.inbox import Inbox, first_sightings
@@ -29,9 +30,9 @@ def stream_district_departures(spark: SparkSession, inbox: Inbox, stations: Data
     No trip is too late to count: its two windows are updated and merged into the table again.
     """
     trips = inbox.read(spark, SCHEMAS["trips"], "parquet").where("started_at IS NOT NULL")
+    trips = trips.selectExpr("trip_id", "start_station_id AS station_id", "started_at", "fare")
     departures = (
-        first_sightings(trips.selectExpr("trip_id", "start_station_id AS station_id", "started_at", "fare"), "trip_id")
-        .join(stations.select("station_id", "city", "district"), "station_id", "left")
+        lookup(first_sightings(trips, "trip_id"), stations.select("station_id", "city", "district"), "station_id")
         .groupBy("city", "district", F.window("started_at", "1 hour", "30 minutes"))
         .agg(F.count("*").alias("departures"), money_total("fare").alias("total_fare"))
         .selectExpr("city", "district", "window.start AS window_start", "departures", "total_fare")

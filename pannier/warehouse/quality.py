@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.frames import union_all
 from pannier.operators.audit import profile_columns
 from pannier.operators.lookup import lookup
-from pannier.operators.quarantine import LOAD_ID, GuardedTable, quarantine_of
+from pannier.operators.quarantine import LOAD_ID, GuardedTable, read_with_quarantine
 from pannier.sources.tables import Tables, read_table
 from pannier.workspace import scratch_database
 
@@ -32,11 +31,12 @@ def validate_trips(spark: SparkSession, tables: Tables, database: str | None = N
     judged = checked.select(*trips.columns, "copies", _verdict().alias("verdict"))
 
     name = f"{database or scratch_database(spark, 'validation')}.clean_trips"
-    table = GuardedTable(spark, name, judged.drop("verdict").schema, judged.schema)
+    table = GuardedTable(spark, name)
+    table.declare(accepted=judged.drop("verdict").schema, rejected=judged.schema)
     with table.stage(judged, is_rejected=F.col("verdict") != "ok") as staged:
         load_id = table.publish(staged)
-    stored = union_all([spark.table(name).withColumn("verdict", F.lit("ok")), spark.table(quarantine_of(name))])
-    return stored.where(F.col(LOAD_ID) == load_id).select("trip_id", "verdict", "copies")
+    stored = read_with_quarantine(spark, name).where(F.col(LOAD_ID) == load_id)
+    return stored.select("trip_id", "verdict", "copies").fillna({"verdict": "ok"})
 
 
 def _verdict() -> Column:

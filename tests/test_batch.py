@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from pannier import DeliveryRefused, FileTable, Folder, Landing, ScriptFailed, TransferFailed, run_batch
+from pannier import FileTable, Folder, Landing, ScriptFailed, TransferFailed, run_batch
 from pannier.frames import small_frame
 from pannier.operators.merge import KeyedTable
 from pannier.plans import nightly
@@ -68,16 +68,9 @@ def test_a_run_that_stopped_after_its_load_is_finished_by_the_next(spark, databa
 
 
 def test_a_refused_delivery_leaves_the_sink_alone(spark, database, inbox, sink):
-    def run(drop: str):
-        return run_batch(spark, nightly.gated_delivery_batch(f"{inbox}/{drop}/*.*", database, sink))
-
-    write_files(inbox, {"1/a.csv": line(1) + line(2, fare="n/a"), "2/a.csv": line(3) * 2 + "\n", "3/a.csv": "?\n"})
-    with pytest.raises(DeliveryRefused):
-        run("1")
-    assert sink.table_names(spark) == []
-    run("2")
-    with pytest.raises(DeliveryRefused):
-        run("3")
+    write_files(inbox, {"1/a.csv": line(1) + line(2, fare="n/a"), "2/a.csv": line(3) * 2 + "\n", "10/a.csv": "?\n"})
+    log = nightly.run_gated_deliveries(spark, {n: f"{inbox}/{n}/*.*" for n in (10, 1, 2)}, database, sink)
+    assert log.collect() == [(1, "refused", 1, 1, 0), (2, "published", 2, 0, 2), (10, "refused", 0, 1, 2)]
     assert bag(sink.table("day_lines").read(spark)) == bag([(JUNE_1, 2)])
 
 

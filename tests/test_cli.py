@@ -45,7 +45,7 @@ insert overwrite table rpt_totals select name, sum(amount) from sales join items
 def test_a_batch_file_runs_night_after_night_in_separate_processes(spark, tmp_path):
     def run() -> subprocess.CompletedProcess:
         environment = os.environ | {"HOME_FOLDER": str(tmp_path), "PYTHONPATH": str(Path(pannier.__file__).parents[1])}
-        command = [sys.executable, "-m", "pannier", "--master", "local[2]", "--metastore", "run", "batch.toml"]
+        command = [sys.executable, "-m", "pannier", "--master", "local[2]", "run", "batch.toml"]
         return subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
 
     write_files(tmp_path, {"batch.toml": BATCH, "totals.sql": HIVE_STYLE_SCRIPT})

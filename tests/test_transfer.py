@@ -57,6 +57,21 @@ def test_append_matches_columns_by_name_and_overwrite_may_change_them(spark, any
     assert bag(sink.read(spark)) == bag([("x",)])
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_an_append_ignores_what_a_killed_job_left_behind(spark, database, tmp_path, in_catalog):
+    sink = Warehouse(database).table("numbers") if in_catalog else FileTable(str(tmp_path))
+    sink.write(spark.range(1))
+    folder = sink.location(spark) if in_catalog else tmp_path
+    spark.range(50).write.parquet(f"{folder}/_temporary/0/task_202401010000_0001_m_000000")
+    sink.write(spark.range(1), "append")
+    assert sink.read(spark).count() == 2
+
+
+def test_creating_a_table_in_a_folder_removes_nothing_from_it(spark, tmp_path):
+    FileTable(str(write_files(tmp_path, {".keep": ""}))).write(spark.range(1))
+    assert (tmp_path / ".keep").exists()
+
+
 def test_unknown_modes_and_transfers_in_place_are_rejected(spark, source, tmp_path):
     with pytest.raises(ValueError, match="write mode"):
         transfer_table(spark, source, FileTable(str(tmp_path)), "replace")
@@ -73,6 +88,14 @@ def test_slices_divide_an_import_without_changing_it(spark, database, slices):
     assert bag(transfer_table(spark, stored, Warehouse(database).table("numbers"))) == bag(rows)
 
 
+def test_a_slice_with_a_hot_value_is_cut_again(spark):
+    rows = spark.range(3000).selectExpr("nullif(id, 6) AS id", "if(id % 2 = 0, 101, nullif(id % 999, 7)) AS station")
+    stored = session_database(spark).table("hires", Slices("station", 200, 800, 8))
+    stored.write(rows)
+    assert bag(stored.read(spark)) == bag(rows)
+    assert max(bag(stored.read(spark).select(F.spark_partition_id())).values()) < 3000 / 5
+
+
 def test_a_failed_job_leaves_a_database_table_as_it_was(spark):
     store = session_database(spark)
     store.table("numbers").write(spark.range(3))
