@@ -45,13 +45,16 @@ def station_demand_forecast(
         where=F.col("started_at") < wall_clock(cutoff + hours * HOUR),
     )
     departures = materialize(
-        lookup(trips, stations, "station_id", "inner").groupBy("city", "station_id", "hour_start").agg(F.count("*").alias("actual"))
+        lookup(trips, stations, "station_id", "inner")
+        .groupBy("city", "station_id", "hour_start")
+        .agg(F.count("*").alias("actual"))
     )
     is_past = F.col("hour_start") < wall_clock(cutoff)
     coming_hours = F.explode(F.sequence(wall_clock(cutoff), wall_clock(cutoff + (hours - 1) * HOUR), F.lit(HOUR)))
 
     history = departures.where(is_past)
-    city_hours = union_all([_past_hours(history).where(is_past), stations.select("city").distinct().withColumn("hour_start", coming_hours)])
+    future = stations.select("city").distinct().withColumn("hour_start", coming_hours)
+    city_hours = union_all([_past_hours(history).where(is_past), future])
     city_demand = _fit(_with_features(city_hours, read_table(spark, tables, "weather_readings")))
     return (
         _station_shares(stations, history)
@@ -64,16 +67,18 @@ def station_demand_forecast(
 
 def _past_hours(history: DataFrame) -> DataFrame:
     """Departures per city and hour, with zeros for the quiet hours of each day on which the city was in service."""
-    start_of_day = midnight("hour_start")
-    all_hours = F.explode(F.sequence(F.col("day"), F.col("day") + 23 * HOUR, F.lit(HOUR))).alias("hour_start")
-    quiet = history.select("city", start_of_day.alias("day")).distinct().select("city", all_hours, F.lit(0).alias("actual"))
+    days = history.select("city", midnight("hour_start").alias("day")).distinct()
+    all_hours = F.explode(F.sequence(F.col("day"), F.col("day") + 23 * HOUR, F.lit(HOUR)))
+    quiet = days.select("city", all_hours.alias("hour_start"), F.lit(0).alias("actual"))
     return union_all([history, quiet]).groupBy("city", "hour_start").agg(F.sum("actual").alias("observed"))
 
 
 def _with_features(city_hours: DataFrame, readings: DataFrame) -> DataFrame:
-    hourly = readings.select("city", hour_start("observed_at").alias("hour_start"), "observed_at", "reading_id", "sky", "temp_c")
+    key = ["city", "hour_start"]
+    readings = readings.withColumn("hour_start", hour_start("observed_at"))
+    weather = greatest_per_key(readings.select(*key, "observed_at", "reading_id", "sky", "temp_c"), key)
     weekday = F.weekday(date_of("hour_start"))
-    return city_hours.join(greatest_per_key(hourly, ["city", "hour_start"]), ["city", "hour_start"], "left").withColumns(
+    return city_hours.join(weather, key, "left").withColumns(
         {
             "weekday": weekday,
             "is_weekend": weekday >= 5,
@@ -103,9 +108,5 @@ def _fit(city_hours: DataFrame) -> DataFrame:
 
 def _station_shares(stations: DataFrame, history: DataFrame) -> DataFrame:
     weight = (F.zeroifnull(F.sum("actual")) + PRIOR_TRIPS_PER_STATION).alias("weight")
-    return (
-        union_all([stations, history])
-        .groupBy("city", "station_id")
-        .agg(weight)
-        .select("city", "station_id", (F.col("weight") / F.sum("weight").over(Window.partitionBy("city"))).alias("share"))
-    )
+    weights = union_all([stations, history]).groupBy("city", "station_id").agg(weight)
+    return weights.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("city")))

@@ -35,14 +35,13 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         if searching == searched:
             break
 
-    at_root = F.col("at_root")
-    return pointers.select("node", F.when(at_root, F.col("target")).alias("root"), F.when(at_root, F.col("steps")).alias("depth"))
+    return pointers.selectExpr("node", "if(at_root, target, NULL) AS root", "if(at_root, steps, NULL) AS depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge (``a``, ``b``) joins to another with its ``component``'s lowest node.
 
-    Each pass hangs every node under its lowest neighbour and contracts the resulting trees. The nodes that still have
+    Each pass hangs every node under its lowest neighbour and collapses the resulting trees. The nodes that still have
     an edge at least halve every second pass, however long the chains are.
     """
     edges, remaining = materialize_counted(_undirected(edges.select("a", "b")))

@@ -1,4 +1,4 @@
-"""Transfer jobs kept as small JSON files in a folder, where people can review and edit them.
+"""Transfer jobs kept as small JSON files in a folder, where people can read and edit them.
 
 A job file looks like ``{"source": "by_day", "sink": "daily_trips", "mode": "overwrite"}``; the mode is optional.
 """

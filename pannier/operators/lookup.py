@@ -19,7 +19,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return rows.select(key).dropna().freqItems([key], support=share).first()[0]
 
 
-def lookup(facts: DataFrame, master: DataFrame, key: str, how: str = "left", census: DataFrame | None = None) -> DataFrame:
+def lookup(
+    facts: DataFrame, master: DataFrame, key: str, how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to ``master``, which has at most one row per ``key``; ``how`` is ``left`` or ``inner``.
 
     A master table of checked size is broadcast. A larger one is joined by shuffle, with the facts of null and hot keys
@@ -35,7 +37,8 @@ def lookup(facts: DataFrame, master: DataFrame, key: str, how: str = "left", cen
     # The salt depends on the row alone, so a task that is run again sends each row where it went the first time.
     salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0).cast("long")))
-    return facts.withColumn("_salt", salt).join(master.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    facts, master = facts.withColumn("_salt", salt), master.withColumn("_salt", every_salt)
+    return facts.join(master, [key, "_salt"], how).drop("_salt")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

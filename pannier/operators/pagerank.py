@@ -33,7 +33,8 @@ def pagerank(
     """
     edges = materialize(edges)
     outgoing = union_all([nodes.select("node"), edges.selectExpr("source AS node", "weight")])
-    nodes, node_count = materialize_counted(outgoing.groupBy("node").agg(F.zeroifnull(F.sum("weight")).alias("out_weight")))
+    out_weight = F.zeroifnull(F.sum("weight")).alias("out_weight")
+    nodes, node_count = materialize_counted(outgoing.groupBy("node").agg(out_weight))
     moves = lookup(edges, nodes.withColumnRenamed("node", "source"), "source", "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
     )
@@ -49,7 +50,9 @@ def pagerank(
     return lookup(nodes, scores, "node", "inner")
 
 
-def _rank_with_shipped_scores(nodes: DataFrame, moves: DataFrame, largest_change: float, most_steps: int) -> DataFrame | None:
+def _rank_with_shipped_scores(
+    nodes: DataFrame, moves: DataFrame, largest_change: float, most_steps: int
+) -> DataFrame | None:
     """Step without any shuffle, extrapolating between steps. Returns None if that fails to converge."""
     spark = nodes.sparkSession
     ids = nodes.select("node").toArrow().sort_by("node")

@@ -34,7 +34,8 @@ def nearest_place(points: DataFrame, places: DataFrame, point_id: str, place_id:
     """
     located = points.withColumn("position", cartesian_m(F.col("lat"), F.col("lon")))
     located = located.withColumn("cell", _cube(F.col("position"), F.lit(_CELL_LEVEL)))
-    sites = places.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")).agg(F.min(place_id).alias(place_id))
+    by_position = places.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
+    sites = by_position.agg(F.min(place_id).alias(place_id))
     contenders = _contenders(located, sites).select("cell", *sites.columns)
 
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
@@ -62,11 +63,12 @@ def _contenders(located: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
     def meet(searches: DataFrame, found: DataFrame) -> DataFrame:
+        searches = searches.withColumn("cube", _cube(F.col("centre"), F.col("level")))
         # Spark doesn't count the listing's fan-out in its size estimate and would broadcast it unchecked.
-        pairs = searches.withColumn("cube", _cube(F.col("centre"), F.col("level"))).join(found.hint("shuffle_hash"), ["level", "cube"])
+        pairs = searches.join(found.hint("shuffle_hash"), ["level", "cube"])
         return pairs.withColumn("gap_m", F.sqrt(sum((F.col("centre")[a] - F.col("site")[a]) ** 2 for a in _AXES)))
 
-    # Any one site of a cube bounds the distance to the nearest, and so gives the level at which one cube lists them all.
+    # Any one site bounds the distance to the nearest, and so gives a level at which one cube lists all contenders.
     samples = listed.groupBy("level", "cube").agg(F.min("site").alias("site"))
     searches = (
         meet(cells.withColumn("level", F.explode(F.lit(_SEARCH_LEVELS))), samples)

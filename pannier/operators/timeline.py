@@ -73,7 +73,9 @@ def merge_intervals(
     return fuse(fuse(rows.withColumn("_slice", time_slot(start, SLICE)), [*key, "_slice"]), key)
 
 
-def as_of(events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str], name: str) -> DataFrame:
+def as_of(
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str], name: str
+) -> DataFrame:
     """Give each event its key's last change at or before ``event_time``, as the struct column ``name``, or null.
 
     ``order`` ranks the changes: their time, then any tie-breakers. Events with a null key find no change.

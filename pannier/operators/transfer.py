@@ -52,7 +52,9 @@ def transfer_table(spark: SparkSession, source: Table, sink: Table, mode: str =
     return sink.read(spark)
 
 
-def derive_jobs(spark: SparkSession, source: Store, pattern: str = "*", mode: str = "errorifexists") -> list[TransferJob]:
+def derive_jobs(
+    spark: SparkSession, source: Store, pattern: str = "*", mode: str = "errorifexists"
+) -> list[TransferJob]:
     """Make one job, in name order, for each table that matches a pattern such as ``rpt_*|by_day``."""
     choices = pattern.lower().split("|")
     names = (name for name in source.table_names(spark) if any(fnmatchcase(name.lower(), one) for one in choices))
@@ -90,9 +92,8 @@ def transfer_tables(
 def nested_to_json(rows: DataFrame) -> DataFrame:
     """For sinks that take only flat columns: turn each list, map or struct column ``x`` into the text ``x_json``."""
     nested = _nested_columns(rows.schema).names
-    return rows.select(
-        *(F.to_json(name, write_options("json")).alias(f"{name}_json") if name in nested else name for name in rows.columns)
-    )
+    encoded = rows.withColumns({name: F.to_json(name, write_options("json")) for name in nested})
+    return encoded.withColumnsRenamed({name: f"{name}_json" for name in nested})
 
 
 def json_to_nested(rows: DataFrame, schema: StructType) -> DataFrame:

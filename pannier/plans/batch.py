@@ -59,7 +59,8 @@ class BatchReport:
 
     def exported_rows(self, spark: SparkSession) -> DataFrame:
         """Read all exported tables back from the sink, stacked, with each row's table in ``result_table``."""
-        return union_all(self.sink.table(name).read(spark).select(F.lit(name).alias("result_table"), "*") for name in self.sink_rows)
+        tables = {name: self.sink.table(name).read(spark) for name in self.sink_rows}
+        return union_all(rows.select(F.lit(name).alias("result_table"), "*") for name, rows in tables.items())
 
 
 def run_batch(spark: SparkSession, batch: Batch) -> BatchReport:

@@ -127,7 +127,8 @@ def trip_counts_with_repair(spark: SparkSession, tables: Tables, database: str |
             raise
         day_totals.declare(spark, as_struct("trip_date DATE, trips BIGINT"))
         attempt(2)
-    return small_frame(spark, log, "attempt INT, table_name STRING, succeeded BOOLEAN, present BOOLEAN, row_count BIGINT")
+    schema = "attempt INT, table_name STRING, succeeded BOOLEAN, present BOOLEAN, row_count BIGINT"
+    return small_frame(spark, log, schema)
 
 
 TRIP_COUNTS_WITH_REPAIR_SQL = """

@@ -30,7 +30,7 @@ def active_riders(spark: SparkSession, tables: Tables) -> DataFrame:
     age, riders = F.col("age"), F.col("count")
     return (
         _active_periods(spark, tables, date_of("started_at").alias("active_on"))
-        .select("active_on", days_as_latest.alias("days"), F.lag("active_on").over(rider_days).isNull().alias("is_first"))
+        .withColumns({"days": days_as_latest, "is_first": F.lag("active_on").over(rider_days).isNull()})
         .groupBy("active_on", "days", "is_first")
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
@@ -99,8 +99,8 @@ def rider_journeys(spark: SparkSession, tables: Tables, longest_pause: timedelta
         sums=["trips", "fare"],
         gap=longest_pause,
     )
-    total_fare = F.zeroifnull("fare").cast("decimal(18,2)").alias("total_fare")
-    return journeys.select("rider_id", F.col("trip_id").alias("first_trip_id"), "started_at", "ended_at", "trips", total_fare)
+    total_fare = "CAST(coalesce(fare, 0) AS DECIMAL(18, 2)) AS total_fare"
+    return journeys.selectExpr("rider_id", "trip_id AS first_trip_id", "started_at", "ended_at", "trips", total_fare)
 
 
 RIDER_JOURNEYS_SQL = """

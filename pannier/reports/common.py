@@ -19,6 +19,6 @@ def with_start_station(trips: DataFrame, tables: Tables, *attributes: str) -> Da
 
 def between_known_stations(trips: DataFrame, tables: Tables, *start_attributes: str) -> DataFrame:
     """Keep the rows whose start and end stations both exist, and add attributes of the start station."""
-    spark = trips.sparkSession
-    trips = lookup(trips, stations_as(spark, tables, "start_station_id", *start_attributes), "start_station_id", "inner")
-    return lookup(trips, stations_as(spark, tables, "end_station_id"), "end_station_id", "inner")
+    starts = stations_as(trips.sparkSession, tables, "start_station_id", *start_attributes)
+    ends = stations_as(trips.sparkSession, tables, "end_station_id")
+    return lookup(lookup(trips, starts, "start_station_id", "inner"), ends, "end_station_id", "inner", census=trips)

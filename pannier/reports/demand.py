@@ -55,7 +55,8 @@ def weekday_hour_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     city_share = F.col("trips") / F.sum("trips").over(Window.partitionBy("city"))
     return (
         with_start_station(trips, tables, "city")
-        .groupBy("city", (F.weekday(date_of("started_at")) + 1).alias("weekday"), F.hour("started_at").alias("hour_of_day"))
+        .withColumns({"weekday": F.weekday(date_of("started_at")) + 1, "hour_of_day": F.hour("started_at")})
+        .groupBy("city", "weekday", "hour_of_day")
         .agg(F.count("*").alias("trips"), F.avg(duration).alias("mean_duration_s"))
         .select("city", "weekday", "hour_of_day", "trips", city_share.alias("city_share"), "mean_duration_s")
     )
@@ -82,7 +83,8 @@ def weather_demand(spark: SparkSession, tables: Tables) -> DataFrame:
     in_order = Window.partitionBy("reading_city", "hour").orderBy("observed_at", "reading_id")
     readings = (
         read_table(spark, tables, "weather_readings")
-        .select(F.col("city").alias("reading_city"), "reading_id", "observed_at", "sky", F.explode(hours_in_force).alias("hour"))
+        .selectExpr("city AS reading_city", "reading_id", "observed_at", "sky")
+        .withColumn("hour", F.explode(hours_in_force))
         .withColumn("replaced_at", F.lead("observed_at").over(in_order))
     )
     is_in_force = (

@@ -35,7 +35,10 @@ def bike_daily_use(spark: SparkSession, tables: Tables) -> DataFrame:
     return (
         merge_intervals(pieces, ["bike_id", "use_date"], "started_at", "ended_at", label="trip_id", sums=["trips"])
         .groupBy("bike_id", "use_date")
-        .agg(F.sum("trips").alias("trips"), (F.sum(micros_between(started_at, ended_at)) / MICROS_PER_SECOND).alias("busy_s"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            (F.sum(micros_between(started_at, ended_at)) / MICROS_PER_SECOND).alias("busy_s"),
+        )
     )
 
 
@@ -66,7 +69,7 @@ def bike_relocations(spark: SparkSession, tables: Tables) -> DataFrame:
     return (
         with_previous(trips, ["bike_id"], ["started_at", "trip_id"], "previous", F.struct("end_station_id", "ended_at"))
         .where("previous.end_station_id <> start_station_id AND previous.ended_at <= started_at")
-        .groupBy(F.col("previous.end_station_id").alias("from_station_id"), F.col("start_station_id").alias("to_station_id"))
+        .groupBy(F.expr("previous.end_station_id AS from_station_id"), F.expr("start_station_id AS to_station_id"))
         .agg(
             F.count("*").alias("relocations"),
             F.count_distinct("bike_id").alias("bikes"),
@@ -116,7 +119,7 @@ WHERE retired_on IS NULL AND (started_at > (SELECT max(started_at) FROM trips) -
 def faults_by_component(spark: SparkSession, tables: Tables) -> DataFrame:
     """Fault reports, open ones and mean hours to repair per bike model and component; null where none is named."""
     reports = lookup(
-        read_table(spark, tables, "fault_reports").select("report_id", "bike_id", "reported_at", "fixed_at", "components"),
+        read_table(spark, tables, "fault_reports").drop("spot", "remark"),
         read_table(spark, tables, "bikes").select("bike_id", "model"),
         "bike_id",
     )

@@ -44,7 +44,8 @@ GROUP BY code
 
 def nearest_station(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each trip that ended outside a station, the nearest station and the great-circle distance to it."""
-    strays = read_table(spark, tables, "trips").where(_is_stray()).selectExpr("trip_id", "end_lat AS lat", "end_lon AS lon")
+    trips = read_table(spark, tables, "trips")
+    strays = trips.where(_is_stray()).selectExpr("trip_id", "end_lat AS lat", "end_lon AS lon")
     stations = read_table(spark, tables, "stations").where(is_usable_position(F.col("lat"), F.col("lon")))
     return nearest_place(strays, stations, "trip_id", "station_id")
 

@@ -87,7 +87,11 @@ def revenue_by_plan(spark: SparkSession, tables: Tables) -> DataFrame:
     return (
         per_rider.join(read_table(spark, tables, "riders"), "rider_id", "left")
         .groupBy("month_start", plan.alias("plan_name"))
-        .agg(F.sum("trips").alias("trips"), F.count_distinct("rider_id").alias("riders"), money_total("fare").alias("total_fare"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count_distinct("rider_id").alias("riders"),
+            money_total("fare").alias("total_fare"),
+        )
     )
 
 

@@ -24,7 +24,11 @@ def rider_value_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     riders = materialize(
         distinct_trips(spark, tables, "rider_id", date_of("started_at").alias("trip_date"), "fare", where=is_usable)
         .groupBy("rider_id")
-        .agg(F.max("trip_date").alias("last_date"), F.count("*").alias("trips"), money_total("fare").alias("total_fare"))
+        .agg(
+            F.max("trip_date").alias("last_date"),
+            F.count("*").alias("trips"),
+            money_total("fare").alias("total_fare"),
+        )
     )
     measures = {
         "recency_score": F.unix_date("last_date").cast("long"),
@@ -63,8 +67,9 @@ def referral_roots(spark: SparkSession, tables: Tables) -> DataFrame:
     All three are null for a rider whose chain runs into a loop.
     """
     roots = trace_roots(read_table(spark, tables, "riders").selectExpr("rider_id AS node", "referred_by AS parent"))
-    families = roots.groupBy("root").agg(F.count("*").alias("family_size"))
-    return lookup(roots, families, "root").selectExpr("node AS rider_id", "root AS root_id", "int(depth) AS depth", "family_size")
+    riders = roots.selectExpr("node AS rider_id", "root AS root_id", "int(depth) AS depth")
+    families = riders.groupBy("root_id").agg(F.count("*").alias("family_size"))
+    return lookup(riders, families, "root_id").select(*riders.columns, "family_size")
 
 
 REFERRAL_ROOTS_SQL = """

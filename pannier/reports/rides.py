@@ -44,7 +44,10 @@ def approx_duration_percentiles(spark: SparkSession, tables: Tables) -> DataFram
     return (
         with_start_station(trips, tables, "city")
         .groupBy("city", "trip_date")
-        .agg(F.count("*").alias("trips"), F.percentile_approx("duration_s", [0.5, 0.95], PERCENTILE_ACCURACY).alias("estimates"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.percentile_approx("duration_s", [0.5, 0.95], PERCENTILE_ACCURACY).alias("estimates"),
+        )
         .selectExpr("city", "trip_date", "trips", "estimates[0] AS p50_s", "estimates[1] AS p95_s")
     )
 
@@ -71,7 +74,7 @@ def track_distances(spark: SparkSession, tables: Tables) -> DataFrame:
         .select(
             "trip_id",
             "points_used",
-            F.when(used > 1, F.aggregate(legs, F.lit(0.0), lambda total, leg: total + leg)).otherwise(0.0).alias("ridden_m"),
+            F.when(used > 1, F.aggregate(legs, F.lit(0.0), lambda a, b: a + b)).otherwise(0.0).alias("ridden_m"),
             F.when(used > 1, distance(F.get(route, 0), F.get(route, used - 1))).otherwise(0.0).alias("direct_m"),
         )
         .distinct()

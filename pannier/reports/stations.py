@@ -1,6 +1,6 @@
 """How bikes flow between stations."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.times import date_of, hour_start, month_start
@@ -14,14 +14,13 @@ SKETCH_SIZE_BITS = 12
 
 def station_hourly_flow(spark: SparkSession, tables: Tables) -> DataFrame:
     """Departures and arrivals per station and clock hour, and ``day_net``, the bikes gained since midnight."""
-
-    def movement(station: str, time: str, is_arrival: bool) -> Column:
-        return F.struct(F.col(station).alias("station_id"), hour_start(time).alias("hour_start"), F.lit(is_arrival).alias("is_arrival"))
-
+    departure = F.struct("start_station_id", hour_start("started_at"), F.lit(False))
+    arrival = F.struct("end_station_id", hour_start("ended_at"), F.lit(True))
+    movement = "STRUCT<station_id: BIGINT, hour_start: TIMESTAMP_NTZ, is_arrival: BOOLEAN>"
     since_midnight = Window.partitionBy("station_id", date_of("hour_start")).orderBy("hour_start")
     return (
         distinct_trips(spark, tables, "start_station_id", "started_at", "end_station_id", "ended_at")
-        .select(F.inline(F.array(movement("start_station_id", "started_at", False), movement("end_station_id", "ended_at", True))))
+        .select(F.inline(F.array(departure.cast(movement), arrival.cast(movement))))
         .dropna()
         .groupBy("station_id", "hour_start")
         .agg(F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if("is_arrival").alias("arrivals"))
@@ -51,7 +50,8 @@ def top_routes(spark: SparkSession, tables: Tables, routes: int = 20) -> DataFra
         .groupBy("month_start", "start_station_id", "end_station_id")
         .agg(F.count("*").alias("trips"))
     )
-    busiest_first = Window.partitionBy("city", "month_start").orderBy(F.desc("trips"), "start_station_id", "end_station_id")
+    route = ("start_station_id", "end_station_id")
+    busiest_first = Window.partitionBy("city", "month_start").orderBy(F.desc("trips"), *route)
     return (
         between_known_stations(counts, tables, "city")
         .withColumn("route_rank", F.row_number().over(busiest_first))
@@ -77,8 +77,9 @@ QUALIFY route_rank <= 20
 
 def station_flow_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each station's departures and its PageRank under the observed trips: where bikes gather in the long run."""
-    flows = distinct_trips(spark, tables, "start_station_id", "end_station_id").groupBy("start_station_id", "end_station_id").count()
-    edges = between_known_stations(flows, tables).selectExpr("start_station_id AS source", "end_station_id AS target", "count AS weight")
+    route = ("start_station_id", "end_station_id")
+    flows = between_known_stations(distinct_trips(spark, tables, *route).groupBy(*route).count(), tables)
+    edges = flows.select(*route, "count").toDF("source", "target", "weight")
     ranks = pagerank(stations_as(spark, tables, "node"), edges)
     return ranks.selectExpr("node AS station_id", "out_weight AS departures", "score")
 

@@ -81,7 +81,9 @@ class FileGlob:
         """In a scan of these files: the name of the file that each row came from."""
         return F.url_decode(F.replace(F.substr(self._path_below_base(), F.lit(2)), F.lit("+"), F.lit("%2B")))
 
-    def read(self, schema: Schema, fmt: str, options: Options | None = None, names: list[str] | None = None) -> DataFrame:
+    def read(
+        self, schema: Schema, fmt: str, options: Options | None = None, names: list[str] | None = None
+    ) -> DataFrame:
         """Scan the files called ``names``, or else all that match."""
         reader = self._configured(self.spark.read, schema, fmt, options)
         if names is None:
@@ -97,7 +99,7 @@ class FileGlob:
 
     @staticmethod
     def _configured(reader, schema: Schema, fmt: str, options: Options | None):
-        return reader.format(fmt).schema(schema).option("recursiveFileLookup", True).options(**read_options(fmt, options))
+        return reader.format(fmt).schema(schema).options(**read_options(fmt, options), recursiveFileLookup=True)
 
     def _path_below_base(self) -> Column:
         return F.substr(F.col("_metadata.file_path"), F.lit(len(self.base.as_uri().rstrip("/")) + 1))

@@ -55,7 +55,9 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def distinct_trips(spark: SparkSession, tables: Tables, *columns: Column | str, where: Column | str = "true") -> DataFrame:
+def distinct_trips(
+    spark: SparkSession, tables: Tables, *columns: Column | str, where: Column | str = "true"
+) -> DataFrame:
     """Read ``trip_id`` and ``columns`` of the trips that meet ``where``, each trip once.
 
     Rows that share a ``trip_id`` are exact repeats, so filtering and narrowing them first gives the same trips and

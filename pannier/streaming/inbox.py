@@ -53,8 +53,9 @@ class Inbox:
     def merge_into(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Start merging the changed rows of a streaming aggregate into ``table``. A repeated batch does no harm."""
         table.declare(rows)
+        writer = self._writer(rows).outputMode("update").foreachBatch(lambda batch, _: _merge_batch(batch, table))
         with _query_settings(rows.sparkSession):
-            return self._writer(rows).outputMode("update").foreachBatch(lambda batch, _: _merge_batch(batch, table)).start()
+            return writer.start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)

@@ -32,7 +32,8 @@ def last_known_state(messages: DataFrame) -> DataFrame:
             F.max(F.when(F.col("battery").isNotNull(), message)).alias("charge"),
             F.max(F.when(is_usable_position(lat, lon), message)).alias("fix"),
         )
-        .selectExpr("bike_id", "messages_seen", "last_ts", "charge.battery", "fix.lat", "fix.lon", "fix.ts AS position_ts")
+        .withColumn("position_ts", F.col("fix.ts"))
+        .select("bike_id", "messages_seen", "last_ts", "charge.battery", "fix.lat", "fix.lon", "position_ts")
     )
 
 

@@ -17,8 +17,9 @@ def rider_plan_history(spark: SparkSession, tables: Tables, database: str | None
     """
     is_deleted = F.col("op") == "D"
     state = F.struct(is_deleted.alias("is_deleted"), F.when(~is_deleted, F.col("plan_name")).alias("plan_name"))
-    updates = read_table(spark, tables, "rider_updates").select("rider_id", "changed_at", "update_id", state.alias("state"))
-    states = greatest_per_key(updates, ["rider_id", "changed_at"]).drop("update_id")
+    updates = read_table(spark, tables, "rider_updates").withColumn("state", state)
+    moment = ["rider_id", "changed_at"]
+    states = greatest_per_key(updates.select(*moment, "update_id", "state"), moment).drop("update_id")
 
     history = (["rider_id"], ["changed_at"])
     turns = with_previous(states, *history, "before", F.col("state")).where("state IS DISTINCT FROM before")

@@ -71,7 +71,8 @@ def trip_detail_table(spark: SparkSession, tables: Tables, database: str | None
     )
     trips = read_table(spark, tables, "trips")
     for column, (master, key, *wanted) in attributes.items():
-        details = lookup(details, read_table(spark, tables, master).selectExpr(f"{key} AS {column}", *wanted), column, census=trips)
+        master_rows = read_table(spark, tables, master).selectExpr(f"{key} AS {column}", *wanted)
+        details = lookup(details, master_rows, column, census=trips)
 
     table = Warehouse(database or scratch_database(spark, "details")).table("trip_details")
     table.write(details.drop(*attributes), "overwrite")
@@ -92,14 +93,14 @@ LEFT JOIN stations e ON e.station_id = end_station_id
 
 def build_station_days(trips: DataFrame, database: str, received_before: datetime) -> None:
     """Build ``station_days``, trips and fares per day and start station, from the trips received before a time."""
-    args = {"received_before": received_before.isoformat()}
-    run_sql_script(trips.sparkSession, script_path("station_days_build"), args, database=database, views={"trips": trips})
+    script, args = script_path("station_days_build"), {"received_before": received_before.isoformat()}
+    run_sql_script(trips.sparkSession, script, args, database=database, views={"trips": trips})
 
 
 def refresh_station_days(trips: DataFrame, database: str, received_since: datetime) -> None:
     """Replace in ``station_days`` exactly the days on which a trip received since a time started."""
-    args = {"received_since": received_since.isoformat()}
-    run_sql_script(trips.sparkSession, script_path("station_days_refresh"), args, database=database, views={"trips": trips})
+    script, args = script_path("station_days_refresh"), {"received_since": received_since.isoformat()}
+    run_sql_script(trips.sparkSession, script, args, database=database, views={"trips": trips})
 
 
 def refresh_late_days(
@@ -109,7 +110,7 @@ def refresh_late_days(
     database, trips = database or scratch_database(spark, "days"), read_table(spark, tables, "trips")
     build_station_days(trips, database, received_before=built_at)
     refresh_station_days(trips, database, received_since=built_at)
-    return spark.table(f"{database}.station_days").select("trip_date", "start_station_id", "trips", "total_fare", "refreshed")
+    return spark.table(f"{database}.station_days").selectExpr("trip_date", "* EXCEPT (trip_date)")
 
 
 REFRESHED_STATION_DAYS_SQL = """

@@ -11,7 +11,7 @@ TICK = timedelta(microseconds=1)
 
 # Around a skipped hour of daylight saving, the end of a week and month, and the cut-offs of the bundled jobs.
 ANCHORS = [at("03-10 02:00"), at("04-01 00:00"), at("04-30 00:00"), at("05-18 00:00"), at("05-25 00:00")]
-POSITIONS = [(0.0, 0.0), (-0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (999.0, 0.0), (NAN, 1.0), (1.0, None), (-1e-4, -1e-4)]
+POSITIONS = [(0, 0), (-0.0, 0), (90, 180), (-90, -180), (999, 0), (NAN, 1), (1, None), (-1e-4, -1e-4)]
 LABELS = ["app", " App ", "APP", "", "  ", "\tApp", "ÄPP", "小程序", 'a,"b"\r\n', "\\N", None]
 PLANS = ["casual", "annual", "Annual", "", None]
 CITIES = ["Ash", "Ash", "Ash", "ash", "Birch", "", None]
@@ -96,8 +96,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         return {"reading_id": number, "city": pick(CITIES) or "", "observed_at": time(), **measured}
 
     def station(number: int) -> dict:
-        spot = {1: (52.9, 0.0), 2: (52.9, 0.0), 3: (None, 0.0), 4: (999.0, NAN)}.get(number, (52.9 + number / 3e3, 1e-3))
-        return {"station_id": number, "city": pick(CITIES), "district": pick(CITIES), "lat": spot[0], "lon": spot[1]}
+        odd_spots = {1: (52.9, 0.0), 2: (52.9, 0.0), 3: (None, 0.0), 4: (999.0, NAN)}
+        lat, lon = odd_spots.get(number, (52.9 + number / 3e3, 1e-3))
+        return {"station_id": number, "city": pick(CITIES), "district": pick(CITIES), "lat": lat, "lon": lon}
 
     def bike(number: int) -> dict:
         retired_on = pick([None, None, date(2024, 4, 1)])

@@ -85,7 +85,8 @@ def test_two_feeds_meet_in_one_script(spark, database, inbox, sink):
 
 def test_event_values_are_rounded_as_written_and_summed_exactly(spark, database, inbox, sink):
     values = {"": [1.005, 2.675, 0.1, 0.2], " neg ": [-0.125], None: [None, float("nan"), float("-inf"), 1e16]}
-    events = [(1, at("06-01 23:59:59.999999"), 1, kind, value, '{"a":\n1}') for kind in values for value in values[kind]]
+    time = at("06-01 23:59:59.999999")
+    events = [(1, time, 1, kind, value, '{"a":\n1}') for kind in values for value in values[kind]]
     FileTable(str(inbox), "csv").write(small_frame(spark, events, SCHEMAS["events"]))
     run_batch(spark, nightly.daily_events_batch(f"{inbox}/*.*", database, sink))
     expected = [(JUNE_1, "", 4, 3.99), (JUNE_1, " neg ", 1, -0.13), (JUNE_1, None, 4, None)]
@@ -108,7 +109,8 @@ def test_reports_over_landed_files_are_exported(spark, database, inbox, sink, tm
     write_files(inbox, {"a.csv": line(1) + line(1, 2, fare="2.00") + "header\n"})
     batch = nightly.landed_reports_batch(Landing(f"{inbox}/*.*", str(tmp_path / "landed")), database, sink)
     groups = {"rpt_channels": "app", "rpt_hourly_demand": "2024-06-01 08", "rpt_ride_lengths": "10 to 30 min"}
-    assert bag(run_batch(spark, batch).exported_rows(spark)) == bag([(*group, 1, Decimal(2)) for group in groups.items()])
+    exported = run_batch(spark, batch).exported_rows(spark)
+    assert bag(exported) == bag([(*group, 1, Decimal(2)) for group in groups.items()])
 
 
 def test_corrections_that_a_stopped_run_loaded_are_merged_by_the_next(spark, database, inbox, tmp_path, monkeypatch):
@@ -123,7 +125,8 @@ def test_corrections_that_a_stopped_run_loaded_are_merged_by_the_next(spark, dat
         table.merge_files(f"{inbox}/1/*.*")
     for drop in "221":
         table.merge_files(f"{inbox}/{drop}/*.*")
-    assert bag(table.read().select("trip_id", "revision", "fare")) == bag([(1, 0, None), (2, 3, None), (3, 1, Decimal(9))])
+    merged = table.read().select("trip_id", "revision", "fare")
+    assert bag(merged) == bag([(1, 0, None), (2, 3, None), (3, 1, Decimal(9))])
 
 
 def test_a_refresh_leaves_the_files_of_other_days_untouched(spark, database, tmp_path):

@@ -83,7 +83,8 @@ def test_job_files_are_made_and_then_run(spark, stores, tmp_path, capsys):
 
 
 def test_landed_files_can_be_queried_by_a_script(spark, tmp_path):
-    write_files(tmp_path, {"in/a.txt": "x\n", "q.sql": f"SELECT :mark || value AS marked FROM text.`{tmp_path}/landed`"})
+    query = f"SELECT :mark || value AS marked FROM text.`{tmp_path}/landed`"
+    write_files(tmp_path, {"in/a.txt": "x\n", "q.sql": query})
     assert main(["land", f"{tmp_path}/in/*.*", f"{tmp_path}/landed"], spark) == 0
     assert main(["sql", f"{tmp_path}/q.sql", "--arg", "mark==", "--output", f"{tmp_path}/out"], spark) == 0
     assert bag(FileTable(f"{tmp_path}/out").read(spark)) == bag([("=x",)])

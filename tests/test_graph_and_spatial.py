@@ -42,7 +42,8 @@ def test_pagerank_equals_the_linear_solution(spark, max_shipped_scores, damping)
         damping,
         max_shipped_scores=max_shipped_scores,
     ).collect()
-    assert {row.node: row.score for row in ranks} == pytest.approx(brute_force.walker_shares(nodes, edges, damping), abs=1e-10)
+    expected = brute_force.walker_shares(nodes, edges, damping)
+    assert {row.node: row.score for row in ranks} == pytest.approx(expected, abs=1e-10)
     assert all(row.out_weight == sum(weight for source, _, weight in edges if source == row.node) for row in ranks)
 
 

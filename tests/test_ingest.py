@@ -13,7 +13,8 @@ from pannier.sources.tables import read_table
 from tests.support import bag, write_files
 
 MATCHING = ["a.csv", "b c+d%20.txt", "odd[1]{x}.csv", "sub.d/deep/er", "sub.d/in", "trailing."]
-NOT_MATCHING = ["noext", "plain/in.csv", ".hidden.csv", "_u.csv", "_tmp.d/x.csv", ".d/x.csv", "sub.d/_x", "_metadata.csv"]
+HIDDEN = [".hidden.csv", "_u.csv", "_tmp.d/x.csv", ".d/x.csv", "sub.d/_x", "_metadata.csv"]
+NOT_MATCHING = ["noext", "plain/in.csv", *HIDDEN]
 
 
 @pytest.fixture

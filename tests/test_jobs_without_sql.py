@@ -1,4 +1,4 @@
-"""The jobs that SQL cannot state: against brute force, error bounds, round trips and held-out trips."""
+"""The jobs that SQL cannot state: against brute force, error bounds, their own input and held-out trips."""
 
 import json
 import math
@@ -118,13 +118,15 @@ def test_the_forecast_covers_every_station_and_hour(spark, tables):
         """,
         tables,
     )
-    forecast = station_demand_forecast(spark, tables).toArrow().sort_by([("station_id", "ascending"), ("hour_start", "ascending")])
+    forecast = station_demand_forecast(spark, tables).orderBy("station_id", "hour_start").toArrow()
     assert forecast.columns[:3] == expected.columns
     assert all(0 <= predicted < math.inf for predicted in forecast["predicted"].to_pylist())
 
 
 def test_the_forecast_beats_each_stations_mean_on_held_out_hours(spark, large_tables):
-    means = "SELECT start_station_id, count(DISTINCT trip_id) / 1872 FROM trips WHERE started_at < '2024-05-18' GROUP BY 1"
+    means = """
+        SELECT start_station_id, count(DISTINCT trip_id) / 1872 FROM trips WHERE started_at < '2024-05-18' GROUP BY 1
+    """
     forecast = station_demand_forecast(spark, large_tables).toArrow().to_pandas()
     baseline = forecast.station_id.map(dict(rows_of(means, large_tables))).fillna(0)
     assert math.dist(forecast.predicted, forecast.actual) <= 0.9 * math.dist(baseline, forecast.actual)

@@ -60,7 +60,8 @@ def test_a_failed_merge_changes_nothing(spark, keyed):
 
 def test_the_last_change_of_each_key_decides(spark, any_store):
     sink = any_store.table("people")
-    sink.write(small_frame(spark, [(1, "kept"), (2, "replaced"), (3, "deleted"), (4, "revived")], "id INT, note STRING"))
+    people = [(1, "kept"), (2, "replaced"), (3, "deleted"), (4, "revived")]
+    sink.write(small_frame(spark, people, "id INT, note STRING"))
     changes = [(2, 1, "U", "x"), (2, 2, "?", None), (3, 2, "D", None), (3, 1, "U", "x"), (4, 1, "D", None)]
     changes += [(4, 2, "U", "back"), (5, 1, "I", "new"), (5, 1, "I", "new"), (6, 1, "D", None)]
     feed = small_frame(spark, changes, "id INT, version INT, op STRING, note STRING")
@@ -88,7 +89,7 @@ def test_missing_rows_equal_except_all(spark):
 
 def test_a_profile_uses_each_types_own_equality(spark):
     nan = float("nan")
-    rows = [(0.0, "", None, "a"), (-0.0, None, None, "a"), (nan, "a", None, "a"), (nan, "A", None, "a"), (nan, "a ", None, "a")]
+    rows = [(x, label, None, "a") for x, label in [(0.0, ""), (-0.0, None), (nan, "a"), (nan, "A"), (nan, "a ")]]
     table = small_frame(spark, rows, "x DOUBLE, label STRING, unset INT, constant STRING")
     expected = [("x", 5, 0, 2, 3), ("label", 5, 1, 4, 1), ("unset", 5, 5, 0, 0), ("constant", 5, 0, 1, 5)]
     assert bag(profile_columns(table)) == bag(expected)

@@ -18,7 +18,8 @@ def test_no_report_pairs_all_rows_or_sorts_them_in_one_task(spark, odd_tables, n
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_tables):
-    scan = next(line for line in physical_plan(REPORTS["active_riders"](spark, sample_tables)).splitlines() if "Scan" in line)
+    plan = physical_plan(REPORTS["active_riders"](spark, sample_tables))
+    scan = next(line for line in plan.splitlines() if "Scan" in line)
     assert "PushedFilters: [IsNotNull(rider_id), IsNotNull(started_at)]" in scan
     assert "ReadSchema: struct<rider_id:bigint,started_at:timestamp_ntz>" in scan
 

@@ -77,7 +77,9 @@ def test_a_query_can_serve_as_a_check(spark, script):
         run_sql_script(spark, script(check), keep_result=False)
 
 
-@pytest.mark.parametrize("label", ["riders' fares", "cash; -- all", "a\\n \\", ":other ${java.home}", "'); DROP TABLE t"])
+@pytest.mark.parametrize(
+    "label", ["riders' fares", "cash; -- all", "a\\n \\", ":other ${java.home}", "'); DROP TABLE t"]
+)
 def test_parameters_are_data(spark, database, script, label):
     path = script(
         "CREATE TABLE IDENTIFIER(:name) AS SELECT :label AS label, :amount AS amount;"
@@ -90,7 +92,8 @@ def test_parameters_are_data(spark, database, script, label):
 
 def test_settings_hold_for_the_script_and_its_result_only(spark, script):
     before = spark.conf.getAll
-    path = script("SET spark.sql.shuffle.partitions=3; SET n=2; SELECT int('x' || id) AS a, 4 / id AS b FROM range(${n});")
+    query = "SELECT int('x' || id) AS a, 4 / id AS b FROM range(${n});"
+    path = script("SET spark.sql.shuffle.partitions=3; SET n=2;" + query)
     result = run_sql_script(spark, path, conf={"spark.sql.ansi.enabled": False})
     assert spark.conf.getAll == before
     assert bag(result) == bag([(None, None), (None, 4.0)])
