@@ -1,6 +1,6 @@
-"""Checks on whole tables: compare two of them row by row, or profile the columns of one."""
+"""Checks on whole tables: compare two of them by checksum or row by row, or profile the columns of one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame, union_all
@@ -14,13 +14,22 @@ def reconcile(source: DataFrame, sink: DataFrame) -> DataFrame:
     Null equals null, and a changed row shows once in each form. Both directions share one shuffle, before which each
     task has already counted its own repeats.
     """
-    if sorted(source.columns) != sorted(sink.columns):
-        raise ValueError(f"The source has the columns {source.columns}, but the sink has {sink.columns}.")
-    both = union_all([source.withColumn("_in_source", F.lit(True)), sink.withColumn("_in_source", F.lit(False))])
+    return _stacked(source, sink).groupBy(*source.columns).agg(*_side_counts()).where("source_rows <> sink_rows")
+
+
+def compare_checksums(source: DataFrame, sink: DataFrame, group: str) -> DataFrame:
+    """Return per value of ``group`` the ``source_rows``, the ``sink_rows`` and whether the content ``matches``.
+
+    A checksum is the sum of the rows' 64-bit hashes, which ignores their order but not their repeats. Only one row per
+    task and group is shuffled, so this suits every export; ``reconcile`` can then look into the groups that differ.
+    """
+    # Spark's hash passes over a null, so the places of the nulls are hashed as well.
+    row_hash = F.xxhash64(*source.columns, *(F.isnull(name) for name in source.columns)).cast("decimal(20,0)")
+    in_source = F.col("_in_source")
     return (
-        both.groupBy(*source.columns)
-        .agg(F.count_if("_in_source").alias("source_rows"), F.count_if(~F.col("_in_source")).alias("sink_rows"))
-        .where("source_rows <> sink_rows")
+        _stacked(source, sink)
+        .groupBy(group)
+        .agg(*_side_counts(), (F.sum(F.when(in_source, row_hash).otherwise(-row_hash)) == 0).alias("matches"))
     )
 
 
@@ -72,3 +81,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
         )
     )
+
+
+def _stacked(source: DataFrame, sink: DataFrame) -> DataFrame:
+    if sorted(source.columns) != sorted(sink.columns):
+        raise ValueError(f"The source has the columns {source.columns}, but the sink has {sink.columns}.")
+    return union_all([source.withColumn("_in_source", F.lit(True)), sink.withColumn("_in_source", F.lit(False))])
+
+
+def _side_counts() -> list[Column]:
+    return [F.count_if("_in_source").alias("source_rows"), F.count_if(~F.col("_in_source")).alias("sink_rows")]

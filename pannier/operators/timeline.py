@@ -73,6 +73,30 @@ def merge_intervals(
     return fuse(fuse(rows.withColumn("_slice", time_slot(start, SLICE)), [*key, "_slice"]), key)
 
 
+def level_range(changes: DataFrame, key: Sequence[str], time: str, change: str) -> DataFrame:
+    """Return per key the ``lowest`` and ``highest`` value of a level that starts at 0 and moves by ``change``.
+
+    Changes at the same time take effect together.
+    """
+
+    def running_total(group: Sequence[str], order: str) -> Column:
+        return F.sum("_net").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    slices = (
+        changes.groupBy(*key, time)
+        .agg(F.sum(change).alias("_net"))
+        .withColumn("_slice", time_slot(time, SLICE))
+        .withColumn("_level", running_total([*key, "_slice"], time))
+        .groupBy(*key, "_slice")
+        .agg(F.sum("_net").alias("_net"), F.min("_level").alias("_dip"), F.max("_level").alias("_rise"))
+    )
+    return (
+        slices.withColumn("_before", running_total(key, "_slice") - F.col("_net"))
+        .groupBy(*key)
+        .agg(F.expr("least(min(_before + _dip), 0) AS lowest"), F.expr("greatest(max(_before + _rise), 0) AS highest"))
+    )
+
+
 def as_of(
     events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str], name: str
 ) -> DataFrame:

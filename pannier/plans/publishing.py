@@ -25,6 +25,7 @@ REPORTS = {
         fleet.bike_relocations,
         fleet.faults_by_component,
         fleet.idle_bikes,
+        fleet.peak_hires,
         parking.nearest_station,
         parking.parking_by_geohash,
         parking.stray_parking_hotspots,
@@ -40,6 +41,7 @@ REPORTS = {
         stations.approx_distinct_riders,
         stations.station_flow_rank,
         stations.station_hourly_flow,
+        stations.station_stock_needs,
         stations.top_routes,
     )
 }

@@ -9,35 +9,36 @@ from pannier.functions.times import MICROS_PER_SECOND, date_of, micros_between,
 from pannier.functions.values import clean_label
 from pannier.operators.lookup import lookup
 from pannier.operators.merge import greatest_per_key
-from pannier.operators.timeline import merge_intervals, with_previous
+from pannier.operators.timeline import level_range, merge_intervals, with_previous
+from pannier.reports.common import with_start_station
 from pannier.sources.tables import Tables, distinct_trips, read_table
 
 # A longer hire is a lock that never reported back.
 LONGEST_TRIP = timedelta(days=7)
 
 
-def bike_daily_use(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each bike's trips and seconds in use per day. Overlaps count once; a trip over midnight counts on each day."""
+def _daily_pieces(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
+    """The trips of a plausible length, cut at every midnight into one piece per ``use_date``."""
     started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    is_plausible = F.col("bike_id").isNotNull() & (ended_at > started_at) & (ended_at - started_at <= LONGEST_TRIP)
+    is_plausible = (ended_at > started_at) & (ended_at - started_at <= LONGEST_TRIP)
     dates_covered = F.sequence(date_of(started_at), date_of(ended_at - timedelta(microseconds=1)))
-    pieces = (
-        distinct_trips(spark, tables, "bike_id", "started_at", "ended_at", where=is_plausible)
+    return (
+        distinct_trips(spark, tables, *columns, "started_at", "ended_at", where=is_plausible)
         .withColumn("use_date", F.explode(dates_covered))
-        .withColumns(
-            {
-                "started_at": F.greatest(started_at, midnight("use_date")),
-                "ended_at": F.least(ended_at, midnight(F.date_add("use_date", 1))),
-                "trips": F.lit(1),
-            }
-        )
+        .withColumn("started_at", F.greatest(started_at, midnight("use_date")))
+        .withColumn("ended_at", F.least(ended_at, midnight(F.date_add("use_date", 1))))
     )
+
+
+def bike_daily_use(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each bike's trips and seconds in use per day. Overlaps count once; a trip over midnight counts on each day."""
+    pieces = _daily_pieces(spark, tables, "bike_id").where("bike_id IS NOT NULL").withColumn("trips", F.lit(1))
     return (
         merge_intervals(pieces, ["bike_id", "use_date"], "started_at", "ended_at", label="trip_id", sums=["trips"])
         .groupBy("bike_id", "use_date")
         .agg(
             F.sum("trips").alias("trips"),
-            (F.sum(micros_between(started_at, ended_at)) / MICROS_PER_SECOND).alias("busy_s"),
+            (F.sum(micros_between("started_at", "ended_at")) / MICROS_PER_SECOND).alias("busy_s"),
         )
     )
 
@@ -62,6 +63,32 @@ GROUP BY bike_id, use_date
 """
 
 
+def peak_hires(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The most hires under way at one moment, per day and city of the start station: the fleet that the day needed."""
+    changes = "inline(array(struct(started_at AS time, 1 AS change), struct(ended_at AS time, -1 AS change)))"
+    pieces = with_start_station(_daily_pieces(spark, tables, "start_station_id"), tables, "city")
+    hires = level_range(pieces.selectExpr("city", "use_date", changes), ["city", "use_date"], "time", "change")
+    return hires.selectExpr("city", "use_date", "highest AS peak_hires")
+
+
+PEAK_HIRES_SQL = """
+WITH hires AS (
+    SELECT DISTINCT trip_id, city, started_at, ended_at,
+           unnest(range(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS day
+    FROM trips LEFT JOIN stations ON station_id = start_station_id
+    WHERE ended_at > started_at AND ended_at <= started_at + INTERVAL 7 DAY
+)
+SELECT city, day::DATE AS use_date, max(under_way) AS peak_hires
+FROM (
+    SELECT a.city, a.day, a.trip_id, count(*) AS under_way
+    FROM hires a JOIN hires b ON b.city IS NOT DISTINCT FROM a.city AND b.day = a.day
+    WHERE b.started_at <= a.started_at AND a.started_at < b.ended_at
+    GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+
 def bike_relocations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Moves between hires per pair of stations, seen where a trip starts elsewhere than the bike's last one ended."""
     columns = ("bike_id", "start_station_id", "end_station_id", "started_at", "ended_at")

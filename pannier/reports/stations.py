@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.times import date_of, hour_start, month_start
 from pannier.operators.pagerank import pagerank
+from pannier.operators.timeline import level_range
 from pannier.reports.common import between_known_stations, stations_as
 from pannier.sources.tables import Tables, distinct_trips, read_table
 
@@ -12,18 +13,21 @@ from pannier.sources.tables import Tables, distinct_trips, read_table
 SKETCH_SIZE_BITS = 12
 
 
+def _movements(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One row per departure and arrival with a station and a time; ``change`` is its effect on the stock of bikes."""
+    departure = "struct(start_station_id AS station_id, started_at AS moved_at, -1 AS change)"
+    arrival = "struct(end_station_id AS station_id, ended_at AS moved_at, 1 AS change)"
+    trips = distinct_trips(spark, tables, "start_station_id", "started_at", "end_station_id", "ended_at")
+    return trips.selectExpr(f"inline(array({departure}, {arrival}))").dropna()
+
+
 def station_hourly_flow(spark: SparkSession, tables: Tables) -> DataFrame:
     """Departures and arrivals per station and clock hour, and ``day_net``, the bikes gained since midnight."""
-    departure = F.struct("start_station_id", hour_start("started_at"), F.lit(False))
-    arrival = F.struct("end_station_id", hour_start("ended_at"), F.lit(True))
-    movement = "STRUCT<station_id: BIGINT, hour_start: TIMESTAMP_NTZ, is_arrival: BOOLEAN>"
     since_midnight = Window.partitionBy("station_id", date_of("hour_start")).orderBy("hour_start")
     return (
-        distinct_trips(spark, tables, "start_station_id", "started_at", "end_station_id", "ended_at")
-        .select(F.inline(F.array(departure.cast(movement), arrival.cast(movement))))
-        .dropna()
-        .groupBy("station_id", "hour_start")
-        .agg(F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if("is_arrival").alias("arrivals"))
+        _movements(spark, tables)
+        .groupBy("station_id", hour_start("moved_at").alias("hour_start"))
+        .agg(F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals"))
         .withColumn("day_net", F.sum(F.col("arrivals") - F.col("departures")).over(since_midnight))
     )
 
@@ -42,6 +46,31 @@ GROUP BY station_id, hour_start
 """
 
 
+def station_stock_needs(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What the night crew should leave at each station: the bikes and free places that see it through the day.
+
+    With ``bikes_needed`` at midnight the station never runs empty that day, and with ``places_needed`` never full.
+    """
+    movements = _movements(spark, tables).withColumn("on_date", date_of("moved_at"))
+    stock = level_range(movements, ["station_id", "on_date"], "moved_at", "change")
+    return stock.selectExpr("station_id", "on_date", "-lowest AS bikes_needed", "highest AS places_needed")
+
+
+STATION_STOCK_NEEDS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM trips),
+levels AS (
+    SELECT station_id, time::DATE AS on_date, sum(change) OVER (PARTITION BY station_id, on_date ORDER BY time) AS stock
+    FROM (SELECT start_station_id AS station_id, started_at AS time, -1 AS change FROM once
+          UNION ALL SELECT end_station_id, ended_at, 1 FROM once)
+    WHERE station_id IS NOT NULL AND time IS NOT NULL
+)
+SELECT station_id, on_date,
+       greatest(-min(stock), 0)::BIGINT AS bikes_needed, greatest(max(stock), 0)::BIGINT AS places_needed
+FROM levels
+GROUP BY ALL
+"""
+
+
 def top_routes(spark: SparkSession, tables: Tables, routes: int = 20) -> DataFrame:
     """The busiest station-to-station routes of each city and month; ties go to the lowest station ids."""
     month = month_start("started_at").alias("month_start")

@@ -17,6 +17,7 @@ STATED_IN_SQL = {
     demand.weekday_hour_profile: demand.WEEKDAY_HOUR_PROFILE_SQL,
     exports.export_all_tables: exports.EXPORTED_TABLE_SIZES_SQL,
     exports.export_payments: exports.EXPORTED_PAYMENTS_SQL,
+    exports.export_payments_verified: exports.PAYMENT_RECEIPTS_SQL,
     exports.export_tracks: exports.EXPORTED_TRACKS_SQL,
     exports.export_trips_by_day: exports.EXPORTED_TRIPS_BY_DAY_SQL,
     exports.sync_riders: exports.CURRENT_RIDERS_SQL,
@@ -24,6 +25,7 @@ STATED_IN_SQL = {
     fleet.bike_relocations: fleet.BIKE_RELOCATIONS_SQL,
     fleet.faults_by_component: fleet.FAULTS_BY_COMPONENT_SQL,
     fleet.idle_bikes: fleet.IDLE_BIKES_SQL,
+    fleet.peak_hires: fleet.PEAK_HIRES_SQL,
     history.rider_plan_history: history.RIDER_PLAN_HISTORY_SQL,
     parking.nearest_station: parking.NEAREST_STATION_SQL,
     parking.parking_by_geohash: parking.PARKING_BY_GEOHASH_SQL,
@@ -36,6 +38,7 @@ STATED_IN_SQL = {
     rides.duration_percentiles: rides.DURATION_PERCENTILES_SQL,
     rides.track_distances: rides.TRACK_DISTANCES_SQL,
     stations.station_hourly_flow: stations.STATION_HOURLY_FLOW_SQL,
+    stations.station_stock_needs: stations.STATION_STOCK_NEEDS_SQL,
     stations.top_routes: stations.TOP_ROUTES_SQL,
     summaries.daily_amounts: summaries.DAILY_AMOUNTS_SQL,
     summaries.payment_ledger: summaries.PAYMENT_LEDGER_SQL,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
-from pannier.operators.audit import COPIES_PER_RUN, missing_rows, profile_columns, reconcile
+from pannier.operators.audit import COPIES_PER_RUN, compare_checksums, missing_rows, profile_columns, reconcile
 from pannier.operators.merge import KeyedTable, apply_change_feed, greatest_per_key, id_segments
 from pannier.session import settings
 from tests.support import bag
@@ -80,6 +80,22 @@ def test_reconciling_finds_what_equal_counts_hide(spark):
     assert reconcile(source, source).isEmpty()
 
 
+def test_checksums_point_to_the_groups_that_differ(spark):
+    groups = {
+        None: ([(1, 2), (3, None)], [(3, None), (1, 2)], True),
+        "null moved": ([(1, None)], [(None, 1)], False),
+        "values swapped between rows": ([(1, 2), (3, 4)], [(1, 4), (3, 2)], False),
+        "one pair of repeats for another": ([(1, 1)] * 2, [(2, 2)] * 2, False),
+        "lost": ([(1, 1)], [], False),
+    }
+    source, sink = (
+        small_frame(spark, [(name, *row) for name in groups for row in groups[name][side]], "name STRING, a INT, b INT")
+        for side in (0, 1)
+    )
+    expected = [(name, len(ours), len(theirs), matches) for name, (ours, theirs, matches) in groups.items()]
+    assert bag(compare_checksums(source, sink, "name")) == bag(expected)
+
+
 def test_missing_rows_equal_except_all(spark):
     sizes = [1, 2, COPIES_PER_RUN + 1, COPIES_PER_RUN + 2, 3 * COPIES_PER_RUN]
     source = small_frame(spark, itertools.chain(*([(size,)] * size for size in sizes)), "n INT")
