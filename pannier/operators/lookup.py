@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.session import shuffle_partitions
+
 # The fewest rows, as a share of all, that make a key hot. Its inverse bounds the number of hot keys.
 SMALLEST_HOT_SHARE = 0.001
 
@@ -15,7 +17,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Find, in one scan without a shuffle, a short list that includes every key with over half a partition's rows."""
-    share = max(0.5 / _shuffle_partitions(rows), SMALLEST_HOT_SHARE)
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), SMALLEST_HOT_SHARE)
     return rows.select(key).dropna().freqItems([key], support=share).first()[0]
 
 
@@ -32,14 +34,10 @@ def lookup(
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
 
-    salts = _shuffle_partitions(facts)
+    salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.lit(True) if facts.isStreaming else F.col(key).isin(hot_keys(facts if census is None else census, key))
     # The salt depends on the row alone, so a task that is run again sends each row where it went the first time.
     salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0).cast("long")))
     facts, master = facts.withColumn("_salt", salt), master.withColumn("_salt", every_salt)
     return facts.join(master, [key, "_salt"], how).drop("_salt")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,17 +1,19 @@
 """Upserts: keep one row per key, the one that ranks highest."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.operators.lookup import fits_broadcast
-from pannier.session import DYNAMIC_OVERWRITE, settings
+from pannier.session import DYNAMIC_OVERWRITE, settings, shuffle_partitions
 from pannier.sources.stores import Table, WarehouseTable
 
 SEGMENT = "segment"
-WRITERS_PER_SEGMENT = 8
+
+# Segments differ in size, so even when there are many, each may be written by this many tasks.
+MIN_WRITERS_PER_SEGMENT = 8
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -65,25 +67,17 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Merge ``changes`` in, creating the table if it is absent. A failed job leaves the table as it was."""
         spark = changes.sparkSession
-        rows = changes.withColumn(SEGMENT, self.segment)
-        existed = spark.catalog.tableExists(self.name)
         self.declare(changes)
-        touched = [row[SEGMENT] for row in rows.select(SEGMENT).distinct().collect()] if existed else []
+        touched = [segment for (segment,) in changes.select(self.segment).distinct().collect()]
+        if not touched:
+            return
         stored = spark.table(self.name).where(F.col(SEGMENT).isin(touched))
+        contenders = stored.unionByName(greatest_per_key(changes, self.key).withColumn(SEGMENT, self.segment))
+
+        # No key has more than two rows now. One shuffle brings them together and also gathers each segment in a
+        # limited number of tasks, which bounds the number of files.
+        writers = MIN_WRITERS_PER_SEGMENT * math.ceil(shuffle_partitions(spark) / len(touched))
+        dealt = contenders.withColumn("_writer", F.pmod(F.xxhash64(*self.key), F.lit(writers)))
+        merged = greatest_per_key(dealt.repartition(SEGMENT, "_writer"), [SEGMENT, *self.key, "_writer"])
         with settings(spark, DYNAMIC_OVERWRITE):
-            self._merged(stored, rows).write.insertInto(self.name, overwrite=True)
-
-    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        keys = rows.select(F.struct(*self.key).alias("_key"))
-        if fits_broadcast(stored) or not fits_broadcast(keys):
-            return self._winners(stored.unionByName(rows))
-        # Few changes to a large table: the rows that they don't concern are copied without being shuffled.
-        keys, has_key = F.broadcast(keys), F.struct(*self.key) == F.col("_key")
-        contested = stored.join(keys, has_key, "left_semi").unionByName(rows)
-        return stored.join(keys, has_key, "left_anti").unionByName(self._winners(contested))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        """Each key's greatest row, gathered so that a segment is written by several tasks but not by all."""
-        winners = greatest_per_key(rows, [*self.key, SEGMENT])
-        writer = F.pmod(F.xxhash64(*self.key), F.lit(WRITERS_PER_SEGMENT))
-        return winners.withColumn("_writer", writer).hint("rebalance", SEGMENT, "_writer").drop("_writer")
+            merged.drop("_writer").write.insertInto(self.name, overwrite=True)

@@ -41,7 +41,7 @@ def nearest_place(points: DataFrame, places: DataFrame, point_id: str, place_id:
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     match = F.when(F.col(place_id).isNotNull(), F.struct(distance.alias("distance_m"), place_id))
     return (
-        lookup(located.drop("position"), materialize(contenders), "cell")
+        lookup(located.drop("position").dropDuplicates([point_id]), materialize(contenders), "cell", census=located)
         .groupBy(point_id)
         .agg(F.min(match).alias("nearest"))
         .select(point_id, f"nearest.{place_id}", "nearest.distance_m")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Under this setting an overwrite replaces only the partitions it has rows for, and only once all its tasks succeed.
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
@@ -26,6 +28,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def settings(spark: SparkSession, conf: Settings | None = None) -> Iterator[None]:
     """Apply ``conf`` inside the block. Afterwards every setting is as before, also those that the block changed."""

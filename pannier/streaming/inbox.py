@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pannier.frames import Schema
 from pannier.operators.merge import KeyedTable
-from pannier.session import runs_on_one_machine, settings
+from pannier.session import SHUFFLE_PARTITIONS, runs_on_one_machine, settings
 from pannier.sources.files import FileGlob
 
 # A query keeps the settings that it was started under. State lives on the executors' disks rather than their heaps,
@@ -78,9 +78,8 @@ def first_sightings(rows: DataFrame, key: str) -> DataFrame:
 
 def _query_settings(spark: SparkSession) -> AbstractContextManager:
     # Each shuffle partition gets a state store of its own, and Spark's default of 200 is too many for one machine.
-    partitions = "spark.sql.shuffle.partitions"
-    if runs_on_one_machine(spark) and spark.conf.get(partitions, None) is None:
-        return settings(spark, _QUERY_SETTINGS | {partitions: spark.sparkContext.defaultParallelism})
+    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return settings(spark, _QUERY_SETTINGS | {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism})
     return settings(spark, _QUERY_SETTINGS)
 
 
@@ -88,6 +87,8 @@ def _merge_batch(batch: DataFrame, table: KeyedTable) -> None:
     # A merge reads its changes twice, and the stateful steps that produce them should run once.
     batch.persist()
     try:
-        table.merge(batch)
+        # Spark turns adaptive execution off for a stateful query, but the merge is an ordinary batch job.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
+            table.merge(batch)
     finally:
         batch.unpersist()

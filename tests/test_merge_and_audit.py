@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pannier.frames import small_frame
 from pannier.operators.audit import COPIES_PER_RUN, compare_checksums, missing_rows, profile_columns, reconcile
 from pannier.operators.merge import KeyedTable, apply_change_feed, greatest_per_key, id_segments
-from pannier.session import settings
 from tests.support import bag
 
 VERSIONS = "id BIGINT, revision INT, note STRING"
@@ -42,12 +41,11 @@ def test_a_merge_rewrites_only_the_segments_that_it_touches(spark, keyed):
     assert keyed.read(spark).count() == 40
 
 
-def test_few_changes_to_a_large_table_give_the_same_rows(spark, database):
+def test_a_null_key_is_merged_like_any_other(spark, database):
     table = KeyedTable(f"{database}.keyed", ("id",), F.lit(0))
     stored = [(n, 1, "old") for n in [None, *range(5000)]]
     table.merge(small_frame(spark, stored, VERSIONS))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
-        table.merge(small_frame(spark, [(None, 2, "new"), (0, 2, None), (1, 0, "late"), (-1, 0, "added")], VERSIONS))
+    table.merge(small_frame(spark, [(None, 2, "new"), (0, 2, None), (1, 0, "late"), (-1, 0, "added")], VERSIONS))
     assert bag(table.read(spark)) == bag([(None, 2, "new"), (0, 2, None), (-1, 0, "added"), *stored[2:]])
 
 
