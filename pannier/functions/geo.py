@@ -21,14 +21,15 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def cartesian_m(lat: Column, lon: Column) -> Column:
-    """The position as a struct of x, y and z in metres from the Earth's centre, where poles and date line vanish."""
-    from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    return F.struct(
-        (from_axis * F.cos(F.radians(lon))).alias("x"),
-        (from_axis * F.sin(F.radians(lon))).alias("y"),
-        (EARTH_RADIUS_M * F.sin(F.radians(lat))).alias("z"),
-    )
+def cartesian_sql(lat: str, lon: str) -> str:
+    """SQL for a position as a struct of x, y and z in metres, in which the poles and the date line are nothing special.
+
+    The origin is a corner of the box around the Earth, so no coordinate is negative.
+    """
+    lat, lon = f"radians({lat})", f"radians({lon})"
+    from_centre = {"x": f"cos({lat}) * cos({lon})", "y": f"cos({lat}) * sin({lon})", "z": f"sin({lat})"}
+    coordinates = (f"{EARTH_RADIUS_M}D * (1 + {share}) AS {axis}" for axis, share in from_centre.items())
+    return f"struct({', '.join(coordinates)})"
 
 
 def geohash_sql(lat: str, lon: str, length: int) -> str:

@@ -7,12 +7,13 @@ machine and rejects ``SET key=value``. So the file is cut at its semicolons and
 import logging
 import re
 from collections.abc import Mapping
+from contextlib import nullcontext
 from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pannier.session import Settings, current_database, settings, temporary_views
+from pannier.session import Settings, current_database, settings, settings_undone, temporary_views
 from pannier.sources.storage import StoragePath
 from pannier.workspace import snapshot
 
@@ -28,6 +29,8 @@ _COMMENT_OR_QUOTED = re.compile(
 )
 _COMMENT_BRACKET = re.compile(r"/\*|\*/")
 
+_MAY_CHANGE_SETTINGS = ("SET", "RESET", "EXECUTE", "BEGIN")
+
 
 class Statement(NamedTuple):
     """One statement of a script, with the line that it starts on and its first word in upper case."""
@@ -70,9 +73,14 @@ def run_sql_script(
     The caller's settings, current database and temporary views are restored afterwards, also after a failure.
     """
     statements = split_statements(_read_script(spark, path))
+    sets_its_own = any(statement.keyword in _MAY_CHANGE_SETTINGS for statement in statements)
     result = spark.range(0).select()
-    callers_settings = spark.conf.getAll
-    with settings(spark, conf), temporary_views(spark, views), current_database(spark, database):
+    with (
+        settings_undone(spark) if sets_its_own else nullcontext(),
+        settings(spark, conf),
+        temporary_views(spark, views),
+        current_database(spark, database),
+    ):
         for place, statement in enumerate(statements, start=1):
             log.info("%s: running statement %d of %d", path, place, len(statements))
             later = statements[place:]
@@ -85,7 +93,7 @@ def run_sql_script(
                 if not keep_result or any(other.keyword == "SELECT" for other in later):
                     rows.write.format("noop").mode("append").save()
                 else:
-                    result = snapshot(rows) if later or spark.conf.getAll != callers_settings else rows
+                    result = snapshot(rows) if later or conf or sets_its_own else rows
             except Exception as cause:
                 raise ScriptFailed(path, statement, cause) from cause
     return result
@@ -94,12 +102,12 @@ def run_sql_script(
 def split_statements(script: str) -> list[Statement]:
     """Cut a script at the semicolons outside comments and quotes. A script that opens with ``BEGIN`` stays whole."""
     outline = _outline(script)
-    pieces = r"\S.*" if re.match(r"\s*(\w+\s*:\s*)?BEGIN\b", outline, re.IGNORECASE) else r"[^;\s][^;]*"
+    pieces = r"\S.*" if re.match(r"\s*(\w+:\s*)?BEGIN\b", outline, re.IGNORECASE) else r"[^;\s][^;]*"
     return [
         Statement(
             text=script[piece.start() : piece.start() + len(piece[0].rstrip())],
             line=1 + script.count("\n", 0, piece.start()),
-            keyword=re.match(r"\W*(\w*)", piece[0])[1].upper(),
+            keyword=re.match(r"\W*(?:\w+:\s*)?(\w*)", piece[0])[1].upper(),
         )
         for piece in re.finditer(pieces, outline, re.DOTALL)
     ]

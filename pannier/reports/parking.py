@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pannier.functions.geo import is_usable_position
 from pannier.functions.sql import GEOHASH7, register_functions
+from pannier.operators.grid import touching_cells
+from pannier.operators.nearest import nearest_place
 from pannier.operators.script import run_sql_script
-from pannier.operators.spatial import nearest_place, touching_cells
 from pannier.scripts import script_path
 from pannier.sources.tables import Tables, distinct_trips, read_table
 

@@ -2,6 +2,8 @@
 -- Takes: received_before. Reads: trips. Leaves: station_days.
 
 SET spark.sql.sources.partitionOverwriteMode=static;
+-- A day's totals are so small that one task would otherwise be left to write every day's file in turn.
+SET spark.sql.adaptive.coalescePartitions.minPartitionSize=1k;
 
 CREATE TABLE IF NOT EXISTS station_days (
     start_station_id BIGINT, trips BIGINT, total_fare DECIMAL(18, 2), refreshed BOOLEAN, trip_date DATE

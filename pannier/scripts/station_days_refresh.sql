@@ -2,6 +2,8 @@
 -- Takes: received_since. Reads: trips. Changes: station_days.
 
 SET spark.sql.sources.partitionOverwriteMode=dynamic;
+-- A day's totals are so small that one task would otherwise be left to write every day's file in turn.
+SET spark.sql.adaptive.coalescePartitions.minPartitionSize=1k;
 
 -- The touched days are bounded by the calendar. Broadcasting them filters the trips before any shuffle.
 INSERT OVERWRITE station_days

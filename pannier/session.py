@@ -35,18 +35,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def settings(spark: SparkSession, conf: Settings | None = None) -> Iterator[None]:
-    """Apply ``conf`` inside the block. Afterwards every setting is as before, also those that the block changed."""
-    before = spark.conf.getAll
+    """Apply ``conf`` inside the block only."""
+    conf = conf or {}
+    before = {key: spark.conf.get(key, None) for key in conf}
     try:
-        for key, value in (conf or {}).items():
+        for key, value in conf.items():
             spark.conf.set(key, value)
         yield
     finally:
-        after = spark.conf.getAll
-        for key in after.keys() - before.keys():
-            spark.conf.unset(key)
-        for key, value in before.items() - after.items():
-            spark.conf.set(key, value)
+        _restore(spark, before)
+
+
+@contextmanager
+def settings_undone(spark: SparkSession) -> Iterator[None]:
+    """Undo whatever settings the block changes."""
+    before = spark.conf.getAll
+    try:
+        yield
+    finally:
+        _restore(spark, {key: before.get(key) for key, _ in before.items() ^ spark.conf.getAll.items()})
 
 
 @contextmanager
@@ -78,5 +85,13 @@ def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame] | None =
             rows.createOrReplaceTempView(name)
 
 
+def _restore(spark: SparkSession, values: Mapping[str, str | None]) -> None:
+    for key, value in values.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def _temporary_view_names(spark: SparkSession) -> set[str]:
     return {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}

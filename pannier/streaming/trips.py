@@ -20,8 +20,8 @@ def stream_trips_to_table(spark: SparkSession, inbox: Inbox, table: str) -> Stre
 
 
 def departures_table(name: str) -> KeyedTable:
-    """The dashboard's table, stored by week. A window's count only grows, so the greater row is the newer one."""
-    return KeyedTable(name, ("city", "district", "window_start"), time_slot("window_start", timedelta(weeks=1)))
+    """The dashboard's table. A window's count only grows, so the greater row is the newer one."""
+    return KeyedTable(name, ("city", "district", "window_start"), time_slot("window_start", timedelta(weeks=4)))
 
 
 def stream_district_departures(spark: SparkSession, inbox: Inbox, stations: DataFrame, table: str) -> StreamingQuery:

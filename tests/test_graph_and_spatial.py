@@ -8,8 +8,9 @@ import pytest
 from pannier.frames import small_frame
 from pannier.functions.sql import GEOHASH7, register_functions
 from pannier.operators.graph import connected_components, trace_roots
+from pannier.operators.grid import touching_cells
+from pannier.operators.nearest import nearest_place
 from pannier.operators.pagerank import pagerank
-from pannier.operators.spatial import nearest_place, touching_cells
 from tests import brute_force
 from tests.support import bag
 
