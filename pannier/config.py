@@ -31,21 +31,30 @@ def store_from(description: dict[str, Any]) -> Store:
     kinds = [kind for key, kind in _STORE_KINDS.items() if key in description]
     if len(kinds) != 1:
         raise ValueError(f"A store needs exactly one of the keys {', '.join(_STORE_KINDS)}.")
-    return kinds[0](**description)
+    return _build(kinds[0], description)
 
 
 def read_batch(file: str | Path) -> Batch:
     """Read a batch whose keys are the attributes of ``Batch``. Script paths are relative to the file."""
     config = read_config(file)
     functions = {function.name: function for function in ALL_FUNCTIONS}
+    if unknown := set(config.get("functions", [])) - functions.keys():
+        raise ValueError(f"Unknown functions {sorted(unknown)}; choose from {sorted(functions)}.")
     parts = {
-        "landings": [Landing(**landing) for landing in config.get("landings", [])],
-        "feeds": [Feed(**feed) for feed in config.get("feeds", [])],
-        "scripts": [script if ":/" in script else Path(file).parent / script for script in config["scripts"]],
+        "landings": [_build(Landing, landing) for landing in config.get("landings", [])],
+        "feeds": [_build(Feed, feed) for feed in config.get("feeds", [])],
+        "scripts": [script if ":/" in script else Path(file).parent / script for script in config.get("scripts", [])],
         "functions": [functions[name] for name in config.get("functions", [])],
-        "sink": store_from(config["sink"]),
+        "sink": store_from(config.get("sink", {})),
     }
-    return Batch(**config | parts)
+    return _build(Batch, config | parts)
+
+
+def _build(kind: type, description: dict[str, Any]) -> Any:
+    try:
+        return kind(**description)
+    except TypeError as error:
+        raise ValueError(f"A {kind.__name__.lower()} has a missing or unknown key: {error}") from error
 
 
 def _expanded(value: Any) -> Any:

@@ -24,7 +24,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def lookup(
     facts: DataFrame, master: DataFrame, key: str, how: str = "left", census: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``facts`` to ``master``, which has at most one row per ``key``; ``how`` is ``left`` or ``inner``.
+    """Join ``facts`` to ``master``, which has one row or a few per ``key``; ``how`` is ``left`` or ``inner``.
 
     A master table of checked size is broadcast. A larger one is joined by shuffle, with the facts of null and hot keys
     salted over all partitions and only the hot keys' master rows replicated. The hot keys are counted in ``census``,

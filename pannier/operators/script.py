@@ -8,6 +8,7 @@ import logging
 import re
 from collections.abc import Mapping
 from contextlib import nullcontext
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -19,6 +20,8 @@ from pannier.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
+ScriptPath = str | Traversable
+
 # Where a semicolon doesn't end a statement: in comments, raw text, text and quoted names.
 _COMMENT_OR_QUOTED = re.compile(
     r"""(?P<comment> --[^\n]* | /\* )
@@ -43,14 +46,14 @@ class Statement(NamedTuple):
 class ScriptFailed(Exception):
     """A statement failed. The statements before it have had their effect, and those after it haven't run."""
 
-    def __init__(self, path: str | Path, statement: Statement, cause: Exception):
+    def __init__(self, path: ScriptPath, statement: Statement, cause: Exception):
         super().__init__(f"{path}, line {statement.line}: {cause}")
         self.statement = statement
 
 
 def run_sql_script(
     spark: SparkSession,
-    path: str | Path,
+    path: ScriptPath,
     args: Mapping[str, Any] | None = None,
     conf: Settings | None = None,
     database: str | None = None,
@@ -132,7 +135,7 @@ def _end_of_comment(script: str, start: int) -> int:
     raise ValueError("The script has a comment that is never closed.")
 
 
-def _read_script(spark: SparkSession, path: str | Path) -> str:
+def _read_script(spark: SparkSession, path: ScriptPath) -> str:
     if re.match(r"\w+:/", str(path)):
         return StoragePath(spark, str(path)).read_text().replace("\r\n", "\n")
-    return Path(path).read_text(encoding="utf-8-sig")
+    return (Path(path) if isinstance(path, str) else path).read_text(encoding="utf-8-sig")

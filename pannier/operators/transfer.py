@@ -26,7 +26,9 @@ class TransferJob:
 
     def run(self, spark: SparkSession, source: Store, sink: Store) -> int:
         """Do the transfer, and return the number of rows that the sink's table holds afterwards."""
-        sink_rows = transfer_table(spark, source.table(self.source), sink.table(self.sink), self.mode).count()
+        target = sink.table(self.sink)
+        _copy(spark, source.table(self.source), target, self.mode)
+        sink_rows = target.count(spark)
         log.info("%s: the sink's table %s now has %d rows", self.source, self.sink, sink_rows)
         return sink_rows
 
@@ -46,9 +48,7 @@ def transfer_table(spark: SparkSession, source: Table, sink: Table, mode: str =
     Each end is a warehouse table, a folder of files or a table of a relational database. ``mode`` is
     ``errorifexists``, ``append`` or ``overwrite``; a write that it forbids raises ``WriteRefused``.
     """
-    if source == sink:
-        raise ValueError(f"{source} cannot be transferred onto itself.")
-    sink.write(source.read(spark), mode)
+    _copy(spark, source, sink, mode)
     return sink.read(spark)
 
 
@@ -108,5 +108,11 @@ def first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0] or type(error).__name__
 
 
+def _copy(spark: SparkSession, source: Table, sink: Table, mode: str) -> None:
+    if source == sink:
+        raise ValueError(f"{source} cannot be transferred onto itself.")
+    sink.write(source.read(spark), mode)
+
+
 def _nested_columns(schema: StructType) -> StructType:
     return StructType([column for column in schema if isinstance(column.dataType, ArrayType | MapType | StructType)])

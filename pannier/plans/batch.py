@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pannier.functions.sql import SqlFunction, register_functions
 from pannier.operators.feeds import Feed, LoadReport, load_feed
 from pannier.operators.land import Landing, land_files
 from pannier.operators.quarantine import quarantine_of
-from pannier.operators.script import run_sql_script
+from pannier.operators.script import ScriptPath, run_sql_script
 from pannier.operators.transfer import derive_jobs, run_jobs
 from pannier.session import Settings
 from pannier.sources.stores import Store, Warehouse
@@ -38,7 +37,7 @@ class Batch:
     database: str
     landings: Sequence[Landing] = ()
     feeds: Sequence[Feed] = ()
-    scripts: Sequence[str | Path]
+    scripts: Sequence[ScriptPath]
     args: Mapping[str, Any] = field(default_factory=dict)
     conf: Settings = field(default_factory=dict)
     views: Mapping[str, DataFrame] = field(default_factory=dict)

@@ -53,5 +53,5 @@ def publish_reports(spark: SparkSession, tables: Tables, sink: Store, names: Ite
     for name in names:
         table = sink.table(name)
         table.write(REPORTS[name](spark, tables), "overwrite")
-        sink_rows[name] = table.read(spark).count()
+        sink_rows[name] = table.count(spark)
     return sink_rows

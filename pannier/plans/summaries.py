@@ -117,7 +117,7 @@ def trip_counts_with_repair(spark: SparkSession, tables: Tables, database: str |
         finally:
             for name in ("bike_totals", "day_totals", "station_totals"):
                 table = warehouse.table(name)
-                row_count = table.read(spark).count() if table.exists(spark) else None
+                row_count = table.count(spark) if table.exists(spark) else None
                 log.append((number, name, succeeded, row_count is not None, row_count))
 
     try:

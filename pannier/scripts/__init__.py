@@ -1,8 +1,9 @@
 """The SQL scripts that the bundled jobs run. Each starts with a comment on what it expects and leaves behind."""
 
-from pathlib import Path
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def script_path(name: str) -> Path:
-    """The file of the bundled script called ``name``."""
-    return Path(__file__).with_name(f"{name}.sql")
+def script_path(name: str) -> Traversable:
+    """The file of the bundled script called ``name``, also when the package is shipped as an archive."""
+    return files(__name__) / f"{name}.sql"

@@ -19,7 +19,6 @@ _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,7 +29,7 @@ _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECOND_TIMES, "json": _MICROSECOND_TIMES}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECOND_TIMES | {"lineSep": "\n"}, "json": _MICROSECOND_TIMES}
 
 _READ_OPTIONS = {
     # Null is written as nothing and empty text as "". The reader takes any text equal to nullValue for null, quoted
@@ -72,9 +71,10 @@ class FileGlob:
         """List the matching files, using the executors if there are many."""
         if not StoragePath(self.spark, self.pattern).has_match():
             return []
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.pattern)
+        # Given a single path, Spark first looks for it literally and logs a stack trace when it isn't there.
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load([self.pattern] * 2)
         base = _without_scheme(str(self.base)).rstrip("/")
-        names = (_without_scheme(unquote(uri))[len(base) + 1 :] for uri in listing.inputFiles())
+        names = {_without_scheme(unquote(uri))[len(base) + 1 :] for uri in listing.inputFiles()}
         return sorted(name for name in names if not re.search("(^|/)[._]", name))
 
     def name_column(self) -> Column:

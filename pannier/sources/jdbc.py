@@ -136,7 +136,7 @@ class Database(Store):
 class JdbcTable(Table):
     """A table of a relational database. Without ``slices`` it is read in ranges of its first integer column.
 
-    A slice that turns out to hold several times its share of the rows is cut again along another integer column.
+    A slice that turns out to hold much more than its share of the rows is cut again along another integer column.
     """
 
     database: Database
@@ -164,6 +164,9 @@ class JdbcTable(Table):
             conditions = self._without_heavy_slices(spark, conditions, others[0])
         return self._scan(spark, conditions)
 
+    def count(self, spark: SparkSession) -> int:
+        return self.database.integers(spark, f"SELECT COUNT(*) FROM {self.name}")[0]
+
     def apply_changes(self, changes: DataFrame, key: str, is_deleted: str) -> None:
         """Send only the changes to the database, which applies them in one transaction."""
         spark = changes.sparkSession
@@ -207,7 +210,7 @@ class JdbcTable(Table):
             staging = self.database.table(unique_name("staging"))
             try:
                 rows.write.format("jdbc").options(**options, dbtable=staging.name).save()
-                if self.database.integers(spark, f"SELECT COUNT(*) FROM {staging.name}") == [expected]:
+                if staging.count(spark) == expected:
                     yield staging.name
                     return
             finally:

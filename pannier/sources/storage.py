@@ -46,6 +46,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_dir(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def has_match(self) -> bool:
         """Say whether the path, read as a glob, matches anything."""
         return bool(self._files.globStatus(self._path))

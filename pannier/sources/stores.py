@@ -44,6 +44,10 @@ class Table(ABC):
     def _append(self, rows: DataFrame) -> None:
         """Add ``rows``, whose columns are those of the existing table in its order."""
 
+    def count(self, spark: SparkSession) -> int:
+        """Count the rows that the table holds now."""
+        return self.read(spark).count()
+
     def write(self, rows: DataFrame, mode: str = "errorifexists") -> None:
         """Write ``rows``, creating the table if it is absent. ``mode`` says what happens to an existing one."""
         if mode not in WRITE_MODES:
@@ -174,7 +178,7 @@ class FileTable(Table):
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.format).options(**read_options(self.format, self.options))
         schema_file = self._schema_file(spark)
-        if schema_file.exists():
+        if schema_file.parent.is_dir() and schema_file.exists():
             reader = reader.schema(StructType.fromJson(json.loads(schema_file.read_text())))
         return reader.load(self.path)
 

@@ -21,7 +21,8 @@ REFERENCES = {
 def validate_trips(spark: SparkSession, tables: Tables, database: str | None = None) -> DataFrame:
     """Add each trip once to ``clean_trips`` or, with the first rule that it breaks, to ``clean_trips_quarantine``.
 
-    Returns this load's ``trip_id``, ``verdict`` and ``copies``, the number of input rows that held the trip.
+    Each call is a new load of the two tables. Returns its ``trip_id``, ``verdict`` and ``copies``, the number of input
+    rows that held the trip.
     """
     trips = read_table(spark, tables, "trips")
     checked = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))

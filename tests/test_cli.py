@@ -64,6 +64,13 @@ def test_an_unset_environment_variable_is_reported(spark, tmp_path, capsys):
     assert "HOME_FOLDER is not set" in capsys.readouterr().err
 
 
+def test_a_misspelt_key_is_reported(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("HOME_FOLDER", str(tmp_path))
+    write_files(tmp_path, {"batch.toml": BATCH.replace("schema =", "shema =")})
+    assert main(["run", str(tmp_path / "batch.toml")], spark) == 1
+    assert "shema" in capsys.readouterr().err
+
+
 @pytest.fixture
 def stores(spark, database, tmp_path):
     spark.range(3).write.saveAsTable(f"{database}.numbers")

@@ -45,6 +45,12 @@ def test_csv_keeps_any_text(spark, database, tmp_path):
     assert bag(ingest_files(spark, f"{tmp_path}/*.*", f"{database}.t", rows.schema)) == bag(rows)
 
 
+def test_csv_from_elsewhere_may_end_its_records_with_crlf(spark, database, tmp_path):
+    write_files(tmp_path, {"a.csv": 'n,name\r\n1,plain\r\n2,"two\nlines"\r\n3,\r\n'})
+    table = ingest_files(spark, f"{tmp_path}/*.*", f"{database}.t", "n INT, name STRING")
+    assert bag(table) == bag([(1, "plain"), (2, "two\nlines"), (3, None)])
+
+
 def test_columnar_files_are_matched_by_name(spark, database, tmp_path):
     spark.sql("SELECT 1 AS a").write.orc(str(tmp_path / "older"))
     spark.sql("SELECT 'x' AS b, 2 AS a, 0 AS unknown").write.parquet(str(tmp_path / "newer"))
