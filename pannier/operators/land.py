@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from pannier.frames import small_frame
 from pannier.sources.files import FileGlob
+from pannier.sources.records import LINE_SCHEMA
 from pannier.sources.storage import StoragePath
 
 TASKS_PER_CORE = 2
@@ -19,33 +20,46 @@ TASKS_PER_CORE = 2
 
 @dataclass(frozen=True)
 class Landing:
-    """The files that match the glob ``files`` belong in ``folder``."""
+    """The files that match the glob ``files`` belong in ``folder``.
+
+    For files that consist of lines, set ``split_above``. A file of more bytes than that is then copied by many tasks
+    and lands as a folder of parts under its name.
+    """
 
     files: str
     folder: str
+    split_above: int | None = None
 
 
 def land_files(spark: SparkSession, landing: Landing) -> list[str]:
     """Copy the matching files whose names the landing folder doesn't have yet, and return those names.
 
-    The executors stream the bytes. A file appears under its name only when it is complete and is never replaced, so
-    an interrupted run is finished by the next one. Both folders must be on file systems that PyArrow can open.
+    The executors do the copying. A file appears under its name only when it is complete and is never replaced, so an
+    interrupted run is finished by the next one. Files that aren't split need file systems that PyArrow can open.
     """
     files, folder = FileGlob(spark, landing.files), StoragePath(spark, landing.folder)
-    matching = files.names()
+    base, matching = files.base, files.names()
     if not matching:
         raise FileNotFoundError(f"No file matches {landing.files}.")
-    new_names = sorted(set(matching) - set(folder.walk()))
-    if new_names:
-        tasks = min(len(new_names), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        work = small_frame(spark, [(name,) for name in new_names], "name STRING").repartition(tasks)
-        with folder.staging() as staging:
-            copy = _copier(*(path.as_uri().replace("s3a://", "s3://") for path in (files.base, staging, folder)))
-            work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
-    return new_names
+    landed = {name for path in folder.walk() for name in (path, posixpath.dirname(path))}
+    new = set(matching) - landed
+    large = {name for name in new if landing.split_above is not None and (base / name).size() > landing.split_above}
+
+    with folder.staging() as staging:
+        if small := sorted(new - large):
+            _copy_bytes(spark, small, base, staging, folder)
+        for name in large:
+            files.read(LINE_SCHEMA, "text", names=[name]).write.text(str(staging / "parts"))
+            (staging / "parts").rename(folder / name)
+    return sorted(new)
 
 
-def _copier(source_uri: str, staging_uri: str, target_uri: str):
+def _copy_bytes(
+    spark: SparkSession, names: list[str], source: StoragePath, staging: StoragePath, folder: StoragePath
+) -> None:
+    """Stream each file from ``source`` into ``staging``, and then move it into ``folder``."""
+    source_uri, staging_uri, target_uri = map(_arrow_uri, (source, staging, folder))
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, target_folder = FileSystem.from_uri(target_uri)
         _, staging_folder = FileSystem.from_uri(staging_uri)
@@ -58,4 +72,10 @@ def _copier(source_uri: str, staging_uri: str, target_uri: str):
                     storage.move(draft, target)
             yield batch
 
-    return copy
+    tasks = min(len(names), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    work = small_frame(spark, [(name,) for name in names], "name STRING").repartition(tasks)
+    work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+
+
+def _arrow_uri(path: StoragePath) -> str:
+    return quote(str(path.resolve()), safe="/:@").replace("s3a://", "s3://")

@@ -22,6 +22,11 @@ def trip_feed(trip_files: str, table: str = "trip_records", strict: bool = False
     return Feed(table, trip_files, TRIP_LINE_SCHEMA, strict=strict, optional=optional)
 
 
+def trip_landing(trip_files: str, folder: str) -> Landing:
+    """The same files, to be copied unparsed. They consist of lines, so one of over a gigabyte is split."""
+    return Landing(trip_files, folder, split_above=2**30)
+
+
 def lock_feed(lock_files: str, table: str = "lock_messages") -> Feed:
     """The messages of the bikes' locks, with the position flattened into ``lat`` and ``lon``."""
     columns = ("msg_id", "bike_id", "ts", "kind", "battery", "pos.*", "alarms")

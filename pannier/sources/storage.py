@@ -49,6 +49,13 @@ class StoragePath:
     def is_dir(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def resolve(self) -> StoragePath:
+        """The same existing path with links and mount points followed."""
+        return StoragePath(self._spark, self._files.resolvePath(self._path).toString())
+
     def has_match(self) -> bool:
         """Say whether the path, read as a glob, matches anything."""
         return bool(self._files.globStatus(self._path))

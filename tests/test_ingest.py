@@ -8,6 +8,7 @@ import pytest
 
 from pannier import FileTable, Landing, WriteRefused, ingest_files, land_files
 from pannier.frames import small_frame
+from pannier.session import settings
 from pannier.sources.files import FileGlob
 from pannier.sources.tables import read_table
 from tests.support import bag, write_files
@@ -19,7 +20,7 @@ NOT_MATCHING = ["noext", "plain/in.csv", *HIDDEN]
 
 @pytest.fixture
 def mixed_folder(tmp_path):
-    return write_files(tmp_path / "_my drop", {name: name + "\n" for name in MATCHING + NOT_MATCHING})
+    return write_files(tmp_path / "_my drop für", {name: name + "\n" for name in MATCHING + NOT_MATCHING})
 
 
 def test_a_glob_selects_the_same_files_listed_and_scanned(spark, mixed_folder):
@@ -109,3 +110,15 @@ def test_landing_copies_bytes_once_and_leaves_the_source(spark, mixed_folder, tm
     found = {str(path.relative_to(landed)): path.read_bytes() for path in landed.rglob("*") if path.is_file()}
     assert found == {name: f"{name}\n".encode() for name in MATCHING} | newcomers
     assert all((mixed_folder / name).exists() for name in MATCHING)
+
+
+def test_a_large_file_of_lines_is_landed_in_parts(spark, tmp_path):
+    lines = [b"%d,\xff\r\n" % number for number in range(5000)] + [b"\n"]
+    write_files(tmp_path / "in", {"large.csv": b"".join(lines), "small.csv": "1\n"})
+    landing = Landing(f"{tmp_path}/in/*.*", str(tmp_path / "landed"), split_above=1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        assert [land_files(spark, landing) for _ in range(2)] == [["large.csv", "small.csv"], []]
+
+    parts = sorted((tmp_path / "landed/large.csv").glob("part-*"))
+    assert len(parts) > 1 and b"".join(part.read_bytes() for part in parts) == b"".join(lines)
+    assert (tmp_path / "landed/small.csv").read_text() == "1\n"
