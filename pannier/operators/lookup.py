@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.operators.skew import hot_keys, is_among
 from pannier.session import shuffle_partitions
 
-# The fewest rows, as a share of all, that make a key hot. Its inverse bounds the number of hot keys.
-SMALLEST_HOT_SHARE = 0.001
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Say whether Spark's estimate of the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -15,29 +13,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Find, in one scan without a shuffle, a short list that includes every key with over half a partition's rows."""
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), SMALLEST_HOT_SHARE)
-    return rows.select(key).dropna().freqItems([key], support=share).first()[0]
-
-
 def lookup(
     facts: DataFrame, master: DataFrame, key: str, how: str = "left", census: DataFrame | None = None
 ) -> DataFrame:
     """Join ``facts`` to ``master``, which has one row or a few per ``key``; ``how`` is ``left`` or ``inner``.
 
-    A master table of checked size is broadcast. A larger one is joined by shuffle, with the facts of null and hot keys
-    salted over all partitions and only the hot keys' master rows replicated. The hot keys are counted in ``census``,
-    if that is a cheaper source of the key column than ``facts``; they affect the balance, never the result. A
-    stream cannot be counted beforehand, so all its keys are treated as hot.
+    A master table of checked size is broadcast. A larger one is joined by shuffle, with the facts of hot keys salted
+    over all partitions and only those keys' master rows replicated. The hot keys are counted in ``census``, if that is
+    a cheaper source of the key column than ``facts``. A stream cannot be counted, so all its keys are treated as hot.
     """
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
 
     salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.lit(True) if facts.isStreaming else F.col(key).isin(hot_keys(facts if census is None else census, key))
+    is_hot = F.lit(True) if facts.isStreaming else is_among(key, hot_keys(facts if census is None else census, key))
     # The salt depends on the row alone, so a task that is run again sends each row where it went the first time.
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0).cast("long")))
     facts, master = facts.withColumn("_salt", salt), master.withColumn("_salt", every_salt)
     return facts.join(master, [key, "_salt"], how).drop("_salt")

@@ -1,11 +1,13 @@
-"""Work along each key's history without handing any key's whole history to one task.
+"""Work along each key's history without handing a hot key's whole history to one task.
 
-A window partitioned by key alone sorts a hot key in a single task. These operators first work within slices of time,
-and then connect the slices through a summary of each. So one group holds either a key's rows of one slice, or a few
-rows for each slice of the calendar. Keys and times must not be null.
+An ordinary key goes through a plain window. The rows of hot keys are cut into consecutive *slices* of about equal
+size, worked on slice by slice, and then connected through a summary of each slice.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,79 +15,145 @@ from pyspark.sql import functions as F
 
 from pannier.frames import union_all
 from pannier.functions.times import time_slot
+from pannier.operators.skew import hot_keys, is_among
+from pannier.session import shuffle_partitions
+from pannier.workspace import materialize
 
-SLICE = timedelta(minutes=15)
+LEVEL_SLICE = timedelta(minutes=15)
 
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the column ``name`` with ``value`` of the key's previous row. ``order`` is a time, then any tie-breakers."""
-    return _with_neighbour(rows, key, order[0], [F.asc(column) for column in order], name, value)
+_Step = Callable[[DataFrame], DataFrame]
 
 
-def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the column ``name`` with ``value`` of the key's next row. ``order`` is a time, then any tie-breakers."""
-    return _with_neighbour(rows, key, order[0], [F.desc(column) for column in order], name, value)
+@dataclass(frozen=True)
+class Histories:
+    """Rows in their ``order`` per ``key``: those of ordinary keys ``whole``, those of hot keys, if any, ``sliced``."""
 
+    key: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None
 
-def _with_neighbour(rows: DataFrame, key: Sequence[str], time: str, order: list[Column], name: str, value: Column):
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", time_slot(time, SLICE)).withColumns(
-        {
-            name: F.lag(value).over(in_slice),
-            "_is_first": F.lag("_slice").over(in_slice).isNull(),
-            "_is_last": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
-    # Only the first and last row of each slice meet those of other slices; the rows between them stay apart.
-    inner_slice = F.when(~F.col("_is_first") & ~F.col("_is_last"), F.col("_slice"))
-    among_edges = Window.partitionBy(*key, inner_slice).orderBy(*order)
-    neighbour = F.when(F.col("_is_first"), F.lag(value).over(among_edges)).otherwise(F.col(name))
-    return sliced.select(*rows.columns, neighbour.alias(name))
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame) -> Histories:
+        """Sort out the hot values of the first key column, as counted in ``census``, a cheap source of that column."""
+        hot = hot_keys(census, key[0])
+        if not hot:
+            return cls(key, order, rows, None)
+        is_hot = is_among(key[0], hot)
+        ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+        # Spark samples the ranges' bounds anew whenever it plans them, so the slices are fixed by writing them down.
+        return cls(key, order, rows.where(~is_hot), materialize(ranges.withColumn("_slice", F.spark_partition_id())))
+
+    def rows(self) -> DataFrame:
+        """All rows together again."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
+
+    def where(self, condition: Column | str) -> Histories:
+        """Keep the rows that meet ``condition``."""
+        return self._map(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+
+    def with_previous(self, name: str, value: Column) -> Histories:
+        """Add the column ``name`` with ``value`` of the key's previous row."""
+        return self._with_neighbour(name, value, [F.asc(column) for column in self.order])
+
+    def with_next(self, name: str, value: Column) -> Histories:
+        """Add the column ``name`` with ``value`` of the key's next row."""
+        return self._with_neighbour(name, value, [F.desc(column) for column in self.order])
+
+    def with_running_max(self, name: str) -> Histories:
+        """Replace the column ``name`` by its greatest value so far."""
+
+        def so_far(*group: str) -> Column:
+            return F.max(name).over(Window.partitionBy(*group).orderBy(*self.order).rowsBetween(*_UP_TO_HERE))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            one_slice = [*self.key, "_slice"]
+            earlier = Window.partitionBy(*self.key).orderBy("_slice").rowsBetween(*_BEFORE_HERE)
+            carried_in = rows.groupBy(*one_slice).agg(F.max(F.max(name)).over(earlier).alias("_earlier"))
+            joined = rows.join(carried_in, one_slice, "left")
+            return joined.withColumn(name, F.greatest(so_far(*one_slice), "_earlier")).drop("_earlier")
+
+        return self._map(lambda rows: rows.withColumn(name, so_far(*self.key)), across_slices)
+
+    def _with_neighbour(self, name: str, value: Column, order: list[Column]) -> Histories:
+        def neighbour(*group: Column | str) -> Column:
+            return F.lag(value).over(Window.partitionBy(*self.key, *group).orderBy(*order))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            in_slice = Window.partitionBy(*self.key, "_slice").orderBy(*order)
+            is_first, is_last = (step("_slice").over(in_slice).isNull() for step in (F.lag, F.lead))
+            marked = rows.withColumns({name: neighbour("_slice"), "_is_first": is_first, "_is_last": is_last})
+            # Only the first and last row of each slice meet those of other slices; the rows between them stay apart.
+            among_edges = neighbour(F.when(~F.col("_is_first") & ~F.col("_is_last"), F.col("_slice")))
+            found = F.when(F.col("_is_first"), among_edges).otherwise(F.col(name))
+            return marked.select(*rows.columns, found.alias(name))
+
+        return self._map(lambda rows: rows.withColumn(name, neighbour()), across_slices)
+
+    def _map(self, whole: _Step, sliced: _Step) -> Histories:
+        return replace(self, whole=whole(self.whole), sliced=None if self.sliced is None else sliced(self.sliced))
 
 
 def merge_intervals(
-    rows: DataFrame,
-    key: Sequence[str],
-    start: str,
-    end: str,
-    label: str,
-    sums: Sequence[str] = (),
-    gap: timedelta = timedelta(0),
+    intervals: Histories, end: str, sums: Sequence[str] = (), gap: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Fuse each key's intervals that overlap or lie at most ``gap`` apart. No interval may end before it starts.
+    """Fuse each key's intervals that overlap or lie at most ``gap`` apart.
 
-    Returns one row per fused interval: the key, the earliest ``start``, the latest ``end``, the lowest ``label`` among
-    the intervals with that start, and the totals of the columns ``sums``.
+    The intervals are ordered by their start and then a unique label, and none ends before it starts. Returns one row
+    per fused interval: the key, the label and start of its first part, the latest ``end`` and the totals of ``sums``.
+    Hot keys are fused within their slices first, so that only what stays apart there meets in one task.
     """
+    start, label = intervals.order
 
-    def fuse(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
+    def fuse(rows: DataFrame, *group: str) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy(start, label)
-        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        reach = F.max(end).over(in_order.rowsBetween(*_BEFORE_HERE))
         opens = reach.isNull() | (F.col(start) - reach > F.lit(gap))
-        opener = F.last("_opener", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         return (
-            intervals.withColumn("_opener", F.when(opens, F.col(label)))
-            .withColumn("_opener", opener)
+            rows.withColumn("_opener", F.when(opens, F.col(label)))
+            .withColumn("_opener", F.last("_opener", ignorenulls=True).over(in_order.rowsBetween(*_UP_TO_HERE)))
             .groupBy(*group, F.col("_opener").alias(label))
             .agg(F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums))
         )
 
-    return fuse(fuse(rows.withColumn("_slice", time_slot(start, SLICE)), [*key, "_slice"]), key)
+    partly_fused = [] if intervals.sliced is None else [fuse(intervals.sliced, *intervals.key, "_slice")]
+    return fuse(union_all([intervals.whole, *partly_fused]), *intervals.key)
+
+
+def as_of(
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str], name: str, census: DataFrame
+) -> DataFrame:
+    """Give each event its key's last change at or before ``event_time``, as the struct column ``name``, or null.
+
+    ``order`` ranks the changes: their time, then any tie-breakers. Events with a null key find no change. ``census``
+    is a cheap source of the events' key column.
+    """
+    change = F.struct(*order, *(column for column in changes.columns if column not in (key, *order))).alias(name)
+    timed_changes = changes.where(F.col(key).isNotNull()).select(key, F.col(order[0]).alias("_at"), change).distinct()
+    # A change has no _event and so comes before the events of the same instant, which the hash lets a slice divide.
+    timed_events = events.withColumns({"_at": F.col(event_time), "_event": F.hash(*events.columns)})
+    all_keys = census.select(key).union(changes.select(key))
+    both = Histories.of(union_all([timed_events, timed_changes]), [key], ["_at", "_event", name], all_keys)
+    return both.with_running_max(name).rows().where("_event IS NOT NULL").select(*events.columns, name)
 
 
 def level_range(changes: DataFrame, key: Sequence[str], time: str, change: str) -> DataFrame:
     """Return per key the ``lowest`` and ``highest`` value of a level that starts at 0 and moves by ``change``.
 
-    Changes at the same time take effect together.
+    Changes at the same time take effect together. This is made for few and large keys, so all are cut into slices
+    of clock time, and each slice is summed up in one row.
     """
 
     def running_total(group: Sequence[str], order: str) -> Column:
-        return F.sum("_net").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        return F.sum("_net").over(Window.partitionBy(*group).orderBy(order).rowsBetween(*_UP_TO_HERE))
 
     slices = (
         changes.groupBy(*key, time)
         .agg(F.sum(change).alias("_net"))
-        .withColumn("_slice", time_slot(time, SLICE))
+        .withColumn("_slice", time_slot(time, LEVEL_SLICE))
         .withColumn("_level", running_total([*key, "_slice"], time))
         .groupBy(*key, "_slice")
         .agg(F.sum("_net").alias("_net"), F.min("_level").alias("_dip"), F.max("_level").alias("_rise"))
@@ -95,36 +163,3 @@ def level_range(changes: DataFrame, key: Sequence[str], time: str, change: str)
         .groupBy(*key)
         .agg(F.expr("least(min(_before + _dip), 0) AS lowest"), F.expr("greatest(max(_before + _rise), 0) AS highest"))
     )
-
-
-def as_of(
-    events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str], name: str
-) -> DataFrame:
-    """Give each event its key's last change at or before ``event_time``, as the struct column ``name``, or null.
-
-    ``order`` ranks the changes: their time, then any tie-breakers. Events with a null key find no change.
-    """
-    change = F.struct(*order, *(column for column in changes.columns if column not in (key, *order)))
-    sliced_events = events.withColumns({"_at": F.col(event_time), "_slice": time_slot(event_time, SLICE)})
-    sliced_changes = changes.where(F.col(key).isNotNull()).select(
-        key, F.col(order[0]).alias("_at"), time_slot(order[0], SLICE).alias("_slice"), change.alias(name)
-    )
-
-    # What was in force when each slice began is placed, without a time, ahead of that slice's own rows.
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        union_all([sliced_events.select(key, "_slice"), sliced_changes])
-        .groupBy(key, "_slice")
-        .agg(F.max(name).alias(name))
-        .withColumn(name, F.last(name, ignorenulls=True).over(earlier_slices))
-        .where(F.col(name).isNotNull())
-    )
-
-    in_slice = Window.partitionBy(key, "_slice").orderBy("_at", "_is_event", name)
-    return (
-        union_all([sliced_events, sliced_changes.distinct(), carried_in])
-        .withColumn("_is_event", F.col(name).isNull())
-        .withColumn(name, F.last(name, ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_is_event")
-        .select(*events.columns, name)
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.times import date_of, week_start
-from pannier.operators.timeline import merge_intervals
+from pannier.operators.timeline import Histories, merge_intervals
 from pannier.sources.tables import Tables, distinct_trips, read_table
 
 ACTIVE_SPANS_DAYS = (1, 7, 30)
@@ -90,15 +90,9 @@ def rider_journeys(spark: SparkSession, tables: Tables, longest_pause: timedelta
     """Chain each rider's trips that overlap or follow within ``longest_pause``, as after changing bikes."""
     is_usable = "rider_id IS NOT NULL AND ended_at >= started_at"
     trips = distinct_trips(spark, tables, "rider_id", "started_at", "ended_at", "fare", where=is_usable)
-    journeys = merge_intervals(
-        trips.withColumn("trips", F.lit(1)),
-        ["rider_id"],
-        "started_at",
-        "ended_at",
-        label="trip_id",
-        sums=["trips", "fare"],
-        gap=longest_pause,
-    )
+    trips = trips.withColumn("trips", F.lit(1))
+    riders = Histories.of(trips, ["rider_id"], ["started_at", "trip_id"], census=read_table(spark, tables, "trips"))
+    journeys = merge_intervals(riders, "ended_at", sums=["trips", "fare"], gap=longest_pause)
     total_fare = "CAST(coalesce(fare, 0) AS DECIMAL(18, 2)) AS total_fare"
     return journeys.selectExpr("rider_id", "trip_id AS first_trip_id", "started_at", "ended_at", "trips", total_fare)
 

@@ -9,7 +9,7 @@ from pannier.functions.times import MICROS_PER_SECOND, date_of, micros_between,
 from pannier.functions.values import clean_label
 from pannier.operators.lookup import lookup
 from pannier.operators.merge import greatest_per_key
-from pannier.operators.timeline import level_range, merge_intervals, with_previous
+from pannier.operators.timeline import Histories, level_range, merge_intervals
 from pannier.reports.common import with_start_station
 from pannier.sources.tables import Tables, distinct_trips, read_table
 
@@ -33,8 +33,9 @@ def _daily_pieces(spark: SparkSession, tables: Tables, *columns: str) -> DataFra
 def bike_daily_use(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each bike's trips and seconds in use per day. Overlaps count once; a trip over midnight counts on each day."""
     pieces = _daily_pieces(spark, tables, "bike_id").where("bike_id IS NOT NULL").withColumn("trips", F.lit(1))
+    days = Histories.of(pieces, ["bike_id", "use_date"], ["started_at", "trip_id"], read_table(spark, tables, "trips"))
     return (
-        merge_intervals(pieces, ["bike_id", "use_date"], "started_at", "ended_at", label="trip_id", sums=["trips"])
+        merge_intervals(days, "ended_at", sums=["trips"])
         .groupBy("bike_id", "use_date")
         .agg(
             F.sum("trips").alias("trips"),
@@ -94,7 +95,9 @@ def bike_relocations(spark: SparkSession, tables: Tables) -> DataFrame:
     columns = ("bike_id", "start_station_id", "end_station_id", "started_at", "ended_at")
     trips = distinct_trips(spark, tables, *columns, where="bike_id IS NOT NULL AND started_at IS NOT NULL")
     return (
-        with_previous(trips, ["bike_id"], ["started_at", "trip_id"], "previous", F.struct("end_station_id", "ended_at"))
+        Histories.of(trips, ["bike_id"], ["started_at", "trip_id"], census=read_table(spark, tables, "trips"))
+        .with_previous("previous", F.struct("end_station_id", "ended_at"))
+        .rows()
         .where("previous.end_station_id <> start_station_id AND previous.ended_at <= started_at")
         .groupBy(F.expr("previous.end_station_id AS from_station_id"), F.expr("start_station_id AS to_station_id"))
         .agg(

@@ -72,9 +72,10 @@ def revenue_by_plan(spark: SparkSession, tables: Tables) -> DataFrame:
     updates = read_table(spark, tables, "rider_updates").select(
         "rider_id", "changed_at", "update_id", F.when(F.col("op") != "D", F.col("plan_name")).alias("plan_name")
     )
+    census = read_table(spark, tables, "trips")
     # Summing per rider first leaves the join with the accounts a few rows for even the busiest of them.
     per_rider = (
-        as_of(trips, updates, "rider_id", "started_at", ["changed_at", "update_id"], name="update")
+        as_of(trips, updates, "rider_id", "started_at", ["changed_at", "update_id"], name="update", census=census)
         .groupBy(
             month_start("started_at").alias("month_start"),
             "rider_id",

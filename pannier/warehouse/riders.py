@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.operators.merge import greatest_per_key
-from pannier.operators.timeline import with_next, with_previous
+from pannier.operators.timeline import Histories
 from pannier.sources.stores import Warehouse
 from pannier.sources.tables import Tables, read_table
 from pannier.workspace import scratch_database
@@ -21,10 +21,12 @@ def rider_plan_history(spark: SparkSession, tables: Tables, database: str | None
     moment = ["rider_id", "changed_at"]
     states = greatest_per_key(updates.select(*moment, "update_id", "state"), moment).drop("update_id")
 
-    history = (["rider_id"], ["changed_at"])
-    turns = with_previous(states, *history, "before", F.col("state")).where("state IS DISTINCT FROM before")
     periods = (
-        with_next(turns.drop("before"), *history, "valid_to", F.col("changed_at"))
+        Histories.of(states, ["rider_id"], ["changed_at"], census=updates)
+        .with_previous("before", F.col("state"))
+        .where("state IS DISTINCT FROM before")
+        .with_next("valid_to", F.col("changed_at"))
+        .rows()
         .where("NOT state.is_deleted")
         .selectExpr("rider_id", "state.plan_name", "changed_at AS valid_from", "valid_to")
     )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pannier.operators import skew
 from pannier.plans import exports, summaries
 from pannier.reports import activity, demand, fleet, parking, revenue, riders, rides, stations
 from pannier.warehouse import quality, trips
@@ -49,11 +50,16 @@ STATED_IN_SQL = {
     trips.trip_detail_table: trips.TRIP_DETAILS_SQL,
 }
 
-JOINING_MASTER_TABLES = [
+WITH_A_PLAN_FOR_HOT_KEYS = [
+    activity.rider_journeys,
     demand.area_rollup,
+    fleet.bike_daily_use,
+    fleet.bike_relocations,
     fleet.faults_by_component,
+    history.rider_plan_history,
     parking.nearest_station,
     quality.validate_trips,
+    revenue.revenue_by_plan,
     riders.referral_roots,
     stations.top_routes,
     trips.trip_detail_table,
@@ -66,8 +72,9 @@ def test_a_job_matches_its_sql(spark, tables, job):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("job", JOINING_MASTER_TABLES)
-def test_a_job_gives_the_same_when_nothing_fits_a_broadcast(spark, odd_tables, job):
+@pytest.mark.parametrize("job", WITH_A_PLAN_FOR_HOT_KEYS)
+def test_a_job_gives_the_same_when_keys_are_hot_and_nothing_fits_a_broadcast(spark, odd_tables, monkeypatch, job):
+    monkeypatch.setattr(skew, "CENSUS_FRACTION", 1.0)
     assert_matches_sql(job(spark, odd_tables), STATED_IN_SQL[job], odd_tables)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pannier.frames import small_frame
 from pannier.operators.lookup import lookup
 from pannier.operators.percentiles import exact_percentiles
-from pannier.operators.timeline import as_of, merge_intervals, with_next, with_previous
+from pannier.operators.skew import hot_keys
+from pannier.operators.timeline import Histories, as_of, merge_intervals
 from pannier.session import settings
 from tests.support import bag, physical_plan
 
@@ -19,7 +20,7 @@ EVENTS = "id INT, key INT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, value INT"
 
 
 def random_events(seed: int, count: int) -> list[tuple]:
-    """Events on a coarse clock around 1970, so that ties, slice borders and negative times all occur."""
+    """Events on a coarse clock around 1970, so that ties and negative times occur."""
     rng, events = random.Random(seed), []
     for number in rng.sample(range(count), count):
         start = datetime(1970, 1, 1) + timedelta(minutes=rng.randint(-600, 600))
@@ -35,22 +36,32 @@ def largest_share_of_a_task(rows) -> float:
 
 @pytest.fixture
 def one_hot_key(spark, no_broadcasts):
-    """Half of the rows share a key, in a session where Spark itself does nothing about that."""
+    """Half of the rows share a key and a time, in a session where Spark itself does nothing about that."""
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        time = "TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(0, 0, id) AS start"
+        time = "TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(0, 0, key) AS start"
         yield spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key", time)
 
 
-def test_neighbours_equal_lag_and_lead(spark):
+@pytest.fixture(params=[[], [0, 7, None]], ids=["no hot key", "hot keys"])
+def census(request, spark):
+    return spark.range(5000).select(F.explode(F.lit(request.param).cast("array<int>")).alias("key"))
+
+
+def test_only_keys_with_a_large_share_are_hot(spark):
+    keys = spark.range(100_000).selectExpr("CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 100 END AS key")
+    assert set(hot_keys(keys, "key")) == {None, -1}
+
+
+def test_neighbours_equal_lag_and_lead(spark, census):
     events = small_frame(spark, random_events(1, 1500), EVENTS)
-    sliced = with_previous(events, ["key"], ["start", "id"], "before", F.col("value"))
-    sliced = with_next(sliced, ["key"], ["start", "id"], "after", F.col("id"))
+    histories = Histories.of(events, ["key"], ["start", "id"], census)
+    sliced = histories.with_previous("before", F.col("value")).with_next("after", F.col("id")).rows()
     history = Window.partitionBy("key").orderBy("start", "id")
     assert bag(sliced) == bag(events.select("*", F.lag("value").over(history), F.lead("id").over(history)))
 
 
 @pytest.mark.parametrize("gap", [timedelta(0), timedelta(minutes=2), timedelta(minutes=40)])
-def test_merged_intervals_equal_a_sweep(spark, gap):
+def test_merged_intervals_equal_a_sweep(spark, census, gap):
     events, expected = random_events(2, 800), []
     for number, key, start, end, _ in sorted(events, key=lambda event: (event[1], event[2], event[0])):
         if expected and expected[-1][0] == key and start <= expected[-1][3] + gap:
@@ -58,10 +69,11 @@ def test_merged_intervals_equal_a_sweep(spark, gap):
         else:
             expected.append([key, number, start, end, 1])
     rows = small_frame(spark, events, EVENTS).withColumn("parts", F.lit(1))
-    assert bag(merge_intervals(rows, ["key"], "start", "end", "id", ["parts"], gap)) == bag(expected)
+    intervals = Histories.of(rows, ["key"], ["start", "id"], census)
+    assert bag(merge_intervals(intervals, "end", ["parts"], gap)) == bag(expected)
 
 
-def test_as_of_equals_a_search_of_all_changes(spark):
+def test_as_of_equals_a_search_of_all_changes(spark, census):
     events = [(key or None if number % 9 == 0 else key, start) for number, key, start, _, _ in random_events(3, 700)]
     changes = [(key, start, number, value) for number, key, start, _, value in random_events(4, 300)] * 2
     changes.append((None, datetime(1960, 1, 1), -1, 1))
@@ -73,6 +85,7 @@ def test_as_of_equals_a_search_of_all_changes(spark):
         event_time="time",
         order=["since", "id"],
         name="change",
+        census=census,
     )
 
     def in_force(key, time):
@@ -116,5 +129,7 @@ def test_a_large_master_table_is_joined_with_hot_keys_spread(spark, one_hot_key,
 
 def test_no_task_gets_a_hot_keys_whole_history(one_hot_key):
     changes = one_hot_key.selectExpr("key", "start AS since", "id AS change_id")
-    assert largest_share_of_a_task(with_previous(one_hot_key, ["key"], ["start"], "before", F.col("id"))) < 0.3
-    assert largest_share_of_a_task(as_of(one_hot_key, changes, "key", "start", ["since"], "change")) < 0.3
+    histories = Histories.of(one_hot_key, ["key"], ["start", "id"], census=one_hot_key)
+    in_force = as_of(one_hot_key, changes, "key", "start", ["since"], "change", census=one_hot_key)
+    assert largest_share_of_a_task(histories.with_previous("before", F.col("id")).rows()) < 0.3
+    assert largest_share_of_a_task(in_force) < 0.3
