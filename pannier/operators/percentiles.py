@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pannier.operators.lookup import fits_broadcast, lookup
 from pannier.workspace import materialize
 
 BINS_PER_DOUBLING = 256
@@ -14,34 +15,38 @@ def exact_percentiles(rows: DataFrame, group: str, value: str, percents: Sequenc
     """Return per ``group`` its ``size`` n and, as ``p<percent>``, the k-th smallest value for the least k >= n%.
 
     ``value`` is a non-null number, and null is a group. A histogram shows which narrow bin holds each wanted place,
-    and only the distinct values of those bins are ever sorted.
+    and only the distinct values of those bins are shuffled and sorted. ``rows`` are read twice, so store them first.
     """
-    frequencies = materialize(rows.groupBy(group, value).count()).withColumn("bin", _bin(F.col(value)))
+    # The hash gives group and bin the single, non-null key that a lookup needs; the pair itself is compared as well.
+    binned = rows.withColumn("bin", _bin(F.col(value))).withColumn("hash", F.xxhash64(group, "bin"))
 
     whole_group = Window.partitionBy(group)
-    up_to_bin = F.sum("count").over(whole_group.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
-    bins = (
-        frequencies.groupBy(group, "bin")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"size": F.sum("count").over(whole_group), "up_to": up_to_bin})
-    )
-    wanted_bins = bins.where(F.array_contains(F.array(*map(_holds_place, percents)), True)).select(
-        F.col(group).alias("wanted_group"),
-        F.col("bin").alias("wanted_bin"),
-        "size",
-        (F.col("up_to") - F.col("count")).alias("below_bin"),
+    wanted_bins = (
+        binned.groupBy(group, "bin", "hash")
+        .count()
+        .withColumns({"size": F.sum("count").over(whole_group), "up_to": _running_count(whole_group, "bin")})
+        .where(F.array_contains(F.array(*map(_holds_place, percents)), True))
+        .select("hash", F.struct(group, "bin").alias("wanted"), "size", F.expr("up_to - count AS below_bin"))
     )
+    if not fits_broadcast(wanted_bins):
+        # Spark takes an aggregate to be as large as its input until it has been written.
+        wanted_bins = materialize(wanted_bins)
 
-    in_bin = Window.partitionBy(group, "bin").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    in_wanted_bin = F.col(group).eqNullSafe(F.col("wanted_group")) & (F.col("bin") == F.col("wanted_bin"))
     return (
-        frequencies.join(wanted_bins, in_wanted_bin)
-        .withColumn("up_to", F.col("below_bin") + F.sum("count").over(in_bin))
+        lookup(binned, wanted_bins, "hash", "inner")
+        .where(F.struct(group, "bin") == F.col("wanted"))
+        .groupBy(group, "bin", "size", "below_bin", value)
+        .count()
+        .withColumn("up_to", F.col("below_bin") + _running_count(Window.partitionBy(group, "bin"), value))
         .groupBy(group, "size")
         .agg(*(F.max(F.when(_holds_place(percent), F.col(value))).alias(f"p{percent}") for percent in percents))
     )
 
 
+def _running_count(window: WindowSpec, order: str) -> Column:
+    return F.sum("count").over(window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def _bin(value: Column) -> Column:
     """A bin number that never falls as the value rises. Bins are equally wide in relative terms, so there are few."""
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value.cast("double"))) * BINS_PER_DOUBLING)

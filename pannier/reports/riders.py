@@ -35,7 +35,7 @@ def rider_value_scores(spark: SparkSession, tables: Tables) -> DataFrame:
         "frequency_score": F.col("trips"),
         "spend_score": (F.col("total_fare") * 100).cast("long"),
     }
-    values = riders.withColumns(measures).unpivot([], list(measures), "measure", "value")
+    values = riders.withColumns(measures).unpivot("rider_id", list(measures), "measure", "value")
     cut_offs = {
         row.measure: [row[f"p{percent}"] for percent in QUINTILES]
         for row in exact_percentiles(values, "measure", "value", QUINTILES).collect()

@@ -8,6 +8,7 @@ from pannier.functions.times import date_of, seconds_between
 from pannier.operators.percentiles import exact_percentiles
 from pannier.reports.common import with_start_station
 from pannier.sources.tables import Tables, distinct_trips, read_table
+from pannier.workspace import materialize
 
 # An estimated percentile is off by at most one place in this many.
 PERCENTILE_ACCURACY = 1000
@@ -20,7 +21,7 @@ def _timed_trips(spark: SparkSession, tables: Tables, *columns: Column | str) ->
 
 def duration_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The exact median, 90th and 99th percentile of the positive trip durations per start station, in seconds."""
-    trips = _timed_trips(spark, tables, "start_station_id")
+    trips = materialize(_timed_trips(spark, tables, "start_station_id"))
     percentiles = exact_percentiles(trips, "start_station_id", "duration_s", (50, 90, 99))
     return percentiles.selectExpr("start_station_id", "size AS trips", "p50 AS p50_s", "p90 AS p90_s", "p99 AS p99_s")
 
