@@ -16,6 +16,9 @@ from pannier.workspace import materialize, materialize_counted
 MAX_SHIPPED_SCORES = 100_000
 # How many past steps the extrapolation looks at.
 STEPS_REMEMBERED = 50
+# Every step runs one task per cached partition, so their number follows the edges rather than the session's default.
+EDGES_PER_TASK = 500_000
+FEWEST_TASKS = 4
 
 
 def pagerank(
@@ -31,7 +34,7 @@ def pagerank(
     ``damping`` the walker follows an edge, by weight; otherwise, or if there is none, it jumps to any node. The
     errors of all scores together stay within ``tolerance``.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_counted(edges)
     outgoing = union_all([nodes.select("node"), edges.selectExpr("source AS node", "weight")])
     out_weight = F.zeroifnull(F.sum("weight")).alias("out_weight")
     nodes, node_count = materialize_counted(outgoing.groupBy("node").agg(out_weight))
@@ -44,14 +47,15 @@ def pagerank(
 
     scores = None
     if 0 < node_count <= max_shipped_scores:
-        scores = _rank_with_shipped_scores(nodes, moves, largest_change, most_steps)
+        tasks = max(FEWEST_TASKS, edge_count // EDGES_PER_TASK)
+        scores = _rank_with_shipped_scores(nodes, moves, tasks, largest_change, most_steps)
     if scores is None:
         scores = _rank_with_joins(nodes, moves, most_steps if node_count else 0)
     return lookup(nodes, scores, "node", "inner")
 
 
 def _rank_with_shipped_scores(
-    nodes: DataFrame, moves: DataFrame, largest_change: float, most_steps: int
+    nodes: DataFrame, moves: DataFrame, tasks: int, largest_change: float, most_steps: int
 ) -> DataFrame | None:
     """Step without any shuffle, extrapolating between steps. Returns None if that fails to converge."""
     spark = nodes.sparkSession
@@ -61,7 +65,7 @@ def _rank_with_shipped_scores(
         moves.join(places.toDF("source", "source_place"), "source")
         .join(places.toDF("target", "place"), "target")
         .select("source_place", "place", "chance")
-        .repartition("place")
+        .repartition(tasks, "place")
         .persist()
     )
     by_target = moves.groupBy("place")
@@ -87,7 +91,7 @@ def _rank_with_shipped_scores(
 
 
 def _extrapolate(results: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """Anderson acceleration: the mix of past results whose changes cancel best. It saves two steps in three."""
+    """Anderson acceleration: the mix of past results whose changes cancel best. It saves half the steps or more."""
     differences = np.diff(changes, axis=0).T
     lengths = np.maximum(np.linalg.norm(differences, axis=0), np.finfo(float).tiny)
     mix = np.linalg.lstsq(differences / lengths, changes[-1], rcond=None)[0] / lengths
