@@ -28,7 +28,8 @@ def lookup(
     salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.lit(True) if facts.isStreaming else is_among(key, hot_keys(facts if census is None else census, key))
     # The salt depends on the row alone, so a task that is run again sends each row where it went the first time.
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*hashable), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0).cast("long")))
     facts, master = facts.withColumn("_salt", salt), master.withColumn("_salt", every_salt)
     return facts.join(master, [key, "_salt"], how).drop("_salt")
