@@ -41,7 +41,7 @@ def write_shuffled_shards(
 
     scattered = with_row_keys(rows, seed).withColumn("bucket", F.pmod("key", F.lit(size // bucket_bytes + 1)))
     buckets = scattered.groupBy("bucket").cogroup(_first_positions(scattered).groupBy("bucket"))
-    schema = StructType().add("row", rows.schema["row"].dataType.toNullable()).add("position", "long")
+    schema = StructType().add("row", rows.schema["row"].dataType).add("position", "long")
     placed = (
         buckets.applyInArrow(partial(_shuffled, seed), schema)
         .withColumn("shard", F.expr(f"int(position * {shards} DIV {total}L)"))
