@@ -1,16 +1,31 @@
 """The corpus operators with production parameters, over the tables ``documents``, ``labels`` and ``embeddings``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.llm.embedding_duplicates import embedding_duplicate_classes
 from pannier.llm.line_dedup import remove_repeated_lines
 from pannier.llm.mixing import Mixture, mix_sources
+from pannier.llm.near_duplicates import near_duplicate_classes
+from pannier.llm.packing import pack_by_retrieval
+from pannier.llm.quality import QualityModel, score_quality, train_quality_model
+from pannier.llm.secret_findings import starter_findings
+from pannier.llm.secret_rules import RULES
+from pannier.llm.secret_scan import scan_secrets, train_secret_model
 from pannier.llm.sharding import write_shuffled_shards
+from pannier.llm.toxicity import score_toxicity, train_toxicity_model
 from pannier.sources.tables import Tables, read_table
 from pannier.workspace import scratch_folder
 
 SHARDS = 40
 
+# The probability from which a document counts as good, or as toxic.
+DECISION_THRESHOLD = 0.3
+
+# The documents whose labels each classifier never sees, so that it can be judged on them.
+QUALITY_HELD_OUT = "ifnull(crc32(string(doc_id)) % 5 = 0, false)"
+TOXICITY_HELD_OUT = "ifnull(crc32(string(doc_id)) % 4 = 2, false)"
+
 # What a record takes in a shard besides its text.
 RECORD_HEADER_BYTES = 16
 
@@ -28,6 +43,43 @@ TARGET_WEIGHTS = {
 }
 
 
+def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's probability of being good text, the decision, and whether its label was held out."""
+    docs = read_table(spark, tables, "documents")
+    return _decisions(score_quality(docs, quality_model(docs, tables)), QUALITY_HELD_OUT)
+
+
+def quality_model(docs: DataFrame, tables: Tables) -> QualityModel:
+    """Fit the quality classifier to those of ``docs`` that have a label and aren't held out."""
+    return train_quality_model(docs, read_table(docs.sparkSession, tables, "labels").where(f"NOT {QUALITY_HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's probability of being toxic, the decision, and whether its label was held out."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    model = train_toxicity_model(docs, labels.where(f"NOT {TOXICITY_HELD_OUT}"))
+    return _decisions(score_toxicity(docs, model), TOXICITY_HELD_OUT)
+
+
+def secret_scan(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with the number and a digest of those that the rules found."""
+    docs = read_table(spark, tables, "documents")
+    scanned = scan_secrets(docs, train_secret_model(starter_findings(docs)))
+    counts = (F.expr(f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}") for rule in RULES)
+    by_rules = _listed(F.filter("secrets", lambda secret: secret.kind != "model"))
+    return scanned.select("doc_id", *counts, F.sha2(by_rules, 256).alias("base_sha256"), _listed("secrets").alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles and a weighted Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, tables, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each embedding's number of links and its component, at a cosine of 0.9."""
+    return embedding_duplicate_classes(read_table(spark, tables, "embeddings"))
+
+
 def repeated_line_removal(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each document's text without the three-line runs that occur earlier in the corpus, and what was removed."""
     return remove_repeated_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
@@ -69,6 +121,13 @@ def with_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", domain)
 
 
+def retrieval_packing(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Pack the corpus into sequences of 1024 tokens, and list each piece with a checksum of its ids as packed."""
+    pieces = pack_by_retrieval(read_table(spark, tables, "documents")).selectExpr("*", "inline(pieces)")
+    checksum = "crc32(substring(token_ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "bm25")
+
+
 def shuffled_shards(spark: SparkSession, tables: Tables) -> DataFrame:
     """Write the corpus as 40 shuffled shards of equal row counts, and list each record as the files hold it."""
     written = write_shuffled_shards(read_table(spark, tables, "documents"), scratch_folder(spark, "shards"), SHARDS)
@@ -82,3 +141,12 @@ def shuffled_shards(spark: SparkSession, tables: Tables) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _decisions(scored: DataFrame, held_out: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "score", predicted)
+
+
+def _listed(secrets: Column | str) -> Column:
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
