@@ -1,5 +1,7 @@
 """The library's functions for SQL scripts. They are SQL functions, which Spark inlines and compiles with the query."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,10 @@ class SqlFunction(NamedTuple):
     returns: str
     body: str
 
+    @property
+    def definition(self) -> str:
+        return f"{self.name}({self.parameters}) RETURNS {self.returns} RETURN {self.body}"
+
 
 def _field_reader(name: str, data_type: T.DataType) -> SqlFunction:
     return SqlFunction(name, "field STRING", data_type.simpleString(), parse_field_sql("field", data_type))
@@ -35,8 +41,21 @@ FIELD_READERS = (
 ALL_FUNCTIONS = (GEOHASH7, *FIELD_READERS)
 
 
-def register_functions(spark: SparkSession, *functions: SqlFunction, database: str | None = None) -> None:
-    """Make ``functions`` callable from SQL: in this session, or stored in ``database`` for the use of its views."""
-    for name, parameters, returns, body in functions:
-        target = f"FUNCTION {database}.{name}" if database else f"TEMPORARY FUNCTION {name}"
-        spark.sql(f"CREATE OR REPLACE {target}({parameters}) RETURNS {returns} RETURN {body}")
+def store_functions(spark: SparkSession, database: str, *functions: SqlFunction) -> dict[str, str]:
+    """Keep ``functions`` in ``database``, where its views can use them, and return the settings for a script.
+
+    Under those a script can call ``${function_database}.name(...)``, which no temporary function can shadow.
+    """
+    for function in functions:
+        spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{function.definition}")
+    return {"function_database": database}
+
+
+@contextmanager
+def temporary_functions(spark: SparkSession, *functions: SqlFunction) -> Iterator[None]:
+    """Make ``functions`` callable inside the block only. A name that the session has in use is an error."""
+    with ExitStack() as made:
+        for function in functions:
+            spark.sql(f"CREATE TEMPORARY FUNCTION {function.definition}")
+            made.callback(spark.sql, f"DROP TEMPORARY FUNCTION {function.name}")
+        yield

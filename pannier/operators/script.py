@@ -14,7 +14,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pannier.session import Settings, current_database, settings, settings_undone, temporary_views
+from pannier.session import (
+    Settings,
+    current_database,
+    settings,
+    settings_undone,
+    temporary_functions_undone,
+    temporary_views,
+)
 from pannier.sources.storage import StoragePath
 from pannier.workspace import snapshot
 
@@ -73,13 +80,15 @@ def run_sql_script(
     Returns:
         The rows of the last statement that has any, as a distributed DataFrame; one without columns if none has.
 
-    The caller's settings, current database and temporary views are restored afterwards, also after a failure.
+    The caller's settings, current database and temporary views and functions are restored, also after a failure.
     """
     statements = split_statements(_read_script(spark, path))
     sets_its_own = any(statement.keyword in _MAY_CHANGE_SETTINGS for statement in statements)
+    has_functions = any("FUNCTION" in statement.text.upper() for statement in statements)
     result = spark.range(0).select()
     with (
         settings_undone(spark) if sets_its_own else nullcontext(),
+        temporary_functions_undone(spark) if has_functions else nullcontext(),
         settings(spark, conf),
         temporary_views(spark, views),
         current_database(spark, database),

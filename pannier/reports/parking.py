@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.geo import is_usable_position
-from pannier.functions.sql import GEOHASH7, register_functions
+from pannier.functions.sql import GEOHASH7, temporary_functions
 from pannier.operators.grid import touching_cells
 from pannier.operators.nearest import nearest_place
 from pannier.operators.script import run_sql_script
 from pannier.scripts import script_path
 from pannier.sources.tables import Tables, distinct_trips, read_table
+from pannier.workspace import unique_name
 
 CELLS_PER_DEGREE = 1000
 
@@ -20,8 +21,9 @@ def _is_stray() -> Column:
 
 def parking_by_geohash(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips, trips that ended outside a station, and distinct bikes per geohash cell of the end position."""
-    register_functions(spark, GEOHASH7)
-    return run_sql_script(spark, script_path("parking_cells"), views={"trips": read_table(spark, tables, "trips")})
+    geohash, trips = GEOHASH7._replace(name=unique_name("geohash")), read_table(spark, tables, "trips")
+    with temporary_functions(spark, geohash):
+        return run_sql_script(spark, script_path("parking_cells"), {"geohash": geohash.name}, views={"trips": trips})
 
 
 PARKING_BY_GEOHASH_SQL = """

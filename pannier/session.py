@@ -72,17 +72,36 @@ def current_database(spark: SparkSession, database: str | None = None) -> Iterat
 @contextmanager
 def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame] | None = None) -> Iterator[None]:
     """Offer ``views`` to SQL inside the block. Afterwards the session has the temporary views that it had before."""
-    before = _temporary_view_names(spark)
-    shadowed = {name: spark.table(name) for name in views or {} if name.lower() in before}
+    # The public catalog gives only a view's rows as they are now. Its definition has to come from the session's own.
+    catalog = spark._jsparkSession.sessionState().catalog()
+    before = {name: catalog.getRawTempView(name).get() for name in _temporary_view_names(spark)}
     try:
         for name, rows in (views or {}).items():
             rows.createOrReplaceTempView(name)
         yield
     finally:
-        for name in _temporary_view_names(spark) - before:
+        for name in _temporary_view_names(spark) - before.keys():
             spark.catalog.dropTempView(name)
-        for name, rows in shadowed.items():
-            rows.createOrReplaceTempView(name)
+        for name, definition in before.items():
+            catalog.createTempView(name, definition, True)
+
+
+@contextmanager
+def temporary_functions_undone(spark: SparkSession) -> Iterator[None]:
+    """Drop the temporary functions that the block creates, and bring back the scalar ones that it replaces or drops."""
+    state, names = spark._jsparkSession.sessionState(), _temporary_function_names(spark)
+    registry, identifiers = state.functionRegistry(), (state.sqlParser().parseFunctionIdentifier(n) for n in names)
+    before = [
+        (identifier, registry.lookupFunction(identifier).get(), registry.lookupFunctionBuilder(identifier).get())
+        for identifier in filter(registry.functionExists, identifiers)
+    ]
+    try:
+        yield
+    finally:
+        for name in _temporary_function_names(spark) - names:
+            spark.sql(f"DROP TEMPORARY FUNCTION {name}")
+        for function in before:
+            registry.registerFunction(*function)
 
 
 def _restore(spark: SparkSession, values: Mapping[str, str | None]) -> None:
@@ -95,3 +114,7 @@ def _restore(spark: SparkSession, values: Mapping[str, str | None]) -> None:
 
 def _temporary_view_names(spark: SparkSession) -> set[str]:
     return {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
+
+
+def _temporary_function_names(spark: SparkSession) -> set[str]:
+    return {f"`{name}`" for (name,) in spark.sql("SHOW USER FUNCTIONS").collect() if "." not in name}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
-from pannier.functions.sql import FIELD_READERS, register_functions
+from pannier.functions.sql import FIELD_READERS, temporary_functions
 from pannier.session import settings
 from pannier.sources.records import LAST_JSON_KEY_WINS, good_records, parse_delimited, parse_json_lines
 from pannier.sources.tables import LOCK_MESSAGE_SCHEMA
@@ -62,9 +62,9 @@ def test_a_field_must_have_the_written_form_of_its_type(spark, kind):
 
 @pytest.mark.parametrize("kind", TYPES)
 def test_sql_functions_read_fields_the_same_way(spark, kind):
-    register_functions(spark, *FIELD_READERS)
     expected = GOOD_FIELDS[kind] | dict.fromkeys(["", "\\N", None, *BAD_FIELDS[kind]])
-    assert bag(lines_of(spark, expected).selectExpr("line", f"{kind}_field(line)")) == bag(list(expected.items()))
+    with temporary_functions(spark, *FIELD_READERS):
+        assert bag(lines_of(spark, expected).selectExpr("line", f"{kind}_field(line)")) == bag(list(expected.items()))
 
 
 def test_a_delimited_line_needs_every_field_and_the_required_values(spark):

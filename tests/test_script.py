@@ -5,7 +5,9 @@ from decimal import Decimal
 import pytest
 
 from pannier import ScriptFailed, run_sql_script
+from pannier.functions.sql import GEOHASH7, SqlFunction, temporary_functions
 from pannier.operators.script import split_statements
+from pannier.reports.parking import parking_by_geohash
 from pannier.scripts import script_path
 from tests.support import bag
 
@@ -108,6 +110,32 @@ def test_the_callers_temporary_views_survive(spark, script):
     assert spark.catalog.dropTempView("shared_name") and not spark.catalog.tableExists("own")
 
 
+@pytest.mark.parametrize("statement", ["CREATE OR REPLACE TEMPORARY VIEW mine AS SELECT 2", "DROP VIEW mine"])
+def test_a_script_cannot_replace_or_drop_the_callers_view_for_good(spark, script, statement):
+    spark.sql("CREATE TEMPORARY VIEW mine AS SELECT 1")
+    with pytest.raises(ScriptFailed, match="absent"):
+        run_sql_script(spark, script(f"{statement}; SELECT * FROM absent"))
+    assert spark.table("mine").first()[0] == 1 and spark.catalog.dropTempView("mine")
+
+
+def test_a_scripts_temporary_functions_end_with_it(spark, script):
+    made = (f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS INT RETURN 2;" for name in ("mine", "its_own"))
+    with temporary_functions(spark, SqlFunction("mine", "", "int", "1")):
+        assert run_sql_script(spark, script("".join(made) + "SELECT mine() + its_own()")).first()[0] == 4
+        assert spark.sql("SELECT mine()").first()[0] == 1
+    assert spark.sql("SHOW USER FUNCTIONS").collect() == []
+
+
+def test_a_report_that_needs_a_function_leaves_the_session_as_it_found_it(spark, sample_tables):
+    def state():
+        return [spark.sql(f"SHOW {what}").collect() for what in ("USER FUNCTIONS", "VIEWS", "DATABASES")]
+
+    with temporary_functions(spark, GEOHASH7._replace(body="'mine'")):
+        before = state()
+        assert parking_by_geohash(spark, sample_tables).count() > 1
+        assert state() == before and spark.sql("SELECT geohash7(0, 0)").first()[0] == "mine"
+
+
 def test_a_procedural_script_goes_to_spark_whole(spark, script):
     path = script("-- counts\nBEGIN DECLARE n = 0; WHILE n < 3 DO SET n = n + 1; END WHILE; SELECT n; END;\n")
     assert run_sql_script(spark, path.as_uri()).first()[0] == 3
