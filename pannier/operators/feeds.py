@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pannier.frames import Schema, as_struct, small_frame
 from pannier.operators.quarantine import LOAD_ID, GuardedTable
 from pannier.session import settings
-from pannier.sources.files import FileGlob, Options
+from pannier.sources.files import FileGlob, Options, write_options
 from pannier.sources.records import CORRUPT_LINE, LAST_JSON_KEY_WINS, LINE_SCHEMA, parse_delimited, parse_json_lines
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class Feed:
         table: Gets the good records, each with its ``source_file`` and ``load_id``. Bad lines go to
             ``<table>_quarantine``.
         files: A glob that selects the delivery's files.
-        schema: The columns of a record.
+        schema: The columns of a record. In any format, a record with a null in a ``NOT NULL`` column is bad.
         format: ``delimited`` or ``json_lines`` for the strict line parsers of ``pannier.sources.records``, or one of
             Spark's ``csv``, ``json``, ``orc``, ``parquet`` and ``text``.
         options: For the parser or Spark's reader.
@@ -78,11 +78,9 @@ def load_feed(spark: SparkSession, feed: Feed) -> LoadReport:
         raise FileNotFoundError(f"No file matches {feed.files}.")
 
     table = GuardedTable(spark, feed.table)
-    new_paths = {f"{base}/{name}": name for name in matching}
-    for note in table.notes():
-        for path in note["paths"]:
-            new_paths.pop(path, None)
-    new, known = list(new_paths.values()), sorted(set(matching) - set(new_paths.values()))
+    new_paths = table.never_loaded([f"{base}/{name}" for name in matching])
+    new = [path.removeprefix(f"{base}/") for path in new_paths]
+    known = sorted(set(matching) - set(new))
 
     with settings(spark, LAST_JSON_KEY_WINS):
         records = _read_records(files, feed, new)
@@ -93,7 +91,7 @@ def load_feed(spark: SparkSession, feed: Feed) -> LoadReport:
             findings = (feed.table, new, known, staged.accepted_rows, staged.rejected_rows)
             if feed.strict and staged.rejected_rows:
                 raise DeliveryRefused(LoadReport(*findings))
-            report = LoadReport(*findings, table.publish(staged, {"paths": list(new_paths)}))
+            report = LoadReport(*findings, table.publish(staged, new_paths))
     log.info("%s: %d new files, %d good and %d bad lines", feed.table, len(new), report.good_lines, report.bad_lines)
     return report
 
@@ -125,7 +123,16 @@ def _read_records(files: FileGlob, feed: Feed, names: list[str]) -> DataFrame:
         options = {**feed.options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_LINE}
         with_corrupt_line = StructType([*schema, StructField(CORRUPT_LINE, StringType())])
         records = files.read(with_corrupt_line, feed.format, options, names).withColumn(SOURCE_FILE, origin)
+        records = _with_required_values(records, schema)
     else:
         records = files.read(schema, feed.format, feed.options, names)
         records = records.withColumns({SOURCE_FILE: origin, CORRUPT_LINE: F.lit(None).cast("string")})
+        records = _with_required_values(records, schema)
     return records.selectExpr(*(feed.columns or (f"`{name}`" for name in schema.names)), SOURCE_FILE, CORRUPT_LINE)
+
+
+def _with_required_values(records: DataFrame, schema: StructType) -> DataFrame:
+    """Spark's readers ignore ``NOT NULL``. They don't keep the line of a record that breaks it, so it goes as JSON."""
+    lacks_one = " OR ".join(f"`{column.name}` IS NULL" for column in schema if not column.nullable)
+    as_json = F.to_json(F.struct(*(f"`{name}`" for name in schema.names)), write_options("json"))
+    return records.withColumn(CORRUPT_LINE, F.coalesce(CORRUPT_LINE, F.when(F.expr(lacks_one or "false"), as_json)))

@@ -23,8 +23,9 @@ def ingest_files(
     """Load the CSV, JSON, ORC, Parquet or text files that match ``src_glob`` into ``table`` and return the table.
 
     A malformed record fails the load, and so does a glob without a match. ORC, Parquet and JSON are matched to the
-    schema by name, with nulls for the columns that a file lacks. CSV is read with a header line and RFC 4180 quoting;
-    if no value holds a line break, pass ``multiLine=False`` so that large files are split between tasks.
+    schema by name, with nulls for the columns that a file lacks. CSV is read with RFC 4180 quoting, and its header
+    line must name the schema's columns in order; pass ``header=False`` for files without one. If no value holds a line
+    break, pass ``multiLine=False`` so that large files are split between tasks.
 
     Without ``checkpoint``, ``mode`` says what happens to an existing table. With it, that folder remembers the paths
     loaded so far, and each call appends exactly the files that are new.

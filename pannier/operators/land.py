@@ -11,8 +11,8 @@ from pyarrow.fs import FileSystem, FileType, copy_files
 from pyspark.sql import SparkSession
 
 from pannier.frames import small_frame
+from pannier.operators.ledger import record_paths, unrecorded_paths
 from pannier.sources.files import FileGlob
-from pannier.sources.records import LINE_SCHEMA
 from pannier.sources.storage import StoragePath
 
 TASKS_PER_CORE = 2
@@ -22,36 +22,31 @@ TASKS_PER_CORE = 2
 class Landing:
     """The files that match the glob ``files`` belong in ``folder``.
 
-    For files that consist of lines, set ``split_above``. A file of more bytes than that is then copied by many tasks
-    and lands as a folder of parts under its name.
+    The names landed so far are recorded in the folder ``ledger``, by default a hidden one beside ``folder``. So a
+    script may move landed files away, as ``LOAD DATA INPATH`` does, without having them landed again.
     """
 
     files: str
     folder: str
-    split_above: int | None = None
+    ledger: str | None = None
 
 
 def land_files(spark: SparkSession, landing: Landing) -> list[str]:
-    """Copy the matching files whose names the landing folder doesn't have yet, and return those names.
+    """Copy the matching files whose names were never landed, byte for byte, and return those names.
 
-    The executors do the copying. A file appears under its name only when it is complete and is never replaced, so an
-    interrupted run is finished by the next one. Files that aren't split need file systems that PyArrow can open.
+    The executors do the copying, on file systems that PyArrow can open. A file appears under its name only when it is
+    complete and is never replaced, so an interrupted run is finished by the next one.
     """
     files, folder = FileGlob(spark, landing.files), StoragePath(spark, landing.folder)
-    base, matching = files.base, files.names()
+    ledger = StoragePath(spark, landing.ledger) if landing.ledger else folder.parent / f"_{folder.name}_ledger"
+    matching = files.names()
     if not matching:
         raise FileNotFoundError(f"No file matches {landing.files}.")
-    landed = {name for path in folder.walk() for name in (path, posixpath.dirname(path))}
-    new = set(matching) - landed
-    large = {name for name in new if landing.split_above is not None and (base / name).size() > landing.split_above}
-
-    with folder.staging() as staging:
-        if small := sorted(new - large):
-            _copy_bytes(spark, small, base, staging, folder)
-        for name in large:
-            files.read(LINE_SCHEMA, "text", names=[name]).write.text(str(staging / "parts"))
-            (staging / "parts").rename(folder / name)
-    return sorted(new)
+    if new := unrecorded_paths(spark, ledger, matching):
+        with folder.staging() as staging:
+            _copy_bytes(spark, new, files.base, staging, folder)
+        record_paths(ledger, new)
+    return new
 
 
 def _copy_bytes(

@@ -3,14 +3,13 @@
 Rows are written once, into a hidden folder split by whether they are rejected. The caller sees the counts and may
 walk away. Publishing renames the two halves into the two tables as their next ``load_id`` partition.
 
-The rename into the main table is the commit. It carries a note about the load, so the note exists exactly if the rows
-do. This needs a file system with atomic folder renames, and one writer per table at a time.
+The rename into the main table is the commit. It carries the paths that were loaded, so they are on record exactly if
+their rows are. This needs a file system with atomic folder renames, and one writer per table at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pannier.frames import union_all
+from pannier.operators.ledger import record_paths, unrecorded_paths
 from pannier.sources.storage import StoragePath
 from pannier.sources.stores import WarehouseTable
 
 LOAD_ID = "load_id"
-_NOTE_FILE = "_load.json"
+_LEDGER = "_ledger"
 
 
 def quarantine_of(table: str) -> str:
@@ -56,6 +56,7 @@ class GuardedTable:
     """The table ``name`` and its quarantine."""
 
     def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
         self._table, self._quarantine = _LoadedTable(spark, name), _LoadedTable(spark, quarantine_of(name))
 
     def declare(self, accepted: StructType, rejected: StructType) -> None:
@@ -66,10 +67,11 @@ class GuardedTable:
         if load_ids := self._table.load_ids():
             self._register(load_ids[-1])
 
-    def notes(self) -> Iterator[dict]:
-        """The notes of all published loads, oldest first."""
-        for load_id in self._table.load_ids():
-            yield json.loads((self._table.partition(load_id) / _NOTE_FILE).read_text())
+    def never_loaded(self, paths: Sequence[str]) -> list[str]:
+        """Those of ``paths`` that no published load took in."""
+        if not self._table.load_ids():
+            return sorted(paths)
+        return unrecorded_paths(self._spark, self._table.folder, paths, below=f"{LOAD_ID}=*/{_LEDGER}")
 
     @contextmanager
     def stage(self, rows: DataFrame, is_rejected: Column) -> Iterator[StagedLoad]:
@@ -83,12 +85,12 @@ class GuardedTable:
             flagged.write.partitionBy("is_rejected").parquet(str(folder))
             yield StagedLoad(folder, counts.get["accepted"], counts.get["rejected"])
 
-    def publish(self, staged: StagedLoad, note: dict | None = None) -> int:
-        """Add the staged rows to both tables and return their ``load_id``."""
+    def publish(self, staged: StagedLoad, paths: Sequence[str]) -> int:
+        """Add the staged rows, which came from ``paths``, to both tables and return their ``load_id``."""
         load_id = 1 + max(self._table.load_ids() + self._quarantine.load_ids(), default=0)
         accepted, rejected = staged.folder / "is_rejected=false", staged.folder / "is_rejected=true"
         rejected.mkdir()
-        (accepted / _NOTE_FILE).write_text(json.dumps(note or {}))
+        record_paths(accepted / _LEDGER, paths)
         rejected.rename(self._quarantine.partition(load_id))
         accepted.rename(self._table.partition(load_id))
         self._register(load_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
-from pannier.functions.sql import FIELD_READERS, register_functions
+from pannier.functions.sql import FIELD_READERS, store_functions
 from pannier.operators.feeds import DeliveryRefused, Feed
 from pannier.operators.land import Landing, land_files
 from pannier.operators.script import run_sql_script
@@ -22,11 +22,6 @@ def trip_feed(trip_files: str, table: str = "trip_records", strict: bool = False
     return Feed(table, trip_files, TRIP_LINE_SCHEMA, strict=strict, optional=optional)
 
 
-def trip_landing(trip_files: str, folder: str) -> Landing:
-    """The same files, to be copied unparsed. They consist of lines, so one of over a gigabyte is split."""
-    return Landing(trip_files, folder, split_above=2**30)
-
-
 def lock_feed(lock_files: str, table: str = "lock_messages") -> Feed:
     """The messages of the bikes' locks, with the position flattened into ``lat`` and ``lon``."""
     columns = ("msg_id", "bike_id", "ts", "kind", "battery", "pos.*", "alarms")
@@ -103,7 +98,7 @@ def landed_reports_batch(landing: Landing, database: str, sink: Store) -> Batch:
 def landed_trips(spark: SparkSession, landing: Landing, database: str) -> DataFrame:
     """Land trip files unparsed and return the table that a script declares over them; unreadable fields are null."""
     land_files(spark, landing)
-    register_functions(spark, *FIELD_READERS, database=database)
+    conf = store_functions(spark, database, *FIELD_READERS)
     args = {"landing_folder": str(StoragePath(spark, landing.folder))}
-    run_sql_script(spark, script_path("landed_trips"), args, database=database)
+    run_sql_script(spark, script_path("landed_trips"), args, conf, database)
     return spark.table(f"{database}.landed_trips")

@@ -31,10 +31,13 @@ _MICROSECOND_TIMES = {
 
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECOND_TIMES | {"lineSep": "\n"}, "json": _MICROSECOND_TIMES}
 
+# Unless enforceSchema is off, Spark skips a file's first line unread, whatever it holds.
+_CSV_CHECKS = {"mode": "FAILFAST", "enforceSchema": False}
+
 _READ_OPTIONS = {
     # Null is written as nothing and empty text as "". The reader takes any text equal to nullValue for null, quoted
     # or not, so the two stay apart only under a nullValue that no file holds.
-    "csv": _CSV_DIALECT | {"mode": "FAILFAST", "multiLine": True, "nullValue": unique_name("null")},
+    "csv": _CSV_DIALECT | _CSV_CHECKS | {"multiLine": True, "nullValue": unique_name("null")},
     "json": {"mode": "FAILFAST"},
     "text": {"lineSep": "\n"},
 }
@@ -50,6 +53,11 @@ def read_options(fmt: str, options: Options | None = None) -> dict:
     return {**_READ_OPTIONS.get(fmt, {}), **(options or {})}
 
 
+def escape_glob(path: str) -> str:
+    """The glob that matches exactly ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class FileGlob:
     """The files that a pattern such as ``/drops/*/*.*`` selects.
@@ -89,7 +97,7 @@ class FileGlob:
         if names is None:
             return self._without_hidden(reader.load(self.pattern))
         base = str(self.base)
-        return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{base}/{name}") for name in names])
+        return reader.load([escape_glob(f"{base}/{name}") for name in names])
 
     def read_stream(self, schema: Schema, fmt: str, options: Options | None = None) -> DataFrame:
         """Scan the matching files as a stream, in which each path appears once."""

@@ -20,6 +20,13 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class Usage(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+
 class StoragePath:
     """A fully qualified path, with the part of ``pathlib.Path`` that the jobs need."""
 
@@ -39,6 +46,10 @@ class StoragePath:
     def parent(self) -> StoragePath:
         return StoragePath(self._spark, self._path.getParent().toString())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def as_uri(self) -> str:
         """The path percent-encoded, as it appears in a file source's ``_metadata.file_path``."""
         return getattr(self._spark._jvm, _HADOOP_PATH)(str(self)).toUri().toString()
@@ -49,8 +60,10 @@ class StoragePath:
     def is_dir(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+    def usage(self) -> Usage:
+        """Add up the files below this existing path."""
+        summary = self._files.getContentSummary(self._path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def resolve(self) -> StoragePath:
         """The same existing path with links and mount points followed."""
@@ -84,8 +97,19 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
+    def take_place_of(self, target: StoragePath, archive: StoragePath) -> None:
+        """Move ``target`` to ``archive`` and this path to ``target``. If the latter fails, ``target`` is put back."""
+        target.rename(archive)
+        try:
+            self.rename(target)
+        except BaseException:
+            archive.rename(target)
+            raise
+
     def read_text(self) -> str:
-        with closing(self._files.open(self._path)) as stream:
+        # On a local disk Hadoop keeps a checksum beside the file, which an edit by hand doesn't update.
+        files = self._files.getRawFileSystem() if str(self).startswith("file:") else self._files
+        with closing(files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
     def write_text(self, text: str) -> None:

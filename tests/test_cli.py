@@ -33,22 +33,28 @@ landed = "${HOME_FOLDER}/landed"
 url = "jdbc:derby:${HOME_FOLDER}/sink;create=true"
 """
 
+ITEMS = "table if not exists items (item int, name string) row format delimited fields terminated by '\\t'"
+
+WAYS_TO_THE_LANDED_FILES = {
+    "external table": f"create external {ITEMS} stored as textfile location '${{hivevar:landed}}';",
+    "load data": f"create {ITEMS}; load data inpath '${{hivevar:landed}}' into table items;",
+}
+
 HIVE_STYLE_SCRIPT = """
 set hive.exec.dynamic.partition.mode=nonstrict;
-create external table if not exists items (item int, name string)
-row format delimited fields terminated by '\\t' stored as textfile location '${hivevar:landed}';
 create table if not exists rpt_totals (name string, total bigint) row format delimited fields terminated by ';';
 insert overwrite table rpt_totals select name, sum(amount) from sales join items using (item) group by name;
 """
 
 
-def test_a_batch_file_runs_night_after_night_in_separate_processes(spark, tmp_path):
+@pytest.mark.parametrize("way", WAYS_TO_THE_LANDED_FILES)
+def test_a_batch_file_runs_night_after_night_in_separate_processes(spark, tmp_path, way):
     def run() -> subprocess.CompletedProcess:
         environment = os.environ | {"HOME_FOLDER": str(tmp_path), "PYTHONPATH": str(Path(pannier.__file__).parents[1])}
         command = [sys.executable, "-m", "pannier", "--master", "local[2]", "run", "batch.toml"]
         return subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
 
-    write_files(tmp_path, {"batch.toml": BATCH, "totals.sql": HIVE_STYLE_SCRIPT})
+    write_files(tmp_path, {"batch.toml": BATCH, "totals.sql": WAYS_TO_THE_LANDED_FILES[way] + HIVE_STYLE_SCRIPT})
     nights = [{"items.txt": "1\tbell\n", "a.csv": "1,5\n2,7\n"}, {"more.txt": "2\tlamp\n", "b.csv": "1,1\n"}]
     for rows, files in enumerate(nights, start=1):
         write_files(tmp_path / "in", files)

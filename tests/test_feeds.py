@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from pannier import DeliveryRefused, Feed, WriteRefused, load_feed
+from pannier import DeliveryRefused, Feed, FileTable, WriteRefused, load_feed
 from pannier.operators import quarantine
 from pannier.operators.feeds import file_outcomes
 from pannier.sources.storage import StoragePath
@@ -41,6 +41,16 @@ def test_other_formats_have_a_quarantine_too(spark, feed, tmp_path, fmt, content
     assert bag(spark.table(f"{feed.table}_quarantine")) == bag([("a.txt", bad_line, 1)])
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "orc", "parquet"])
+def test_a_null_in_a_required_column_is_a_bad_line_in_every_format(spark, feed, tmp_path, fmt):
+    FileTable(str(tmp_path), fmt).write(spark.sql("FROM VALUES (1, NULL), (NULL, 'y') AS given (n, name)"))
+    with pytest.raises(DeliveryRefused):
+        load_feed(spark, replace(feed, format=fmt, strict=True))
+    load_feed(spark, replace(feed, format=fmt))
+    assert bag(spark.table(feed.table).select("n", "name")) == bag([(1, None)])
+    assert bag(spark.table(f"{feed.table}_quarantine").select("corrupt_line")) == bag([('{"name":"y"}',)])
+
+
 def test_a_path_is_loaded_once_whatever_it_held(spark, feed, tmp_path):
     write_files(tmp_path, {"a.csv": "1,first\n", "all bad.csv": "?\n", "empty.csv": ""})
     load_feed(spark, feed)

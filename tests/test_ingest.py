@@ -112,13 +112,31 @@ def test_landing_copies_bytes_once_and_leaves_the_source(spark, mixed_folder, tm
     assert all((mixed_folder / name).exists() for name in MATCHING)
 
 
-def test_a_large_file_of_lines_is_landed_in_parts(spark, tmp_path):
-    lines = [b"%d,\xff\r\n" % number for number in range(5000)] + [b"\n"]
-    write_files(tmp_path / "in", {"large.csv": b"".join(lines), "small.csv": "1\n"})
-    landing = Landing(f"{tmp_path}/in/*.*", str(tmp_path / "landed"), split_above=1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        assert [land_files(spark, landing) for _ in range(2)] == [["large.csv", "small.csv"], []]
-
-    parts = sorted((tmp_path / "landed/large.csv").glob("part-*"))
-    assert len(parts) > 1 and b"".join(part.read_bytes() for part in parts) == b"".join(lines)
-    assert (tmp_path / "landed/small.csv").read_text() == "1\n"
+def test_a_plain_table_over_the_landing_folder_sees_every_row_of_a_large_file(spark, database, tmp_path):
+    write_files(tmp_path / "in", {"large.csv": "".join(f"{n}\n" for n in range(50_000)), "small.csv": "1\n"})
+    land_files(spark, Landing(f"{tmp_path}/in/*.*", str(tmp_path / "landed")))
+    spark.sql(f"CREATE TABLE {database}.t (n INT) USING csv LOCATION '{tmp_path}/landed'")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        assert spark.table(f"{database}.t").rdd.getNumPartitions() > 2
+        assert spark.table(f"{database}.t").count() == 50_001
+
+
+def test_a_file_that_was_moved_on_is_not_landed_again(spark, tmp_path):
+    landing = Landing(f"{write_files(tmp_path / 'in', {'a.csv': '1'})}/*.*", str(tmp_path / "landed [1]"))
+    land_files(spark, landing)
+    (tmp_path / "landed [1]/a.csv").rename(tmp_path / "loaded.csv")
+    assert land_files(spark, landing) == [] and not any((tmp_path / "landed [1]").iterdir())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("content", ["1,10\n2,20\n", "v,id\n10,1\n"], ids=["no header", "swapped header"])
+def test_a_csv_header_must_name_the_columns(spark, database, tmp_path, content, multi_line):
+    write_files(tmp_path, {"a.csv": content})
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        ingest_files(spark, f"{tmp_path}/*.*", f"{database}.t", "id INT, v INT", options={"multiLine": multi_line})
+
+
+def test_csv_without_a_header_loads_whole_if_the_caller_says_so(spark, database, tmp_path):
+    write_files(tmp_path, {"a.csv": "1,10\n2,20\n", "b.csv": "3,30\n"})
+    table = ingest_files(spark, f"{tmp_path}/*.*", f"{database}.t", "id INT, v INT", options={"header": False})
+    assert bag(table) == bag([(1, 10), (2, 20), (3, 30)])
