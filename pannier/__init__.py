@@ -4,7 +4,7 @@ from pannier.operators.feeds import DeliveryRefused, Feed, load_feed
 from pannier.operators.ingest import ingest_files
 from pannier.operators.land import Landing, land_files
 from pannier.operators.script import ScriptFailed, run_sql_script
-from pannier.operators.transfer import TransferFailed, transfer_table, transfer_tables
+from pannier.operators.transfer import RowsLost, TransferFailed, transfer_table, transfer_tables
 from pannier.plans.batch import Batch, run_batch
 from pannier.session import build_session
 from pannier.sources.jdbc import Database, Slices
@@ -18,6 +18,7 @@ __all__ = [
     "FileTable",
     "Folder",
     "Landing",
+    "RowsLost",
     "ScriptFailed",
     "Slices",
     "TransferFailed",

@@ -7,9 +7,9 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import StructType
 
-from pannier.frames import small_frame
+from pannier.frames import is_nested, small_frame
 from pannier.sources.files import write_options
 from pannier.sources.stores import Store, Table, Warehouse
 
@@ -26,13 +26,15 @@ class TransferJob:
 
     def run(self, spark: SparkSession, source: Store, sink: Store) -> int:
         """Do the transfer, and return the number of rows that the sink's table holds afterwards."""
-        target = sink.table(self.sink)
-        _copy(spark, source.table(self.source), target, self.mode)
-        sink_rows = target.count(spark)
+        sink_rows = _copy(spark, source.table(self.source), sink.table(self.sink), self.mode)
         log.info("%s: the sink's table %s now has %d rows", self.source, self.sink, sink_rows)
         return sink_rows
 
 
+class RowsLost(Exception):
+    """A write went through, but the sink holds fewer rows than it should."""
+
+
 class TransferFailed(Exception):
     """Some tables were not delivered. ``failures`` has their errors, and ``delivered`` the row counts of the rest."""
 
@@ -46,7 +48,8 @@ def transfer_table(spark: SparkSession, source: Table, sink: Table, mode: str =
     """Copy all rows of ``source`` to ``sink`` and return the sink as read back.
 
     Each end is a warehouse table, a folder of files or a table of a relational database. ``mode`` is
-    ``errorifexists``, ``append`` or ``overwrite``; a write that it forbids raises ``WriteRefused``.
+    ``errorifexists``, ``append`` or ``overwrite``; a write that it forbids raises ``WriteRefused``. The two ends must
+    not overlap. Both are counted, and ``RowsLost`` is raised if the sink comes up short.
     """
     _copy(spark, source, sink, mode)
     return sink.read(spark)
@@ -91,7 +94,7 @@ def transfer_tables(
 
 def nested_to_json(rows: DataFrame) -> DataFrame:
     """For sinks that take only flat columns: turn each list, map or struct column ``x`` into the text ``x_json``."""
-    nested = _nested_columns(rows.schema).names
+    nested = [column.name for column in rows.schema if is_nested(column)]
     encoded = rows.withColumns({name: F.to_json(name, write_options("json")) for name in nested})
     return encoded.withColumnsRenamed({name: f"{name}_json" for name in nested})
 
@@ -99,7 +102,7 @@ def nested_to_json(rows: DataFrame) -> DataFrame:
 def json_to_nested(rows: DataFrame, schema: StructType) -> DataFrame:
     """Decode the columns that ``nested_to_json`` made from a frame with ``schema``, and add them beside their texts."""
     return rows.withColumns(
-        {column.name: F.from_json(f"{column.name}_json", column.dataType) for column in _nested_columns(schema)}
+        {column.name: F.from_json(f"{column.name}_json", column.dataType) for column in filter(is_nested, schema)}
     )
 
 
@@ -108,11 +111,11 @@ def first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0] or type(error).__name__
 
 
-def _copy(spark: SparkSession, source: Table, sink: Table, mode: str) -> None:
-    if source == sink:
-        raise ValueError(f"{source} cannot be transferred onto itself.")
+def _copy(spark: SparkSession, source: Table, sink: Table, mode: str) -> int:
+    if source.overlaps(spark, sink):
+        raise ValueError(f"{source} cannot be transferred to {sink}, which is itself or overlaps it.")
+    expected = source.count(spark) + (sink.count(spark) if mode == "append" and sink.exists(spark) else 0)
     sink.write(source.read(spark), mode)
-
-
-def _nested_columns(schema: StructType) -> StructType:
-    return StructType([column for column in schema if isinstance(column.dataType, ArrayType | MapType | StructType)])
+    if (sink_rows := sink.count(spark)) < expected:
+        raise RowsLost(f"{sink} should hold {expected} rows after the transfer from {source}, but has {sink_rows}.")
+    return sink_rows

@@ -11,12 +11,14 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import types as T
 
 from pannier.sources.files import Options
 from pannier.sources.storage import StoragePath
@@ -34,24 +36,52 @@ _RENAME_BY_KIND = {
     "sqlserver": "EXEC sp_rename '{old}', '{new}'",
 }
 
+Bound = int | Decimal | date | datetime
+
+# The types of column that a read can be sliced along, the most suitable first, and how each reads from text.
+_BOUND_READERS = {
+    T.IntegralType: lambda text: int(Decimal(text)),
+    T.DecimalType: Decimal,
+    T.TimestampNTZType | T.TimestampType: lambda text: datetime.fromisoformat(text[:19]),
+    T.DateType: lambda text: date.fromisoformat(text[:10]),
+}
+
 
 @dataclass(frozen=True)
 class Slices:
-    """How to divide a read: into ``count`` equal ranges of the integer ``column`` between its expected bounds."""
+    """How to divide a read: into ``count`` equal ranges of ``column`` between its expected bounds.
+
+    The bounds are integers, decimals, dates or times without a zone. With ``rebalance`` the database first counts the
+    slices, in one scan, and those that hold much more than their share are cut again along another column.
+    """
 
     column: str
-    lower: int
-    upper: int
+    lower: Bound
+    upper: Bound
     count: int
+    rebalance: bool = True
 
     def conditions(self, quoted_column: str) -> list[str]:
         """SQL conditions of which every row meets exactly one, also if it is null or outside the bounds."""
-        cuts = sorted({self.lower + (self.upper - self.lower) * step // self.count for step in range(1, self.count)})
+        cuts = [_literal(cut) for cut in sorted({self._cut(step) for step in range(1, self.count)})]
         if not cuts:
             return ["1 = 1"]
         between = (f"{quoted_column} >= {low} AND {quoted_column} < {high}" for low, high in pairwise(cuts))
         return [f"({quoted_column} < {cuts[0]} OR {quoted_column} IS NULL)", *between, f"{quoted_column} >= {cuts[-1]}"]
 
+    def _cut(self, step: int) -> Bound:
+        span = self.upper - self.lower
+        if isinstance(span, Decimal):
+            return self.lower + (span * step / self.count).quantize(span)
+        return self.lower + span * step // self.count
+
+
+def _literal(bound: Bound) -> str:
+    # Every JDBC driver translates these escapes into its database's own dates and times.
+    if isinstance(bound, date):
+        return f"{{{'ts' if isinstance(bound, datetime) else 'd'} '{bound}'}}"
+    return f"{Decimal(bound):f}"
+
 
 @dataclass(frozen=True)
 class Database(Store):
@@ -116,12 +146,12 @@ class Database(Store):
             for statement in statements:
                 cursor.executeUpdate(statement)
 
-    def integers(self, spark: SparkSession, query: str) -> list[int]:
-        """Run an aggregate query inside the database and return its one row of whole numbers, with 0 for null."""
+    def first_row(self, spark: SparkSession, query: str) -> list[str | None]:
+        """Run an aggregate query inside the database and return its one row as texts."""
         with self.connect(spark) as connection, closing(connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
             result.next()
-            return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+            return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
 
     def quoted(self, spark: SparkSession, *columns: str) -> str:
         """Quote column names the way Spark did when it created them, and join them with commas."""
@@ -134,9 +164,9 @@ class Database(Store):
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
-    """A table of a relational database. Without ``slices`` it is read in ranges of its first integer column.
+    """A table of a relational database.
 
-    A slice that turns out to hold much more than its share of the rows is cut again along another integer column.
+    Without ``slices`` it is read in ranges of its first integer column, or failing that of a decimal, time or date.
     """
 
     database: Database
@@ -153,19 +183,24 @@ class JdbcTable(Table):
     def exists(self, spark: SparkSession) -> bool:
         return self.name.lower() in map(str.lower, self.database.table_names(spark))
 
+    def address(self, spark: SparkSession) -> str:
+        with self.database.connect(spark) as connection:
+            server = re.split("[;?]", self.database.url)[0]
+            return f"{server}/{connection.getCatalog()}/{connection.getSchema()}/{self.name.lower()}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         whole = self._scan(spark)
-        integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
-        if not (self.slices or integers):
+        sliceable = [column for kind in _BOUND_READERS for column in whole.schema if isinstance(column.dataType, kind)]
+        if not (self.slices or sliceable):
             return whole
-        slices = self.slices or self._even_slices(spark, integers[0], self.database.connections)
+        slices = self.slices or self._even_slices(spark, sliceable[0], self.database.connections)
         conditions = self._conditions(spark, slices)
-        if others := [name for name in integers if name != slices.column]:
+        if slices.rebalance and (others := [column for column in sliceable if column.name != slices.column]):
             conditions = self._without_heavy_slices(spark, conditions, others[0])
         return self._scan(spark, conditions)
 
     def count(self, spark: SparkSession) -> int:
-        return self.database.integers(spark, f"SELECT COUNT(*) FROM {self.name}")[0]
+        return int(self.database.first_row(spark, f"SELECT COUNT(*) FROM {self.name}")[0])
 
     def apply_changes(self, changes: DataFrame, key: str, is_deleted: str) -> None:
         """Send only the changes to the database, which applies them in one transaction."""
@@ -233,14 +268,17 @@ class JdbcTable(Table):
     def _conditions(self, spark: SparkSession, slices: Slices) -> list[str]:
         return slices.conditions(self.database.quoted(spark, slices.column))
 
-    def _even_slices(self, spark: SparkSession, column: str, count: int, where: str = "1 = 1") -> Slices:
-        name = self.database.quoted(spark, column)
-        lower, upper = self.database.integers(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name} WHERE {where}")
-        return Slices(column, lower, upper, count)
+    def _even_slices(self, spark: SparkSession, column: T.StructField, count: int, where: str = "1 = 1") -> Slices:
+        name = self.database.quoted(spark, column.name)
+        bounds = self.database.first_row(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name} WHERE {where}")
+        if None in bounds:
+            return Slices(column.name, 0, 0, 1)
+        read = next(reader for kind, reader in _BOUND_READERS.items() if isinstance(column.dataType, kind))
+        return Slices(column.name, *map(read, bounds), count)
 
-    def _without_heavy_slices(self, spark: SparkSession, conditions: list[str], column: str) -> list[str]:
+    def _without_heavy_slices(self, spark: SparkSession, conditions: list[str], column: T.StructField) -> list[str]:
         tallies = ", ".join(f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions)
-        sizes = self.database.integers(spark, f"SELECT {tallies} FROM {self.name}")
+        sizes = list(map(int, self.database.first_row(spark, f"SELECT {tallies} FROM {self.name}")))
         balanced = []
         for condition, size in zip(conditions, sizes, strict=True):
             shares = round(size * len(sizes) / max(sum(sizes), 1))

@@ -3,19 +3,27 @@
 import json
 import secrets
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from pannier.session import settings
 from pannier.sources.files import Options, read_options, write_options
 from pannier.sources.storage import StoragePath
-from pannier.workspace import materialize
+from pannier.workspace import unique_name
 
 WRITE_MODES = ("errorifexists", "append", "overwrite")
 
+# Beside a table of files: the folder that keeps the versions that overwrites have replaced.
+REPLACED_FOLDER = "_replaced"
+
+# In a CSV file of one column a null would be a blank line, which readers skip, so it is spelled out.
+LONE_NULL = r"\N"
+
+_STAGING_TABLE = "pannier_staging"
+
 
 class WriteRefused(Exception):
     """A write was turned down before it changed anything."""
@@ -32,18 +40,27 @@ class Table(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows that the table holds now."""
 
+    @abstractmethod
+    def address(self, spark: SparkSession) -> str:
+        """Say where the rows lie, as a path that doesn't depend on how the table was named."""
+
     @abstractmethod
     def _create(self, rows: DataFrame) -> None:
         """Create the table, which is absent, with ``rows``."""
 
     @abstractmethod
     def _replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the existing table."""
+        """Make ``rows`` the whole content of the existing table, which stays as it is until all are written."""
 
     @abstractmethod
     def _append(self, rows: DataFrame) -> None:
         """Add ``rows``, whose columns are those of the existing table in its order."""
 
+    def overlaps(self, spark: SparkSession, other: "Table") -> bool:
+        """Say whether the two are the same place, or one lies inside the other."""
+        outer, inner = sorted((table.address(spark).rstrip("/") + "/" for table in (self, other)), key=len)
+        return inner.startswith(outer)
+
     def count(self, spark: SparkSession) -> int:
         """Count the rows that the table holds now."""
         return self.read(spark).count()
@@ -68,7 +85,7 @@ class Table(ABC):
         """Insert, replace or, where the column ``is_deleted`` is true, remove rows. ``changes`` has one row per key."""
         kept = self.read(changes.sparkSession)
         untouched = kept.join(changes, key, "left_anti").select(*kept.columns)
-        self._replace(materialize(untouched.unionByName(changes.where(~F.col(is_deleted)).select(*kept.columns))))
+        self._replace(untouched.unionByName(changes.where(~F.col(is_deleted)).select(*kept.columns)))
 
     def _layout(self, rows: DataFrame) -> list:
         return sorted(rows.dtypes)
@@ -91,6 +108,13 @@ def _clustered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _refusing_text(rows: DataFrame, text: str) -> DataFrame:
+    """Make the job fail if a text column holds ``text``."""
+    refusal = F.raise_error(f"The text {text} would read back as null; choose another nullValue or format.")
+    columns = {name: F.col(f"`{name}`") for name, data_type in rows.dtypes if data_type == "string"}
+    return rows.withColumns({name: F.when(value == text, refusal).otherwise(value) for name, value in columns.items()})
+
+
 def _own_work_folder() -> dict[str, int]:
     # Writes to a folder share one work folder by default, so an append would also commit what a killed job left there.
     return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
@@ -121,29 +145,39 @@ class WarehouseTable(Table):
         elif (stored := self._layout(self.read(spark))) != sorted(columns):
             raise WriteRefused(f"{self} has the columns {stored}, not {sorted(columns)}.")
 
-    def location(self, spark: SparkSession) -> StoragePath:
-        """Return the folder that holds the table's files."""
+    def location(self, spark: SparkSession) -> StoragePath | None:
+        """Return the folder that holds the existing table's files. A view has none."""
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        return StoragePath(spark, details["Location"])
+        return StoragePath(spark, details["Location"]) if "Location" in details else None
+
+    def address(self, spark: SparkSession) -> str:
+        if self.exists(spark):
+            return str(self.location(spark) or self.name.lower())
+        database, _, name = self.name.rpartition(".")
+        folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        return str(StoragePath(spark, folder) / name.lower())
 
     def _create(self, rows: DataFrame) -> None:
-        self._save(rows, "errorifexists")
+        _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by).saveAsTable(self.name, "parquet")
 
     def _replace(self, rows: DataFrame) -> None:
-        self._save(rows, "overwrite")
+        database, dot, _ = self.name.rpartition(".")
+        staged = replace(self, name=f"{database}{dot}{unique_name(_STAGING_TABLE)}")
+        staged._create(rows)
+        rows.sparkSession.sql(f"DROP TABLE {self}")
+        rows.sparkSession.sql(f"ALTER TABLE {staged} RENAME TO {self}")
+        if self.partition_by:
+            # A catalog may move the folder but go on looking for the partitions in the old one.
+            rows.sparkSession.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
     def _append(self, rows: DataFrame) -> None:
         with settings(rows.sparkSession, _own_work_folder()):
             _clustered(rows, self.partition_by).write.insertInto(self.name)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.saveAsTable(self.name, format="parquet", mode=mode)
-
 
 @dataclass(frozen=True)
 class Warehouse(Store):
-    """A database in Spark's catalog. Temporary views don't belong to it."""
+    """A database in Spark's catalog. Temporary views and half-finished overwrites don't belong to it."""
 
     database: str
 
@@ -152,7 +186,8 @@ class Warehouse(Store):
 
     def table_names(self, spark: SparkSession) -> list[str]:
         listing = spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        return sorted(table.tableName for table in listing if not table.isTemporary)
+        names = (table.tableName for table in listing if not table.isTemporary)
+        return sorted(name for name in names if not name.startswith(_STAGING_TABLE))
 
 
 @dataclass(frozen=True)
@@ -160,6 +195,8 @@ class FileTable(Table):
     """A folder of Parquet, ORC, CSV or JSON files, with one subfolder per value of the ``partition_by`` columns.
 
     The schema is kept beside the data in ``_schema.json``, so that text files and empty tables read back as written.
+    An overwrite fills a new folder and swaps it in by renaming. It deletes nothing: the old version is kept in
+    ``_replaced`` beside the table.
     """
 
     path: str
@@ -175,28 +212,41 @@ class FileTable(Table):
         names = [entry.name for entry in StoragePath(spark, self.path).entries()]
         return any(name == "_schema.json" or not name.startswith(("_", ".")) for name in names)
 
+    def address(self, spark: SparkSession) -> str:
+        return str(StoragePath(spark, self.path))
+
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format(self.format).options(**read_options(self.format, self.options))
-        schema_file = self._schema_file(spark)
+        reader, options, schema_file = spark.read.format(self.format), self.options, self._schema_file(spark)
         if schema_file.parent.is_dir() and schema_file.exists():
-            reader = reader.schema(StructType.fromJson(json.loads(schema_file.read_text())))
-        return reader.load(self.path)
+            schema = StructType.fromJson(json.loads(schema_file.read_text()))
+            reader, options = reader.schema(schema), self._options_for(schema)
+        return reader.options(**read_options(self.format, options)).load(self.path)
 
     def _create(self, rows: DataFrame) -> None:
-        self._save(rows, "append")
+        self._append(rows)
         self._schema_file(rows.sparkSession).write_text(rows.schema.json())
 
     def _replace(self, rows: DataFrame) -> None:
-        self._save(rows, "overwrite")
-        self._schema_file(rows.sparkSession).write_text(rows.schema.json())
+        current = StoragePath(rows.sparkSession, self.path)
+        with current.parent.staging() as staging:
+            replace(self, path=str(staging / "rows"))._create(rows)
+            (staging / "rows").take_place_of(current, current.parent / REPLACED_FOLDER / unique_name(current.name))
 
     def _append(self, rows: DataFrame) -> None:
-        self._save(rows, "append")
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        options = write_options(self.format, self.options) | _own_work_folder() | {"partitionOverwriteMode": "static"}
+        options = write_options(self.format, self._options_for(rows.schema)) | _own_work_folder()
+        if options.get("nullValue") != self.options.get("nullValue"):
+            rows = _refusing_text(rows, LONE_NULL)
         writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.options(**options).save(self.path, format=self.format, mode=mode)
+        writer.options(**options).save(self.path, format=self.format, mode="append")
+
+    def _options_for(self, schema: StructType) -> Options:
+        if self.format != "csv":
+            return self.options
+        in_files = [column.dataType for column in schema if column.name not in self.partition_by]
+        # Only text can hold a line break. Without any, a large file can be split between tasks.
+        splitting = {"multiLine": any(isinstance(data_type, StringType | BinaryType) for data_type in in_files)}
+        no_blank_lines = {"nullValue": LONE_NULL, "quoteAll": True} if len(in_files) == 1 else {}
+        return {**splitting, **no_blank_lines, **self.options}
 
     def _schema_file(self, spark: SparkSession) -> StoragePath:
         return StoragePath(spark, f"{self.path}/_schema.json")

@@ -11,10 +11,11 @@ from pannier import FileTable, Folder, Slices, TransferFailed, Warehouse, WriteR
 from pannier.frames import small_frame
 from pannier.operators.increments import transfer_new_rows
 from pannier.operators.job_folder import parse_job, read_job_folder, run_job_entries, write_job_folder
-from pannier.operators.transfer import TransferJob, derive_jobs, json_to_nested, nested_to_json
-from pannier.session import temporary_views
+from pannier.operators.transfer import RowsLost, TransferJob, derive_jobs, json_to_nested, nested_to_json
+from pannier.session import settings, temporary_views
 from pannier.sources.jdbc import session_database
-from pannier.sources.stores import Table
+from pannier.sources.storage import StoragePath
+from pannier.sources.stores import Table, WarehouseTable
 from tests.support import at, bag, write_files
 
 SCHEMA = "id BIGINT, note STRING, paid_at TIMESTAMP_NTZ, amount DECIMAL(8,2), ratio DOUBLE, day DATE, flag BOOLEAN"
@@ -79,6 +80,64 @@ def test_unknown_modes_and_transfers_in_place_are_rejected(spark, source, tmp_pa
         transfer_table(spark, source, source, "overwrite")
 
 
+@pytest.mark.parametrize("spelling", ["{}/x/", "file:{}/./x", "{}/y/../x", "{}/x/inner", "{}"])
+def test_a_transfer_onto_its_source_under_another_spelling_is_refused(spark, tmp_path, spelling):
+    source = FileTable(f"{tmp_path}/x")
+    source.write(spark.range(3))
+    with pytest.raises(ValueError, match="overlaps"):
+        transfer_table(spark, source, FileTable(spelling.format(tmp_path)), "overwrite")
+    assert transfer_table(spark, source, FileTable(f"{tmp_path}/x2")).count() == 3
+
+
+def test_a_warehouse_table_overlaps_its_own_folder(spark, source):
+    for sink in (FileTable(str(source.location(spark))), WarehouseTable(source.name.upper())):
+        with pytest.raises(ValueError, match="overlaps"):
+            transfer_table(spark, source, sink, "overwrite")
+
+
+@pytest.mark.parametrize(("kind", "values"), [("INT", [1, None, None, 2]), ("STRING", [None, "", " ", "\n", None])])
+def test_a_table_of_one_column_keeps_its_nulls(spark, any_store, kind, values):
+    rows = small_frame(spark, [(value,) for value in values], f"only {kind}")
+    any_store.table("narrow").write(rows)
+    assert bag(any_store.table("narrow").read(spark)) == bag(rows)
+
+
+def test_a_lone_text_that_would_read_back_as_null_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="would read back as null"):
+        FileTable(str(tmp_path), "csv").write(small_frame(spark, [("\\N",)], "only STRING"))
+
+
+def test_a_sink_that_comes_up_short_is_reported(spark, tmp_path):
+    source, blank_nulls = FileTable(f"{tmp_path}/a"), {"nullValue": "", "quoteAll": False}
+    source.write(spark.sql("VALUES (1), (NULL)"))
+    with pytest.raises(RowsLost, match="should hold 2 rows"):
+        transfer_table(spark, source, FileTable(f"{tmp_path}/b", "csv", blank_nulls))
+
+
+def test_a_csv_table_without_text_is_split_between_tasks(spark, tmp_path):
+    table = FileTable(str(tmp_path), "csv")
+    table.write(spark.range(0, 20_000, numPartitions=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        assert table.read(spark).rdd.getNumPartitions() > 1 and table.count(spark) == 20_000
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "cast(1e20BD + id AS DECIMAL(25))",
+        "cast(id / 100 AS DECIMAL(8, 2))",
+        "date_add(DATE'2024-02-01', int(id))",
+        "timestampadd(MILLISECOND, id * 10001, TIMESTAMP_NTZ'2024-03-10 01:59:00')",
+    ],
+)
+def test_decimals_dates_and_times_are_sliced_too(spark, value):
+    rows = spark.range(800).union(spark.sql("VALUES (NULL)")).selectExpr(f"{value} AS value")
+    stored = session_database(spark).table("readings")
+    stored.write(rows)
+    assert bag(stored.read(spark)) == bag(rows)
+    assert len(bag(stored.read(spark).select(F.spark_partition_id()))) == 8
+
+
 @pytest.mark.parametrize("slices", [None, Slices("id", 200, 800, 8), Slices("id", 5000, 9000, 3)])
 def test_slices_divide_an_import_without_changing_it(spark, database, slices):
     rows = spark.range(1000).union(spark.sql("VALUES (NULL), (NULL), (200), (800)"))
@@ -94,17 +153,43 @@ def test_a_slice_with_a_hot_value_is_cut_again(spark):
     stored.write(rows)
     assert bag(stored.read(spark)) == bag(rows)
     assert max(bag(stored.read(spark).select(F.spark_partition_id())).values()) < 3000 / 5
+    as_given = stored.database.table("hires", Slices("station", 200, 800, 8, rebalance=False))
+    assert as_given.read(spark).rdd.getNumPartitions() == 8
 
 
-def test_a_failed_job_leaves_a_database_table_as_it_was(spark):
-    store = session_database(spark)
-    store.table("numbers").write(spark.range(3))
+def test_a_failed_job_leaves_a_table_as_it_was(spark, any_store):
+    any_store.table("numbers").write(spark.range(3))
     failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     for mode in ("append", "overwrite"):
         with pytest.raises(Exception, match="lost"):
-            store.table("numbers").write(failing, mode)
-    assert bag(store.table("numbers").read(spark)) == bag(spark.range(3))
-    assert store.table_names(spark) == ["numbers"]
+            any_store.table("numbers").write(failing, mode)
+    assert bag(any_store.table("numbers").read(spark)) == bag(spark.range(3))
+    assert any_store.table_names(spark) == ["numbers"]
+
+
+def test_an_overwrite_keeps_the_old_files_and_puts_them_back_if_the_swap_fails(spark, tmp_path, monkeypatch):
+    table, rename = FileTable(f"{tmp_path}/numbers"), StoragePath.rename
+    for size in (1, 2):
+        table.write(spark.range(size), "overwrite")
+    assert [FileTable(str(old)).count(spark) for old in tmp_path.glob("_replaced/numbers_*")] == [1]
+
+    def refuse_staged(path, target):
+        if "_staging" in str(path):
+            raise InterruptedError
+        rename(path, target)
+
+    monkeypatch.setattr(FileTable, "_create", FileTable._append)
+    monkeypatch.setattr(StoragePath, "rename", refuse_staged)
+    with pytest.raises(InterruptedError):
+        table.write(spark.range(3), "overwrite")
+    assert table.count(spark) == 2
+
+
+def test_a_partitioned_warehouse_table_can_be_overwritten_from_itself(spark, database):
+    table = WarehouseTable(f"{database}.numbers", partition_by=("odd",))
+    table.write(spark.range(6).selectExpr("id", "id % 2 AS odd"))
+    table.write(table.read(spark).where("id > 3"), "overwrite")
+    assert bag(table.read(spark)) == bag([(4, 0), (5, 1)])
 
 
 def test_tasks_that_commit_twice_do_not_double_rows_in_a_database(spark, monkeypatch):
