@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.frames import small_frame, union_all
+from pannier.frames import is_nested, small_frame, union_all
+from pannier.sources.files import write_options
 
 COPIES_PER_RUN = 10_000
 
@@ -23,8 +24,9 @@ def compare_checksums(source: DataFrame, sink: DataFrame, group: str) -> DataFra
     A checksum is the sum of the rows' 64-bit hashes, which ignores their order but not their repeats. Only one row per
     task and group is shuffled, so this suits every export; ``reconcile`` can then look into the groups that differ.
     """
-    # Spark's hash passes over a null, so the places of the nulls are hashed as well.
-    row_hash = F.xxhash64(*source.columns, *(F.isnull(name) for name in source.columns)).cast("decimal(20,0)")
+    # Spark's hash passes over a null, so the places of the nulls are hashed as well, and nested values as JSON text.
+    values = [F.to_json(c.name, write_options("json")) if is_nested(c) else F.col(c.name) for c in source.schema]
+    row_hash = F.xxhash64(*values, *map(F.isnull, source.columns)).cast("decimal(20,0)")
     in_source = F.col("_in_source")
     return (
         _stacked(source, sink)

@@ -1,19 +1,22 @@
 """Upserts: keep one row per key, the one that ranks highest."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.session import DYNAMIC_OVERWRITE, settings, shuffle_partitions
+from pannier.session import DYNAMIC_OVERWRITE, settings
 from pannier.sources.stores import Table, WarehouseTable
 
 SEGMENT = "segment"
 
-# Segments differ in size, so even when there are many, each may be written by this many tasks.
-MIN_WRITERS_PER_SEGMENT = 8
+# Pending changes are settled once they are this large, and this share of the settled rows as well. Rewriting the
+# table therefore costs a bounded multiple of what the changes did.
+SETTLE_ABOVE_BYTES, SETTLE_ABOVE_SHARE = 8 << 20, 0.25
+
+# Until then, they are gathered into fewer files whenever they lie in more than these.
+MOST_PENDING_FILES = 500
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -44,40 +47,82 @@ def id_segments(key: str, ids_per_run: int = 2**20, segments: int = 1024) -> Col
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A warehouse table with one row per ``key``, stored in segments so that a merge rewrites only some of them.
+    """A warehouse table with one row per ``key``, in which a merge costs what its changes cost.
+
+    Of two rows with one key the greater stays, compared column by column from the left. Merges can therefore be
+    repeated and reordered without changing the result.
 
-    ``segment`` computes a non-null partition value from the key. Of two rows with one key the greater stays, compared
-    column by column from the left. Merges can therefore be repeated and reordered without changing the result.
+    A merge only appends to ``<name>_pending``. The view ``name`` resolves those changes against ``<name>_settled``,
+    whose other rows stream past a broadcast of the changed keys as long as that is within Spark's threshold. Now and
+    then the changes are settled, which rewrites the segments that they touch. ``segment`` computes a non-null
+    partition value from the key.
     """
 
     name: str
     key: tuple[str, ...]
     segment: Column
 
+    @property
+    def _settled(self) -> WarehouseTable:
+        return WarehouseTable(f"{self.name}_settled", partition_by=(SEGMENT,))
+
+    @property
+    def _pending(self) -> WarehouseTable:
+        return WarehouseTable(f"{self.name}_pending")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows that the table holds now."""
-        spark.catalog.refreshTable(self.name)
-        return spark.table(self.name).drop(SEGMENT)
+        for part in (self._settled, self._pending):
+            spark.catalog.refreshTable(part.name)
+        return spark.table(self.name)
 
     def declare(self, like: DataFrame) -> None:
         """Create the table empty, with the columns of ``like``, if it is absent."""
-        schema = like.withColumn(SEGMENT, self.segment).schema
-        WarehouseTable(self.name, partition_by=(SEGMENT,)).declare(like.sparkSession, schema)
+        spark = like.sparkSession
+        self._pending.declare(spark, like.schema)
+        if not spark.catalog.tableExists(self.name):
+            self._settled.declare(spark, like.withColumn(SEGMENT, self.segment).schema)
+            spark.sql(f"CREATE VIEW {self.name} AS {self._resolving_sql(like.columns)}")
 
     def merge(self, changes: DataFrame) -> None:
         """Merge ``changes`` in, creating the table if it is absent. A failed job leaves the table as it was."""
-        spark = changes.sparkSession
         self.declare(changes)
-        touched = [segment for (segment,) in changes.select(self.segment).distinct().collect()]
-        if not touched:
+        self.merge_unique(greatest_per_key(changes, self.key))
+
+    def merge_unique(self, changes: DataFrame) -> None:
+        """Merge ``changes`` that have one row per key into the declared table. They are computed only once."""
+        spark = changes.sparkSession
+        if not spark.sql(f"SHOW PARTITIONS {self._settled}").collect():
+            self._settled.write(changes.withColumn(SEGMENT, self.segment), "append")
             return
-        stored = spark.table(self.name).where(F.col(SEGMENT).isin(touched))
-        contenders = stored.unionByName(greatest_per_key(changes, self.key).withColumn(SEGMENT, self.segment))
-
-        # No key has more than two rows now. One shuffle brings them together and also gathers each segment in a
-        # limited number of tasks, which bounds the number of files.
-        writers = MIN_WRITERS_PER_SEGMENT * math.ceil(shuffle_partitions(spark) / len(touched))
-        dealt = contenders.withColumn("_writer", F.pmod(F.xxhash64(*self.key), F.lit(writers)))
-        merged = greatest_per_key(dealt.repartition(SEGMENT, "_writer"), [SEGMENT, *self.key, "_writer"])
+        self._pending.write(changes.hint("rebalance"), "append")
+        files, size = self._pending.location(spark).usage()
+        if size > SETTLE_ABOVE_BYTES and size > SETTLE_ABOVE_SHARE * self._settled.location(spark).usage().bytes:
+            self.settle(spark)
+        elif files > max(MOST_PENDING_FILES, size // SETTLE_ABOVE_BYTES):
+            self._pending.write(greatest_per_key(self._pending.read(spark), self.key).hint("rebalance"), "overwrite")
+
+    def settle(self, spark: SparkSession) -> None:
+        """Write the pending changes into their segments. If this stops halfway, they merely stay pending."""
+        pending = self._pending.read(spark)
+        touched = [segment for (segment,) in pending.select(self.segment).distinct().collect()]
+        stored = self._settled.read(spark).where(F.col(SEGMENT).isin(touched))
+        merged = greatest_per_key(stored.unionByName(pending.withColumn(SEGMENT, self.segment)), self.key)
         with settings(spark, DYNAMIC_OVERWRITE):
-            merged.drop("_writer").write.insertInto(self.name, overwrite=True)
+            merged.hint("rebalance", SEGMENT).write.insertInto(self._settled.name, overwrite=True)
+        spark.sql(f"TRUNCATE TABLE {self._pending}")
+
+    def _resolving_sql(self, columns: Sequence[str]) -> str:
+        names, key = (", ".join(f"`{name}`" for name in some) for some in (columns, self.key))
+        same_key = " AND ".join(f"stored.`{name}` <=> changed.`{name}`" for name in self.key)
+        return f"""
+            SELECT {names} FROM {self._settled} stored ANTI JOIN {self._pending} changed ON {same_key}
+            UNION ALL
+            SELECT winner.* FROM (
+                SELECT max(struct({names})) AS winner FROM (
+                    SELECT {names} FROM {self._settled} stored SEMI JOIN {self._pending} changed ON {same_key}
+                    UNION ALL
+                    SELECT {names} FROM {self._pending}
+                )
+                GROUP BY {key}
+            )"""

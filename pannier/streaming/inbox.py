@@ -84,11 +84,6 @@ def _query_settings(spark: SparkSession) -> AbstractContextManager:
 
 
 def _merge_batch(batch: DataFrame, table: KeyedTable) -> None:
-    # A merge reads its changes twice, and the stateful steps that produce them should run once.
-    batch.persist()
-    try:
-        # Spark turns adaptive execution off for a stateful query, but the merge is an ordinary batch job.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
-            table.merge(batch)
-    finally:
-        batch.unpersist()
+    # Spark turns adaptive execution off for a stateful query, but the merge is an ordinary batch job.
+    with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
+        table.merge_unique(batch)

@@ -48,7 +48,7 @@ class CorrectedTrips:
         loaded = latest_load_id(spark, self._corrections)
         if loaded > merged:
             self._table.merge(spark.table(self._corrections).where(F.col(LOAD_ID) > merged).select(*self._columns))
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_MERGED_UP_TO}' = '{loaded}')")
+            spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{_MERGED_UP_TO}' = '{loaded}')")
         return report
 
 

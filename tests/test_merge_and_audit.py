@@ -1,15 +1,17 @@
 """Upserts, comparisons and profiles."""
 
 import itertools
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
+from pannier.operators import merge
 from pannier.operators.audit import COPIES_PER_RUN, compare_checksums, missing_rows, profile_columns, reconcile
 from pannier.operators.merge import KeyedTable, apply_change_feed, greatest_per_key, id_segments
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 VERSIONS = "id BIGINT, revision INT, note STRING"
 
@@ -33,12 +35,32 @@ def test_merges_can_be_reordered_and_repeated(spark, keyed, order):
     assert bag(keyed.read(spark)) == bag([(1, 3, None), (-25, 1, "b"), (40, 1, "c")])
 
 
-def test_a_merge_rewrites_only_the_segments_that_it_touches(spark, keyed):
+def test_a_merge_rewrites_nothing_and_settling_only_the_segments_that_it_touches(spark, keyed):
     keyed.merge(small_frame(spark, [(n, 0, "old") for n in range(40)], VERSIONS))
     before = set(keyed.read(spark).inputFiles())
     keyed.merge(small_frame(spark, [(12, 1, "new")], VERSIONS))
+    merged = bag(keyed.read(spark))
+    assert before < set(keyed.read(spark).inputFiles()) and merged.total() == 40
+
+    keyed.settle(spark)
     assert {Path(file).parent.name for file in before - set(keyed.read(spark).inputFiles())} == {"segment=1"}
-    assert keyed.read(spark).count() == 40
+    assert bag(keyed.read(spark)) == merged and spark.table(f"{keyed.name}_pending").isEmpty()
+
+
+def test_untouched_rows_are_read_without_a_shuffle_or_sort(spark, keyed):
+    for drop in ([(n, 0, "old") for n in range(40)], [(12, 1, "new")]):
+        keyed.merge(small_frame(spark, drop, VERSIONS))
+    untouched, touched = re.split(r"\w+Aggregate", physical_plan(keyed.read(spark)), maxsplit=1)
+    assert "LeftAnti" in untouched and not re.search(r"Sort|\bExchange", untouched)
+    assert re.search("BroadcastHashJoin.*LeftSemi", touched)
+
+
+@pytest.mark.parametrize("limit", ["SETTLE_ABOVE_BYTES", "MOST_PENDING_FILES"])
+def test_pending_changes_do_not_pile_up(spark, keyed, no_broadcasts, monkeypatch, limit):
+    monkeypatch.setattr(merge, limit, 1)
+    for revision in range(4):
+        keyed.merge(small_frame(spark, [(1, revision, None)], VERSIONS))
+    assert bag(keyed.read(spark)) == bag([(1, 3, None)]) and spark.table(f"{keyed.name}_pending").count() <= 1
 
 
 def test_a_null_key_is_merged_like_any_other(spark, database):
@@ -94,6 +116,20 @@ def test_checksums_point_to_the_groups_that_differ(spark):
     assert bag(compare_checksums(source, sink, "name")) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "sides",
+    [
+        ("struct(1.5D AS lat, double(NULL) AS lon)", "struct(double(NULL) AS lat, 1.5D AS lon)"),
+        ("array('a', NULL)", "array('a')"),
+        ("map('k', 1)", "map('k', int(NULL))"),
+        ("array(TIMESTAMP_NTZ'2024-01-01 00:00:00.000001')", "array(TIMESTAMP_NTZ'2024-01-01 00:00:00')"),
+    ],
+)
+def test_checksums_see_changes_inside_nested_values(spark, sides):
+    source, sink = (spark.sql(f"SELECT 1 AS day, {value} AS value") for value in sides)
+    assert [compare_checksums(source, other, "day").first().matches for other in (source, sink)] == [True, False]
+
+
 def test_missing_rows_equal_except_all(spark):
     sizes = [1, 2, COPIES_PER_RUN + 1, COPIES_PER_RUN + 2, 3 * COPIES_PER_RUN]
     source = small_frame(spark, itertools.chain(*([(size,)] * size for size in sizes)), "n INT")
