@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier.frames import small_frame
-from pannier.operators.transfer import TransferJob, first_line
+from pannier.operators.transfer import TransferFailed, TransferJob, first_line
 from pannier.sources.storage import StoragePath
 from pannier.sources.stores import WRITE_MODES, Store
 
@@ -37,6 +37,7 @@ class JobEntry(NamedTuple):
 
 def write_job_folder(spark: SparkSession, jobs: Iterable[TransferJob], folder: str) -> None:
     """Write each job to a file named after its sink table. An existing file is kept, as it may have been edited."""
+    StoragePath(spark, folder).mkdir()
     for job in jobs:
         file = StoragePath(spark, folder) / f"{job.sink}{JOB_SUFFIX}"
         if not file.exists():
@@ -96,6 +97,23 @@ def run_job_entries(
     return small_frame(spark, report, "entry_name STRING, outcome STRING, sink_rows BIGINT, reason STRING")
 
 
+def run_job_folder(spark: SparkSession, folder: str, source: Store, sink: Store) -> dict[str, int]:
+    """Run the folder's jobs in name order and return each sink table's number of rows.
+
+    All jobs are attempted, and then ``TransferFailed`` names the files of those that failed or couldn't be read.
+    """
+    delivered, failures = {}, {}
+    for entry in (entry for entry in read_job_folder(spark, folder) if entry.is_job):
+        try:
+            job = parse_job(entry.body)
+            delivered[job.sink] = job.run(spark, source, sink)
+        except Exception as error:
+            failures[entry.entry_name] = error
+    if failures:
+        raise TransferFailed(failures, delivered) from next(iter(failures.values()))
+    return delivered
+
+
 def _reject_constant(constant: str) -> None:
     raise ValueError(f"{constant} is not a number")
 

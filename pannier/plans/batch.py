@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.frames import union_all
-from pannier.functions.sql import SqlFunction, register_functions
+from pannier.functions.sql import SqlFunction, store_functions
 from pannier.operators.feeds import Feed, LoadReport, load_feed
+from pannier.operators.job_folder import run_job_folder, write_job_folder
 from pannier.operators.land import Landing, land_files
 from pannier.operators.quarantine import quarantine_of
 from pannier.operators.script import ScriptPath, run_sql_script
@@ -28,10 +29,12 @@ class Batch:
         feeds: Files to parse into tables of the database.
         scripts: SQL files, run in order. They should rebuild their results, so that they can run again.
         args, conf, views: Parameters, settings and further inputs for the scripts; see ``run_sql_script``.
-        functions: SQL functions that the scripts call.
+        functions: SQL functions that the scripts call, by their bare names or as ``${function_database}.name``.
         results: A pattern for the names of the tables to export. The feeds' own tables are never exported.
         sink: Gets each result table under its name.
         mode: The write mode for the sink.
+        job_folder: If given, the export runs the job files of this folder, after adding one for each result table
+            that has none. So edit a file to change its table's name or mode in the sink, or add one for another copy.
     """
 
     database: str
@@ -45,6 +48,7 @@ class Batch:
     results: str = "*"
     sink: Store
     mode: str = "overwrite"
+    job_folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,11 +76,14 @@ def run_batch(spark: SparkSession, batch: Batch) -> BatchReport:
     landed = [name for landing in batch.landings for name in land_files(spark, landing)]
     loads = [load_feed(spark, replace(feed, table=f"{batch.database}.{feed.table}")) for feed in batch.feeds]
 
-    register_functions(spark, *batch.functions, database=batch.database)
+    conf = {**store_functions(spark, batch.database, *batch.functions), **batch.conf}
     for script in batch.scripts:
-        run_sql_script(spark, script, batch.args, batch.conf, batch.database, batch.views, keep_result=False)
+        run_sql_script(spark, script, batch.args, conf, batch.database, batch.views, keep_result=False)
 
     warehouse = Warehouse(batch.database)
     inputs = {name.lower() for feed in batch.feeds for name in (feed.table, quarantine_of(feed.table))}
     jobs = [job for job in derive_jobs(spark, warehouse, batch.results, batch.mode) if job.source not in inputs]
-    return BatchReport(landed, loads, batch.sink, run_jobs(spark, jobs, warehouse, batch.sink))
+    if batch.job_folder is None:
+        return BatchReport(landed, loads, batch.sink, run_jobs(spark, jobs, warehouse, batch.sink))
+    write_job_folder(spark, jobs, batch.job_folder)
+    return BatchReport(landed, loads, batch.sink, run_job_folder(spark, batch.job_folder, warehouse, batch.sink))

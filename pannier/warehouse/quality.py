@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pannier.operators.audit import profile_columns
 from pannier.operators.lookup import lookup
-from pannier.operators.quarantine import LOAD_ID, GuardedTable, read_with_quarantine
+from pannier.operators.quarantine import quarantine_of, read_with_quarantine
+from pannier.sources.stores import WarehouseTable
 from pannier.sources.tables import Tables, read_table
-from pannier.workspace import scratch_database
+from pannier.workspace import materialize, scratch_database
 
 # Each column of a trip that refers to a master table, with that table and its key.
 REFERENCES = {
@@ -19,25 +20,22 @@ REFERENCES = {
 
 
 def validate_trips(spark: SparkSession, tables: Tables, database: str | None = None) -> DataFrame:
-    """Add each trip once to ``clean_trips`` or, with the first rule that it breaks, to ``clean_trips_quarantine``.
+    """Store each trip once in ``clean_trips`` or, with the first rule that it breaks, in ``clean_trips_quarantine``.
 
-    Each call is a new load of the two tables. Returns its ``trip_id``, ``verdict`` and ``copies``, the number of input
-    rows that held the trip.
+    Each call judges all trips and replaces both tables, the clean one last. Returns ``trip_id``, ``verdict`` and
+    ``copies``, the number of input rows that held the trip.
     """
     trips = read_table(spark, tables, "trips")
     checked = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
     for column, (master, key) in REFERENCES.items():
         known = read_table(spark, tables, master).select(F.col(key).alias(column), F.lit(True).alias(f"known_{column}"))
         checked = lookup(checked, known, column, census=trips)
-    judged = checked.select(*trips.columns, "copies", _verdict().alias("verdict"))
+    judged = materialize(checked.select(*trips.columns, "copies", _verdict().alias("verdict")))
 
     name = f"{database or scratch_database(spark, 'validation')}.clean_trips"
-    table = GuardedTable(spark, name)
-    table.declare(accepted=judged.drop("verdict").schema, rejected=judged.schema)
-    with table.stage(judged, is_rejected=F.col("verdict") != "ok") as staged:
-        load_id = table.publish(staged)
-    stored = read_with_quarantine(spark, name).where(F.col(LOAD_ID) == load_id)
-    return stored.select("trip_id", "verdict", "copies").fillna({"verdict": "ok"})
+    WarehouseTable(quarantine_of(name)).write(judged.where("verdict <> 'ok'"), "overwrite")
+    WarehouseTable(name).write(judged.where("verdict = 'ok'").drop("verdict"), "overwrite")
+    return read_with_quarantine(spark, name).select("trip_id", "verdict", "copies").fillna({"verdict": "ok"})
 
 
 def _verdict() -> Column:

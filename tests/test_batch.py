@@ -9,6 +9,7 @@ import pytest
 
 from pannier import FileTable, Folder, Landing, ScriptFailed, TransferFailed, run_batch
 from pannier.frames import small_frame
+from pannier.functions.sql import FIELD_READERS, temporary_functions
 from pannier.operators.merge import KeyedTable
 from pannier.plans import nightly
 from pannier.sources.tables import SCHEMAS, read_table
@@ -33,6 +34,14 @@ def sink(tmp_path):
     return Folder(str(tmp_path / "sink"))
 
 
+@pytest.fixture(params=["alone", "with namesakes"])
+def callers_functions(request, spark):
+    """Runs a test a second time while the session has temporary functions named like the library's."""
+    namesakes = [reader._replace(body="NULL") for reader in FIELD_READERS if request.param != "alone"]
+    with temporary_functions(spark, *namesakes):
+        yield
+
+
 def test_files_become_exported_totals(spark, database, inbox, any_store):
     write_files(inbox, {"a.csv": line(1) + line(2) + "header\n", "b.csv": line(2, 2, "", "") + line(1), "c": line(3)})
     stations = spark.sql("SELECT 101L AS station_id, 'Ash' AS city")
@@ -67,6 +76,21 @@ def test_a_run_that_stopped_after_its_load_is_finished_by_the_next(spark, databa
         assert bag(published.read(spark)) == bag([(JUNE_1, 101, 3, 2)])
 
 
+def test_a_batch_exports_through_its_job_folder_as_edited(spark, database, inbox, sink, tmp_path):
+    batch = replace(nightly.delivery_volume_batch(f"{inbox}/*.*", database, sink), job_folder=str(tmp_path / "jobs"))
+    write_files(inbox, {"a.csv": line(1)})
+    assert run_batch(spark, batch).sink_rows == {"station_day_lines": 1}
+
+    edited = '{"source": "station_day_lines", "sink": "history", "mode": "append"}'
+    write_files(tmp_path / "jobs", {"station_day_lines.json": edited})
+    assert run_batch(spark, batch).sink_rows == {"history": 1}
+
+    write_files(tmp_path / "jobs", {"cut off.json": "{"})
+    with pytest.raises(TransferFailed, match="cut off.json") as failure:
+        run_batch(spark, batch)
+    assert failure.value.delivered == {"history": 2}
+
+
 def test_a_refused_delivery_leaves_the_sink_alone(spark, database, inbox, sink):
     write_files(inbox, {"1/a.csv": line(1) + line(2, fare="n/a"), "2/a.csv": line(3) * 2 + "\n", "10/a.csv": "?\n"})
     log = nightly.run_gated_deliveries(spark, {n: f"{inbox}/{n}/*.*" for n in (10, 1, 2)}, database, sink)
@@ -93,6 +117,7 @@ def test_event_values_are_rounded_as_written_and_summed_exactly(spark, database,
     assert bag(sink.table("daily_events").read(spark)) == bag(expected)
 
 
+@pytest.mark.usefixtures("callers_functions")
 def test_a_table_over_landed_files_rejects_no_line_and_sees_later_files(spark, database, inbox, tmp_path):
     landing = Landing(f"{inbox}/*.*", str(tmp_path / "landed files"))
     write_files(inbox, {"a.csv": '1,x,"2,3"\r\n\r\n \n' + "4" + ",," * 15_000 + "\n"})
@@ -105,6 +130,7 @@ def test_a_table_over_landed_files_rejects_no_line_and_sees_later_files(spark, d
     assert bag(table) == bag([whole] + [(first, *[None] * 9) for first in (1, None, 4)])
 
 
+@pytest.mark.usefixtures("callers_functions")
 def test_reports_over_landed_files_are_exported(spark, database, inbox, sink, tmp_path):
     write_files(inbox, {"a.csv": line(1) + line(1, 2, fare="2.00") + "header\n"})
     batch = nightly.landed_reports_batch(Landing(f"{inbox}/*.*", str(tmp_path / "landed")), database, sink)
@@ -144,8 +170,9 @@ def test_a_refresh_leaves_the_files_of_other_days_untouched(spark, database, tmp
         assert {Path(file).parent.name for file in built & set(days.inputFiles())} == {"trip_date=2024-05-01"}
 
 
-def test_validated_trips_are_stored_whole_in_one_of_two_tables(spark, database, odd_tables):
+def test_validated_trips_are_stored_whole_in_one_of_two_tables_also_after_a_rerun(spark, database, odd_tables):
     trips = read_table(spark, odd_tables, "trips")
+    validate_trips(spark, odd_tables, database)
     verdicts = validate_trips(spark, odd_tables, database)
     clean, quarantined = spark.table(f"{database}.clean_trips"), spark.table(f"{database}.clean_trips_quarantine")
     assert bag(clean.select(*trips.columns)) + bag(quarantined.select(*trips.columns)) == bag(trips.distinct())
