@@ -51,14 +51,15 @@ def _contenders(located: DataFrame, sites: DataFrame) -> DataFrame:
 
     # A site is listed in all eight cubes within half a side of it, so one cube finds all within that distance.
     cubes = (_cube("site", "side", shift) for shift in itertools.product((-0.5, 0.5), repeat=3))
-    listed = (
+    listed = materialize(
         sites.withColumn("site", F.expr(cartesian_sql("site_lat", "site_lon")))
         .withColumn("side", every_side)
         .withColumn("cube", F.explode(F.array(*cubes)))
+        .select(F.xxhash64("side", "cube").alias("listing"), "site", *sites.columns)
     )
 
     # Any one site bounds the distance to the nearest, and so gives a side at which one cube lists all contenders.
-    samples = listed.groupBy("side", "cube").agg(F.min("site").alias("site"))
+    samples = materialize(listed.groupBy("listing").agg(F.min("site").alias("site")))
     searches = (
         _meet(cells.withColumn("side", every_side), samples)
         .groupBy("cell", "centre")
@@ -73,9 +74,9 @@ def _contenders(located: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _meet(searches: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair each cell with the sites listed in its cube, and add ``gap_m``, the straight line between them."""
-    searches = searches.withColumn("cube", _cube("centre", "side"))
-    # Spark doesn't count the listing's fan-out in its size estimate and would broadcast it unchecked.
-    pairs = searches.join(listed.hint("shuffle_hash"), ["side", "cube"])
+    # The largest cubes hold every cell, so the listing is broadcast if its size allows, and these keys salted if not.
+    searches = searches.withColumn("listing", F.xxhash64("side", _cube("centre", "side")))
+    pairs = lookup(searches, listed, "listing", "inner")
     squares = " + ".join(f"pow(centre.{axis} - site.{axis}, 2)" for axis in _AXES)
     return pairs.withColumn("gap_m", F.sqrt(F.expr(squares)))
 

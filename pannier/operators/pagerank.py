@@ -1,24 +1,24 @@
-"""Weighted PageRank. The edges always stay on the executors; each step is one distributed aggregate over them."""
+"""Weighted PageRank by block Jacobi iteration. Scores and edges stay on the executors.
+
+Nodes are dealt into blocks of bounded size. Each pass sends the scores along the edges between blocks, and then every
+block settles the edges inside it. That takes no more passes than plain power iteration, and far fewer if blocks are few.
+"""
 
-import json
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pannier.frames import union_all
 from pannier.operators.lookup import lookup
+from pannier.session import shuffle_partitions
 from pannier.workspace import materialize, materialize_counted
 
-# Up to this many nodes, the scores travel to the tasks as one array.
-MAX_SHIPPED_SCORES = 100_000
-# How many past steps the extrapolation looks at.
-STEPS_REMEMBERED = 50
-# Every step runs one task per cached partition, so their number follows the edges rather than the session's default.
-EDGES_PER_TASK = 500_000
-FEWEST_TASKS = 4
+ROWS_PER_TASK = 1_000_000
+
+_STATE_SCHEMA = "node BIGINT, chunks BIGINT, visits DOUBLE, change DOUBLE"
 
 
 def pagerank(
@@ -26,83 +26,71 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_shipped_scores: int = MAX_SHIPPED_SCORES,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Return each ``node`` with its ``out_weight`` and ``score``, a random walker's long-run share of time there.
+    """Return each integer ``node`` with its ``out_weight`` and ``score``, a random walker's share of time there.
 
     ``edges`` has a ``source`` and a ``target`` among the nodes, and a positive ``weight``. With probability
     ``damping`` the walker follows an edge, by weight; otherwise, or if there is none, it jumps to any node. The
     errors of all scores together stay within ``tolerance``.
     """
     edges, edge_count = materialize_counted(edges)
-    outgoing = union_all([nodes.select("node"), edges.selectExpr("source AS node", "weight")])
-    out_weight = F.zeroifnull(F.sum("weight")).alias("out_weight")
-    nodes, node_count = materialize_counted(outgoing.groupBy("node").agg(out_weight))
+    outgoing = union_all([nodes.select("node"), edges.selectExpr("source AS node", "weight")]).groupBy("node")
+    # The edges of a busy source are cut into chunks, each of which gets its own copy of the source's score.
+    chunks = (F.floor(F.count("weight") / rows_per_task) + 1).alias("chunks")
+    nodes, node_count = materialize_counted(outgoing.agg(F.zeroifnull(F.sum("weight")).alias("out_weight"), chunks))
+
+    blocks, partitions = (node_count + edge_count) // rows_per_task + 1, shuffle_partitions(nodes.sparkSession)
     moves = lookup(edges, nodes.withColumnRenamed("node", "source"), "source", "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
-    )
-    # A step shrinks the error by the damping factor at least, so a small change proves a small error.
-    largest_change = tolerance * (1 - damping)
-    most_steps = math.ceil(math.log(largest_change / 4, damping))
-
-    scores = None
-    if 0 < node_count <= max_shipped_scores:
-        tasks = max(FEWEST_TASKS, edge_count // EDGES_PER_TASK)
-        scores = _rank_with_shipped_scores(nodes, moves, tasks, largest_change, most_steps)
-    if scores is None:
-        scores = _rank_with_joins(nodes, moves, most_steps if node_count else 0)
-    return lookup(nodes, scores, "node", "inner")
-
-
-def _rank_with_shipped_scores(
-    nodes: DataFrame, moves: DataFrame, tasks: int, largest_change: float, most_steps: int
-) -> DataFrame | None:
-    """Step without any shuffle, extrapolating between steps. Returns None if that fails to converge."""
-    spark = nodes.sparkSession
-    ids = nodes.select("node").toArrow().sort_by("node")
-    places = F.broadcast(spark.createDataFrame(ids.append_column("place", pa.array(range(len(ids)), pa.int32()))))
-    moves = (
-        moves.join(places.toDF("source", "source_place"), "source")
-        .join(places.toDF("target", "place"), "target")
-        .select("source_place", "place", "chance")
-        .repartition(tasks, "place")
-        .persist()
+        F.col("source").cast("long"),
+        F.col("target").cast("long"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("chance"),
+        F.pmod(F.xxhash64("target"), "chunks").alias("chunk"),
     )
-    by_target = moves.groupBy("place")
-
-    def step(scores: np.ndarray) -> np.ndarray:
-        shipped = f"from_json('{json.dumps(scores.tolist())}', 'ARRAY<DOUBLE>')"
-        after = np.zeros_like(scores)
-        for place, inflow in by_target.agg(F.expr(f"sum(chance * {shipped}[source_place]) AS inflow")).collect():
-            after[place] = inflow
-        return after + (1 - after.sum()) / len(after)
-
+    moves, stays = moves.withColumn("block", _block("target", blocks)), _block("source", blocks) == F.col("block")
+    inside = moves.where(stays).repartition(partitions, "block").persist()
+    between = moves.where(~stays).repartition(partitions, "source", "chunk").persist()
+
+    # Jumps land evenly, so they count as one visit to each node, and the visits are scaled at the end. A pass shrinks
+    # the error by the damping factor at least, so a small change proves a small error.
+    largest_change = tolerance * (1 - damping) / 4
+    state, change, total = nodes.selectExpr("bigint(node)", "chunks", "1D AS visits"), math.inf, 1.0
     try:
-        scores, results, changes = np.full(len(ids), 1 / len(ids)), [], []
-        for _ in range(most_steps):
-            result = step(scores)
-            results, changes = [*results[-STEPS_REMEMBERED:], result], [*changes[-STEPS_REMEMBERED:], result - scores]
-            if np.abs(changes[-1]).sum() <= largest_change:
-                return spark.createDataFrame(ids.append_column("score", pa.array(result)))
-            scores = _extrapolate(np.array(results), np.array(changes))
-        return None
+        while node_count and change > largest_change * total:
+            sums = Observation()
+            advanced = _advanced(state, inside, between, blocks, largest_change / 4)
+            state = materialize(advanced.observe(sums, F.sum("change").alias("change"), F.sum("visits").alias("total")))
+            change, total = sums.get["change"], sums.get["total"]
     finally:
-        moves.unpersist()
+        inside.unpersist()
+        between.unpersist()
+    return nodes.drop("chunks").join(state.select("node", (F.col("visits") / total).alias("score")), "node")
+
+
+def _advanced(state: DataFrame, inside: DataFrame, between: DataFrame, blocks: int, precision: float) -> DataFrame:
+    """One pass: each node's new ``visits`` and their ``change``."""
+    sent = state.selectExpr("node AS source", "visits", "explode(sequence(0L, chunks - 1)) AS chunk")
+    walks = between.join(sent.hint("shuffle_hash"), ["source", "chunk"])
+    jumps = state.withColumn("inflow", F.lit(1.0))
+    arrivals = (
+        union_all([jumps, walks.selectExpr("target AS node", "chance * visits AS inflow")])
+        .groupBy("node")
+        .agg(F.max("chunks").alias("chunks"), F.max("visits").alias("visits"), F.sum("inflow").alias("inflow"))
+        .withColumn("block", _block("node", blocks))
+    )
 
+    def settle(members: pa.Table, moves: pa.Table) -> pa.Table:
+        members = members.sort_by("node")
+        source, target = (np.searchsorted(members["node"], moves[end]) for end in ("source", "target"))
+        chance, inflow, before = moves["chance"].to_numpy(), members["inflow"].to_numpy(), members["visits"].to_numpy()
+        visits, previous = before, np.inf
+        while np.abs(visits - previous).sum() > precision * visits.sum():
+            visits, previous = inflow + np.bincount(target, chance * visits[source], len(inflow)), visits
+        change = np.abs(visits - before)
+        return pa.table({"node": members["node"], "chunks": members["chunks"], "visits": visits, "change": change})
 
-def _extrapolate(results: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """Anderson acceleration: the mix of past results whose changes cancel best. It saves half the steps or more."""
-    differences = np.diff(changes, axis=0).T
-    lengths = np.maximum(np.linalg.norm(differences, axis=0), np.finfo(float).tiny)
-    mix = np.linalg.lstsq(differences / lengths, changes[-1], rcond=None)[0] / lengths
-    return results[-1] - mix @ np.diff(results, axis=0)
+    return arrivals.groupBy("block").cogroup(inside.groupBy("block")).applyInArrow(settle, _STATE_SCHEMA)
 
 
-def _rank_with_joins(nodes: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    """Step by joining scores to edges. Jumps land evenly, so they count as a constant and are scaled at the end."""
-    jumps = visits = nodes.select("node", F.lit(1.0).alias("visits"))
-    for _ in range(steps):
-        walks = lookup(moves, visits.withColumnRenamed("node", "source"), "source", "inner")
-        arrivals = union_all([jumps, walks.selectExpr("target AS node", "chance * visits AS visits")])
-        visits = materialize(arrivals.groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits.select("node", (F.col("visits") / visits.select(F.sum("visits")).scalar()).alias("score"))
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from pannier.frames import small_frame
-from pannier.functions.sql import GEOHASH7, register_functions
+from pannier.functions.sql import GEOHASH7, temporary_functions
 from pannier.operators.graph import connected_components, trace_roots
 from pannier.operators.grid import touching_cells
 from pannier.operators.nearest import nearest_place
@@ -33,15 +33,15 @@ def test_components_equal_flooding(spark):
     assert bag(found) == bag(list(brute_force.components((a, b) for a, b in edges if a != b).items()))
 
 
-@pytest.mark.parametrize(("max_shipped_scores", "damping"), [(1000, 0.85), (0, 0.3)])
-def test_pagerank_equals_the_linear_solution(spark, max_shipped_scores, damping):
+@pytest.mark.parametrize(("rows_per_task", "damping"), [(1000, 0.85), (4, 0.3)])
+def test_pagerank_equals_the_linear_solution(spark, rows_per_task, damping):
     rng, nodes = random.Random(2), list(range(-5, 35))
     edges = [(rng.randrange(20), rng.randrange(25), rng.randint(1, 50)) for _ in range(60)] + [(30, 31, 1), (31, 30, 1)]
     ranks = pagerank(
         small_frame(spark, [(node,) for node in nodes], "node BIGINT"),
         small_frame(spark, edges, "source BIGINT, target BIGINT, weight BIGINT"),
         damping,
-        max_shipped_scores=max_shipped_scores,
+        rows_per_task=rows_per_task,
     ).collect()
     expected = brute_force.walker_shares(nodes, edges, damping)
     assert {row.node: row.score for row in ranks} == pytest.approx(expected, abs=1e-10)
@@ -105,6 +105,6 @@ def test_geohashes_of_known_and_borderline_positions(spark):
         (0.0, math.nan, None),
         (None, 0.0, None),
     ]
-    register_functions(spark, GEOHASH7)
     positions = small_frame(spark, cases, "lat DOUBLE, lon DOUBLE, expected STRING")
-    assert bag(positions.selectExpr("lat", "lon", "geohash7(lat, lon)")) == bag(cases)
+    with temporary_functions(spark, GEOHASH7):
+        assert bag(positions.selectExpr("lat", "lon", "geohash7(lat, lon)")) == bag(cases)
