@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.times import MICROS_PER_SECOND, date_of, micros_between, midnight, seconds_between
@@ -13,17 +13,16 @@ from pannier.operators.timeline import Histories, level_range, merge_intervals
 from pannier.reports.common import with_start_station
 from pannier.sources.tables import Tables, distinct_trips, read_table
 
-# A longer hire is a lock that never reported back.
+# For a bike's time in use, a longer hire is a lock that never reported back.
 LONGEST_TRIP = timedelta(days=7)
 
 
-def _daily_pieces(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
-    """The trips of a plausible length, cut at every midnight into one piece per ``use_date``."""
+def _daily_pieces(spark: SparkSession, tables: Tables, column: str, where: Column) -> DataFrame:
+    """The trips of a positive length that meet ``where``, cut at every midnight into one piece per ``use_date``."""
     started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    is_plausible = (ended_at > started_at) & (ended_at - started_at <= LONGEST_TRIP)
     dates_covered = F.sequence(date_of(started_at), date_of(ended_at - timedelta(microseconds=1)))
     return (
-        distinct_trips(spark, tables, *columns, "started_at", "ended_at", where=is_plausible)
+        distinct_trips(spark, tables, column, "started_at", "ended_at", where=(ended_at > started_at) & where)
         .withColumn("use_date", F.explode(dates_covered))
         .withColumn("started_at", F.greatest(started_at, midnight("use_date")))
         .withColumn("ended_at", F.least(ended_at, midnight(F.date_add("use_date", 1))))
@@ -31,8 +30,12 @@ def _daily_pieces(spark: SparkSession, tables: Tables, *columns: str) -> DataFra
 
 
 def bike_daily_use(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each bike's trips and seconds in use per day. Overlaps count once; a trip over midnight counts on each day."""
-    pieces = _daily_pieces(spark, tables, "bike_id").where("bike_id IS NOT NULL").withColumn("trips", F.lit(1))
+    """Each bike's trips and seconds in use per day, from hires of at most seven days.
+
+    Overlaps count once, and a trip over midnight counts on each day.
+    """
+    is_plausible = F.col("bike_id").isNotNull() & (F.col("ended_at") - F.col("started_at") <= LONGEST_TRIP)
+    pieces = _daily_pieces(spark, tables, "bike_id", is_plausible).withColumn("trips", F.lit(1))
     days = Histories.of(pieces, ["bike_id", "use_date"], ["started_at", "trip_id"], read_table(spark, tables, "trips"))
     return (
         merge_intervals(days, "ended_at", sums=["trips"])
@@ -65,9 +68,12 @@ GROUP BY bike_id, use_date
 
 
 def peak_hires(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The most hires under way at one moment, per day and city of the start station: the fleet that the day needed."""
+    """The most hires under way at one moment, per day and city of the start station: the fleet that the day needed.
+
+    A hire of any length counts on every day that it covers, as its bike is not to be had meanwhile.
+    """
     changes = "inline(array(struct(started_at AS time, 1 AS change), struct(ended_at AS time, -1 AS change)))"
-    pieces = with_start_station(_daily_pieces(spark, tables, "start_station_id"), tables, "city")
+    pieces = with_start_station(_daily_pieces(spark, tables, "start_station_id", F.lit(True)), tables, "city")
     hires = level_range(pieces.selectExpr("city", "use_date", changes), ["city", "use_date"], "time", "change")
     return hires.selectExpr("city", "use_date", "highest AS peak_hires")
 
@@ -77,7 +83,7 @@ WITH hires AS (
     SELECT DISTINCT trip_id, city, started_at, ended_at,
            unnest(range(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS day
     FROM trips LEFT JOIN stations ON station_id = start_station_id
-    WHERE ended_at > started_at AND ended_at <= started_at + INTERVAL 7 DAY
+    WHERE ended_at > started_at
 )
 SELECT city, day::DATE AS use_date, max(under_way) AS peak_hires
 FROM (
