@@ -14,7 +14,10 @@ from pannier.llm.words import ALPHANUMERIC, Words, blocks
 LEVEL = 6
 
 # Shorter matches turn up in any dictionary by chance.
-SHORTEST_MATCH = 5
+SHORTEST_MATCH = 6
+
+# Between spaces, a window matches in full only where it is whole words.
+FRAME = b" %s "
 
 # Zstandard stores a very short input as it is. With this much to gain from padding, it always compresses.
 PADDING = bytes(24)
@@ -22,6 +25,9 @@ PADDING = bytes(24)
 # The trainer wants several samples of some length, so the windows are dealt into this many, and each is given twice.
 TRAINING_SAMPLES = 8
 
+# The trainer copies segments of this length into the dictionary. Long ones seldom cut through a window.
+SEGMENT_BYTES = 2048
+
 # A text is as suspect as the mean of this many of its most suspect distinct windows.
 DECISIVE_WINDOWS = 2
 
@@ -36,12 +42,13 @@ def windows_of(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())), counts
 
 
-def train_dictionary(passages: Sequence[bytes]) -> bytes:
-    """Train a zstandard dictionary with room for all ``passages``."""
-    filler = b"\n" * 16
-    samples = [filler + b"".join(passages[start::TRAINING_SAMPLES]) + filler for start in range(TRAINING_SAMPLES)]
-    room = 2 * sum(map(len, samples)) + 1024
-    return zstandard.train_dictionary(room, samples * 2, k=200, d=6, level=LEVEL, split_point=1.0).as_bytes()
+def train_dictionary(windows: Sequence[bytes]) -> bytes:
+    """Train a zstandard dictionary with room for all ``windows``."""
+    framed, filler = [FRAME % window for window in windows], b"\n" * 16
+    samples = [filler + b"".join(framed[start::TRAINING_SAMPLES]) + filler for start in range(TRAINING_SAMPLES)]
+    room = 2 * (sum(map(len, samples)) + SEGMENT_BYTES)
+    settings = {"k": SEGMENT_BYTES, "d": SHORTEST_MATCH, "level": LEVEL, "split_point": 1.0}
+    return zstandard.train_dictionary(room, samples * 2, **settings).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ class DictionaryPair:
 
     def leanings(self, windows: Sequence[bytes]) -> np.ndarray:
         """The share of each window's compressed length that the toxic dictionary saves, from -1 to 1."""
-        padded = [b" %s %s" % (window, PADDING) for window in windows]
+        padded = [FRAME % window + PADDING for window in windows]
         toxic, ordinary = (_lengths(_compressor(dictionary), padded) for dictionary in (self.toxic, self.ordinary))
         return (ordinary - toxic) / np.maximum(np.maximum(ordinary, toxic), 1)
 

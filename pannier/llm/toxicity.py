@@ -1,9 +1,10 @@
 """Score texts for toxicity by compression distance.
 
 A toxic document is mostly ordinary text, so a dictionary trained on all of it would tell little. The toxic dictionary
-is trained on *cues*: those windows of toxic documents, or starts of windows, that ordinary documents seldom have.
+is trained on *cues*: those windows of toxic documents that ordinary documents seldom have.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,14 +22,12 @@ from pannier.workspace import materialize
 # Each example is calibrated with the score of a toxic dictionary that was trained on the other folds.
 FOLDS = 4
 
-# The inflected forms of a word pool their evidence in its starts of these lengths, leading space included.
-STEM_BYTES = (6, 8)
-
 # How many windows each dictionary is trained on at most, and how long they may be.
 TOXIC_WINDOWS, ORDINARY_WINDOWS, LONGEST_WINDOW_BYTES = 2_000, 12_000, 256
 
-# A cue occurs in this many toxic documents at least, and in this many for each ordinary one.
-LEAST_SUPPORT, LEAST_ODDS = 3, 3
+# A cue occurs in this many toxic documents for each ordinary one. Among all windows that are as frequent as it is,
+# fewer than this many are expected to be so one-sided by chance.
+LEAST_ODDS, MOST_CHANCE_CUES = 8, 0.5
 
 # A toxic document is explained by this many cues. A further cue needs this share of its documents to be unexplained,
 # which keeps out the harmless words of a toxic document that was copied many times.
@@ -50,11 +49,28 @@ class ToxicityModel:
 class _Suspect(NamedTuple):
     """A possible cue, with the toxic and the ordinary examples that have it. An example's number decides its fold."""
 
-    passage: bytes
+    window: bytes
     toxic: list[int]
     ordinary: list[int]
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """The ``suspects``, the commonest ordinary windows, the number of windows by frequency, and their toxic share."""
+
+    suspects: list[_Suspect]
+    commonplace: list[bytes]
+    windows_by_frequency: dict[int, int]
+    toxic_share: float
+
+    def attests(self, toxic: int, ordinary: int) -> bool:
+        """Say whether a window of so many toxic and ordinary examples is too one-sided to be an accident."""
+        if toxic < max(LEAST_ODDS * ordinary, 2):
+            return False
+        ways = self.windows_by_frequency.get(toxic + ordinary, 1) * math.comb(toxic + ordinary, toxic)
+        return math.log(ways) + toxic * math.log(self.toxic_share) < math.log(MOST_CHANCE_CUES)
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label_column: str = "toxic", max_examples: int = 12_000, window_words: int = 1
 ) -> ToxicityModel:
@@ -66,11 +82,11 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, label_column, max_examples).groupBy("text").agg(F.max("label"))
     examples = materialize(sample.toDF("text", "label").withColumn("example", F.xxhash64("text")))
-    suspects, commonplace = _passages(examples, window_words)
+    evidence = _evidence(examples, window_words)
 
     def dictionaries(left_out: int | None) -> DictionaryPair:
-        cues = _cues(suspects, left_out)
-        ordinary = [window for window in commonplace if cues.isdisjoint(window[:end] for end in (*STEM_BYTES, None))]
+        cues = _cues(evidence, left_out)
+        ordinary = [window for window in evidence.commonplace if window not in cues]
         return DictionaryPair(train_dictionary(sorted(cues)), train_dictionary(ordinary), window_words)
 
     without_fold = list(map(dictionaries, range(FOLDS)))
@@ -94,42 +110,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "DOUBLE")("text"))
 
 
-def _passages(examples: DataFrame, window_words: int) -> tuple[list[_Suspect], list[bytes]]:
-    """Count the examples' windows and stems, and fetch the likeliest cues and the commonest ordinary windows."""
+def _evidence(examples: DataFrame, window_words: int) -> _Evidence:
+    """Count the examples' windows, and fetch the likeliest cues and the commonest ordinary windows."""
 
     def listed(texts: pa.Array) -> pa.Array:
         windows, counts = windows_of(texts, window_words)
         return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), windows.cast(pa.binary()))
 
-    forms = ", ".join(f"substring(X'20' || w || X'20', 1, {end})" for end in (*STEM_BYTES, LONGEST_WINDOW_BYTES))
-    holdings = examples.withColumn("windows", F.arrow_udf(listed, "ARRAY<BINARY>")("text")).selectExpr(
-        "example",
-        "label",
-        f"explode(array_distinct(flatten(transform(array_distinct(windows), w -> array({forms}))))) AS passage",
-    )
-    counted = holdings.groupBy("passage").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    counted = materialize(counted.where("toxic + ordinary > 1"))
+    distinct = F.explode(F.array_distinct(F.arrow_udf(listed, "ARRAY<BINARY>")("text")))
+    holdings = examples.withColumn("window", distinct).where(F.length("window") <= LONGEST_WINDOW_BYTES)
+    toxic, ordinary = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
+    counted = materialize(holdings.groupBy("window").agg(toxic, ordinary).where("toxic + ordinary > 1"))
 
-    whole = counted.where("ordinary > 0 AND endswith(passage, X'20')")
-    commonplace = whole.orderBy(F.desc("ordinary"), "passage").limit(ORDINARY_WINDOWS)
-    likely = counted.where(f"toxic >= greatest({LEAST_SUPPORT}, ordinary)")
-    likely = likely.orderBy(F.desc("toxic"), "passage").limit(TOXIC_WINDOWS).select("passage")
+    commonplace = counted.where("ordinary > 0").orderBy(F.desc("ordinary"), "window").limit(ORDINARY_WINDOWS)
+    spectrum = counted.groupBy(F.expr("toxic + ordinary")).agg(F.count("*"), F.sum("toxic")).collect()
+    toxic_share = sum(toxic for *_, toxic in spectrum) / max(sum(frequency * n for frequency, n, _ in spectrum), 1)
+
+    likely = counted.where("toxic > ordinary").orderBy(F.desc("toxic"), "window").limit(TOXIC_WINDOWS).select("window")
     holders = (F.collect_list(F.when(F.col("label") == label, F.col("example"))) for label in (1, 0))
-    suspects = holdings.join(F.broadcast(likely), "passage").groupBy("passage").agg(*holders).collect()
-    return [_Suspect(bytes(row[0]), *row[1:]) for row in suspects], commonplace.toArrow()["passage"].to_pylist()
+    suspects = holdings.join(F.broadcast(likely), "window").groupBy("window").agg(*holders).collect()
+    return _Evidence(
+        [_Suspect(bytes(row[0]), *row[1:]) for row in suspects],
+        commonplace.toArrow()["window"].to_pylist(),
+        {frequency: windows for frequency, windows, _ in spectrum},
+        toxic_share,
+    )
 
 
-def _cues(suspects: list[_Suspect], left_out: int | None) -> set[bytes]:
+def _cues(evidence: _Evidence, left_out: int | None) -> set[bytes]:
     """Cover the toxic examples outside one fold greedily, starting with the best attested suspects."""
     attested = []
-    for passage, *holders in suspects:
+    for window, *holders in evidence.suspects:
         toxic, ordinary = ([example for example in examples if example % FOLDS != left_out] for examples in holders)
-        if len(toxic) >= max(LEAST_SUPPORT, LEAST_ODDS * len(ordinary)):
-            attested.append((-len(toxic) / np.sqrt(len(ordinary) + 1), passage, toxic))
+        if evidence.attests(len(toxic), len(ordinary)):
+            attested.append((-len(toxic) / np.sqrt(len(ordinary) + 1), window, toxic))
 
     cues, explained = set(), Counter()
-    for _, passage, toxic in sorted(attested):
+    for _, window, toxic in sorted(attested):
         if sum(explained[example] < CUES_PER_DOCUMENT for example in toxic) >= LEAST_NOVELTY * len(toxic):
-            cues.add(passage)
+            cues.add(window)
             explained.update(toxic)
     return cues
