@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pannier.llm.arrays import GOLDEN, RollingHash, bounds_of, mix, owners, ranges, runs
 from pannier.llm.bagminhash import signatures
 from pannier.llm.components import link_components, lowest_reachable
+from pannier.llm.id_filter import might_be_among
 from pannier.llm.rows import texts_of, wrapped
 from pannier.llm.words import Words, blocks
 from pannier.operators.lookup import lookup
@@ -52,6 +53,13 @@ class Similarity:
         hashes = hasher.spans(words.hashes(hasher), firsts, ends)
         return [np.sort(bag) for bag in np.split(hashes, bounds_of(counts)[1:-1])]
 
+    def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's bag with the repeats of a shingle numbered, so that bags overlap as plain sets do."""
+        hasher = RollingHash()
+        for block in blocks(texts):
+            for bag in self.bags(texts[block], hasher):
+                yield (bag + ranges(0, runs(bag)[1]).astype(np.uint64) * GOLDEN).view(np.int64)
+
     def band_keys(self, bags: list[np.ndarray]) -> np.ndarray:
         """One hash for each band of each bag's signature."""
         bag, element = owners(np.array(list(map(len, bags)))), np.concatenate(bags)
@@ -84,20 +92,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = materialize(_sketches(texts, similarity))
     originals = sketches.where("doc_id IS NOT NULL").groupBy("digest", "size", "bands").agg(F.min("doc_id"))
     originals = materialize(originals.toDF("digest", "size", "bands", "doc_id"))
-    copies = lookup(sketches.selectExpr("digest", "doc_id AS a"), originals.selectExpr("digest", "doc_id AS b"), "digest")
+    copies = lookup(sketches.select("digest", "doc_id"), originals.selectExpr("digest", "doc_id AS b"), "digest")
+    copies = copies.selectExpr("doc_id AS a", "b")
 
     members = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     leaders = materialize(leaders.where("members > 1").drop("members"))
     followers = materialize(lookup(members, leaders, "bucket", "inner").where("doc_id <> leader"))
 
-    candidates = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    bags = materialize(_numbered_bags(texts.join(candidates, "doc_id", "left_semi").distinct(), similarity))
-    classes = link_components(copies.select("a", "b").union(_links_to_leaders(followers, bags, similarity)))
+    candidates = _texts_with_ids(texts, followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")))
+    classes = link_components(copies.union(_links_to_leaders(followers, candidates, similarity)))
 
     unsettled, any_unsettled = materialize_counted(_unsettled(followers, classes))
     if any_unsettled:
-        classes = link_components(classes.toDF("a", "b").union(_links_across_classes(unsettled, bags, similarity)))
+        more_links = _links_across_classes(unsettled, _texts_with_ids(candidates, unsettled), similarity)
+        classes = link_components(classes.toDF("a", "b").union(more_links))
     labelled = _with_class(sketches.select("doc_id").distinct(), classes)
     return labelled.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
 
@@ -107,12 +116,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If that id has several rows, the one with the lowest hash stays. Rows with a null id all stay.
     """
-    kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    rows = wrapped(docs).withColumn("doc_id", F.col("row.doc_id"))
-    counts, any_repeated = materialize_counted(rows.groupBy("doc_id").count().join(kept, "doc_id"), "count > 1")
-    survivors = rows.join(counts.where("count = 1"), "doc_id", "left_semi").unionByName(rows.where("doc_id IS NULL"))
+    classes, rows = near_duplicate_classes(docs, similarity), wrapped(docs).withColumn("doc_id", F.col("row.doc_id"))
+    affected = rows.groupBy("doc_id").count().join(classes, "doc_id").where("count > 1 OR NOT kept")
+    affected, any_repeated = materialize_counted(affected, "kept")
+    in_doubt = might_be_among("doc_id", affected)
+    survivors = rows.where(~in_doubt).unionByName(rows.where(in_doubt).join(affected, "doc_id", "left_anti"))
     if any_repeated:
-        repeated = rows.join(counts.where("count > 1"), "doc_id", "left_semi").groupBy("doc_id")
+        repeated = rows.where(in_doubt).join(affected.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
         survivors = survivors.unionByName(repeated.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")))
     return survivors.select("row.*")
 
@@ -121,45 +131,29 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce each text to the 128-bit ``digest``, the ``size`` and the ``bands`` of its bag."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, bags in _bags_by_block(batches, similarity):
-            digests, bands = list(map(xxhash.xxh3_128_digest, bags)), list(similarity.band_keys(bags))
-            yield pa.record_batch({"doc_id": ids, "digest": digests, "size": list(map(len, bags)), "bands": bands})
+        hasher = RollingHash()
+        for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+            bags = similarity.bags(rows["text"], hasher)
+            summary = {"digest": list(map(xxhash.xxh3_128_digest, bags)), "size": list(map(len, bags))}
+            yield pa.record_batch({"doc_id": rows["doc_id"], **summary, "bands": list(similarity.band_keys(bags))})
 
     return texts.mapInArrow(sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
 
-def _numbered_bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Hash each repeat of a shingle with its number. Then the overlap of two bags is that of two plain sets."""
-
-    def numbered(bag: np.ndarray) -> np.ndarray:
-        return (bag + ranges(0, runs(bag)[1]).astype(np.uint64) * GOLDEN).view(np.int64)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, bags in _bags_by_block(batches, similarity):
-            yield pa.record_batch({"doc_id": ids, "bag": pa.array(map(numbered, bags), pa.list_(pa.int64()))})
-
-    return texts.mapInArrow(number, "doc_id BIGINT, bag ARRAY<BIGINT>")
-
-
-def _bags_by_block(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    hasher = RollingHash()
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            yield batch["doc_id"][block], similarity.bags(batch["text"][block], hasher)
+def _texts_with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    ids = materialize(wanted.select("doc_id").distinct())
+    return materialize(texts.where(might_be_among("doc_id", ids)).join(ids, "doc_id", "left_semi").distinct())
 
 
-def _links_to_leaders(followers: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = ((own.values, other.values) for own, other in zip(batch["bag"], batch["other"], strict=True))
-            linked = [similarity.links(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in pairs]
-            yield batch.select(["doc_id", "leader"]).filter(pa.array(linked, pa.bool_()))
+def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def are_linked(own: pa.Array, other: pa.Array) -> pa.Array:
+        pairs = zip(similarity.sets(own), similarity.sets(other), strict=True)
+        counts = [(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in pairs]
+        return pa.array(similarity.links(*np.transpose(counts)))
 
-    pairs = followers.select("doc_id", "leader").distinct().join(bags, "doc_id")
-    pairs = lookup(pairs, bags.toDF("leader", "other"), "leader", "inner", census=followers)
-    return pairs.mapInArrow(verify, "doc_id BIGINT, leader BIGINT").toDF("a", "b")
+    pairs = followers.select("doc_id", "leader").distinct().join(texts, "doc_id")
+    pairs = lookup(pairs, texts.toDF("leader", "other"), "leader", "inner", census=followers)
+    return pairs.where(F.arrow_udf(are_linked, "BOOLEAN")("text", "other")).selectExpr("doc_id AS a", "leader AS b")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -176,8 +170,8 @@ def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
     return mixed.selectExpr("bucket", "doc_id", "size", "class_id", "class_id = largest AS major")
 
 
-def _links_across_classes(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each bucket's ``members`` that are in different classes, and return enough links to join those that match.
+def _links_across_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each bucket's ``members`` across classes, and return enough links to join the classes that match.
 
     The members outside the major class are dealt into the first blocks and those inside it into the later ones. A tile
     is a pair of blocks, except two major ones. A bucket that fits one block is one tile.
@@ -185,7 +179,7 @@ def _links_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
     layout, any_large = materialize_counted(_block_counts(members, similarity), "major_blocks > 0")
     if any_large:
         crowded = members.join(layout.where("major_blocks > 0"), "bucket", "left_semi")
-        hopeless = crowded.join(_too_original(crowded, bags, similarity), "doc_id", "left_semi")
+        hopeless = crowded.join(_too_original(crowded, texts, similarity), "doc_id", "left_semi")
         members = materialize(members.join(hopeless, ["bucket", "doc_id"], "left_anti"))
         layout = materialize(_block_counts(members, similarity))
 
@@ -201,11 +195,11 @@ def _links_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
 
     def compare(tile: pa.Table) -> pa.Table:
         classes, numbers = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
-        first, second = _similar_pairs(tile["bag"].combine_chunks(), numbers, similarity)
+        first, second = _similar_pairs(list(similarity.sets(tile["text"].combine_chunks())), numbers, similarity)
         joined = classes[lowest_reachable(numbers[first], numbers[second], len(classes))]
         return pa.table({"a": classes[joined != classes], "b": joined[joined != classes]})
 
-    return tiles.join(bags, "doc_id").groupBy("tile").applyInArrow(compare, "a BIGINT, b BIGINT")
+    return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,13 +211,15 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _too_original(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _too_original(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of ``members`` that share too few shingles with all other classes together to link with any of them.
 
     These are what fills the buckets of a passage that many unrelated documents quote. Ruling them out takes linear
     work, where comparing them would take quadratic.
     """
-    own = bags.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    as_sets = F.arrow_udf(lambda some: pa.array(similarity.sets(some), pa.list_(pa.int64())), "ARRAY<BIGINT>")
+    own = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    own = materialize(own.select("doc_id", "class_id", as_sets("text").alias("bag")))
     shingles = own.select("doc_id", "class_id", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     holders = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("shared"))
     shared = lookup(shingles, materialize(holders.where("shared")), "shingle", "inner")
@@ -231,9 +227,9 @@ def _too_original(members: DataFrame, bags: DataFrame, similarity: Similarity) -
     return members.select("doc_id").distinct().join(able.where("able"), "doc_id", "left_anti")
 
 
-def _similar_pairs(bags: pa.ListArray, classes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def _similar_pairs(sets: list, classes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Index the linked pairs of a tile. Overlaps between classes are exact products of shingle incidence matrices."""
-    sizes, shingles = bags.value_lengths().to_numpy().astype(np.int64), bags.flatten().to_numpy()
+    sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
     order = np.argsort(shingles)
     holder, (starts, lengths) = owners(sizes)[order], runs(shingles[order])
     crosses = np.minimum.reduceat(classes[holder], starts) != np.maximum.reduceat(classes[holder], starts)
