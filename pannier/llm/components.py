@@ -40,4 +40,5 @@ def link_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
         nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest_reachable(*numbers.reshape(2, -1), len(nodes))]})
+        lowest = lowest_reachable(*numbers.reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})

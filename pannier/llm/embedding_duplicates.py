@@ -124,7 +124,8 @@ def _searched(search: VectorSearch, target: pa.Table, source: pa.Table) -> pa.Ta
 def _findings(nodes: np.ndarray, links: np.ndarray, partners: dict[int, set[int]], recall: float) -> pa.Table:
     rows = np.union1d(np.flatnonzero(links), np.fromiter(partners, np.int64))
     lists = pa.array([list(partners.get(row, ())) for row in rows], pa.list_(pa.int64()))
-    return pa.table({"node": nodes[rows], "links": links[rows], "partners": lists, "recall": np.full(len(rows), recall)})
+    recalls = np.full(len(rows), recall)
+    return pa.table({"node": nodes[rows], "links": links[rows], "partners": lists, "recall": recalls})
 
 
 def _vectors(nodes: pa.Table) -> Vectors:

@@ -66,8 +66,8 @@ def secret_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     scanned = scan_secrets(docs, train_secret_model(starter_findings(docs)))
     counts = (F.expr(f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}") for rule in RULES)
-    by_rules = _listed(F.filter("secrets", lambda secret: secret.kind != "model"))
-    return scanned.select("doc_id", *counts, F.sha2(by_rules, 256).alias("base_sha256"), _listed("secrets").alias("spans"))
+    digest = F.sha2(_listed(F.filter("secrets", lambda secret: secret.kind != "model")), 256)
+    return scanned.select("doc_id", *counts, digest.alias("base_sha256"), _listed("secrets").alias("spans"))
 
 
 def near_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -45,7 +45,7 @@ NATURAL_CHARACTERS_PER_PIECE = 5
 
 
 def starter_findings(docs: DataFrame, max_documents: int = 5_000, made_up: int = 3_000, seed: int = 0) -> DataFrame:
-    """Label the candidates in at most ``max_documents`` documents, chosen by a hash of the id, and add ``made_up`` ones.
+    """Label the candidates in at most ``max_documents`` documents, chosen by a hash, and add ``made_up`` ones.
 
     What a rule finds is a secret. Another candidate is harmless if it reads like natural text, and else left out.
     """

@@ -59,4 +59,5 @@ def candidate_spans(text: str) -> list[Span]:
 
 def in_context(text: str, span: Span) -> tuple[str, str, str]:
     """The text shortly before a span, the span's own, and that shortly after it."""
-    return text[max(span.start - BEFORE, 0) : span.start], text[span.start : span.end], text[span.end : span.end + AFTER]
+    _, start, end = span
+    return text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]

@@ -1,6 +1,7 @@
 """Find credentials in texts: fixed rules first, and a character network for the candidates that they don't cover."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ class SecretModel:
         return self.calibration(np.maximum.reduceat(logits, bounds_of(np.fromiter(map(len, framed), int))[:-1]))
 
 
-def train_secret_model(findings: DataFrame, recall: float = 0.99, max_findings: int = 4_000, seed: int = 0) -> SecretModel:
+def train_secret_model(
+    findings: DataFrame, recall: float = 0.99, max_findings: int = 4_000, seed: int = 0
+) -> SecretModel:
     """Train on at most ``max_findings`` distinct ``findings``: ``before``, ``candidate``, ``after`` and ``is_secret``.
 
     A quarter of the candidates is held back to calibrate the network. The threshold is the highest probability at
@@ -76,8 +79,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, column: str = "secrets") -
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        lists = (secrets for block in blocks(texts) for secrets in _secrets(texts[block].fill_null("").to_pylist(), model))
-        return pa.array(lists, pa.list_(_SECRET))
+        found = (_secrets(texts[block].fill_null("").to_pylist(), model) for block in blocks(texts))
+        return pa.array(chain.from_iterable(found), pa.list_(_SECRET))
 
     return docs.withColumn(column, F.arrow_udf(scan, SECRETS_TYPE)("text"))
 

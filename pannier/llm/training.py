@@ -10,7 +10,7 @@ from pannier.llm.rows import texts_of
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
-    """Return ``doc_id``, whole ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of the id.
+    """Return ``doc_id``, whole ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash.
 
     Labels other than 0 and 1, null ids and labels of unknown documents are ignored. Several labels of one document
     vote, and a tie is 1. Of several texts under one id, the greatest stands.

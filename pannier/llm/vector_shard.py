@@ -126,8 +126,8 @@ class VectorShard:
     def _verified(self, queries: Vectors, rows: np.ndarray, members: np.ndarray) -> Iterator[Links]:
         step = max(CELLS_PER_PRODUCT // len(rows), 1)
         for some in (members[first : first + step] for first in range(0, len(members), step)):
-            products = queries.values[rows] @ self.vectors.values[some].T
-            yield rows, some, products / np.outer(queries.norms[rows], self.vectors.norms[some]) >= self.search.threshold
+            norms = np.outer(queries.norms[rows], self.vectors.norms[some])
+            yield rows, some, queries.values[rows] @ self.vectors.values[some].T / norms >= self.search.threshold
 
     def _probes(self, random: np.random.Generator) -> Vectors:
         members = self.vectors.units(random.integers(len(self.vectors), size=self.search.audit_queries))

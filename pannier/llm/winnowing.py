@@ -75,7 +75,7 @@ def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing(), colum
 def compare_versions(text: Column | str, *versions: Column | str, winnowing: Winnowing = Winnowing()) -> Column:
     """Fingerprint ``text`` and other ``versions`` of it in one pass.
 
-    Returns a list with one entry for ``text`` and one per version: its ``fingerprint`` and its ``likeness`` to ``text``.
+    Returns a list with an entry for ``text`` and one per version: a ``fingerprint`` and its ``likeness`` to the first.
     """
     entry = pa.struct({"fingerprint": pa.binary(), "likeness": pa.float64()})
 

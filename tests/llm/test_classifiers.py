@@ -150,7 +150,9 @@ def test_the_queries_are_accurate_on_held_out_documents(spark, data_dir, query,
     assert 2 * (held_out.predicted * held_out[label]).sum() / (held_out.predicted + held_out[label]).sum() >= least_f1
 
 
-@pytest.mark.parametrize(("query", "held_out"), [(quality_scores, QUALITY_HELD_OUT), (toxicity_scores, TOXICITY_HELD_OUT)])
+@pytest.mark.parametrize(
+    ("query", "held_out"), [(quality_scores, QUALITY_HELD_OUT), (toxicity_scores, TOXICITY_HELD_OUT)]
+)
 def test_held_out_labels_are_never_learnt(spark, examples, tmp_path, query, held_out):
     documents(spark, [(n, e[0]) for n, e in enumerate(examples)]).write.parquet(str(tmp_path / "documents.parquet"))
     labels = small_frame(spark, [(n, *e[1:]) for n, e in enumerate(examples)], LABELS)

@@ -43,18 +43,20 @@ def test_crowds_copies_chains_and_borderline_pairs_match_brute_force(spark):
     crowd = loners[0] + random.normal(0, 0.05, (400, 24))
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
     borderline = loners[100:200] + random.normal(0, 0.48, (100, 24))
-    vectors = random.permutation(np.vstack([loners, crowd, crowd[:1].repeat(30, 0), chain, borderline, 3 * loners[5:9]]))
+    copies = np.vstack([crowd[:1].repeat(30, 0), 3 * loners[5:9]])
+    vectors = random.permutation(np.vstack([loners, crowd, copies, chain, borderline]))
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     component = lowest_connected(range(len(units)), np.argwhere(np.triu(linked)).tolist())
     expected = Counter((n, linked[n].sum() - 1, component[n], component[n] == n) for n in component)
-    assert outcomes(small_frame(spark, enumerate(vectors.tolist()), SCHEMA), VectorSearch(shard_bytes=100_000)) == expected
+    embeddings = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert outcomes(embeddings, VectorSearch(shard_bytes=100_000)) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark, no_broadcasts):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-300, 0.0]), (22, None), (23, [1.0] * 3)]
+    usable = [(20, [1.0, 0.0])] * 2 + [(21, [1e300, 1e299]), (22, [1e-300, 0.0]), (22, None), (23, [1.0] * 3)]
     embeddings = small_frame(spark, [*enumerate(unusable), *usable, (24, [2.0]), (None, [1.0, 0.0])], SCHEMA)
     embeddings = embeddings.withColumns({name: F.lit("mine") for name in ("vector", "node", "shard", "kept", "label")})
     expected = [(n, 0, n, True) for n in [*range(12), 23, 24, None]] + [(n, 2, 20, n == 20) for n in (20, 21, 22)]

@@ -47,7 +47,8 @@ def test_null_ids_come_last_and_identical_rows_share_their_result(spark):
 
 def test_odd_rows_and_clashing_columns_all_come_back(spark):
     cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, odd_rows()))).collect()
-    assert Counter((row.doc_id, row.text) for row in cleaned) == Counter((n, "" if n == 7 else t) for n, t in odd_rows())
+    expected = [(doc_id, "" if doc_id == 7 else text) for doc_id, text in odd_rows()]
+    assert Counter((row.doc_id, row.text) for row in cleaned) == Counter(expected)
     assert_own_columns_survive(cleaned, "removed_lines")
 
 

@@ -54,7 +54,8 @@ def test_draws_are_the_shortest_seeded_prefixes_that_meet_brute_force_budgets(sp
     draw = random.Random(2)
     paths = [("web", "en", "hot")] * 8 + [(d, n, s) for d in ("web", "books") for n in ("en", None) for s in "ab"]
     rows = [(n, "w " * draw.randint(1, 40), *draw.choice(paths)) for n in range(900)] + [(900, "w", "news", "fr", "c")]
-    mixture = Mixture({"domain": {"books": 1.5}, "lang": {"en": 3}, "source": {"a": 2}}, share=1.1, max_epochs=3, seed=5)
+    weights = {"domain": {"books": 1.5}, "lang": {"en": 3}, "source": {"a": 2}}
+    mixture = Mixture(weights, share=1.1, max_epochs=3, seed=5)
     docs, supplies = small_frame(spark, rows, SCHEMA), Counter()
     for _, text, *path in rows:
         supplies[tuple(path)] += len(text.split())
@@ -76,7 +77,8 @@ def test_draws_are_the_shortest_seeded_prefixes_that_meet_brute_force_budgets(sp
 def test_odd_rows_with_words_are_drawn_once_per_epoch(spark, no_broadcasts):
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("source", F.lit(None).cast("string"))
     drawn = mix_sources(docs, Mixture(levels=("source",), share=2)).collect()
-    assert Counter((row.doc_id, row.text) for row in drawn) == Counter(2 * [r for r in odd_rows() if (r[1] or "").strip()])
+    with_words = [(doc_id, text) for doc_id, text in odd_rows() if (text or "").strip()]
+    assert Counter((row.doc_id, row.text) for row in drawn) == Counter(2 * with_words)
     assert_own_columns_survive(drawn, "tokens", "epoch", "rank")
 
 

@@ -106,7 +106,8 @@ def test_the_querys_pieces_tile_documents_and_sequences(spark, ids_of, tmp_path)
     done, filled = defaultdict(int), defaultdict(int)
     for piece in retrieval_packing(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect():
         ids = np.array([*ids_of(texts[piece.doc_id]), 0], "<u4")
-        assert (piece.start, piece.offset, piece.doc_tokens) == (done[piece.doc_id], filled[piece.sequence_id], len(ids))
+        assert (piece.start, piece.offset) == (done[piece.doc_id], filled[piece.sequence_id])
+        assert piece.doc_tokens == len(ids)
         assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
         done[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
