@@ -1,7 +1,7 @@
 """Weighted PageRank by block Jacobi iteration. Scores and edges stay on the executors.
 
 Nodes are dealt into blocks of bounded size. Each pass sends the scores along the edges between blocks, and then every
-block settles the edges inside it. That takes no more passes than plain power iteration, and far fewer if blocks are few.
+block settles the edges inside it. That takes no more passes than power iteration, and far fewer with few blocks.
 """
 
 import math
@@ -18,6 +18,9 @@ from pannier.workspace import materialize, materialize_counted
 
 ROWS_PER_TASK = 1_000_000
 
+# Below this, rounding could keep the iteration from ever coming to rest.
+FINEST_PRECISION = 1e-13
+
 _STATE_SCHEMA = "node BIGINT, chunks BIGINT, visits DOUBLE, change DOUBLE"
 
 
@@ -34,6 +37,8 @@ def pagerank(
     ``damping`` the walker follows an edge, by weight; otherwise, or if there is none, it jumps to any node. The
     errors of all scores together stay within ``tolerance``.
     """
+    if not 0 <= damping < 1 or tolerance * (1 - damping) < FINEST_PRECISION:
+        raise ValueError("The damping must be below 1, and the tolerance within reach of double precision.")
     edges, edge_count = materialize_counted(edges)
     outgoing = union_all([nodes.select("node"), edges.selectExpr("source AS node", "weight")]).groupBy("node")
     # The edges of a busy source are cut into chunks, each of which gets its own copy of the source's score.
