@@ -11,8 +11,9 @@ from pannier.llm.rows import wrapped
 from pannier.operators.lookup import lookup
 from pannier.workspace import materialize
 
-# A leaf's documents are summed in bins by the leading bits of their rank, and only one bin is ever sorted.
-BIN_BITS = 16
+# The end of a leaf's prefix is found digit by digit: among the values of a rank's first 8 bits, then of its first 16,
+# then of all 64. So a task sorts 256 sums, or a 65,536th of a leaf.
+RANK_PREFIX_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -128,12 +129,14 @@ def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _last_ranks(sizes: DataFrame, epochs: DataFrame, seed: int) -> DataFrame:
-    """Find the ``last_rank`` that each ``leaf`` needs of its unfinished epoch: first its bin, then the rank in it."""
-    ranked = lookup(sizes, epochs.where("rest > 0"), "leaf", "inner").withColumn("rank", _rank(seed, "full_epochs"))
-    binned = ranked.withColumn("bin", F.shiftright("rank", 64 - BIN_BITS))
-    last_bins = materialize(_crossing(binned, "bin").withColumnRenamed("bin", "last_bin"))
-    in_last_bin = lookup(binned.drop("rest"), last_bins, "leaf", "inner", census=sizes).where("bin = last_bin")
-    return _crossing(in_last_bin, "rank").selectExpr("leaf", "rank AS last_rank")
+    """Find the ``last_rank`` that each ``leaf`` needs of its unfinished epoch."""
+    ranked = lookup(sizes, epochs.where("rest > 0"), "leaf", "inner")
+    ranked = ranked.select("leaf", "rest", "tokens", _rank(seed, "full_epochs").alias("rank"))
+    for bits in RANK_PREFIX_BITS:
+        ranked = ranked.withColumn("prefix", F.shiftright("rank", 64 - bits))
+        ends = materialize(_crossing(ranked, "prefix").withColumnRenamed("prefix", "last"))
+        ranked = lookup(ranked.drop("rest"), ends, "leaf", "inner", census=sizes).where("prefix = last").drop("last")
+    return _crossing(ranked, "rank").selectExpr("leaf", "rank AS last_rank")
 
 
 def _crossing(rows: DataFrame, step: str) -> DataFrame:
