@@ -115,10 +115,11 @@ def _evidence(examples: DataFrame, window_words: int) -> _Evidence:
 
     def listed(texts: pa.Array) -> pa.Array:
         windows, counts = windows_of(texts, window_words)
-        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), windows.cast(pa.binary()))
+        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), windows.cast(pa.string()))
 
-    distinct = F.explode(F.array_distinct(F.arrow_udf(listed, "ARRAY<BINARY>")("text")))
-    holdings = examples.withColumn("window", distinct).where(F.length("window") <= LONGEST_WINDOW_BYTES)
+    # Spark removes repeats from a list of texts by hashing, but from a list of binaries by comparing all pairs.
+    distinct = F.array_distinct(F.arrow_udf(listed, "ARRAY<STRING>")("text")).cast("ARRAY<BINARY>")
+    holdings = examples.withColumn("window", F.explode(distinct)).where(F.length("window") <= LONGEST_WINDOW_BYTES)
     toxic, ordinary = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
     counted = materialize(holdings.groupBy("window").agg(toxic, ordinary).where("toxic + ordinary > 1"))
 
