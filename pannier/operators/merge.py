@@ -55,7 +55,7 @@ class KeyedTable:
     A merge only appends to ``<name>_pending``. The view ``name`` resolves those changes against ``<name>_settled``,
     whose other rows stream past a broadcast of the changed keys as long as that is within Spark's threshold. Now and
     then the changes are settled, which rewrites the segments that they touch. ``segment`` computes a non-null
-    partition value from the key.
+    partition value from the key. There must be only one writer at a time.
     """
 
     name: str
@@ -72,8 +72,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows that the table holds now."""
-        for part in (self._settled, self._pending):
-            spark.catalog.refreshTable(part.name)
+        self._refresh(spark)
         return spark.table(self.name)
 
     def declare(self, like: DataFrame) -> None:
@@ -104,6 +103,7 @@ class KeyedTable:
 
     def settle(self, spark: SparkSession) -> None:
         """Write the pending changes into their segments. If this stops halfway, they merely stay pending."""
+        self._refresh(spark)
         pending = self._pending.read(spark)
         touched = [segment for (segment,) in pending.select(self.segment).distinct().collect()]
         stored = self._settled.read(spark).where(F.col(SEGMENT).isin(touched))
@@ -112,6 +112,11 @@ class KeyedTable:
             merged.hint("rebalance", SEGMENT).write.insertInto(self._settled.name, overwrite=True)
         spark.sql(f"TRUNCATE TABLE {self._pending}")
 
+    def _refresh(self, spark: SparkSession) -> None:
+        # A stream merges in a session of its own, so this one may remember an older list of files.
+        for part in (self._settled, self._pending):
+            spark.catalog.refreshTable(part.name)
+
     def _resolving_sql(self, columns: Sequence[str]) -> str:
         names, key = (", ".join(f"`{name}`" for name in some) for some in (columns, self.key))
         same_key = " AND ".join(f"stored.`{name}` <=> changed.`{name}`" for name in self.key)

@@ -234,7 +234,7 @@ class FileTable(Table):
 
     def _append(self, rows: DataFrame) -> None:
         options = write_options(self.format, self._options_for(rows.schema)) | _own_work_folder()
-        if options.get("nullValue") != self.options.get("nullValue"):
+        if options.get("nullValue") == LONE_NULL:
             rows = _refusing_text(rows, LONE_NULL)
         writer = _clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.options(**options).save(self.path, format=self.format, mode="append")
