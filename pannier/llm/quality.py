@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.llm.text_statistics import STATISTICS, text_statistics
@@ -99,16 +99,16 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
 
     A null text scores as an empty one, and equal texts score alike. All other columns pass through, null or not.
     """
-    return docs.withColumn(column, _scorer(model)("text"))
+    return docs.withColumn(column, _score(model))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """Keep, unchanged, the rows that ``score_quality`` would give at least ``threshold``."""
-    return docs.where(_scorer(model)("text") >= threshold)
+    return docs.where(_score(model) >= threshold)
 
 
-def _scorer(model: QualityModel):
-    return F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "DOUBLE")
+def _score(model: QualityModel) -> Column:
+    return F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "DOUBLE")("text")
 
 
 def _centre_and_spread(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -48,7 +48,3 @@ def assert_own_columns_survive(rows: list, *replaced: str) -> None:
     for row in rows:
         assert {row[name] for name in [*CLASHING_NAMES, "a.b"] if name not in replaced} == {"mine"}
         assert row.tags == {"k": 1}
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -15,15 +15,8 @@ from pannier.llm.queries import QUALITY_HELD_OUT, TOXICITY_HELD_OUT, quality_sco
 from pannier.llm.text_statistics import STATISTICS, text_statistics
 from pannier.llm.toxicity import score_toxicity, train_toxicity_model
 from pannier.llm.training import Calibration, labelled_sample
-from tests.llm.corpora import (
-    assert_own_columns_survive,
-    documents,
-    odd_rows,
-    plan_of,
-    prose,
-    with_clashing_columns,
-    words,
-)
+from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, prose, with_clashing_columns, words
+from tests.support import physical_plan
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
@@ -116,7 +109,7 @@ def test_insults_at_the_end_of_a_very_long_text_count(models):
 def test_odd_rows_are_scored_by_their_text_alone_without_a_shuffle(spark, models, name):
     scored = CLASSIFIERS[name][1](with_clashing_columns(documents(spark, odd_rows())), models[name])
     rows = scored.collect()
-    assert [(row.doc_id, row.text) for row in rows] == odd_rows() and "Exchange" not in plan_of(scored)
+    assert [(row.doc_id, row.text) for row in rows] == odd_rows() and "Exchange" not in physical_plan(scored)
     assert all(0 <= row.score <= 1 for row in rows)
     assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
     assert_own_columns_survive(rows, "score")

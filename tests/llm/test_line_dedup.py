@@ -9,7 +9,8 @@ import pytest
 
 from pannier.llm.line_dedup import remove_repeated_lines
 from pannier.llm.queries import TEXTS_WITHOUT_REPEATED_LINES_SQL, repeated_line_removal
-from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, plan_of, with_clashing_columns
+from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, with_clashing_columns
+from tests.support import physical_plan
 
 
 def brute_force(rows, window):
@@ -61,4 +62,4 @@ def test_the_query_matches_its_sql_without_running_python(spark, sample_tables):
     stored = duckdb.read_parquet(f"{sample_tables}/documents.parquet")
     expected = stored.query("documents", TEXTS_WITHOUT_REPEATED_LINES_SQL).fetchall()
     assert Counter(map(tuple, result.collect())) == Counter(expected)
-    assert not re.search("Python|Pandas|Arrow", plan_of(result))
+    assert not re.search("Python|Pandas|Arrow", physical_plan(result))

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pannier.frames import small_frame
 from pannier.llm.arrays import RollingHash
 from pannier.llm.winnowing import MARK, Winnowing, compare_versions, matches, with_fingerprints
-from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, prose, with_clashing_columns
+from tests.support import physical_plan
 
 
 @given(text=st.text("ab\0🚲", max_size=60), gram=st.integers(1, 6), window=st.integers(1, 11))
@@ -45,7 +46,7 @@ def test_likeness_follows_the_shared_part(spark):
 def test_odd_rows_get_the_marks_of_their_whole_text_without_a_shuffle(spark):
     result = with_fingerprints(with_clashing_columns(documents(spark, odd_rows())))
     rows = result.collect()
-    assert [(row.doc_id, row.text) for row in rows] == odd_rows() and "Exchange" not in plan_of(result)
+    assert [(row.doc_id, row.text) for row in rows] == odd_rows() and "Exchange" not in physical_plan(result)
     for row in rows:
         marks = np.frombuffer(row.fingerprint, MARK)
         assert marks.tolist() == Winnowing().marks(row.text, RollingHash()).tolist()
