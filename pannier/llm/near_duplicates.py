@@ -92,8 +92,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = materialize(_sketches(texts, similarity))
     originals = sketches.where("doc_id IS NOT NULL").groupBy("digest", "size", "bands").agg(F.min("doc_id"))
     originals = materialize(originals.toDF("digest", "size", "bands", "doc_id"))
-    copies = lookup(sketches.select("digest", "doc_id"), originals.selectExpr("digest", "doc_id AS b"), "digest")
-    copies = copies.selectExpr("doc_id AS a", "b")
+    homes, bridges = _homes(sketches, originals)
 
     members = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
@@ -101,13 +100,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     followers = materialize(lookup(members, leaders, "bucket", "inner").where("doc_id <> leader"))
 
     candidates = _texts_with_ids(texts, followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")))
-    classes = link_components(copies.union(_links_to_leaders(followers, candidates, similarity)))
+    classes = link_components(bridges.union(_links_to_leaders(followers, candidates, similarity)))
 
     unsettled, any_unsettled = materialize_counted(_unsettled(followers, classes))
     if any_unsettled:
         more_links = _links_across_classes(unsettled, _texts_with_ids(candidates, unsettled), similarity)
         classes = link_components(classes.toDF("a", "b").union(more_links))
-    labelled = _with_class(sketches.select("doc_id").distinct(), classes)
+    labelled = lookup(homes, classes.toDF("original", "class_id"), "original")
+    labelled = labelled.withColumn("class_id", F.coalesce("class_id", "original"))
     return labelled.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
 
 
@@ -140,6 +140,19 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
 
+def _homes(sketches: DataFrame, originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with the ``original`` that stands for it, and the links that ids with several texts make.
+
+    Copies follow their original into its class at the end, so that they never weigh on the search for components.
+    """
+    held = lookup(sketches.select("digest", "doc_id"), originals.selectExpr("digest", "doc_id AS held"), "digest")
+    held = held.selectExpr("doc_id", "if(doc_id IS NULL, NULL, held) AS held")
+    homes = held.groupBy("doc_id").agg(F.min("held").alias("original"), F.max("held").alias("highest"))
+    homes, any_with_several = materialize_counted(homes, "highest > original")
+    bridges = held.join(homes.where("highest > original"), "doc_id").selectExpr("held AS a", "original AS b")
+    return homes.drop("highest"), bridges.where(F.lit(bool(any_with_several)))
+
+
 def _texts_with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     ids = materialize(wanted.select("doc_id").distinct())
     return materialize(texts.where(might_be_among("doc_id", ids)).join(ids, "doc_id", "left_semi").distinct())
@@ -156,14 +169,10 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: Simila
     return pairs.where(F.arrow_udf(are_linked, "BOOLEAN")("text", "other")).selectExpr("doc_id AS a", "leader AS b")
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = rows.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-    return labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-
-
 def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
     """The followers of those buckets that have them in several classes. ``major`` marks a bucket's largest class."""
-    members = _with_class(followers, classes)
+    members = followers.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
     buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(largest, F.count("*").alias("n"))
     mixed = lookup(members, materialize(buckets.where("n > 1")), "bucket", "inner", census=followers)

@@ -10,6 +10,7 @@ import pytest
 from pannier.frames import small_frame
 from pannier.llm.bagminhash import signatures
 from pannier.llm.components import link_components
+from pannier.llm.id_filter import might_be_among
 from pannier.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, with_clashing_columns, words
 from tests.llm.graphs import lowest_connected
@@ -75,6 +76,18 @@ def test_odd_rows_have_their_stated_classes(spark, no_broadcasts):
     assert Counter(map(tuple, rows)) == Counter((doc_id, to, doc_id == to) for doc_id, to in expected.items())
 
 
+def test_an_id_with_several_texts_joins_their_classes(spark):
+    rows = [(1, "one"), (2, "two"), (3, "one"), (3, "two"), (4, "two"), (5, "five"), (None, "one"), (None, "five")]
+    found = near_duplicate_classes(documents(spark, rows)).select("doc_id", "class_id").collect()
+    assert dict(found) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, None: None}
+
+
+def test_the_id_filter_passes_every_listed_id_and_few_others(spark):
+    listed = spark.range(0, 20_000, 10).toDF("doc_id")
+    passed = {row.id for row in spark.range(20_000).where(might_be_among("id", listed)).collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2500
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = drop_near_duplicates(with_clashing_columns(documents(spark, odd_rows()))).collect()
     assert Counter(row.doc_id for row in rows) == Counter([0, 3, 4, 5, 6, None, None, -(2**63), 2**63 - 1])
