@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.checkpoint.dir": str(home / "shared"),
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": 8,
         # The sample tables span this zone's change to daylight saving time, so any use of the zone shows.
