@@ -31,6 +31,9 @@ SEGMENT_BYTES = 2048
 # A text is as suspect as the mean of this many of its most suspect distinct windows.
 DECISIVE_WINDOWS = 2
 
+# A stem is so many of a longer window's first bytes, with a mark in place of the rest.
+STEM_BYTES, STEM_MARK = range(4, 9), b"-"
+
 
 def windows_of(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
     """All runs of ``width`` words, in lower case and without punctuation, and how many each text has."""
@@ -42,6 +45,14 @@ def windows_of(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())), counts
 
 
+def with_stems(windows: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``windows`` followed by all their stems, and the number of the window that each of these comes from."""
+    lengths = pc.binary_length(windows).to_numpy()
+    longer, end = {size: np.flatnonzero(lengths > size) for size in STEM_BYTES}, lengths.max(initial=0)
+    stems = (pc.binary_replace_slice(windows.take(rows), size, end, STEM_MARK) for size, rows in longer.items())
+    return pa.concat_arrays([windows, *stems]), np.concatenate([np.arange(len(windows)), *longer.values()])
+
+
 def train_dictionary(windows: Sequence[bytes]) -> bytes:
     """Train a zstandard dictionary with room for all ``windows``."""
     framed, filler = [FRAME % window for window in windows], b"\n" * 16
@@ -70,7 +81,7 @@ class DictionaryPair:
         windows, counts = zip(*(windows_of(texts[block], self.window_words) for block in blocks(texts)), strict=True)
         coded = pa.concat_arrays(windows).dictionary_encode()
         distinct, which = coded.dictionary, coded.indices.to_numpy()
-        leaning = np.concatenate([self.leanings(distinct[some].to_pylist()) for some in blocks(distinct, 1 << 23)])
+        leaning = np.concatenate([self._greatest_leanings(distinct[some]) for some in blocks(distinct, 1 << 24)])
 
         places = np.flatnonzero((leaning > 0)[which])
         text, window = np.divmod(np.unique(owners(np.concatenate(counts))[places] << 32 | which[places]), 1 << 32)
@@ -78,6 +89,13 @@ class DictionaryPair:
         decisive = order[ranges(0, runs(text)[1]) < DECISIVE_WINDOWS]
         return np.bincount(text[decisive], leaning[window[decisive]], len(texts)) / DECISIVE_WINDOWS
 
+    def _greatest_leanings(self, windows: pa.Array) -> np.ndarray:
+        """How far each window or any of its stems leans to the toxic side."""
+        forms, origins = with_stems(windows)
+        coded, greatest = forms.dictionary_encode(), np.zeros(len(windows))
+        np.maximum.at(greatest, origins, self.leanings(coded.dictionary.to_pylist())[coded.indices.to_numpy()])
+        return greatest
+
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters.from_level(

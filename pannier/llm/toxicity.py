@@ -1,11 +1,13 @@
 """Score texts for toxicity by compression distance.
 
 A toxic document is mostly ordinary text, so a dictionary trained on all of it would tell little. The toxic dictionary
-is trained on *cues*: those windows of toxic documents that ordinary documents seldom have.
+is trained on *cues*: those windows of toxic documents that ordinary documents seldom have. The stem of a
+window can be a cue too, so an insult that was seen with a few endings is known with all the others.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.llm.arrays import bounds_of
-from pannier.llm.compression import DictionaryPair, train_dictionary, windows_of
+from pannier.llm.arrays import owners
+from pannier.llm.compression import STEM_BYTES, STEM_MARK, DictionaryPair, train_dictionary, windows_of, with_stems
 from pannier.llm.training import Calibration, labelled_sample
+from pannier.llm.words import blocks
 from pannier.workspace import materialize
 
 # Each example is calibrated with the score of a toxic dictionary that was trained on the other folds.
@@ -25,9 +28,9 @@ FOLDS = 4
 # How many windows each dictionary is trained on at most, and how long they may be.
 TOXIC_WINDOWS, ORDINARY_WINDOWS, LONGEST_WINDOW_BYTES = 2_000, 12_000, 256
 
-# A cue occurs in this many toxic documents for each ordinary one. Among all windows that are as frequent as it is,
-# fewer than this many are expected to be so one-sided by chance.
-LEAST_ODDS, MOST_CHANCE_CUES = 8, 0.5
+# A cue has this many sightings in toxic documents for each one elsewhere. Among all windows that are as frequent as it
+# is, fewer than this many are expected to be so one-sided by chance.
+LEAST_ODDS, MOST_CHANCE_CUES = 4, 0.5
 
 # A toxic document is explained by this many cues. A further cue needs this share of its documents to be unexplained,
 # which keeps out the harmless words of a toxic document that was copied many times.
@@ -47,7 +50,10 @@ class ToxicityModel:
 
 
 class _Suspect(NamedTuple):
-    """A possible cue, with the toxic and the ordinary examples that have it. An example's number decides its fold."""
+    """A possible cue, with its sightings: an example's number, once for each of its distinct windows that has the cue.
+
+    The number decides the example's fold.
+    """
 
     window: bytes
     toxic: list[int]
@@ -64,7 +70,7 @@ class _Evidence:
     toxic_share: float
 
     def attests(self, toxic: int, ordinary: int) -> bool:
-        """Say whether a window of so many toxic and ordinary examples is too one-sided to be an accident."""
+        """Say whether a window of so many toxic and ordinary sightings is too one-sided to be an accident."""
         if toxic < max(LEAST_ODDS * ordinary, 2):
             return False
         ways = self.windows_by_frequency.get(toxic + ordinary, 1) * math.comb(toxic + ordinary, toxic)
@@ -112,14 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 def _evidence(examples: DataFrame, window_words: int) -> _Evidence:
     """Count the examples' windows, and fetch the likeliest cues and the commonest ordinary windows."""
-
-    def listed(texts: pa.Array) -> pa.Array:
-        windows, counts = windows_of(texts, window_words)
-        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), windows.cast(pa.string()))
-
-    # Spark removes repeats from a list of texts by hashing, but from a list of binaries by comparing all pairs.
-    distinct = F.array_distinct(F.arrow_udf(listed, "ARRAY<STRING>")("text")).cast("ARRAY<BINARY>")
-    holdings = examples.withColumn("window", F.explode(distinct)).where(F.length("window") <= LONGEST_WINDOW_BYTES)
+    holdings = _sightings(examples, window_words).where(F.length("window") <= LONGEST_WINDOW_BYTES)
     toxic, ordinary = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
     counted = materialize(holdings.groupBy("window").agg(toxic, ordinary).where("toxic + ordinary > 1"))
 
@@ -131,19 +130,44 @@ def _evidence(examples: DataFrame, window_words: int) -> _Evidence:
     holders = (F.collect_list(F.when(F.col("label") == label, F.col("example"))) for label in (1, 0))
     suspects = holdings.join(F.broadcast(likely), "window").groupBy("window").agg(*holders).collect()
     return _Evidence(
-        [_Suspect(bytes(row[0]), *row[1:]) for row in suspects],
+        _without_idle_stems([_Suspect(bytes(row[0]), *row[1:]) for row in suspects]),
         commonplace.toArrow()["window"].to_pylist(),
         {frequency: windows for frequency, windows, _ in spectrum},
         toxic_share,
     )
 
 
+def _sightings(examples: DataFrame, window_words: int) -> DataFrame:
+    """One row for each distinct window of each example, and one for each stem of such a window."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+            windows, counts = windows_of(rows["text"], window_words)
+            coded = windows.dictionary_encode()
+            row, which = np.divmod(np.unique(owners(counts) << 32 | coded.indices.to_numpy()), 1 << 32)
+            forms, origins = with_stems(coded.dictionary.take(which))
+            yield rows.drop_columns("text").take(row[origins]).append_column("window", forms.cast(pa.binary()))
+
+    return examples.select("example", "label", "text").mapInArrow(listed, "example BIGINT, label INT, window BINARY")
+
+
+def _without_idle_stems(suspects: list[_Suspect]) -> list[_Suspect]:
+    """Leave out each stem that toxic examples only ever continue in one way. It would just accuse more words."""
+    continued = {
+        (suspect.window[:size] + STEM_MARK, len(suspect.toxic))
+        for suspect in suspects
+        for size in STEM_BYTES
+        if size < len(suspect.window.removesuffix(STEM_MARK))
+    }
+    return [suspect for suspect in suspects if (suspect.window, len(suspect.toxic)) not in continued]
+
+
 def _cues(evidence: _Evidence, left_out: int | None) -> set[bytes]:
     """Cover the toxic examples outside one fold greedily, starting with the best attested suspects."""
     attested = []
     for window, *holders in evidence.suspects:
         toxic, ordinary = ([example for example in examples if example % FOLDS != left_out] for examples in holders)
-        if evidence.attests(len(toxic), len(ordinary)):
+        if len(set(toxic)) > 1 and evidence.attests(len(toxic), len(ordinary)):
             attested.append((-len(toxic) / np.sqrt(len(ordinary) + 1), window, toxic))
 
     cues, explained = set(), Counter()

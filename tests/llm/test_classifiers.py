@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
-from pannier.llm.compression import DictionaryPair, train_dictionary, windows_of
+from pannier.llm.compression import DictionaryPair, train_dictionary, windows_of, with_stems
 from pannier.llm.quality import FourierFeatures, keep_good_documents, score_quality, train_quality_model
 from pannier.llm.queries import QUALITY_HELD_OUT, TOXICITY_HELD_OUT, quality_scores, toxicity_scores
 from pannier.llm.text_statistics import STATISTICS, text_statistics
@@ -99,6 +99,22 @@ def test_unseen_examples_are_classified_rightly(models, examples, name):
     assert (predicted == labels[name == "toxic"]).mean() >= 0.98
 
 
+def test_a_window_has_a_stem_of_each_length_that_it_exceeds():
+    forms, origins = with_stems(windows_of(pa.array(["a bike pedals"]), 1)[0])
+    assert forms.to_pylist() == [b"a", b"bike", b"pedals", b"peda-", b"pedal-"] and origins.tolist() == [0, 1, 2, 2, 2]
+
+
+def test_a_stem_is_learnt_only_from_insults_whose_endings_vary(spark):
+    """The insults are made up: one takes a new ending each time, and two never change."""
+    draw = random.Random(3)
+    inflected = [" ".join("zorgul" + ending for ending in words(draw, 3)) for _ in range(20)]
+    endings = [*inflected, *["grumpfish twerpling"] * 20, *[""] * 160]
+    docs = documents(spark, [(n, f"{prose(draw, 80)} {ending}") for n, ending in enumerate(endings)])
+    model = train_toxicity_model(docs, small_frame(spark, [(n, 1, int(n < 40)) for n in range(200)], LABELS))
+    unseen_endings, same_start = model.probabilities(pa.array(["zorgulox zorgulyx", "grumble twerks"]))
+    assert unseen_endings > 0.9 and same_start < 0.1
+
+
 def test_insults_at_the_end_of_a_very_long_text_count(models):
     long = " ".join(words(random.Random(2), 50_000))
     clean, toxic = models["toxic"].probabilities(pa.array([long, f"{long} Grumpfish, twerpling!"]))
