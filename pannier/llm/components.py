@@ -1,16 +1,19 @@
 """Join verified links into classes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pannier.operators.graph import connected_components
-from pannier.workspace import materialize_counted
+from pannier.operators.lookup import lookup
+from pannier.workspace import materialize, materialize_counted
 
-# As many links as one task unites in a second or so, in about 100 MB.
-LINKS_PER_TASK = 1_000_000
+# As many links as a task unites in a second or so, in about 100 MB.
+LINKS_PER_BLOCK = 1_000_000
 
 
 def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -25,20 +28,35 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def link_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def link_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Label each ``node`` that ``links`` (``a``, ``b``) join to another with the lowest node of its ``component``.
 
-    The links are counted first. If they are no more than a task's share, one task unites them; beyond that they take
-    a logarithmic number of distributed passes, with the same result.
+    Each task first unites its own links, block by block, which leaves one row per node of a block however densely
+    they are linked. The trees that share a node are then joined in a logarithmic number of distributed passes.
     """
-    links, count = materialize_counted(links.select("a", "b").where("a <> b"))
-    if count > links_per_task:
-        return connected_components(links)
-    return materialize_counted(links.coalesce(1).mapInArrow(_united, "node BIGINT, component BIGINT"))[0]
-
-
-def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
-        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
-        lowest = lowest_reachable(*numbers.reshape(2, -1), len(nodes))
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
+    trees = partial(_trees_by_block, links_per_block)
+    forest = materialize(links.select("a", "b").where("a <> b").mapInArrow(trees, "node BIGINT, root BIGINT"))
+    homes = forest.groupBy("node").agg(F.min("root").alias("home"), F.max("root").alias("highest"))
+    homes, any_shared = materialize_counted(homes, "highest > home")
+    if not any_shared:
+        return homes.selectExpr("node", "home AS component")
+
+    bridges = forest.join(homes.where("highest > home"), "node").selectExpr("root AS a", "home AS b")
+    joined = materialize(connected_components(bridges).selectExpr("node AS home", "component"))
+    return materialize(lookup(homes, joined, "home").selectExpr("node", "coalesce(component, home) AS component"))
+
+
+def _trees_by_block(links_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, held = [], 0
+    for batch in batches:
+        block.append(batch)
+        if (held := held + len(batch)) >= links_per_block:
+            yield _trees(block)
+            block, held = [], 0
+    if block:
+        yield _trees(block)
+
+
+def _trees(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    nodes, numbers = np.unique(np.hstack([np.stack([links["a"], links["b"]]) for links in block]), return_inverse=True)
+    return pa.record_batch({"node": nodes, "root": nodes[lowest_reachable(*numbers.reshape(2, -1), len(nodes))]})

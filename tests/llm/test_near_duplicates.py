@@ -12,6 +12,7 @@ from pannier.llm.bagminhash import signatures
 from pannier.llm.components import link_components
 from pannier.llm.id_filter import might_be_among
 from pannier.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from pannier.session import settings
 from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, with_clashing_columns, words
 from tests.llm.graphs import lowest_connected
 
@@ -98,9 +99,10 @@ def test_an_empty_table_has_no_classes(spark):
     assert classes(spark, []) == {}
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000], ids=["in passes", "in one task"])
-def test_components_are_the_same_however_many_tasks_unite_them(spark, links_per_task):
+@pytest.mark.parametrize(("tasks", "links_per_block"), [(1, 1000), (4, 1000), (2, 1)])
+def test_components_are_the_same_however_the_links_are_divided(spark, tasks, links_per_block):
     draw = random.Random(3)
     links = [tuple(draw.sample(range(-20, 40), 2)) for _ in range(30)]
-    labels = link_components(small_frame(spark, links, "a BIGINT, b BIGINT"), links_per_task)
-    assert dict(labels.select("node", "component").collect()) == lowest_connected(set(sum(links, ())), links)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        labels = link_components(small_frame(spark, links, "a BIGINT, b BIGINT").repartition(tasks), links_per_block)
+    assert sorted(labels.collect()) == sorted(lowest_connected(set(sum(links, ())), links).items())
