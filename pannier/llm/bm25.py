@@ -1,4 +1,8 @@
-"""BM25 retrieval: term statistics of the whole corpus, and an inverted index over one shard of it."""
+"""BM25 retrieval: term statistics of the whole corpus, its division into shards, and an inverted index over one.
+
+Documents are divided by their *anchor*, the long word with the lowest hash. Two documents have the same anchor with
+the probability of their long words' Jaccard similarity, however many shards there are.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pannier.llm.arrays import RollingHash, bounds_of, owners, ranges, runs
-from pannier.llm.words import ALPHANUMERIC, Words, blocks
+from pannier.llm.words import ALPHANUMERIC, ROW_BYTES, Words, blocks
 
 # BM25's usual saturation of term frequency and normalisation of length.
 K1, B = 1.2, 0.75
@@ -18,6 +22,14 @@ K1, B = 1.2, 0.75
 SLICES, SLOTS_PER_SLICE = 128, 4096
 TERM_SLOTS = SLICES * SLOTS_PER_SLICE
 
+# The room that each anchor's documents take is counted in further slices, and the last one holds the totals.
+ANCHOR_SLICES = 16
+ANCHOR_SLOTS = ANCHOR_SLICES * SLOTS_PER_SLICE
+COUNTS_SHAPE = (SLICES + ANCHOR_SLICES + 1, SLOTS_PER_SLICE)
+
+# Words of fewer bytes say little about a topic, and are anchors only of texts that have no others.
+LONG_WORD_BYTES = 5
+
 # A posting is one integer, with the term's hash above these bits and the document's place in its shard below.
 DOCUMENT_BITS = 20
 
@@ -27,25 +39,38 @@ DENSE_SHARE = 1 / 24
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The size of a corpus, and the inverse document frequency of each term slot."""
+    """The size of a corpus and the inverse document frequency of each term slot.
+
+    With the documents lined up by anchor slot, those of slot i take the bytes from ``anchor_bounds[i]`` to the next.
+    """
 
     documents: int
     words: int
-    text_bytes: int
     idf: np.ndarray
+    anchor_bounds: np.ndarray
+
+    def shards(self, texts: pa.Array, keys: np.ndarray, shard_bytes: int) -> np.ndarray:
+        """Cut that line into equal shards of at most about ``shard_bytes``, and say in which each text lies.
+
+        Its uniform 64-bit key places a text among those of its anchor, so a common anchor spreads over many shards.
+        """
+        hasher, total = RollingHash(), self.anchor_bounds[-1]
+        slots = np.concatenate([_anchors(*_terms(texts[block], hasher)) for block in blocks(texts)])
+        starts, ends = self.anchor_bounds[slots], self.anchor_bounds[slots + 1]
+        return (starts + keys % np.maximum(ends - starts, 1)) // (total // (total // shard_bytes + 1) + 1)
 
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count over every ``text`` of ``docs``. Each task sends one table of counts, in slices that are summed apart."""
     schema = "slice INT, counts BINARY"
     summed = docs.select("text").mapInArrow(_partial_counts, schema).groupBy("slice").applyInArrow(_sum, schema)
-    table = np.zeros((SLICES + 1, SLOTS_PER_SLICE), np.int64)
+    table = np.zeros(COUNTS_SHAPE, np.int64)
     for number, counts in summed.collect():
         table[number] = np.frombuffer(counts, np.int64)
-    documents, words, text_bytes = table[SLICES, :3].tolist()
+    documents, words = table[-1, :2].tolist()
     frequency = np.minimum(table[:SLICES].ravel(), documents)
     idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
-    return CorpusStatistics(documents, words, text_bytes, idf.astype(np.float32))
+    return CorpusStatistics(documents, words, idf.astype(np.float32), bounds_of(table[SLICES:-1].ravel()))
 
 
 class ShardIndex:
@@ -55,7 +80,7 @@ class ShardIndex:
         if len(texts) > 1 << DOCUMENT_BITS:
             raise ValueError(f"An index holds {1 << DOCUMENT_BITS} documents at most; choose smaller shards.")
         self.size, hasher = len(texts), RollingHash()
-        found = [_postings(texts[block], hasher, block.start) for block in blocks(texts)]
+        found = [_postings(*_terms(texts[block], hasher), block.start) for block in blocks(texts)]
         postings, repeats = np.unique(np.concatenate(found), return_counts=True)
         terms, documents = postings >> DOCUMENT_BITS, postings & ((1 << DOCUMENT_BITS) - 1)
         damping = K1 * (1 - B + B * np.bincount(documents, repeats, self.size) / (mean_words or 1))
@@ -85,21 +110,33 @@ class ShardIndex:
         return rare + self._dense[rows[rows >= 0]].sum(axis=0)
 
 
-def _postings(texts: pa.Array, hasher: RollingHash, first: int = 0) -> np.ndarray:
-    """One posting per word, with the documents numbered from ``first``."""
+def _terms(texts: pa.Array, hasher: RollingHash) -> tuple[Words, np.ndarray]:
     words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
-    terms = words.hashes(hasher).view(np.int64) >> DOCUMENT_BITS
+    return words, words.hashes(hasher).view(np.int64) >> DOCUMENT_BITS
+
+
+def _postings(words: Words, terms: np.ndarray, first: int = 0) -> np.ndarray:
+    """One posting per word, with the documents numbered from ``first``."""
     return terms << DOCUMENT_BITS | (owners(words.counts) + first)
 
 
+def _anchors(words: Words, terms: np.ndarray) -> np.ndarray:
+    """The slot of each document's anchor, or 0 if it has no words."""
+    is_short, has_words = words.ends - words.starts < LONG_WORD_BYTES, words.counts > 0
+    lowest = np.zeros(len(words.counts), np.int64)
+    lowest[has_words] = np.minimum.reduceat(terms + is_short * (1 << 62), words.bounds[:-1][has_words])
+    return lowest % ANCHOR_SLOTS
+
+
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table, hasher = np.zeros((SLICES + 1, SLOTS_PER_SLICE), np.int64), RollingHash()
+    table, hasher = np.zeros(COUNTS_SHAPE, np.int64), RollingHash()
     for batch in batches:
         for block in blocks(batch["text"]):
-            texts = batch["text"][block]
-            postings = np.sort(_postings(texts, hasher))
+            words, terms = _terms(batch["text"][block], hasher)
+            postings = np.sort(_postings(words, terms))
             np.add.at(table.ravel(), (postings[runs(postings)[0]] >> DOCUMENT_BITS) % TERM_SLOTS, 1)
-            table[SLICES, :3] += len(texts), len(postings), pc.sum(pc.binary_length(texts), min_count=0).as_py()
+            np.add.at(table.ravel(), TERM_SLOTS + _anchors(words, terms), np.diff(words.text_bounds) + ROW_BYTES)
+            table[-1, :2] += len(words.counts), len(postings)
     if used := np.flatnonzero(table.any(axis=1)).tolist():
         yield pa.record_batch({"slice": pa.array(used, pa.int32()), "counts": [table[n].tobytes() for n in used]})
 

@@ -12,7 +12,6 @@ from pannier.llm.arrays import bounds_of
 from pannier.llm.bm25 import ShardIndex, corpus_statistics
 from pannier.llm.rows import texts_of, with_row_keys, wrapped
 from pannier.llm.tokens import encode, load_vocabulary
-from pannier.llm.words import ROW_BYTES
 
 SEQUENCE_SCHEMA = """
     sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY,
@@ -38,10 +37,11 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences, each of a seed document and its best unused BM25 neighbours.
 
-    Documents are dealt by a seeded hash into shards of about ``shard_bytes``. Each shard gets an inverted index,
-    weighted by the statistics of the whole corpus. A seed's whole text is the query, and its unused neighbours fill
-    its window, best first. The one that overflows is cut and seeds the next window, so only a shard's last sequence
-    can be short. It is padded to the full length, unless its own is a power of two.
+    Documents are dealt into shards of about ``shard_bytes`` by a min-hash of their words, so that related ones tend
+    to meet; a group too large for one shard is split by a seeded hash. Each shard gets an inverted index, weighted by
+    the statistics of the whole corpus. A seed's whole text is the query, and its unused neighbours fill its window,
+    best first. The one that overflows is cut and seeds the next window, so only a shard's last sequence can be short.
+    It is padded to the full length, unless its own is a power of two.
 
     Returns one row per sequence: ``sequence_id`` (unique, not consecutive), ``n_tokens`` without padding,
     ``token_ids`` as little-endian unsigned 32-bit integers, and its ``pieces``. A piece has its ``doc_id``, its
@@ -56,20 +56,22 @@ def pack_by_retrieval(
         raise ValueError("Sequences and shards must have a positive size.")
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
     vocabulary = context.broadcast(load_vocabulary(vocabulary_path))
-    corpus = corpus_statistics(texts)
-    idf, mean_words = context.broadcast(corpus.idf), corpus.words / max(corpus.documents, 1)
-    shards = (corpus.text_bytes + corpus.documents * ROW_BYTES) // shard_bytes + 1
+    corpus = context.broadcast(corpus_statistics(texts))
+
+    def shard_of(contents: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.array(corpus.value.shards(contents, keys.to_numpy(), shard_bytes))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
         contents, end = rows["text"].combine_chunks(), np.uint32(sequence.end_id)
         ids = [np.append(encode(vocabulary.value, text.as_py()), end) for text in contents]
-        index = ShardIndex(contents, idf.value, mean_words)
+        index = ShardIndex(contents, corpus.value.idf, corpus.value.words / corpus.value.documents)
         order, scores = zip(*retrieval_order(index, list(map(len, ids)), sequence.length), strict=True)
         placed = pa.table({"doc_id": rows["doc_id"].take(list(order)), "bm25": pa.array(scores, pa.float64())})
         return _cut_into_sequences(placed, [ids[place] for place in order], sequence, rows["shard"][0].as_py() << 32)
 
-    dealt = with_row_keys(wrapped(texts), seed).select("row.*", "key", F.pmod("key", F.lit(shards)).alias("shard"))
+    dealt = with_row_keys(wrapped(texts), seed).select("row.*", "key")
+    dealt = dealt.withColumn("shard", F.arrow_udf(shard_of, "BIGINT")("text", "key"))
     return dealt.groupBy("shard").applyInArrow(pack_shard, SEQUENCE_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from pannier.llm.bm25 import TERM_SLOTS, ShardIndex, corpus_statistics
 from pannier.llm.packing import SequenceFormat, pack_by_retrieval, retrieval_order
 from pannier.llm.queries import retrieval_packing
 from pannier.llm.tokens import DEFAULT_VOCABULARY, encode, load_vocabulary
+from pannier.llm.words import ROW_BYTES
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿aZé7漢🚲.", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
@@ -82,6 +83,24 @@ def test_documents_on_one_topic_share_sequences_however_the_input_is_partitioned
     assert sum(row.n_tokens < 128 for row in packed[0]) <= len({row.sequence_id >> 32 for row in packed[0]}) == 3
 
 
+def test_related_documents_meet_among_many_shards(spark):
+    draw = random.Random(6)
+    topics = [words(draw, 40) for _ in range(300)]
+    texts = [" ".join(topic + words(draw, 5)) for topic in topics for _ in range(2)]
+    packed = pack_by_retrieval(documents(spark, enumerate(texts)), shard_bytes=8_000).collect()
+    shard = {piece.doc_id: row.sequence_id >> 32 for row in packed for piece in row.pieces}
+    assert len(set(shard.values())) > 30
+    assert np.mean([shard[number] == shard[number + 1] for number in range(0, 600, 2)]) > 0.6
+
+
+def test_a_large_group_of_copies_spreads_over_shards_of_the_usual_size(spark):
+    draw = random.Random(7)
+    texts = [prose(draw, 30)] * 1000 + [None] * 500 + [prose(draw, 30) for _ in range(1000)]
+    corpus, keys = corpus_statistics(documents(spark, enumerate(texts))), np.frombuffer(draw.randbytes(20_000), "<i8")
+    sizes = np.bincount(corpus.shards(pa.array(texts), keys, 50_000), [len(text or "") + ROW_BYTES for text in texts])
+    assert 30_000 < sizes.min() and sizes.max() < 65_000
+
+
 def test_odd_rows_are_each_packed_whole(spark, ids_of):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     unpacked = []
