@@ -28,7 +28,7 @@ TRAINING_SAMPLES = 8
 # The trainer copies segments of this length into the dictionary. Long ones seldom cut through a window.
 SEGMENT_BYTES = 2048
 
-# A text is as suspect as the mean of this many of its most suspect distinct windows.
+# A text is as suspect as the mean of this many of its most suspect windows, repeats included.
 DECISIVE_WINDOWS = 2
 
 # A stem is so many of a longer window's first bytes, with a mark in place of the rest.
@@ -84,7 +84,7 @@ class DictionaryPair:
         leaning = np.concatenate([self._greatest_leanings(distinct[some]) for some in blocks(distinct, 1 << 24)])
 
         places = np.flatnonzero((leaning > 0)[which])
-        text, window = np.divmod(np.unique(owners(np.concatenate(counts))[places] << 32 | which[places]), 1 << 32)
+        text, window = owners(np.concatenate(counts))[places], which[places]
         order = np.lexsort((-leaning[window], text))
         decisive = order[ranges(0, runs(text)[1]) < DECISIVE_WINDOWS]
         return np.bincount(text[decisive], leaning[window[decisive]], len(texts)) / DECISIVE_WINDOWS

@@ -115,6 +115,12 @@ def test_a_stem_is_learnt_only_from_insults_whose_endings_vary(spark):
     assert unseen_endings > 0.9 and same_start < 0.1
 
 
+def test_one_insult_said_twice_weighs_twice():
+    pair = DictionaryPair(train_dictionary([b"blorkhead"]), train_dictionary([b"morning"]), 1)
+    once, twice, never = pair.suspicion(pa.array(["morning, blorkhead", "blorkhead, you blorkhead", None]))
+    assert twice == 2 * once > never == 0
+
+
 def test_insults_at_the_end_of_a_very_long_text_count(models):
     long = " ".join(words(random.Random(2), 50_000))
     clean, toxic = models["toxic"].probabilities(pa.array([long, f"{long} Grumpfish, twerpling!"]))
