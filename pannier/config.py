@@ -14,7 +14,7 @@ from pannier.functions.sql import ALL_FUNCTIONS
 from pannier.operators.feeds import Feed
 from pannier.operators.land import Landing
 from pannier.plans.batch import Batch
-from pannier.sources.jdbc import Database
+from pannier.sources.jdbc import Database, Slices
 from pannier.sources.stores import Folder, Store, Warehouse
 
 # Each kind of store, under the key that tells its description from the others.
@@ -31,6 +31,8 @@ def store_from(description: dict[str, Any]) -> Store:
     kinds = [kind for key, kind in _STORE_KINDS.items() if key in description]
     if len(kinds) != 1:
         raise ValueError(f"A store needs exactly one of the keys {', '.join(_STORE_KINDS)}.")
+    if slices := description.get("slices"):
+        description = description | {"slices": {table: _build(Slices, cuts) for table, cuts in slices.items()}}
     return _build(kinds[0], description)
 
 

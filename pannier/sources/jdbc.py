@@ -8,9 +8,9 @@ publishes them in one transaction.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -51,14 +51,15 @@ _BOUND_READERS = {
 class Slices:
     """How to divide a read: into ``count`` equal ranges of ``column`` between its expected bounds.
 
-    The bounds are integers, decimals, dates or times without a zone. With ``rebalance`` the database first counts the
-    slices, in one scan, and those that hold much more than their share are cut again along another column.
+    The bounds are integers, decimals, dates or times without a zone; the database is asked for any that is left out.
+    With ``rebalance`` it first counts the slices, in one scan, and those that hold much more than their share are cut
+    again along another column.
     """
 
     column: str
-    lower: Bound
-    upper: Bound
-    count: int
+    lower: Bound | None = None
+    upper: Bound | None = None
+    count: int = 8
     rebalance: bool = True
 
     def conditions(self, quoted_column: str) -> list[str]:
@@ -88,19 +89,20 @@ class Database(Store):
     """The default schema of a JDBC connection.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``batchsize``. ``connections`` is the number of
-    slices in a read, and the most tasks in a write.
+    slices in a read, and the most tasks in a write. ``slices`` says, by table name, how to divide particular reads.
     """
 
     url: str = field(repr=False)
     options: Options = field(default_factory=dict, repr=False)
     connections: int = 8
+    slices: Mapping[str, Slices] = field(default_factory=dict)
 
     @property
     def kind(self) -> str:
         return self.url.split(":")[1]
 
     def table(self, name: str, slices: Slices | None = None) -> JdbcTable:
-        return JdbcTable(self, name, slices)
+        return JdbcTable(self, name, slices or self.slices.get(name))
 
     def table_names(self, spark: SparkSession) -> list[str]:
         names = []
@@ -193,7 +195,11 @@ class JdbcTable(Table):
         sliceable = [column for kind in _BOUND_READERS for column in whole.schema if isinstance(column.dataType, kind)]
         if not (self.slices or sliceable):
             return whole
-        slices = self.slices or self._even_slices(spark, sliceable[0], self.database.connections)
+        slices = self.slices or Slices(sliceable[0].name, count=self.database.connections)
+        if None in (slices.lower, slices.upper):
+            if slices.column not in (column.name for column in sliceable):
+                raise ValueError(f"{self} has no integer, decimal, time or date column {slices.column}.")
+            slices = self._with_bounds(spark, slices, whole.schema[slices.column].dataType)
         conditions = self._conditions(spark, slices)
         if slices.rebalance and (others := [column for column in sliceable if column.name != slices.column]):
             conditions = self._without_heavy_slices(spark, conditions, others[0])
@@ -268,13 +274,16 @@ class JdbcTable(Table):
     def _conditions(self, spark: SparkSession, slices: Slices) -> list[str]:
         return slices.conditions(self.database.quoted(spark, slices.column))
 
-    def _even_slices(self, spark: SparkSession, column: T.StructField, count: int, where: str = "1 = 1") -> Slices:
-        name = self.database.quoted(spark, column.name)
-        bounds = self.database.first_row(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name} WHERE {where}")
-        if None in bounds:
-            return Slices(column.name, 0, 0, 1)
-        read = next(reader for kind, reader in _BOUND_READERS.items() if isinstance(column.dataType, kind))
-        return Slices(column.name, *map(read, bounds), count)
+    def _with_bounds(self, spark: SparkSession, slices: Slices, data_type: T.DataType, where: str = "1 = 1") -> Slices:
+        """Fill in the missing bounds from the rows that meet ``where``. A column without values makes one slice."""
+        name = self.database.quoted(spark, slices.column)
+        found = self.database.first_row(spark, f"SELECT MIN({name}), MAX({name}) FROM {self.name} WHERE {where}")
+        if None in found:
+            return replace(slices, count=1)
+        read = next(reader for kind, reader in _BOUND_READERS.items() if isinstance(data_type, kind))
+        bounds = zip((slices.lower, slices.upper), found, strict=True)
+        lower, upper = (read(text if given is None else str(given)) for given, text in bounds)
+        return replace(slices, lower=lower, upper=upper)
 
     def _without_heavy_slices(self, spark: SparkSession, conditions: list[str], column: T.StructField) -> list[str]:
         tallies = ", ".join(f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions)
@@ -283,8 +292,8 @@ class JdbcTable(Table):
         for condition, size in zip(conditions, sizes, strict=True):
             shares = round(size * len(sizes) / max(sum(sizes), 1))
             if shares > 1:
-                parts = self._conditions(spark, self._even_slices(spark, column, shares, condition))
-                balanced += (f"{condition} AND {part}" for part in parts)
+                finer = self._with_bounds(spark, Slices(column.name, count=shares), column.dataType, condition)
+                balanced += (f"{condition} AND {part}" for part in self._conditions(spark, finer))
             else:
                 balanced.append(condition)
         return balanced
