@@ -13,22 +13,28 @@ from pyspark.sql import SparkSession
 from pannier.frames import small_frame
 from pannier.operators.ledger import record_paths, unrecorded_paths
 from pannier.sources.files import FileGlob
+from pannier.sources.records import LINE_SCHEMA
 from pannier.sources.storage import StoragePath
+from pannier.sources.stores import WarehouseTable, WriteRefused
+from pannier.workspace import unique_name
 
 TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The files that match the glob ``files`` belong in ``folder``.
+    """The files that match the glob ``files`` belong in ``folder``. Unless ``optional``, at least one must match.
 
     The names landed so far are recorded in the folder ``ledger``, by default a hidden one beside ``folder``. So a
-    script may move landed files away, as ``LOAD DATA INPATH`` does, without having them landed again.
+    script may move landed files away, as ``LOAD DATA INPATH`` does, without having them landed again. If ``table`` is
+    given, a batch itself moves them on into the table of that name in its database; see ``move_into_table``.
     """
 
     files: str
     folder: str
     ledger: str | None = None
+    table: str | None = None
+    optional: bool = False
 
 
 def land_files(spark: SparkSession, landing: Landing) -> list[str]:
@@ -40,7 +46,7 @@ def land_files(spark: SparkSession, landing: Landing) -> list[str]:
     files, folder = FileGlob(spark, landing.files), StoragePath(spark, landing.folder)
     ledger = StoragePath(spark, landing.ledger) if landing.ledger else folder.parent / f"_{folder.name}_ledger"
     matching = files.names()
-    if not matching:
+    if not matching and not landing.optional:
         raise FileNotFoundError(f"No file matches {landing.files}.")
     if new := unrecorded_paths(spark, ledger, matching):
         with folder.staging() as staging:
@@ -49,6 +55,23 @@ def land_files(spark: SparkSession, landing: Landing) -> list[str]:
     return new
 
 
+def move_into_table(spark: SparkSession, folder: str, table: str) -> None:
+    """Empty a landing folder into a warehouse table with the one text column ``line``, which is created if absent.
+
+    Files and subfolders are renamed rather than copied, so both must be on one file system. They keep their names
+    below a new subfolder of the table, and so never replace one another. The next call moves what a stopped one left.
+    """
+    options = r"lineSep '\n', recursiveFileLookup 'true'"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LINE_SCHEMA}) USING text OPTIONS ({options})")
+    if spark.table(table).dtypes != [("line", "string")]:
+        raise WriteRefused(f"{table} is not a table of lines, so no files can be moved into it.")
+    landed, load = StoragePath(spark, folder), WarehouseTable(table).location(spark) / unique_name("load")
+    for name, _ in landed.entries():
+        if not name.startswith(("_", ".")):
+            (landed / name).rename(load / name)
+    spark.catalog.refreshTable(table)
+
+
 def _copy_bytes(
     spark: SparkSession, names: list[str], source: StoragePath, staging: StoragePath, folder: StoragePath
 ) -> None:

@@ -11,7 +11,7 @@ from pannier.frames import union_all
 from pannier.functions.sql import SqlFunction, store_functions
 from pannier.operators.feeds import Feed, LoadReport, load_feed
 from pannier.operators.job_folder import run_job_folder, write_job_folder
-from pannier.operators.land import Landing, land_files
+from pannier.operators.land import Landing, land_files, move_into_table
 from pannier.operators.quarantine import quarantine_of
 from pannier.operators.script import ScriptPath, run_sql_script
 from pannier.operators.transfer import derive_jobs, run_jobs
@@ -25,12 +25,12 @@ class Batch:
 
     Attributes:
         database: The warehouse database for the feeds' tables and the scripts' results; created if absent.
-        landings: Files to copy unparsed, for scripts that declare their own tables over them.
+        landings: Files to copy unparsed, for scripts to declare tables over or to be moved into a table of lines.
         feeds: Files to parse into tables of the database.
         scripts: SQL files, run in order. They should rebuild their results, so that they can run again.
         args, conf, views: Parameters, settings and further inputs for the scripts; see ``run_sql_script``.
         functions: SQL functions that the scripts call, by their bare names or as ``${function_database}.name``.
-        results: A pattern for the names of the tables to export. The feeds' own tables are never exported.
+        results: A pattern for the names of the tables to export. Those that files are loaded into never are.
         sink: Gets each result table under its name.
         mode: The write mode for the sink.
         job_folder: If given, the export runs the job files of this folder, after adding one for each result table
@@ -74,6 +74,9 @@ def run_batch(spark: SparkSession, batch: Batch) -> BatchReport:
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": batch.database})
     landed = [name for landing in batch.landings for name in land_files(spark, landing)]
+    moved = [landing for landing in batch.landings if landing.table]
+    for landing in moved:
+        move_into_table(spark, landing.folder, f"{batch.database}.{landing.table}")
     loads = [load_feed(spark, replace(feed, table=f"{batch.database}.{feed.table}")) for feed in batch.feeds]
 
     conf = {**store_functions(spark, batch.database, *batch.functions), **batch.conf}
@@ -82,6 +85,7 @@ def run_batch(spark: SparkSession, batch: Batch) -> BatchReport:
 
     warehouse = Warehouse(batch.database)
     inputs = {name.lower() for feed in batch.feeds for name in (feed.table, quarantine_of(feed.table))}
+    inputs |= {landing.table.lower() for landing in moved}
     jobs = [job for job in derive_jobs(spark, warehouse, batch.results, batch.mode) if job.source not in inputs]
     if batch.job_folder is None:
         return BatchReport(landed, loads, batch.sink, run_jobs(spark, jobs, warehouse, batch.sink))

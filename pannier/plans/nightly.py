@@ -10,8 +10,10 @@ from pannier.functions.sql import FIELD_READERS, store_functions
 from pannier.operators.feeds import DeliveryRefused, Feed
 from pannier.operators.land import Landing, land_files
 from pannier.operators.script import run_sql_script
+from pannier.operators.transfer import TransferFailed
 from pannier.plans.batch import Batch, run_batch
 from pannier.scripts import script_path
+from pannier.sources.files import FileGlob, escape_glob
 from pannier.sources.storage import StoragePath
 from pannier.sources.stores import Store
 from pannier.sources.tables import LOCK_MESSAGE_SCHEMA, SCHEMAS, TRIP_LINE_SCHEMA
@@ -70,6 +72,53 @@ def run_gated_deliveries(spark: SparkSession, drops: Mapping[int, str], database
     return small_frame(spark, log, schema)
 
 
+def line_counts_batch(trip_files: str, job_folder: str, database: str, sink: Store) -> Batch:
+    """Publishes the accepted lines ``by_bike``, ``by_day`` and ``by_station``, as the folder's job files say."""
+    feeds, scripts = [trip_feed(trip_files, optional=True)], [script_path("line_counts")]
+    return Batch(database=database, feeds=feeds, scripts=scripts, results="by_*", sink=sink, job_folder=job_folder)
+
+
+def run_line_counts(spark: SparkSession, batch: Batch) -> DataFrame:
+    """Run a ``line_counts_batch``, logging failed jobs instead of raising, and say what the sink holds afterwards.
+
+    Returns per ``sink_table`` its ``sink_rows``, the ``sink_lines`` that they count, and the run's ``failed_jobs``.
+    """
+    failed_jobs, report = 0, []
+    try:
+        run_batch(spark, batch)
+    except TransferFailed as error:
+        failed_jobs = len(error.failures)
+    for name in batch.sink.table_names(spark):
+        totals = batch.sink.table(name).read(spark).selectExpr("count(*)", "coalesce(sum(line_count), 0)")
+        report.append((name, *totals.first(), failed_jobs))
+    return small_frame(spark, report, "sink_table STRING, sink_rows BIGINT, sink_lines BIGINT, failed_jobs INT")
+
+
+def trip_archive_batch(trip_files: str, landing_folder: str, database: str, sink: Store) -> Batch:
+    """Lands new trip files, moves them unparsed into ``trip_archive`` and publishes its ``archive_totals``."""
+    return Batch(
+        database=database,
+        landings=[Landing(trip_files, landing_folder, table="trip_archive", optional=True)],
+        scripts=[script_path("archive_totals")],
+        functions=FIELD_READERS,
+        results="archive_totals",
+        sink=sink,
+    )
+
+
+def run_trip_archive(spark: SparkSession, batch: Batch) -> DataFrame:
+    """Run a ``trip_archive_batch`` and sum it up in one row.
+
+    That has the ``files_landed``, the ``files_waiting`` in the landing folder afterwards, and the ``line_count`` and
+    ``trips`` that the sink now shows.
+    """
+    landed = run_batch(spark, batch).landed_files
+    waiting = FileGlob(spark, f"{escape_glob(batch.landings[0].folder)}/*").names()
+    published = batch.sink.table("archive_totals").read(spark).first()
+    schema = "files_landed BIGINT, files_waiting BIGINT, line_count BIGINT, trips BIGINT"
+    return small_frame(spark, [(len(landed), len(waiting), *published)], schema)
+
+
 def bike_activity_batch(trip_files: str, lock_files: str, database: str, sink: Store) -> Batch:
     """Publishes ``bike_activity``, which sets each bike's trips beside the messages of its lock."""
     feeds = [trip_feed(trip_files), lock_feed(lock_files)]
