@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pannier.config import read_batch, read_config, store_from
+from pannier.operators.compaction import TARGET_FILE_BYTES, compact_table
 from pannier.operators.feeds import DeliveryRefused
 from pannier.operators.job_folder import read_job_folder, run_job_entries, write_job_folder
 from pannier.operators.land import Landing, land_files
@@ -17,6 +18,7 @@ from pannier.plans.batch import run_batch
 from pannier.plans.publishing import REPORTS, publish_reports
 from pannier.session import build_session
 from pannier.sources.stores import WRITE_MODES, FileTable, Folder, Store, WriteRefused
+from pannier.warehouse.erasure import erase_closed_accounts
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -76,6 +78,16 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_rows(publish_reports(spark, options.tables, Folder(options.output, options.format), options.names).items())
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the partitions of a warehouse table that have more files than their size calls for."""
+    _print_rows(compact_table(spark, options.table, options.target_mib << 20).collect())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the riders who closed their accounts from a warehouse database, for good."""
+    _print_rows(erase_closed_accounts(spark, options.database).collect())
+
+
 def _stores(options: argparse.Namespace) -> tuple[Store, Store]:
     config = read_config(options.stores)
     return store_from(config.get("source", {})), store_from(config.get("sink", {}))
@@ -140,4 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("output")
     report.add_argument("names", nargs="+", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
     report.add_argument("--format", **formats)
+
+    compact = command("compact", _compact)
+    compact.add_argument("table", help="a table with one partition column")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="the size of a full file")
+
+    command("erase-closed-accounts", _erase).add_argument("database")
     return parser

@@ -122,10 +122,16 @@ def _own_work_folder() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class WarehouseTable(Table):
-    """A Parquet table in Spark's catalog."""
+    """A Parquet table in Spark's catalog. With ``purge``, the files that an overwrite replaces bypass the trash."""
 
     name: str
     partition_by: tuple[str, ...] = ()
+    purge: bool = False
+
+    @classmethod
+    def as_stored(cls, spark: SparkSession, name: str) -> "WarehouseTable":
+        """The existing table called ``name``, with the partition columns that it has."""
+        return cls(name, tuple(column.name for column in spark.catalog.listColumns(name) if column.isPartition))
 
     def __str__(self) -> str:
         return self.name
@@ -164,7 +170,7 @@ class WarehouseTable(Table):
         database, dot, _ = self.name.rpartition(".")
         staged = replace(self, name=f"{database}{dot}{unique_name(_STAGING_TABLE)}")
         staged._create(rows)
-        rows.sparkSession.sql(f"DROP TABLE {self}")
+        rows.sparkSession.sql(f"DROP TABLE {self}{' PURGE' if self.purge else ''}")
         rows.sparkSession.sql(f"ALTER TABLE {staged} RENAME TO {self}")
         if self.partition_by:
             # A catalog may move the folder but go on looking for the partitions in the old one.

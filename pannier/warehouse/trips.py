@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pannier.frames import as_struct
 from pannier.functions.times import date_of, seconds_between
 from pannier.functions.values import clean_label
+from pannier.operators.compaction import TARGET_FILE_BYTES, compact_table
 from pannier.operators.feeds import Feed, LoadReport, load_feed
 from pannier.operators.lookup import lookup
 from pannier.operators.merge import KeyedTable, id_segments
@@ -120,3 +121,19 @@ SELECT started_at::DATE AS trip_date, start_station_id, count(*) AS trips,
 FROM (SELECT DISTINCT * FROM trips)
 GROUP BY trip_date, start_station_id
 """
+
+
+def compact_trip_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a table of trips stored by ``trip_date``, and report on each day.
+
+    Beside the files before and after, as in ``compact_table``, stand the ``row_count``, the distinct ``trips`` and the
+    ``total_fare`` of all rows that the day holds now.
+    """
+    files = compact_table(spark, table, target_bytes)
+    days = spark.table(table).groupBy(F.col("trip_date").alias("day"))
+    totals = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("trip_id").alias("trips"),
+        F.expr("CAST(coalesce(sum(fare), 0) AS DECIMAL(18, 2)) AS total_fare"),
+    )
+    return files.join(totals, F.expr("trip_date <=> day")).drop("day")
