@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from pannier.models.demand import station_demand_forecast
 from pannier.models.destination import destination_prediction
-from pannier.reports import activity, demand, fleet, parking, revenue, riders, rides, stations
+from pannier.reports import activity, demand, fleet, hires, parking, revenue, riders, rides, stations
 from pannier.sources.stores import Store
 from pannier.sources.tables import Tables
 from pannier.warehouse.quality import profile_trip_columns
@@ -26,6 +26,7 @@ REPORTS = {
         fleet.faults_by_component,
         fleet.idle_bikes,
         fleet.peak_hires,
+        hires.hires_from_lock_messages,
         parking.nearest_station,
         parking.parking_by_geohash,
         parking.stray_parking_hotspots,
