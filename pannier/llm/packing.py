@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import bounds_of
-from pannier.llm.bm25 import ShardIndex, corpus_statistics
+from pannier.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from pannier.llm.rows import texts_of, with_row_keys, wrapped
 from pannier.llm.tokens import encode, load_vocabulary
 
@@ -56,16 +56,17 @@ def pack_by_retrieval(
         raise ValueError("Sequences and shards must have a positive size.")
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
     vocabulary = context.broadcast(load_vocabulary(vocabulary_path))
-    corpus = context.broadcast(corpus_statistics(texts))
+    # A broadcast names classes instead of carrying them, and executors need not have this package.
+    statistics = context.broadcast(vars(corpus_statistics(texts)))
 
     def shard_of(contents: pa.Array, keys: pa.Array) -> pa.Array:
-        return pa.array(corpus.value.shards(contents, keys.to_numpy(), shard_bytes))
+        return pa.array(CorpusStatistics(**statistics.value).shards(contents, keys.to_numpy(), shard_bytes))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
+        rows, corpus = rows.sort_by("key"), CorpusStatistics(**statistics.value)
         contents, end = rows["text"].combine_chunks(), np.uint32(sequence.end_id)
         ids = [np.append(encode(vocabulary.value, text.as_py()), end) for text in contents]
-        index = ShardIndex(contents, corpus.value.idf, corpus.value.words / corpus.value.documents)
+        index = ShardIndex(contents, corpus.idf, corpus.words / corpus.documents)
         order, scores = zip(*retrieval_order(index, list(map(len, ids)), sequence.length), strict=True)
         placed = pa.table({"doc_id": rows["doc_id"].take(list(order)), "bm25": pa.array(scores, pa.float64())})
         return _cut_into_sequences(placed, [ids[place] for place in order], sequence, rows["shard"][0].as_py() << 32)

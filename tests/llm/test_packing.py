@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -132,3 +133,10 @@ def test_the_querys_pieces_tile_documents_and_sequences(spark, ids_of, tmp_path)
         filled[piece.sequence_id] += piece.length
     assert done == {number: len(ids_of(text)) + 1 for number, text in enumerate(texts)}
     assert set(list(filled.values())[:-1]) == {1024}
+
+
+def test_what_is_broadcast_can_be_read_without_this_package(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert pack_by_retrieval(spark.sql("SELECT 1L AS doc_id, 'some words' AS text")).count() == 1
+    assert sent and b"pannier.llm" not in pickle.dumps(sent)
