@@ -100,12 +100,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     followers = materialize(lookup(members, leaders, "bucket", "inner").where("doc_id <> leader"))
 
     candidates = _texts_with_ids(texts, followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")))
-    classes = link_components(bridges.union(_links_to_leaders(followers, candidates, similarity)))
+    # A task that both verified and united links would keep two Python workers, so links are written down in between.
+    classes = link_components(materialize(bridges.union(_links_to_leaders(followers, candidates, similarity))))
 
     unsettled, any_unsettled = materialize_counted(_unsettled(followers, classes))
     if any_unsettled:
         more_links = _links_across_classes(unsettled, _texts_with_ids(candidates, unsettled), similarity)
-        classes = link_components(classes.toDF("a", "b").union(more_links))
+        classes = link_components(materialize(classes.toDF("a", "b").union(more_links)))
     labelled = lookup(homes, classes.toDF("original", "class_id"), "original")
     labelled = labelled.withColumn("class_id", F.coalesce("class_id", "original"))
     return labelled.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
