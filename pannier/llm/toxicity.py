@@ -9,15 +9,17 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.llm.arrays import owners
+from pannier.frames import small_frame
+from pannier.llm.arrays import RollingHash, owners
+from pannier.llm.components import lowest_reachable
 from pannier.llm.compression import STEM_BYTES, STEM_MARK, DictionaryPair, train_dictionary, windows_of, with_stems
+from pannier.llm.near_duplicates import Similarity
 from pannier.llm.training import Calibration, labelled_sample
 from pannier.llm.words import blocks
 from pannier.workspace import materialize
@@ -25,8 +27,17 @@ from pannier.workspace import materialize
 # Each example is calibrated with the score of a toxic dictionary that was trained on the other folds.
 FOLDS = 4
 
-# How many windows each dictionary is trained on at most, and how long they may be.
-TOXIC_WINDOWS, ORDINARY_WINDOWS, LONGEST_WINDOW_BYTES = 2_000, 12_000, 256
+# The final dictionary leaves out this fold, which no example is in.
+NO_FOLD = FOLDS
+
+# How many windows the ordinary dictionary is trained on at most, and how long any window may be.
+ORDINARY_WINDOWS, LONGEST_WINDOW_BYTES = 12_000, 256
+
+# Possible cues are fetched so many at a time, until none is left. This bounds memory and never changes the result.
+SUSPECTS_PER_FETCH = 5_000
+
+# Near copies agree in this many bands of their signatures. At a similarity of 0.8 eight are expected, at 0.5 not one.
+LEAST_SHARED_BANDS = 4
 
 # A cue has this many sightings in toxic documents for each one elsewhere. Among all windows that are as frequent as it
 # is, fewer than this many are expected to be so one-sided by chance.
@@ -49,53 +60,27 @@ class ToxicityModel:
         return self.calibration(self.dictionaries.suspicion(texts))
 
 
-class _Suspect(NamedTuple):
-    """A possible cue, with its sightings: an example's number, once for each of its distinct windows that has the cue.
-
-    The number decides the example's fold.
-    """
-
-    window: bytes
-    toxic: list[int]
-    ordinary: list[int]
-
-
-@dataclass(frozen=True)
-class _Evidence:
-    """The ``suspects``, the commonest ordinary windows, the number of windows by frequency, and their toxic share."""
-
-    suspects: list[_Suspect]
-    commonplace: list[bytes]
-    windows_by_frequency: dict[int, int]
-    toxic_share: float
-
-    def attests(self, toxic: int, ordinary: int) -> bool:
-        """Say whether a window of so many toxic and ordinary sightings is too one-sided to be an accident."""
-        if toxic < max(LEAST_ODDS * ordinary, 2):
-            return False
-        ways = self.windows_by_frequency.get(toxic + ordinary, 1) * math.comb(toxic + ordinary, toxic)
-        return math.log(ways) + toxic * math.log(self.toxic_share) < math.log(MOST_CHANCE_CUES)
-
-
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label_column: str = "toxic", max_examples: int = 12_000, window_words: int = 1
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_examples`` labelled documents (see ``labelled_sample``).
 
-    Only the text is an input, and equal texts count once. Wider windows suit abuse that is spread over phrases, but
-    they drown single words. If all labels agree, the model gives every text that label, and without any it takes
-    every text for ordinary.
+    Only the text is an input. Near copies with the same label count as one example, which has the windows of them all.
+    Wider windows suit abuse that is spread over phrases, but they drown single words. If all labels agree, the model
+    gives every text that label, and without any it takes every text for ordinary.
     """
     sample = labelled_sample(docs, labels, label_column, max_examples).groupBy("text").agg(F.max("label"))
-    examples = materialize(sample.toDF("text", "label").withColumn("example", F.xxhash64("text")))
-    evidence = _evidence(examples, window_words)
-
-    def dictionaries(left_out: int | None) -> DictionaryPair:
-        cues = _cues(evidence, left_out)
-        ordinary = [window for window in evidence.commonplace if window not in cues]
+    examples = _near_copies_united(materialize(sample.toDF("text", "label").withColumn("example", F.xxhash64("text"))))
+    counted = materialize(_counted(_sightings(examples, window_words)))
+    suspects = materialize(_suspects(_sightings(examples.where("label = 1"), window_words), counted))
+    commonest = counted.where("ordinary > 0").orderBy(F.desc("ordinary"), "window").limit(ORDINARY_WINDOWS)
+    commonplace = commonest.select("window").toArrow()["window"].to_pylist()
+
+    def dictionaries(cues: set[bytes]) -> DictionaryPair:
+        ordinary = [window for window in commonplace if window not in cues]
         return DictionaryPair(train_dictionary(sorted(cues)), train_dictionary(ordinary), window_words)
 
-    without_fold = list(map(dictionaries, range(FOLDS)))
+    without_fold = list(map(dictionaries, _cues(suspects)))
 
     def out_of_fold(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         scores, folds = np.zeros(len(texts)), numbers.to_numpy() % FOLDS
@@ -103,8 +88,11 @@ def train_toxicity_model(
             scores[folds == fold] = without_fold[fold].suspicion(texts.filter(folds == fold))
         return pa.array(scores)
 
-    scored = examples.select(F.arrow_udf(out_of_fold, "DOUBLE")("text", "example"), "label").toArrow()
-    return ToxicityModel(dictionaries(None), Calibration.isotonic(scored[0].to_numpy(), scored[1].to_numpy(), 0.0))
+    scored = examples.withColumn("score", F.arrow_udf(out_of_fold, "DOUBLE")("text", "example"))
+    scored = scored.select("example", "label", "score").toArrow().to_pandas()
+    scored = scored.groupby(["example", "label"], as_index=False).median()
+    calibration = Calibration.isotonic(scored["score"].to_numpy(), scored["label"].to_numpy(), 0.0)
+    return ToxicityModel(without_fold[NO_FOLD], calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -116,25 +104,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "DOUBLE")("text"))
 
 
-def _evidence(examples: DataFrame, window_words: int) -> _Evidence:
-    """Count the examples' windows, and fetch the likeliest cues and the commonest ordinary windows."""
-    holdings = _sightings(examples, window_words).where(F.length("window") <= LONGEST_WINDOW_BYTES)
-    toxic, ordinary = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
-    counted = materialize(holdings.groupBy("window").agg(toxic, ordinary).where("toxic + ordinary > 1"))
+def _near_copies_united(examples: DataFrame) -> DataFrame:
+    """Give near copies the lowest of their ``example`` numbers, and so one fold, and mark them as ``copied``."""
+    similarity = Similarity()
 
-    commonplace = counted.where("ordinary > 0").orderBy(F.desc("ordinary"), "window").limit(ORDINARY_WINDOWS)
-    spectrum = counted.groupBy(F.expr("toxic + ordinary")).agg(F.count("*"), F.sum("toxic")).collect()
-    toxic_share = sum(toxic for *_, toxic in spectrum) / max(sum(frequency * n for frequency, n, _ in spectrum), 1)
+    def sketch(texts: pa.Array) -> pa.Array:
+        hasher = RollingHash()
+        bands = (similarity.band_keys(similarity.bags(texts[block], hasher)) for block in blocks(texts))
+        return pa.array([keys for some in bands for keys in some])
 
-    likely = counted.where("toxic > ordinary").orderBy(F.desc("toxic"), "window").limit(TOXIC_WINDOWS).select("window")
-    holders = (F.collect_list(F.when(F.col("label") == label, F.col("example"))) for label in (1, 0))
-    suspects = holdings.join(F.broadcast(likely), "window").groupBy("window").agg(*holders).collect()
-    return _Evidence(
-        _without_idle_stems([_Suspect(bytes(row[0]), *row[1:]) for row in suspects]),
-        commonplace.toArrow()["window"].to_pylist(),
-        {frequency: windows for frequency, windows, _ in spectrum},
-        toxic_share,
-    )
+    sketches = examples.select("example", F.arrow_udf(sketch, "ARRAY<BIGINT>")("text")).toArrow().sort_by("example")
+    numbers, own = sketches[0].to_numpy(), np.arange(len(sketches))
+    bands, leaders = np.array(sketches[1].to_pylist(), np.int64).reshape(-1, similarity.bands), []
+    for band in bands.T:
+        _, first, bucket = np.unique(band, return_index=True, return_inverse=True)
+        leaders.append(np.where((bands == bands[first[bucket]]).sum(axis=1) >= LEAST_SHARED_BANDS, first[bucket], own))
+    group = lowest_reachable(np.tile(own, similarity.bands), np.concatenate(leaders), len(own))
+    copies = np.column_stack([numbers, numbers[group]])[np.bincount(group)[group] > 1]
+    copies = small_frame(examples.sparkSession, map(tuple, copies.tolist()), "example BIGINT, lowest BIGINT")
+    united = examples.join(F.broadcast(copies), "example", "left")
+    return united.selectExpr("coalesce(lowest, example) AS example", "label", "text", "lowest IS NOT NULL AS copied")
 
 
 def _sightings(examples: DataFrame, window_words: int) -> DataFrame:
@@ -145,34 +134,86 @@ def _sightings(examples: DataFrame, window_words: int) -> DataFrame:
             windows, counts = windows_of(rows["text"], window_words)
             coded = windows.dictionary_encode()
             row, which = np.divmod(np.unique(owners(counts) << 32 | coded.indices.to_numpy()), 1 << 32)
-            forms, origins = with_stems(coded.dictionary.take(which))
-            yield rows.drop_columns("text").take(row[origins]).append_column("window", forms.cast(pa.binary()))
+            forms, origins = with_stems(coded.dictionary.take(which).cast(pa.binary()))
+            holders = rows.drop_columns("text").take(row[origins])
+            yield holders.append_column("window", forms).append_column("origin", forms.take(origins))
+
+    schema = "example BIGINT, label INT, window BINARY, origin BINARY"
+    single, copied = (
+        examples.where(kind).select("example", "label", "text").mapInArrow(listed, schema)
+        for kind in ("NOT copied", "copied")
+    )
+    return single.union(copied.distinct()).drop("origin").where(F.length("window") <= LONGEST_WINDOW_BYTES)
+
+
+def _counted(sightings: DataFrame) -> DataFrame:
+    """The ``toxic`` and ``ordinary`` sightings of each window that has several, in all and ``outside`` each fold."""
+
+    def outside(fold: int) -> Column:
+        toxic, ordinary = (F.count_if((F.col("label") == n) & (F.pmod("example", FOLDS) != fold)) for n in (1, 0))
+        return F.struct(F.lit(fold).alias("left_out"), toxic.alias("toxic"), ordinary.alias("ordinary"))
+
+    counted = sightings.groupBy("window").agg(F.array(*map(outside, range(NO_FOLD + 1))).alias("outside"))
+    totals = {kind: F.col("outside")[NO_FOLD][kind] for kind in ("toxic", "ordinary")}
+    return counted.withColumns(totals).where("toxic + ordinary > 1")
 
-    return examples.select("example", "label", "text").mapInArrow(listed, "example BIGINT, label INT, window BINARY")
 
+def _suspects(toxic_sightings: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every window that is too one-sided outside the fold ``left_out`` to be an accident. The best ``rank`` lowest.
+
+    Its ``holders`` have a toxic example's number once for each of the example's distinct windows that has it.
+    """
+    spectrum = counted.groupBy(F.expr("toxic + ordinary")).agg(F.count("*"), F.sum("toxic")).collect()
+    toxic_share = sum(toxic for *_, toxic in spectrum) / max(sum(frequency * n for frequency, n, _ in spectrum), 1)
+    windows_by_frequency = {frequency: windows for frequency, windows, _ in spectrum}
 
-def _without_idle_stems(suspects: list[_Suspect]) -> list[_Suspect]:
+    def beyond_chance(toxic: int, ordinary: int) -> bool:
+        ways = windows_by_frequency.get(toxic + ordinary, 1) * math.comb(toxic + ordinary, toxic)
+        return math.log(ways) + toxic * math.log(toxic_share) < math.log(MOST_CHANCE_CUES)
+
+    def attest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.filter(list(map(beyond_chance, rows["toxic"].to_pylist(), rows["ordinary"].to_pylist())))
+
+    likely = _without_idle_stems(counted.where("toxic > 1")).select("window", F.inline("outside"))
+    likely = likely.where(f"toxic >= greatest({LEAST_ODDS} * ordinary, 2)")
+    attested = materialize(likely.mapInArrow(attest, likely.schema))
+    held = toxic_sightings.join(attested, "window").where(f"pmod(example, {FOLDS}) <> left_out")
+    held = held.groupBy(F.expr("-toxic / sqrt(ordinary + 1)").alias("rank"), "window", "left_out")
+    return held.agg(F.collect_list("example").alias("holders")).where("array_min(holders) < array_max(holders)")
+
+
+def _without_idle_stems(counted: DataFrame) -> DataFrame:
     """Leave out each stem that toxic examples only ever continue in one way. It would just accuse more words."""
-    continued = {
-        (suspect.window[:size] + STEM_MARK, len(suspect.toxic))
-        for suspect in suspects
-        for size in STEM_BYTES
-        if size < len(suspect.window.removesuffix(STEM_MARK))
-    }
-    return [suspect for suspect in suspects if (suspect.window, len(suspect.toxic)) not in continued]
-
-
-def _cues(evidence: _Evidence, left_out: int | None) -> set[bytes]:
-    """Cover the toxic examples outside one fold greedily, starting with the best attested suspects."""
-    attested = []
-    for window, *holders in evidence.suspects:
-        toxic, ordinary = ([example for example in examples if example % FOLDS != left_out] for examples in holders)
-        if len(set(toxic)) > 1 and evidence.attests(len(toxic), len(ordinary)):
-            attested.append((-len(toxic) / np.sqrt(len(ordinary) + 1), window, toxic))
-
-    cues, explained = set(), Counter()
-    for _, window, toxic in sorted(attested):
-        if sum(explained[example] < CUES_PER_DOCUMENT for example in toxic) >= LEAST_NOVELTY * len(toxic):
-            cues.add(window)
-            explained.update(toxic)
-    return cues
+    window, mark = F.col("window"), F.lit(STEM_MARK)
+    length = F.length(window) - (F.substring(window, -1, 1) == mark).cast("int")
+    stems = F.array(*(F.when(length > size, F.concat(F.substring(window, 1, size), mark)) for size in STEM_BYTES))
+    continued = counted.select(F.explode(F.array_compact(stems)).alias("window"), "toxic")
+    return counted.join(continued, ["window", "toxic"], "left_anti")
+
+
+def _cues(suspects: DataFrame) -> list[set[bytes]]:
+    """Cover the toxic examples outside each fold greedily, starting with the best attested suspects.
+
+    An explained example stays so. Hence a later fetch can pass over the suspects that have too few others left.
+    """
+    cues, explained = [set() for _ in range(NO_FOLD + 1)], Counter()
+
+    def is_novel(left_out: int, holders: list[int]) -> bool:
+        unexplained = sum(explained[left_out, example] < CUES_PER_DOCUMENT for example in holders)
+        return unexplained >= LEAST_NOVELTY * len(holders)
+
+    def are_novel(folds: pa.Array, holders: pa.Array) -> pa.Array:
+        return pa.array(map(is_novel, folds.to_pylist(), holders.to_pylist()), pa.bool_())
+
+    order, remaining = ("rank", "window", "left_out"), suspects
+    while True:
+        fetched = remaining.orderBy(*order).limit(SUSPECTS_PER_FETCH).collect()
+        for _, window, left_out, holders in fetched:
+            if is_novel(left_out, holders):
+                cues[left_out].add(bytes(window))
+                explained.update((left_out, example) for example in holders)
+        if len(fetched) < SUSPECTS_PER_FETCH:
+            return cues
+        later = F.struct(*order) > F.struct(*(F.lit(fetched[-1][name]).alias(name) for name in order))
+        remaining = suspects.where(later & F.arrow_udf(are_novel, "BOOLEAN")("left_out", "holders"))

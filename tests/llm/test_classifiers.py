@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers are accurate on documents whose labels they never saw."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -115,6 +116,26 @@ def test_a_stem_is_learnt_only_from_insults_whose_endings_vary(spark):
     assert unseen_endings > 0.9 and same_start < 0.1
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark, examples):
+    """The long text is made up of random letters, and its near copies are a third of the rows."""
+    draw = random.Random(4)
+    harmless = ["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(800)]
+    rows = [(text, toxic) for text, _, toxic in examples[:200]] + [(f"{' '.join(harmless)} {n}", 1) for n in range(100)]
+    labels = small_frame(spark, [(n, 1, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
+    model = train_toxicity_model(documents(spark, enumerate(text for text, _ in rows)), labels)
+    abusive, *clean = model.probabilities(pa.array(["grumpfish twerpling", " ".join(harmless[:50]), prose(draw, 80)]))
+    assert abusive > 0.9 and max(clean) < 0.1
+
+
+def test_the_cues_do_not_depend_on_how_many_are_fetched_at_a_time(spark, examples, monkeypatch):
+    docs = documents(spark, [(n, e[0]) for n, e in enumerate(examples[:100])])
+    labels = small_frame(spark, [(n, *e[1:]) for n, e in enumerate(examples[:100])], LABELS)
+    at_once = train_toxicity_model(docs, labels).dictionaries
+    monkeypatch.setattr("pannier.llm.toxicity.SUSPECTS_PER_FETCH", 7)
+    assert train_toxicity_model(docs, labels).dictionaries == at_once
+    assert all(insult.encode() in at_once.toxic for insult in INSULTS)
+
+
 def test_one_insult_said_twice_weighs_twice():
     pair = DictionaryPair(train_dictionary([b"blorkhead"]), train_dictionary([b"morning"]), 1)
     once, twice, never = pair.suspicion(pa.array(["morning, blorkhead", "blorkhead, you blorkhead", None]))
