@@ -4,13 +4,14 @@ Documents are divided by their *anchor*, the long word with the lowest hash. Two
 the probability of their long words' Jaccard similarity, however many shards there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from pannier.llm.arrays import RollingHash, bounds_of, owners, ranges, runs
 from pannier.llm.words import ALPHANUMERIC, ROW_BYTES, Words, blocks
@@ -18,14 +19,10 @@ from pannier.llm.words import ALPHANUMERIC, ROW_BYTES, Words, blocks
 # BM25's usual saturation of term frequency and normalisation of length.
 K1, B = 1.2, 0.75
 
-# Document frequencies are counted in hashed slots, so that their table has a fixed size whatever the vocabulary.
-SLICES, SLOTS_PER_SLICE = 128, 4096
-TERM_SLOTS = SLICES * SLOTS_PER_SLICE
-
-# The room that each anchor's documents take is counted in further slices, and the last one holds the totals.
-ANCHOR_SLICES = 16
+# The room that each anchor's documents take is counted in hashed slots, and one more slice holds the totals.
+ANCHOR_SLICES, SLOTS_PER_SLICE = 16, 4096
 ANCHOR_SLOTS = ANCHOR_SLICES * SLOTS_PER_SLICE
-COUNTS_SHAPE = (SLICES + ANCHOR_SLICES + 1, SLOTS_PER_SLICE)
+COUNTS_SHAPE = (ANCHOR_SLICES + 1, SLOTS_PER_SLICE)
 
 # Words of fewer bytes say little about a topic, and are anchors only of texts that have no others.
 LONG_WORD_BYTES = 5
@@ -36,19 +33,31 @@ DOCUMENT_BITS = 20
 # The postings of a term in at least this share of a shard's documents are kept as one dense row, which adds faster.
 DENSE_SHARE = 1 / 24
 
+# Gives the inverse document frequency of each of some terms.
+Idf = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The size of a corpus and the inverse document frequency of each term slot.
+    """The size of a corpus and the room that each anchor's documents take.
 
     With the documents lined up by anchor slot, those of slot i take the bytes from ``anchor_bounds[i]`` to the next.
     """
 
     documents: int
     words: int
-    idf: np.ndarray
     anchor_bounds: np.ndarray
 
+    def idf(self, frequencies: pa.Table) -> Idf:
+        """Weigh terms by one shard's rows of ``term_frequencies``. A term that isn't listed is in one document."""
+
+        def of(terms: np.ndarray) -> np.ndarray:
+            rows = pc.index_in(pa.array(terms), frequencies["term"].combine_chunks())
+            frequency = frequencies["frequency"].take(rows).fill_null(1).to_numpy()
+            return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
+
+        return of
+
     def shards(self, texts: pa.Array, keys: np.ndarray, shard_bytes: int) -> np.ndarray:
         """Cut that line into equal shards of at most about ``shard_bytes``, and say in which each text lies.
 
@@ -68,28 +77,43 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     for number, counts in summed.collect():
         table[number] = np.frombuffer(counts, np.int64)
     documents, words = table[-1, :2].tolist()
-    frequency = np.minimum(table[:SLICES].ravel(), documents)
-    idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
-    return CorpusStatistics(documents, words, idf.astype(np.float32), bounds_of(table[SLICES:-1].ravel()))
+    return CorpusStatistics(documents, words, bounds_of(table[:-1].ravel()))
+
+
+def term_frequencies(dealt: DataFrame) -> DataFrame:
+    """For each ``shard`` and ``term`` of its texts, the ``frequency`` among all shards' documents if it is above 1."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        terms, _, _ = _distinct_postings(rows["text"].combine_chunks())
+        starts, lengths = runs(terms)
+        return pa.table({"shard": pa.repeat(rows["shard"][0], len(starts)), "term": terms[starts], "holders": lengths})
+
+    held = dealt.select("shard", "text").groupBy("shard")
+    held = held.applyInArrow(count, "shard BIGINT, term BIGINT, holders BIGINT")
+    frequency = F.sum("holders").over(Window.partitionBy("term")).alias("frequency")
+    return held.select("shard", "term", frequency).where("frequency > 1")
+
+
+def weighted_postings(texts: pa.Array, idf: Idf, mean_words: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The term, the document and the BM25 weight of each distinct posting of ``texts``, sorted by term."""
+    terms, documents, repeats = _distinct_postings(texts)
+    damping = K1 * (1 - B + B * np.bincount(documents, repeats, len(texts)) / (mean_words or 1))
+    starts, lengths = runs(terms)
+    rarity = np.repeat(idf(terms[starts]), lengths)
+    return terms, documents, rarity * repeats * (K1 + 1) / (repeats + damping[documents])
 
 
 class ShardIndex:
     """An inverted index over a shard's ``texts``. Terms are words without punctuation, with ASCII case folded."""
 
-    def __init__(self, texts: pa.Array, idf: np.ndarray, mean_words: float) -> None:
-        if len(texts) > 1 << DOCUMENT_BITS:
-            raise ValueError(f"An index holds {1 << DOCUMENT_BITS} documents at most; choose smaller shards.")
-        self.size, hasher = len(texts), RollingHash()
-        found = [_postings(*_terms(texts[block], hasher), block.start) for block in blocks(texts)]
-        postings, repeats = np.unique(np.concatenate(found), return_counts=True)
-        terms, documents = postings >> DOCUMENT_BITS, postings & ((1 << DOCUMENT_BITS) - 1)
-        damping = K1 * (1 - B + B * np.bincount(documents, repeats, self.size) / (mean_words or 1))
+    def __init__(self, texts: pa.Array, idf: Idf, mean_words: float) -> None:
+        self.size = len(texts)
+        terms, documents, weights = weighted_postings(texts, idf, mean_words)
 
         # A term that only one document has cannot lead from it to another.
         _, lengths = runs(terms)
         shared = np.flatnonzero(np.repeat(lengths > 1, lengths))
-        terms, documents, repeats, lengths = terms[shared], documents[shared], repeats[shared], lengths[lengths > 1]
-        self._weights = idf[terms % TERM_SLOTS] * repeats * (K1 + 1) / (repeats + damping[documents])
+        documents, self._weights, lengths = documents[shared], weights[shared], lengths[lengths > 1]
         self._documents, self._starts, self._lengths = documents, bounds_of(lengths)[:-1], lengths
 
         lists, is_dense = owners(lengths), lengths >= self.size * DENSE_SHARE
@@ -115,11 +139,21 @@ def _terms(texts: pa.Array, hasher: RollingHash) -> tuple[Words, np.ndarray]:
     return words, words.hashes(hasher).view(np.int64) >> DOCUMENT_BITS
 
 
-def _postings(words: Words, terms: np.ndarray, first: int = 0) -> np.ndarray:
+def _postings(words: Words, terms: np.ndarray, first: int) -> np.ndarray:
     """One posting per word, with the documents numbered from ``first``."""
     return terms << DOCUMENT_BITS | (owners(words.counts) + first)
 
 
+def _distinct_postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a term and a document that has it, sorted by term, and how often the document repeats it."""
+    if len(texts) > 1 << DOCUMENT_BITS:
+        raise ValueError(f"An index holds {1 << DOCUMENT_BITS} documents at most; choose smaller shards.")
+    hasher = RollingHash()
+    found = [_postings(*_terms(texts[block], hasher), block.start) for block in blocks(texts)]
+    postings, repeats = np.unique(np.concatenate(found), return_counts=True)
+    return postings >> DOCUMENT_BITS, postings & ((1 << DOCUMENT_BITS) - 1), repeats
+
+
 def _anchors(words: Words, terms: np.ndarray) -> np.ndarray:
     """The slot of each document's anchor, or 0 if it has no words."""
     is_short, has_words = words.ends - words.starts < LONG_WORD_BYTES, words.counts > 0
@@ -133,10 +167,8 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for block in blocks(batch["text"]):
             words, terms = _terms(batch["text"][block], hasher)
-            postings = np.sort(_postings(words, terms))
-            np.add.at(table.ravel(), (postings[runs(postings)[0]] >> DOCUMENT_BITS) % TERM_SLOTS, 1)
-            np.add.at(table.ravel(), TERM_SLOTS + _anchors(words, terms), np.diff(words.text_bounds) + ROW_BYTES)
-            table[-1, :2] += len(words.counts), len(postings)
+            np.add.at(table.ravel(), _anchors(words, terms), np.diff(words.text_bounds) + ROW_BYTES)
+            table[-1, :2] += len(words.counts), len(terms)
     if used := np.flatnonzero(table.any(axis=1)).tolist():
         yield pa.record_batch({"slice": pa.array(used, pa.int32()), "counts": [table[n].tobytes() for n in used]})
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import bounds_of
-from pannier.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from pannier.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, term_frequencies
 from pannier.llm.rows import texts_of, with_row_keys, wrapped
 from pannier.llm.tokens import encode, load_vocabulary
+from pannier.workspace import materialize
 
 SEQUENCE_SCHEMA = """
     sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY,
@@ -62,18 +63,19 @@ def pack_by_retrieval(
     def shard_of(contents: pa.Array, keys: pa.Array) -> pa.Array:
         return pa.array(CorpusStatistics(**statistics.value).shards(contents, keys.to_numpy(), shard_bytes))
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
+    def pack_shard(rows: pa.Table, frequencies: pa.Table) -> pa.Table:
         rows, corpus = rows.sort_by("key"), CorpusStatistics(**statistics.value)
         contents, end = rows["text"].combine_chunks(), np.uint32(sequence.end_id)
         ids = [np.append(encode(vocabulary.value, text.as_py()), end) for text in contents]
-        index = ShardIndex(contents, corpus.idf, corpus.words / corpus.documents)
+        index = ShardIndex(contents, corpus.idf(frequencies), corpus.words / corpus.documents)
         order, scores = zip(*retrieval_order(index, list(map(len, ids)), sequence.length), strict=True)
         placed = pa.table({"doc_id": rows["doc_id"].take(list(order)), "bm25": pa.array(scores, pa.float64())})
         return _cut_into_sequences(placed, [ids[place] for place in order], sequence, rows["shard"][0].as_py() << 32)
 
     dealt = with_row_keys(wrapped(texts), seed).select("row.*", "key")
     dealt = dealt.withColumn("shard", F.arrow_udf(shard_of, "BIGINT")("text", "key"))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, SEQUENCE_SCHEMA)
+    frequencies = materialize(term_frequencies(dealt))
+    return dealt.groupBy("shard").cogroup(frequencies.groupBy("shard")).applyInArrow(pack_shard, SEQUENCE_SCHEMA)
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> Iterator[tuple[int, float | None]]:

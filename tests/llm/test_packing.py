@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pannier.llm.bm25 import TERM_SLOTS, ShardIndex, corpus_statistics
+from pannier.llm.bm25 import ShardIndex, corpus_statistics, term_frequencies
 from pannier.llm.packing import SequenceFormat, pack_by_retrieval, retrieval_order
 from pannier.llm.queries import retrieval_packing
 from pannier.llm.tokens import DEFAULT_VOCABULARY, encode, load_vocabulary
@@ -59,15 +59,25 @@ def test_a_shards_scores_are_bm25_under_the_whole_corpus_statistics(spark):
         idf = {term: math.log(1 + (200 - frequency[term] + 0.5) / (frequency[term] + 0.5)) for term in query}
         return sum(idf[t] * bag[t] * 2.2 / (bag[t] + 1.2 * (0.25 + 0.75 * bag.total() / mean)) for t in query)
 
-    index = ShardIndex(pa.array(texts[:120]), corpus.idf, corpus.words / corpus.documents)
+    dealt = documents(spark, enumerate(texts)).selectExpr("text", "doc_id DIV 120 AS shard")
+    idf = corpus.idf(term_frequencies(dealt).where("shard = 0").toArrow())
+    index = ShardIndex(pa.array(texts[:120]), idf, corpus.words / corpus.documents)
     for seed in range(0, 120, 7):
         expected = [bm25(bags[seed], bag) for bag in bags[:120]]
         assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed), rel=1e-5)
 
 
+def test_rare_terms_keep_their_own_frequency_in_a_large_vocabulary(spark):
+    twice = " ".join(f"rare{n}" for n in range(50))
+    texts = [twice, twice, *(" ".join(f"w{doc}x{n}" for n in range(10_000)) for doc in range(10))]
+    packed = pack_by_retrieval(documents(spark, enumerate(texts)), SequenceFormat(97)).selectExpr("inline(pieces)")
+    expected = 50 * math.log(1 + 10.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 50 / (100_100 / 12)))
+    assert packed.agg({"bm25": "max"}).first()[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_best_unused_neighbours_fill_a_window_and_the_one_that_overflows_seeds_the_next():
     texts = ["red green blue", "cat dog", "red dog bird", "red green", "dog bird"]
-    index = ShardIndex(pa.array(texts), np.ones(TERM_SLOTS, np.float32), 2.5)
+    index = ShardIndex(pa.array(texts), np.ones_like, 2.5)
     assert [place for place, _ in retrieval_order(index, [4, 4, 4, 4, 4], 10)] == [0, 3, 2, 4, 1]
 
 
