@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.arrays import bounds_of
 from pannier.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, term_frequencies
+from pannier.llm.neighbours import best_neighbours, neighbourly_shards
 from pannier.llm.rows import texts_of, with_row_keys, wrapped
 from pannier.llm.tokens import encode, load_vocabulary
 from pannier.workspace import materialize
@@ -38,11 +39,11 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences, each of a seed document and its best unused BM25 neighbours.
 
-    Documents are dealt into shards of about ``shard_bytes`` by a min-hash of their words, so that related ones tend
-    to meet; a group too large for one shard is split by a seeded hash. Each shard gets an inverted index, weighted by
-    the statistics of the whole corpus. A seed's whole text is the query, and its unused neighbours fill its window,
-    best first. The one that overflows is cut and seeds the next window, so only a shard's last sequence can be short.
-    It is padded to the full length, unless its own is a power of two.
+    Each document's best neighbour is searched in the whole corpus, which takes quadratic work. Documents are then
+    dealt into shards of about ``shard_bytes`` along these links. Each shard gets an inverted index, weighted by the
+    statistics of the whole corpus. A seed's whole text is the query, and its unused neighbours in the shard fill its
+    window, best first. The one that overflows is cut and seeds the next window, so only a shard's last sequence can be
+    short. It is padded to the full length, unless its own is a power of two.
 
     Returns one row per sequence: ``sequence_id`` (unique, not consecutive), ``n_tokens`` without padding,
     ``token_ids`` as little-endian unsigned 32-bit integers, and its ``pieces``. A piece has its ``doc_id``, its
@@ -72,8 +73,10 @@ def pack_by_retrieval(
         placed = pa.table({"doc_id": rows["doc_id"].take(list(order)), "bm25": pa.array(scores, pa.float64())})
         return _cut_into_sequences(placed, [ids[place] for place in order], sequence, rows["shard"][0].as_py() << 32)
 
-    dealt = with_row_keys(wrapped(texts), seed).select("row.*", "key")
-    dealt = dealt.withColumn("shard", F.arrow_udf(shard_of, "BIGINT")("text", "key"))
+    keyed = with_row_keys(wrapped(texts), seed).select("row.*", "key")
+    indexed = keyed.withColumn("shard", F.arrow_udf(shard_of, "BIGINT")("text", "key"))
+    neighbours = materialize(best_neighbours(indexed, CorpusStatistics(**statistics.value)))
+    dealt = keyed.join(materialize(neighbourly_shards(keyed, neighbours, shard_bytes)), "key")
     frequencies = materialize(term_frequencies(dealt))
     return dealt.groupBy("shard").cogroup(frequencies.groupBy("shard")).applyInArrow(pack_shard, SEQUENCE_SCHEMA)
 

@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pannier.llm.bm25 import ShardIndex, corpus_statistics, term_frequencies
+from pannier.llm.neighbours import best_neighbours
 from pannier.llm.packing import SequenceFormat, pack_by_retrieval, retrieval_order
 from pannier.llm.queries import retrieval_packing
 from pannier.llm.tokens import DEFAULT_VOCABULARY, encode, load_vocabulary
@@ -104,6 +105,40 @@ def test_related_documents_meet_among_many_shards(spark):
     assert np.mean([shard[number] == shard[number + 1] for number in range(0, 600, 2)]) > 0.6
 
 
+@pytest.fixture(scope="module")
+def loosely_related():
+    """Texts that have few terms in common, and each one's score for each other one's terms by brute force."""
+    draw = random.Random(8)
+    terms = words(draw, 3000)
+    bags = [Counter(draw.choices(terms, k=draw.randint(10, 40))) for _ in range(398)] + [Counter(["alone"]), Counter()]
+    frequency, mean = Counter(term for bag in bags for term in bag), sum(bag.total() for bag in bags) / 400
+    idf = {term: math.log(1 + (400 - count + 0.5) / (count + 0.5)) for term, count in frequency.items()}
+
+    def bm25(query, bag):
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(idf[t] * bag[t] * 2.2 / (bag[t] + damping) for t in query.keys() & bag.keys() if query is not bag)
+
+    return [" ".join(bag.elements()) for bag in bags], np.array([[bm25(query, bag) for bag in bags] for query in bags])
+
+
+def test_best_neighbours_are_those_of_brute_force_over_all_shards(spark, loosely_related, monkeypatch):
+    monkeypatch.setattr("pannier.llm.neighbours.PART_DOCUMENTS", 100)
+    texts, scores = loosely_related
+    docs = documents(spark, enumerate(texts))
+    dealt = docs.selectExpr("doc_id AS key", "text", "if(doc_id < 398, doc_id % 3, doc_id) AS shard")
+    found = dict(best_neighbours(dealt, corpus_statistics(docs)).collect())
+    assert [scores[n, found[n]] for n in range(400)] == pytest.approx(scores.max(axis=1), rel=1e-5)
+    assert (found[398], found[399]) == (398, 399)
+
+
+def test_documents_are_packed_in_the_shard_of_their_best_neighbour_in_the_corpus(spark, loosely_related):
+    texts, scores = loosely_related
+    packed = pack_by_retrieval(documents(spark, enumerate(texts)), shard_bytes=16_000).collect()
+    shard = {piece.doc_id: row.sequence_id >> 32 for row in packed for piece in row.pieces}
+    assert len(set(shard.values())) >= 10
+    assert np.mean([shard[number] == shard[best] for number, best in enumerate(scores[:398].argmax(axis=1))]) >= 0.9
+
+
 def test_a_large_group_of_copies_spreads_over_shards_of_the_usual_size(spark):
     draw = random.Random(7)
     texts = [prose(draw, 30)] * 1000 + [None] * 500 + [prose(draw, 30) for _ in range(1000)]
