@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pannier.frames import small_frame
 from pannier.llm.rows import texts_of
-from pannier.llm.secret_rules import candidate_spans, in_context
+from pannier.llm.secret_rules import candidate_spans, in_context, named_values
 
 FINDING_SCHEMA = "before STRING, candidate STRING, after STRING, is_secret BOOLEAN"
 
@@ -28,6 +28,15 @@ TOKEN_PREFIXES = ("", "", "", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIz
 SECRET_LEADS = ("Authorization: Bearer ", "Basic ", "X-Auth-Key: ", "pwd: ", "passphrase is ", "access_key = ", "key=")
 HARMLESS_LEADS = ("request id: ", "order no. ", "version ", "import ", "https://example.", "name = ", "def ", "see ")
 
+# How a password that someone chose is introduced, and what stands in such places without being one.
+PASSWORD_NAMES = ("password", "password", "passwd", "pwd", "pass", "passphrase", "passcode", "secret", "db_password")
+PASSWORD_JOINTS = (": ", ": ", "=", "=", " = ", " is ", '": ')
+PLACEHOLDERS = """
+    required missing invalid expired empty wrong incorrect not too the a stored hidden set optional changed
+    null None true false ******** <password> <hidden> ${PASSWORD} $SECRET {{password}} %s ... [redacted]
+""".split()
+VARIABLE_FORMS = ("$%s", "${%s}", "<%s>", "{{%s}}", "[%s]")
+
 # Parts of names in programs, paths and addresses.
 NAME_PARTS = """
     get set add new read write load save open close create update delete find parse build start stop check send user
@@ -44,15 +53,18 @@ NATURAL_PIECE = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 NATURAL_CHARACTERS_PER_PIECE = 5
 
 
-def starter_findings(docs: DataFrame, max_documents: int = 5_000, made_up: int = 3_000, seed: int = 0) -> DataFrame:
+def starter_findings(docs: DataFrame, max_documents: int = 5_000, made_up: int = 6_000, seed: int = 0) -> DataFrame:
     """Label the candidates in at most ``max_documents`` documents, chosen by a hash, and add ``made_up`` ones.
 
-    What a rule finds is a secret. Another candidate is harmless if it reads like natural text, and else left out.
+    What a rule finds is a secret. Another candidate is harmless if it reads like natural text and follows no
+    credential's name, and else left out. Half of the made-up findings teach passwords, and have ``is_password`` set.
     """
     texts = texts_of(docs)
     chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_documents)
     found = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_labelled_by_rules, FINDING_SCHEMA)
-    return found.union(small_frame(docs.sparkSession, made_up_findings(made_up, seed), FINDING_SCHEMA))
+    tokens = small_frame(docs.sparkSession, made_up_findings(made_up - made_up // 2, seed), FINDING_SCHEMA)
+    passwords = small_frame(docs.sparkSession, made_up_passwords(made_up // 2, seed), FINDING_SCHEMA)
+    return found.union(tokens).selectExpr("*", "false AS is_password").union(passwords.selectExpr("*", "true"))
 
 
 def made_up_findings(count: int, seed: int) -> Iterator[tuple[str, str, str, bool]]:
@@ -66,14 +78,26 @@ def made_up_findings(count: int, seed: int) -> Iterator[tuple[str, str, str, boo
         yield _prose(draw) + lead + quote, candidate, quote + stop + (stop and _prose(draw)), is_secret
 
 
+def made_up_passwords(count: int, seed: int) -> Iterator[tuple[str, str, str, bool]]:
+    """Draw values that follow a password's name: half such as people choose, and half placeholders."""
+    draw = random.Random(seed)
+    for number in range(count):
+        is_secret, name = number % 2 == 0, draw.choice(PASSWORD_NAMES)
+        lead = draw.choice([name, name, name.title(), name.upper()]) + draw.choice(PASSWORD_JOINTS)
+        quote, stop = draw.choice(["", "", "", '"', "'"]), draw.choice(" \n")
+        candidate = _password(draw, bool(quote)) if is_secret else _placeholder(draw)
+        yield _prose(draw) + lead + quote, candidate, quote + stop + _prose(draw), is_secret
+
+
 def _labelled_by_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         findings = []
         for text in batch["text"].to_pylist():
+            named = named_values(text)
             for span in candidate_spans(text):
                 before, candidate, after = in_context(text, span)
                 is_natural = len(NATURAL_PIECE.findall(candidate)) * NATURAL_CHARACTERS_PER_PIECE <= len(candidate)
-                if (by_rule := span.kind != "model") or is_natural:
+                if (by_rule := span.kind != "model") or (is_natural and span[1:] not in named):
                     findings.append({"before": before, "candidate": candidate, "after": after, "is_secret": by_rule})
         if findings:
             yield pa.RecordBatch.from_pylist(findings)
@@ -87,6 +111,23 @@ def _credential(draw: random.Random) -> str:
     return token if draw.random() < 0.8 else base64.b64encode(draw.randbytes(draw.randint(14, 40))).decode()
 
 
+def _password(draw: random.Random, is_quoted: bool) -> str:
+    word, number = _word(draw), str(draw.randrange(10 ** draw.randint(1, 4)))
+    return draw.choice(
+        [
+            word + number + "".join(draw.choices(string.ascii_lowercase + string.digits, k=draw.randint(0, 3))),
+            word.title().translate(str.maketrans("aeo", "@30")) + draw.choice("!#$%&*?") + number,
+            "".join(draw.choices(string.ascii_letters + string.digits + "!#$%&*?@", k=draw.randint(6, 14))),
+            draw.choice(["", "-", " " * is_quoted]).join(_word(draw) for _ in range(draw.randint(3, 5))),
+        ]
+    )
+
+
+def _placeholder(draw: random.Random) -> str:
+    name = draw.choice([_word(draw), draw.choice(PASSWORD_NAMES)])
+    return draw.choice([draw.choice(PLACEHOLDERS), draw.choice(VARIABLE_FORMS) % draw.choice([name, name.upper()])])
+
+
 def _look_alike(draw: random.Random) -> str:
     parts = [_word(draw) for _ in range(draw.randint(3, 5))]
     number, day = draw.randrange(10 ** draw.randint(1, 6)), f"20{draw.randrange(30):02}-{draw.randint(1, 12):02}-17"

@@ -28,6 +28,14 @@ CANDIDATE = re.compile(
     r"(?<![\w+/-])(?=[\w+/-]{12})(?=[0-9_+/-]*+[A-Za-z])(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++={0,2}", re.ASCII
 )
 
+# What follows a name like a credential's: all up to the closing quote, or else up to white space.
+CREDENTIAL_LEAD = re.compile(
+    r"(?=[acpkstb])(?:pass(?:word|wd|phrase|code)?|pwd?|pin|secret|token|key|credential|auth(?:orization)?|bearer)s?"
+    r"""(?:(?:[_.-]\w{1,24})?["']?[ \t]*(?:=>|:=|[:=])|[ \t]+(?:is|was)(?::|(?=[ \t]))|(?<=bearer)[ \t])\s*""",
+    re.IGNORECASE | re.ASCII,
+)
+VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|(\S+)""")
+
 
 class Span(NamedTuple):
     """A stretch of a text in code points, with its end excluded."""
@@ -53,10 +61,24 @@ def candidate_spans(text: str) -> list[Span]:
     spans, covered = rule_spans(text), bytearray(len(text))
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
-    others = (Span("model", *match.span()) for match in CANDIDATE.finditer(text) if covered.find(0, *match.span()) >= 0)
+    found = {match.span() for match in CANDIDATE.finditer(text)} | named_values(text)
+    others = (Span("model", *span) for span in sorted(found) if covered.find(0, *span) >= 0)
     return sorted([*spans, *others], key=lambda span: span.start)
 
 
+def named_values(text: str) -> set[tuple[int, int]]:
+    """The start and the end of each value, of any length and characters, that follows a name like a credential's.
+
+    A value that lies within another is covered by that one.
+    """
+    values, end = set(), 0
+    for lead in CREDENTIAL_LEAD.finditer(text):
+        if lead.end() >= end and (value := VALUE.match(text, lead.end())):
+            values.add(value.span(value.lastindex))
+            end = value.end()
+    return values
+
+
 def in_context(text: str, span: Span) -> tuple[str, str, str]:
     """The text shortly before a span, the span's own, and that shortly after it."""
     _, start, end = span

@@ -1,6 +1,6 @@
 """Find credentials in texts: fixed rules first, and a character network for the candidates that they don't cover."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.arrays import bounds_of
 from pannier.llm.char_cnn import AFTER, BEFORE, CORE, CharCnn, frames, symbols_of
-from pannier.llm.secret_rules import candidate_spans, in_context
+from pannier.llm.secret_rules import CANDIDATE, candidate_spans, in_context, named_values
 from pannier.llm.training import Calibration
 from pannier.llm.words import blocks
 
@@ -23,11 +23,16 @@ HELD_BACK_EVERY = 4
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A trained network, its calibration, and the probability from which a candidate counts as a secret."""
+    """A trained network, its calibration, and the probability from which a candidate counts as a secret.
+
+    The ``passwords`` that people choose look like harmless names, so a model of their own gives a second opinion on
+    what follows a credential's name.
+    """
 
     network: CharCnn
     calibration: Calibration
     threshold: float
+    passwords: "SecretModel | None" = None
 
     def probabilities(self, findings: list[tuple[str, str, str]]) -> np.ndarray:
         """The probability that each candidate, given between its contexts, is a secret or has one in any part."""
@@ -45,6 +50,9 @@ def train_secret_model(
     which a new secret like theirs is still caught with a chance of ``recall``, or as near to that as their number
     allows. Null contexts count as empty, and findings without a candidate or a label are ignored. It is an error if
     the held-back findings aren't of both kinds.
+
+    The model of passwords is trained alike, on as many of the findings that an optional column ``is_password`` marks.
+    If these aren't of both kinds, there is none.
     """
     if not 0 < recall <= 1:
         raise ValueError("The recall must be above 0 and at most 1.")
@@ -53,13 +61,24 @@ def train_secret_model(
         f"left(candidate, {CORE}) AS candidate",
         f"left(ifnull(after, ''), {AFTER}) AS after",
         "is_secret",
+        "ifnull(is_password, false) AS is_password" if "is_password" in findings.columns else "false AS is_password",
+    )
+    model, passwords = (
+        _fitted(framed.where(kind).drop("is_password"), recall, max_findings, seed)
+        for kind in ("NOT is_password", "is_password")
     )
+    if not model:
+        raise ValueError("There are too few findings: both secrets and harmless candidates are needed.")
+    return replace(model, passwords=passwords)
+
+
+def _fitted(framed: DataFrame, recall: float, max_findings: int, seed: int) -> SecretModel | None:
     sample = framed.distinct().orderBy(F.xxhash64(*framed.columns)).limit(max_findings)
     sample = sample.selectExpr("*", f"pmod(xxhash64(candidate), {HELD_BACK_EVERY}) = 0 AS held_back").collect()
     symbols = symbols_of(frames(row.before, row.candidate, row.after)[0] for row in sample)
     labels, held_back = (np.array([row[name] for row in sample], bool) for name in ("is_secret", "held_back"))
     if len(set(labels[held_back])) < 2:
-        raise ValueError("There are too few findings: both secrets and harmless candidates are needed.")
+        return None
 
     network = CharCnn.trained(symbols[~held_back], labels[~held_back], seed)
     logits = network.logits(symbols[held_back])
@@ -87,9 +106,19 @@ def scan_secrets(docs: DataFrame, model: SecretModel, column: str = "secrets") -
 
 def _secrets(texts: list[str], model: SecretModel) -> list[list[tuple]]:
     found = [(number, span) for number, text in enumerate(texts) for span in candidate_spans(text)]
-    probabilities = model.probabilities([in_context(texts[number], span) for number, span in found])
+    findings = [in_context(texts[number], span) for number, span in found]
+    probabilities = model.probabilities(findings)
+    accepted = (probabilities >= model.threshold) | np.array([span.kind != "model" for _, span in found], bool)
+    if model.passwords:
+        named = {number: named_values(texts[number]) for number in {number for number, _ in found}}
+        places = np.flatnonzero([span[1:] in named[number] for number, span in found])
+        second = model.passwords.probabilities([findings[place] for place in places])
+        # The first network has no say on shapes that it never learnt.
+        is_known = [found[at][1].kind != "model" or bool(CANDIDATE.fullmatch(findings[at][1])) for at in places]
+        accepted[places] = (accepted[places] & np.array(is_known, bool)) | (second >= model.passwords.threshold)
+        probabilities[places] = np.maximum(probabilities[places] * is_known, second)
     secrets = [[] for _ in texts]
-    for (number, span), probability in zip(found, probabilities.tolist(), strict=True):
-        if span.kind != "model" or probability >= model.threshold:
+    for (number, span), probability, is_secret in zip(found, probabilities.tolist(), accepted, strict=True):
+        if is_secret:
             secrets[number].append((*span, probability))
     return secrets
