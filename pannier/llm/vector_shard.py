@@ -99,18 +99,19 @@ class VectorShard:
         """Double the beam until its recall against brute force is high enough, and return both.
 
         One audit takes a sample of the real ``queries``. As these may have no links or only easy ones, the other
-        takes probes that lie barely within the threshold of a member.
+        takes probes that lie barely within the threshold of a member. Each must pass over all links together and in the
+        mean over its queries, so that a crowd's many links cannot make up for missed pairs.
         """
         random = np.random.default_rng(len(queries))
         sample = Vectors(queries.values[random.permutation(len(queries))[: self.search.audit_queries]])
         everyone = np.arange(len(self.vectors))
         audits = [
-            (audit, _count(self._verified(audit, np.arange(len(audit)), everyone)))
+            (audit, _counts(self._verified(audit, np.arange(len(audit)), everyone), len(audit)))
             for audit in (sample, self._probes(random))
         ]
         beam = self.search.first_beam
         while True:
-            recall = min((_count(self.links(audit, beam)) / true for audit, true in audits if true), default=1.0)
+            recall = min((_recall(self.links(audit, beam), true) for audit, true in audits if true.any()), default=1.0)
             if recall >= self.search.recall or beam >= len(self.vectors):
                 return beam, recall
             beam *= 2
@@ -138,5 +139,14 @@ class VectorShard:
         return Vectors(cosine * members + np.sqrt(1 - cosine**2) * aside)
 
 
-def _count(links: Iterator[Links]) -> int:
-    return sum(int(linked.sum()) for _, _, linked in links)
+def _counts(links: Iterator[Links], queries: int) -> np.ndarray:
+    counts = np.zeros(queries, np.int64)
+    for rows, _, linked in links:
+        counts[rows] += linked.sum(axis=1)
+    return counts
+
+
+def _recall(links: Iterator[Links], true: np.ndarray) -> float:
+    """The share of the ``true`` number of links that was found: pooled or per linked query, whichever is lower."""
+    found = _counts(links, len(true))
+    return float(min(found.sum() / true.sum(), np.mean(found[true > 0] / true[true > 0])))

@@ -37,6 +37,16 @@ def test_a_beam_that_fails_its_audit_is_widened():
     assert recall >= 0.95 and found[1] < 0.5 * true and 0.9 * true <= found[beam] <= true
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit():
+    random = np.random.default_rng(3)
+    loners, crowd = random.normal(size=(1000, 48)), random.normal(size=48) + random.normal(0, 0.01, (500, 48))
+    search = VectorSearch(degree=4, build_beam=16, first_beam=1)
+    shard = VectorShard.build(Vectors(random.permutation(np.vstack([loners, crowd]))), search)
+    partners = loners + random.normal(0, 0.2, loners.shape)
+    beam, _ = shard.audited_beam(Vectors(np.vstack([partners, crowd])))
+    assert sum(linked.sum() for *_, linked in shard.links(Vectors(partners), beam)) >= 0.9 * len(partners)
+
+
 def test_crowds_copies_chains_and_borderline_pairs_match_brute_force(spark):
     random = np.random.default_rng(2)
     loners, angles = random.normal(size=(900, 24)), np.arange(0, 3, 0.3)
