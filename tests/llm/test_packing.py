@@ -7,21 +7,26 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from pannier.llm import neighbours
 from pannier.llm.bm25 import ShardIndex, corpus_statistics, term_frequencies
 from pannier.llm.neighbours import best_neighbours
 from pannier.llm.packing import SequenceFormat, pack_by_retrieval, retrieval_order
 from pannier.llm.queries import retrieval_packing
 from pannier.llm.tokens import DEFAULT_VOCABULARY, encode, load_vocabulary
 from pannier.llm.words import ROW_BYTES
+from pannier.workspace import shared_folder
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
+from tests.support import physical_plan
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿aZé7漢🚲.", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
 
@@ -131,6 +136,25 @@ def test_best_neighbours_are_those_of_brute_force_over_all_shards(spark, loosely
     assert (found[398], found[399]) == (398, 399)
 
 
+def test_the_search_sends_one_match_per_document_and_core_however_many_parts_there_are(spark, monkeypatch):
+    search, sent, cores = neighbours._matches_by_stripe, [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(neighbours, "PART_DOCUMENTS", 2)
+    monkeypatch.setattr(neighbours, "_matches_by_stripe", lambda p: sent.append(search(p).count()) or search(p))
+    docs = documents(spark, enumerate(["the same words"] * 6 * cores))
+    found = best_neighbours(docs.selectExpr("doc_id AS key", "text", "doc_id % 3 AS shard"), corpus_statistics(docs))
+    assert dict(found.collect()) == {key: int(key == 0) for key in range(6 * cores)}
+    assert sent[0] <= docs.count() * cores
+
+
+def test_packing_shuffles_texts_once_into_their_shards_and_leaves_no_index_behind(spark):
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("part-*.parquet"))
+    packed = pack_by_retrieval(documents(spark, enumerate(["red green", "green blue", "blue red"])))
+    assert len(packed.collect()) == 1
+    assert re.search(r"ReusedExchange \[.*text#.*hashpartitioning\(shard", physical_plan(packed))
+    assert not any("weights" in pq.read_schema(file).names for file in set(folder.rglob("part-*.parquet")) - earlier)
+
+
 def test_documents_are_packed_in_the_shard_of_their_best_neighbour_in_the_corpus(spark, loosely_related):
     texts, scores = loosely_related
     packed = pack_by_retrieval(documents(spark, enumerate(texts)), shard_bytes=16_000).collect()
