@@ -4,6 +4,8 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -44,7 +46,11 @@ def sample_tables(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.odd_tables())
+    folder = tmp_path_factory.mktemp("odd")
+    # Made up for the tests: one whole message of a lock, and one that is cut off.
+    lines = ['{"msg_id": 1, "bike_id": 1, "ts": "2024-03-10 02:30:00", "kind": "unlock"}', '{"msg_id": 2, "bike']
+    pq.write_table(pa.table({"line": lines}), folder / "lock_lines.parquet")
+    return write_tables(folder, **odd_rows.odd_tables())
 
 
 @pytest.fixture(scope="session")
