@@ -62,7 +62,10 @@ def toxicity_scores(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with the number and a digest of those that the rules found."""
+    """Each document's secrets as ``kind:start:end``, with the number and a digest of those that the rules found.
+
+    A rule's span is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
     docs = read_table(spark, tables, "documents")
     scanned = scan_secrets(docs, train_secret_model(starter_findings(docs)))
     counts = (F.expr(f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}") for rule in RULES)
@@ -149,4 +152,11 @@ def _decisions(scored: DataFrame, held_out: str) -> DataFrame:
 
 
 def _listed(secrets: Column | str) -> Column:
-    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    """Join whole matches by start, and then by kind: the rules' in their order, and the model's last."""
+    kinds = F.lit([*(rule.kind for rule in RULES), "model"])
+
+    def sortable(secret: Column) -> Column:
+        span = F.concat_ws(":", secret.kind, secret.match_start, secret.end).alias("span")
+        return F.struct(secret.match_start, F.array_position(kinds, secret.kind), secret.end, span)
+
+    return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")

@@ -45,15 +45,19 @@ class Span(NamedTuple):
     end: int
 
 
-def rule_spans(text: str) -> list[Span]:
-    """What the rules find, by start and then in the order of ``RULES``. Spans of different kinds may overlap."""
-    found = (
-        Span(rule.kind, *match.span(rule.group))
+def rule_matches(text: str) -> dict[Span, int]:
+    """Each secret that a rule finds, and where the whole match starts: for an assigned value, at its name."""
+    return {
+        Span(rule.kind, *match.span(rule.group)): match.start()
         for rule in RULES
         for match in rule.pattern.finditer(text)
         if len(match[rule.group]) >= rule.shortest
-    )
-    return sorted(found, key=lambda span: span.start)
+    }
+
+
+def rule_spans(text: str) -> list[Span]:
+    """What the rules find, by start and then in the order of ``RULES``. Spans of different kinds may overlap."""
+    return sorted(rule_matches(text), key=lambda span: span.start)
 
 
 def candidate_spans(text: str) -> list[Span]:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from pannier.llm.arrays import bounds_of
 from pannier.llm.char_cnn import AFTER, BEFORE, CORE, CharCnn, frames, symbols_of
-from pannier.llm.secret_rules import CANDIDATE, candidate_spans, in_context, named_values
+from pannier.llm.secret_rules import CANDIDATE, candidate_spans, in_context, named_values, rule_matches
 from pannier.llm.training import Calibration
 from pannier.llm.words import blocks
 
-SECRETS_TYPE = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, probability: DOUBLE>>"
-_SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+SECRETS_TYPE = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, probability: DOUBLE, match_start: BIGINT>>"
+_SECRET = pa.struct(
+    dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), probability=pa.float64(), match_start=pa.int64())
+)
 
 # One finding in so many is kept from the network, to calibrate it and to set the threshold.
 HELD_BACK_EVERY = 4
@@ -95,6 +97,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, column: str = "secrets") -
     are ordered by start, and then by kind as in ``RULES``. What a rule finds always stays; other candidates are added
     with the kind ``model`` if they reach the threshold. A null or empty text has an empty list, and equal texts have
     equal ones. All other columns pass through, null or not.
+
+    An assigned secret's ``match_start`` is where the name that it is assigned to starts. Any other's is its ``start``.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -117,8 +121,10 @@ def _secrets(texts: list[str], model: SecretModel) -> list[list[tuple]]:
         is_known = [found[at][1].kind != "model" or bool(CANDIDATE.fullmatch(findings[at][1])) for at in places]
         accepted[places] = (accepted[places] & np.array(is_known, bool)) | (second >= model.passwords.threshold)
         probabilities[places] = np.maximum(probabilities[places] * is_known, second)
+    ruled = {number for number, span in found if span.kind != "model"}
+    match_starts = {(number, span): start for number in ruled for span, start in rule_matches(texts[number]).items()}
     secrets = [[] for _ in texts]
     for (number, span), probability, is_secret in zip(found, probabilities.tolist(), accepted, strict=True):
         if is_secret:
-            secrets[number].append((*span, probability))
+            secrets[number].append((*span, probability, match_starts.get((number, span), span.start)))
     return secrets
