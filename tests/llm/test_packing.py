@@ -184,6 +184,20 @@ def test_a_large_group_of_copies_spreads_over_shards_of_the_usual_size(spark):
     assert 30_000 < sizes.min() and sizes.max() < 65_000
 
 
+def test_the_search_keeps_documents_of_one_vocabulary_and_length_together(spark):
+    draw = random.Random(9)
+    # Two languages made up for the test, whose words have the usual steep frequencies.
+    kinds = [(language, length) for language in ("north", "south") for length in (150, 600)] * 100
+    ranks, odds = range(2000), [1 / (rank + 1) for rank in range(2000)]
+    texts = [" ".join(f"{language}{n}" for n in draw.choices(ranks, odds, k=length)) for language, length in kinds]
+    corpus, keys = corpus_statistics(documents(spark, enumerate(texts))), np.frombuffer(draw.randbytes(3200), "<i8")
+    held = defaultdict(Counter)
+    for shard, kind in zip(corpus.shards(pa.array(texts), keys, 50_000), kinds, strict=True):
+        held[shard][kind] += 1
+    assert len(held) > 20
+    assert sum(max(counts.values()) for counts in held.values()) >= 0.9 * len(texts)
+
+
 def test_odd_rows_are_each_packed_whole(spark, ids_of):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     unpacked = []
