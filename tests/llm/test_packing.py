@@ -137,6 +137,25 @@ def test_best_neighbours_are_those_of_brute_force_over_all_shards(spark, loosely
     assert (found[398], found[399]) == (398, 399)
 
 
+def test_short_queries_score_long_documents_exactly_and_fetch_only_the_postings_of_rare_shared_terms(monkeypatch):
+    def part(weights, first_key):
+        terms, holders = np.nonzero(weights.T)
+        listed, starts = np.unique(terms, return_index=True)
+        keys, bounds = first_key + np.arange(len(weights)), np.append(starts, len(terms))
+        return neighbours._Part(keys, listed, bounds, holders.astype(np.uint16), weights[holders, terms])
+
+    # Each query has one of 20 terms that all documents have, and one of 100 rare ones. 80 terms are in no query.
+    asked, held, rows = np.zeros((300, 200), np.float32), np.zeros((100, 200), np.float32), np.arange(300)
+    asked[rows, rows % 20] = asked[rows, 20 + rows % 100] = 1
+    held[:, :20], held[:, 20:120], held[:, 120:] = 1, np.eye(100), 1
+    held *= np.random.default_rng(10).integers(1, 50, held.shape)
+    fetch, fetched = neighbours._postings_by_query, []
+    monkeypatch.setattr(neighbours, "_postings_by_query", lambda *given: fetched.append(given[0]) or fetch(*given))
+    scores = np.vstack([step for _, step in neighbours._scores(part(asked, 0), part(held, 300))])
+    assert np.array_equal(scores, asked @ held.T)
+    assert fetched[0].terms.tolist() == list(range(20, 120))
+
+
 def test_the_search_sends_one_match_per_document_and_core_however_many_parts_there_are(spark, monkeypatch):
     search, sent, cores = neighbours._matches_by_stripe, [], spark.sparkContext.defaultParallelism
     monkeypatch.setattr(neighbours, "PART_DOCUMENTS", 2)
