@@ -99,7 +99,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     leaders = materialize(leaders.where("members > 1").drop("members"))
     followers = materialize(lookup(members, leaders, "bucket", "inner").where("doc_id <> leader"))
 
-    candidates = _texts_with_ids(texts, followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")))
+    candidates = _candidates(texts, followers)
     # A task that both verified and united links would keep two Python workers, so links are written down in between.
     classes = link_components(materialize(bridges.union(_links_to_leaders(followers, candidates, similarity))))
 
@@ -154,19 +154,33 @@ def _homes(sketches: DataFrame, originals: DataFrame) -> tuple[DataFrame, DataFr
     return homes.drop("highest"), bridges.where(F.lit(bool(any_with_several)))
 
 
+def _candidates(texts: DataFrame, followers: DataFrame) -> DataFrame:
+    """The distinct texts of followers and leaders, each with the ``leaders`` that it follows and whether it ``leads``.
+
+    One shuffle by id picks the texts, removes their repeats and says where they are needed. Only the narrow roles are
+    held for the join, so the texts aren't sorted.
+    """
+    roles = followers.select("doc_id", "leader").union(followers.selectExpr("leader", "NULL")).groupBy("doc_id")
+    roles = materialize(roles.agg(F.collect_set("leader").alias("leaders"), F.expr("any(leader IS NULL) AS leads")))
+    picked = texts.where(might_be_among("doc_id", roles)).join(roles.hint("shuffle_hash"), "doc_id")
+    return materialize(picked.distinct())
+
+
 def _texts_with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow ``texts`` to the ``wanted`` ids without a shuffle. A few others pass, which a join by id leaves out."""
     ids = materialize(wanted.select("doc_id").distinct())
-    return materialize(texts.where(might_be_among("doc_id", ids)).join(ids, "doc_id", "left_semi").distinct())
+    return materialize(texts.select("doc_id", "text").where(might_be_among("doc_id", ids)))
 
 
-def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(followers: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def are_linked(own: pa.Array, other: pa.Array) -> pa.Array:
         pairs = zip(similarity.sets(own), similarity.sets(other), strict=True)
         counts = [(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in pairs]
         return pa.array(similarity.links(*np.transpose(counts)))
 
-    pairs = followers.select("doc_id", "leader").distinct().join(texts, "doc_id")
-    pairs = lookup(pairs, texts.toDF("leader", "other"), "leader", "inner", census=followers)
+    pairs = candidates.select("doc_id", "text", F.explode("leaders").alias("leader"))
+    leaders = candidates.where("leads").selectExpr("doc_id AS leader", "text AS other")
+    pairs = lookup(pairs, leaders, "leader", "inner", census=followers)
     return pairs.where(F.arrow_udf(are_linked, "BOOLEAN")("text", "other")).selectExpr("doc_id AS a", "leader AS b")
 
 
@@ -228,7 +242,7 @@ def _too_original(members: DataFrame, texts: DataFrame, similarity: Similarity)
     work, where comparing them would take quadratic.
     """
     as_sets = F.arrow_udf(lambda some: pa.array(similarity.sets(some), pa.list_(pa.int64())), "ARRAY<BIGINT>")
-    own = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    own = _texts_with_ids(texts, members).join(members.select("doc_id", "class_id").distinct(), "doc_id")
     own = materialize(own.select("doc_id", "class_id", as_sets("text").alias("bag")))
     shingles = own.select("doc_id", "class_id", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     holders = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("shared"))

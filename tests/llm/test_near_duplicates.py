@@ -1,6 +1,7 @@
 """Signatures estimate weighted Jaccard similarity without bias, and classes equal those of comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,11 +9,13 @@ import numpy as np
 import pytest
 
 from pannier.frames import small_frame
+from pannier.llm import near_duplicates
 from pannier.llm.bagminhash import signatures
 from pannier.llm.components import link_components
 from pannier.llm.id_filter import might_be_among
 from pannier.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from pannier.session import settings
+from pannier.workspace import materialize
 from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, with_clashing_columns, words
 from tests.llm.graphs import lowest_connected
 
@@ -37,6 +40,25 @@ def classes(spark, texts, similarity=Similarity()):
     return {row.doc_id: row.class_id for row in rows}
 
 
+def shuffled_columns(rows):
+    """The names of the columns that each shuffle of the plan carries."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The intermediate results that the operator stores, as they were planned."""
+    planned = []
+
+    def recorded(rows):
+        planned.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(near_duplicates, "materialize", recorded)
+    return planned
+
+
 @pytest.mark.parametrize(
     "weights", [[[1, 1, 0], [0, 1, 1]], [[3], [7]], [[5, 2, 0, 13], [6, 2, 1, 11]], [[10**6, 1], [700_001, 9]]]
 )
@@ -71,6 +93,21 @@ def test_crowds_chains_and_a_common_passage_match_brute_force(spark, block_shing
     assert classes(spark, texts, Similarity(block_shingles=block_shingles)) == brute_force_classes(texts)
 
 
+def test_a_text_is_shuffled_once_by_id_and_once_to_be_verified(spark, no_broadcasts, steps):
+    text = words(random.Random(4), 100)
+    assert classes(spark, [" ".join(text), " ".join(text[1:]), "other"]) == {0: 0, 1: 0, 2: 2}
+    assert sum("text" in columns for rows in steps for columns in shuffled_columns(rows)) == 2
+
+
+def test_repeated_rows_and_ids_are_verified_through_each_of_their_texts(spark, no_broadcasts):
+    draw = random.Random(5)
+    first, second = words(draw, 100), words(draw, 100)
+    rows = [(1, first), (2, first[1:]), (2, second), (3, second[1:]), (None, second[2:]), (4, first[:60])] * 3
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in rows] + [(5, None), (6, "")])
+    found = near_duplicate_classes(docs).select("doc_id", "class_id").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 5), (None, None)])
+
+
 def test_odd_rows_have_their_stated_classes(spark, no_broadcasts):
     rows = near_duplicate_classes(with_clashing_columns(documents(spark, odd_rows()))).collect()
     expected = {doc_id: doc_id for doc_id, _ in odd_rows()} | {1: 0, 2: 0, 7: 6}
