@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import GOLDEN, RollingHash, bounds_of, mix, owners, ranges, runs
@@ -17,6 +17,7 @@ from pannier.llm.id_filter import might_be_among
 from pannier.llm.rows import texts_of, wrapped
 from pannier.llm.words import Words, blocks
 from pannier.operators.lookup import lookup
+from pannier.operators.skew import hot_keys, is_among
 from pannier.workspace import materialize, materialize_counted
 
 # In a block, a document counts as this many shingles more than it has, which bounds the block's documents too.
@@ -94,11 +95,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     originals = materialize(originals.toDF("digest", "size", "bands", "doc_id"))
     homes, bridges = _homes(sketches, originals)
 
-    members = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    leaders = materialize(leaders.where("members > 1").drop("members"))
-    followers = materialize(lookup(members, leaders, "bucket", "inner").where("doc_id <> leader"))
-
+    followers = materialize(_followers(originals))
     candidates = _candidates(texts, followers)
     # A task that both verified and united links would keep two Python workers, so links are written down in between.
     classes = link_components(materialize(bridges.union(_links_to_leaders(followers, candidates, similarity))))
@@ -154,6 +151,20 @@ def _homes(sketches: DataFrame, originals: DataFrame) -> tuple[DataFrame, DataFr
     return homes.drop("highest"), bridges.where(F.lit(bool(any_with_several)))
 
 
+def _followers(originals: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that shares a ``bucket`` with a lower one, and the bucket's lowest as its ``leader``.
+
+    There is a row for every band of every document, so these rows are shuffled only once. Those of hot buckets stay
+    where they are and get their leaders by broadcast, which are at most twice as many as partitions.
+    """
+    members = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
+    is_hot = is_among("bucket", hot_keys(members, "bucket"))
+    ordinary, hot = members.where(~is_hot), members.where(is_hot)
+    ordinary = ordinary.withColumn("leader", F.min("doc_id").over(Window.partitionBy("bucket")))
+    hot = hot.join(F.broadcast(hot.groupBy("bucket").agg(F.min("doc_id").alias("leader"))), "bucket")
+    return ordinary.unionByName(hot).where("doc_id <> leader")
+
+
 def _candidates(texts: DataFrame, followers: DataFrame) -> DataFrame:
     """The distinct texts of followers and leaders, each with the ``leaders`` that it follows and whether it ``leads``.
 

@@ -14,10 +14,12 @@ from pannier.llm.bagminhash import signatures
 from pannier.llm.components import link_components
 from pannier.llm.id_filter import might_be_among
 from pannier.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from pannier.operators import skew
 from pannier.session import settings
 from pannier.workspace import materialize
 from tests.llm.corpora import assert_own_columns_survive, documents, odd_rows, with_clashing_columns, words
 from tests.llm.graphs import lowest_connected
+from tests.support import physical_plan
 
 
 def signed(weights, size):
@@ -93,6 +95,23 @@ def test_crowds_chains_and_a_common_passage_match_brute_force(spark, block_shing
     assert classes(spark, texts, Similarity(block_shingles=block_shingles)) == brute_force_classes(texts)
 
 
+def test_the_bands_are_shuffled_once(spark, no_broadcasts, steps):
+    text = words(random.Random(4), 100)
+    assert classes(spark, [" ".join(text), " ".join(text[1:]), "other"]) == {0: 0, 1: 0, 2: 2}
+    assert [len(shuffled_columns(rows)) for rows in steps if "explode(bands" in physical_plan(rows)] == [1]
+
+
+def test_no_task_gets_a_hot_bucket_whole(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "CENSUS_FRACTION", 1.0)
+    originals = spark.range(0, 4000, 1, 8).selectExpr("id AS doc_id", "9L AS size", "array(-1, id DIV 2) AS bands")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        followers = near_duplicates._followers(originals)
+        rows = followers.selectExpr("doc_id", "bucket", "leader", "spark_partition_id() AS task").collect()
+    expected = [(n, -1, 0) for n in range(1, 4000)] + [(n, n // 2, n - 1) for n in range(1, 4000, 2)]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assert max(Counter(row.task for row in rows).values()) <= 500
+
+
 def test_a_text_is_shuffled_once_by_id_and_once_to_be_verified(spark, no_broadcasts, steps):
     text = words(random.Random(4), 100)
     assert classes(spark, [" ".join(text), " ".join(text[1:]), "other"]) == {0: 0, 1: 0, 2: 2}
