@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import GOLDEN, RollingHash, bounds_of, mix, owners, ranges, runs
@@ -196,20 +196,25 @@ def _links_to_leaders(followers: DataFrame, candidates: DataFrame, similarity: S
 
 
 def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
-    """The followers of those buckets that have them in several classes. ``major`` marks a bucket's largest class."""
+    """The followers of those buckets that have them in several classes.
+
+    ``major`` marks a bucket's largest class. Buckets that have the same lowest class are a ``family``.
+    """
     members = followers.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
     members = members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
-    buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(largest, F.count("*").alias("n"))
+    buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket")
+    buckets = buckets.agg(largest, F.min("class_id").alias("family"), F.count("*").alias("n"))
     mixed = lookup(members, materialize(buckets.where("n > 1")), "bucket", "inner", census=followers)
-    return mixed.selectExpr("bucket", "doc_id", "size", "class_id", "class_id = largest AS major")
+    return mixed.selectExpr("family", "bucket", "doc_id", "size", "class_id", "class_id = largest AS major")
 
 
 def _links_across_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each bucket's ``members`` across classes, and return enough links to join the classes that match.
 
     The members outside the major class are dealt into the first blocks and those inside it into the later ones. A tile
-    is a pair of blocks, except two major ones. A bucket that fits one block is one tile.
+    is a pair of blocks, except two major ones. Similar texts meet in many buckets, so a family that fits one block is
+    a single tile, which gets each text once. Within a tile, only members that share a bucket are linked.
     """
     layout, any_large = materialize_counted(_block_counts(members, similarity), "major_blocks > 0")
     if any_large:
@@ -222,23 +227,38 @@ def _links_across_classes(members: DataFrame, texts: DataFrame, similarity: Simi
     own = F.when(apart, F.expr("minor_blocks + pmod(xxhash64(doc_id), major_blocks)"))
     own = own.otherwise(F.expr("pmod(xxhash64(doc_id), minor_blocks)"))
     partners = F.col("minor_blocks") + F.when(apart, 0).otherwise(F.col("major_blocks"))
+    pair_of_blocks = F.expr("xxhash64(bucket, least(own, partner), greatest(own, partner))")
+    placed = lookup(members, layout, "bucket", "inner")
     tiles = (
-        lookup(members, layout, "bucket", "inner")
+        lookup(placed, materialize(_small_families(members, similarity)), "family", census=members)
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .selectExpr("doc_id", "class_id", "xxhash64(bucket, least(own, partner), greatest(own, partner)) AS tile")
+        .groupBy("doc_id", "class_id", F.coalesce("family_tile", pair_of_blocks).alias("tile"))
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
 
     def compare(tile: pa.Table) -> pa.Table:
         classes, numbers = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
-        first, second = _similar_pairs(list(similarity.sets(tile["text"].combine_chunks())), numbers, similarity)
+        sets = list(similarity.sets(tile["text"].combine_chunks()))
+        first, second = _similar_pairs(sets, tile["buckets"].to_pylist(), numbers, similarity)
         joined = classes[lowest_reachable(numbers[first], numbers[second], len(classes))]
         return pa.table({"a": classes[joined != classes], "b": joined[joined != classes]})
 
     return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def _share_of_block(similarity: Similarity) -> Column:
+    return (F.col("size") + SHINGLES_PER_ROW) / similarity.block_shingles
+
+
+def _small_families(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``family`` whose documents together fit one block, with the key of its ``family_tile``."""
+    docs = members.select("family", "doc_id", "size").distinct()
+    shares = docs.groupBy("family").agg(F.sum(_share_of_block(similarity)).alias("share"))
+    return shares.where("share <= 1").selectExpr("family", "xxhash64(family) AS family_tile")
+
+
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    share = (F.col("size") + SHINGLES_PER_ROW) / similarity.block_shingles
+    share = _share_of_block(similarity)
     minor, major = F.sum(F.when(~F.col("major"), share)), F.sum(F.when(F.col("major"), share).otherwise(0))
     shares = members.groupBy("bucket").agg(minor.alias("minor"), major.alias("major")).where("minor IS NOT NULL")
     return shares.selectExpr(
@@ -262,11 +282,19 @@ def _too_original(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return members.select("doc_id").distinct().join(able.where("able"), "doc_id", "left_anti")
 
 
-def _similar_pairs(sets: list, classes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Index the linked pairs of a tile. Overlaps between classes are exact products of shingle incidence matrices."""
-    sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
-    order = np.argsort(shingles)
-    holder, (starts, lengths) = owners(sizes)[order], runs(shingles[order])
+def _similar_pairs(
+    sets: list, buckets: list, classes: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index the pairs of a tile that share one of their ``buckets`` and are linked."""
+    sizes, share_a_bucket = np.array(list(map(len, sets))), _overlaps(buckets, classes) > 0
+    return np.nonzero(share_a_bucket & similarity.links(_overlaps(sets, classes), sizes[:, None], sizes))
+
+
+def _overlaps(sets: list, classes: np.ndarray) -> np.ndarray:
+    """Count what each two ``sets`` have in common, exactly between classes, by products of incidence matrices."""
+    sizes, elements = np.array(list(map(len, sets))), np.concatenate(sets)
+    order = np.argsort(elements)
+    holder, (starts, lengths) = owners(sizes)[order], runs(elements[order])
     crosses = np.minimum.reduceat(classes[holder], starts) != np.maximum.reduceat(classes[holder], starts)
     holder, column = holder[np.repeat(crosses, lengths)], owners(lengths[crosses])
 
@@ -276,4 +304,4 @@ def _similar_pairs(sets: list, classes: np.ndarray, similarity: Similarity) -> t
         incidence = np.zeros((len(sizes), min(columns - first, COLUMNS_PER_PRODUCT)), np.float32)
         incidence[holder[cells], column[cells] - first] = 1
         overlap += incidence @ incidence.T
-    return np.nonzero(similarity.links(overlap, sizes[:, None], sizes))
+    return overlap

@@ -118,6 +118,31 @@ def test_a_text_is_shuffled_once_by_id_and_once_to_be_verified(spark, no_broadca
     assert sum("text" in columns for rows in steps for columns in shuffled_columns(rows)) == 2
 
 
+def test_texts_that_meet_in_many_buckets_are_compared_in_one_tile(spark):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def sets(self, texts):
+            texts_read.add(len(texts))
+            return Similarity.sets(self, texts)
+
+    text = words(random.Random(6), 300)
+    texts = [" ".join([*text[:n], "changed", *text[n + 1 :]]) for n in (50, 150, 250)]
+    assert classes(spark, texts, Counting(threshold=0.99)) == {0: 0, 1: 1, 2: 2}
+    # At most three pairs of a follower and a leader, and then the two followers.
+    assert 0 < texts_read.value <= 3 * 2 + 2
+
+
+def test_only_members_that_share_a_bucket_are_linked_in_their_familys_tile(spark):
+    draw = random.Random(7)
+    lowest, text = words(draw, 100), words(draw, 100)
+    texts = documents(spark, enumerate(map(" ".join, [lowest, text, text[1:], text[2:]])))
+    rows = [(0, bucket, n, 96, n, n == 0) for bucket, ids in {10: (0, 1, 2), 11: (0, 3)}.items() for n in ids]
+    schema = "family BIGINT, bucket BIGINT, doc_id BIGINT, size BIGINT, class_id BIGINT, major BOOLEAN"
+    links = near_duplicates._links_across_classes(small_frame(spark, rows, schema), texts, Similarity())
+    assert links.collect() == [(2, 1)]
+
+
 def test_repeated_rows_and_ids_are_verified_through_each_of_their_texts(spark, no_broadcasts):
     draw = random.Random(5)
     first, second = words(draw, 100), words(draw, 100)
