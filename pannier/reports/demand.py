area_rollup: count distinct riders before the rollup

Symptom: The report shuffled 75 MB, written and read, for 0.05 GB of trips.
Evidence: 44 MB of that came from the distinct count inside the rollup, which copied every pair of station and rider to four levels and shuffled 1.5 million rows with their area names.
Fix: The summed pairs are shuffled once by rider, and a window counts each rider at their first station of each district and city. Those counts add up, so the rollup gets one row per station. Stations are still broadcast only if their size allows it.
Effect: at 1 GB of input CPU 230 -> 178 s, shuffle 0.84 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 1074 -> 496 s, shuffle 4.02 -> 2.49 GB, spill 1.66 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 1611 -> 671 MB; with hot keys, at 1 GB of input CPU 209 -> 216 s, shuffle 0.83 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -15,22 +15,43 @@ READING_LIFETIME = timedelta(hours=2)
 
 
 def area_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Trips, distinct riders and fares by start station, with subtotals per district and city and a grand total."""
-    # The rollup copies each row four times, so the trips are first summed as far as the distinct count allows.
+    """Trips, distinct riders and fares by start station, with subtotals per district and city and a grand total.
+
+    In each area a rider is counted at the first of their stations only. Such counts add up like trips and fares, so
+    the rollup, which copies each row four times, gets one row per station instead of one per station and rider.
+    """
+    # Trips are summed before the shuffle by rider, so that even the busiest rider brings only one row per station.
+    # The names of the areas are added after it, which keeps its rows narrow.
     habits = (
         distinct_trips(spark, tables, "start_station_id", "rider_id", "fare")
         .groupBy("start_station_id", "rider_id")
         .agg(F.count("*").alias("trips"), F.sum("fare").alias("fare"))
+        .repartition("rider_id")
     )
-    level = F.get(F.lit(["station", "district", "city", "total"]), F.bit_count(F.grouping_id()))
-    return (
+    by_area = Window.partitionBy("rider_id").orderBy("city", "district", "station_id")
+    first_of_all = F.row_number().over(by_area) == 1
+    first_in_city = first_of_all | ~F.lag("city").over(by_area).eqNullSafe(F.col("city"))
+    first_in_district = first_in_city | ~F.lag("district").over(by_area).eqNullSafe(F.col("district"))
+    counted_riders = {
+        "station_riders": F.col("rider_id"),
+        "district_riders": F.when(first_in_district, F.col("rider_id")),
+        "city_riders": F.when(first_in_city, F.col("rider_id")),
+        "total_riders": F.when(first_of_all, F.col("rider_id")),
+    }
+    stations = (
         with_start_station(habits, tables, "city", "district")
         .withColumnRenamed("start_station_id", "station_id")
-        .rollup("city", "district", "station_id")
+        .withColumns(counted_riders)
+        .groupBy("city", "district", "station_id")
+        .agg(F.sum("trips").alias("trips"), F.sum("fare").alias("fare"), *(F.count(n).alias(n) for n in counted_riders))
+    )
+    level = F.bit_count(F.grouping_id())
+    return (
+        stations.rollup("city", "district", "station_id")
         .agg(
-            level.alias("area_level"),
+            F.get(F.lit(["station", "district", "city", "total"]), level).alias("area_level"),
             F.sum("trips").alias("trips"),
-            F.count_distinct("rider_id").alias("riders"),
+            F.get(F.array(*map(F.sum, counted_riders)), level).alias("riders"),
             money_total("fare").alias("total_fare"),
         )
         .select("area_level", "city", "district", "station_id", "trips", "riders", "total_fare")

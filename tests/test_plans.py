@@ -24,6 +24,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_tables):
     assert "ReadSchema: struct<rider_id:bigint,started_at:timestamp_ntz>" in scan
 
 
+def test_the_area_rollup_shuffles_riders_neither_per_level_nor_trip_by_trip(spark, sample_tables):
+    plan = physical_plan(REPORTS["area_rollup"](spark, sample_tables))
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert [keys for keys in reversed(shuffles) if "rider_id" in keys] == [
+        ["trip_id", "start_station_id", "rider_id", "fare"],
+        ["start_station_id", "rider_id"],
+        ["rider_id"],
+    ]
+    assert plan.count("Scan parquet") == 2
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
