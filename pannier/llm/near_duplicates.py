@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import GOLDEN, RollingHash, bounds_of, mix, owners, ranges, runs
@@ -212,28 +212,29 @@ def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
 def _links_across_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each bucket's ``members`` across classes, and return enough links to join the classes that match.
 
-    The members outside the major class are dealt into the first blocks and those inside it into the later ones. A tile
-    is a pair of blocks, except two major ones. Similar texts meet in many buckets, so a family that fits one block is
-    a single tile, which gets each text once. Within a tile, only members that share a bucket are linked.
+    A pool's documents are dealt into its first blocks, or into the later ones if they are major in all their buckets.
+    A tile is a pair of blocks, except two major ones, or else the pool's only block. Within a tile, all documents that
+    share a bucket are compared, those of the same block too.
     """
-    layout, any_large = materialize_counted(_block_counts(members, similarity), "major_blocks > 0")
+    layout, any_large = materialize_counted(_block_counts(members, similarity, "family", "bucket"), "major_blocks > 0")
     if any_large:
         crowded = members.join(layout.where("major_blocks > 0"), "bucket", "left_semi")
         hopeless = crowded.join(_too_original(crowded, texts, similarity), "doc_id", "left_semi")
         members = materialize(members.join(hopeless, ["bucket", "doc_id"], "left_anti"))
-        layout = materialize(_block_counts(members, similarity))
+        layout = materialize(_block_counts(members, similarity, "family", "bucket"))
 
     apart = F.col("major") & (F.col("major_blocks") > 0)
     own = F.when(apart, F.expr("minor_blocks + pmod(xxhash64(doc_id), major_blocks)"))
     own = own.otherwise(F.expr("pmod(xxhash64(doc_id), minor_blocks)"))
     partners = F.col("minor_blocks") + F.when(apart, 0).otherwise(F.col("major_blocks"))
-    pair_of_blocks = F.expr("xxhash64(bucket, least(own, partner), greatest(own, partner))")
-    placed = lookup(members, layout, "bucket", "inner")
+    pair_of_blocks = F.expr("xxhash64(pool, least(own, partner), greatest(own, partner))")
     tiles = (
-        lookup(placed, materialize(_small_families(members, similarity)), "family", census=members)
+        lookup(members, materialize(_pools(members, layout, similarity)), "bucket", "inner")
+        .groupBy("pool", "minor_blocks", "major_blocks", "doc_id", "class_id")
+        .agg(F.every("major").alias("major"), F.collect_set("bucket").alias("buckets"))
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .groupBy("doc_id", "class_id", F.coalesce("family_tile", pair_of_blocks).alias("tile"))
-        .agg(F.collect_set("bucket").alias("buckets"))
+        .where("own <> partner OR minor_blocks + major_blocks = 1")
+        .select("doc_id", "class_id", "buckets", pair_of_blocks.alias("tile"))
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -246,24 +247,35 @@ def _links_across_classes(members: DataFrame, texts: DataFrame, similarity: Simi
     return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
-def _share_of_block(similarity: Similarity) -> Column:
-    return (F.col("size") + SHINGLES_PER_ROW) / similarity.block_shingles
+def _pools(members: DataFrame, layout: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``bucket`` of the ``layout`` with the ``pool`` in which it is tiled, and that pool's numbers of blocks.
 
-
-def _small_families(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``family`` whose documents together fit one block, with the key of its ``family_tile``."""
-    docs = members.select("family", "doc_id", "size").distinct()
-    shares = docs.groupBy("family").agg(F.sum(_share_of_block(similarity)).alias("share"))
-    return shares.where("share <= 1").selectExpr("family", "xxhash64(family) AS family_tile")
+    Similar texts meet in many buckets, so a family is one pool if that sends less text to tiles than a pool per bucket.
+    """
+    docs = members.groupBy("family", "doc_id", "size").agg(F.every("major").alias("major"))
+    by_bucket = layout.groupBy("family").agg(F.sum("sent").alias("sent_by_bucket"))
+    families = _block_counts(docs, similarity, "family").join(by_bucket, "family").where("sent < sent_by_bucket")
+    families = families.selectExpr(
+        "family", "xxhash64(family) AS pool", "minor_blocks AS family_minor", "major_blocks AS family_major"
+    )
+    return lookup(layout, materialize(families), "family").selectExpr(
+        "bucket",
+        "coalesce(pool, bucket) AS pool",
+        "coalesce(family_minor, minor_blocks) AS minor_blocks",
+        "coalesce(family_major, major_blocks) AS major_blocks",
+    )
 
 
-def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    share = _share_of_block(similarity)
+def _block_counts(members: DataFrame, similarity: Similarity, *keys: str) -> DataFrame:
+    """The blocks that the ``members`` of each group fill, and how many blocks' worth of text is ``sent`` to tiles."""
+    share = (F.col("size") + SHINGLES_PER_ROW) / similarity.block_shingles
     minor, major = F.sum(F.when(~F.col("major"), share)), F.sum(F.when(F.col("major"), share).otherwise(0))
-    shares = members.groupBy("bucket").agg(minor.alias("minor"), major.alias("major")).where("minor IS NOT NULL")
-    return shares.selectExpr(
-        "bucket", "ceil(minor) AS minor_blocks", "if(minor + major > 1, ceil(major), 0) AS major_blocks"
+    shares = members.groupBy(*keys).agg(minor.alias("minor"), major.alias("major")).where("minor IS NOT NULL")
+    counts = shares.selectExpr(
+        "*", "ceil(minor) AS minor_blocks", "if(minor + major > 1, ceil(major), 0) AS major_blocks"
     )
+    sent = F.expr("minor * greatest(minor_blocks + major_blocks - 1, 1) + major * minor_blocks")
+    return counts.select(*keys, "minor_blocks", "major_blocks", sent.alias("sent"))
 
 
 def _too_original(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

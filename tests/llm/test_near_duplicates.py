@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from pannier.frames import small_frame
 from pannier.llm import near_duplicates
@@ -48,6 +49,22 @@ def shuffled_columns(rows):
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
 
 
+def tiled(spark, texts, buckets, **parameters):
+    """Compare one family's ``buckets``, each id a class of its own. Return the classes and each tile's text count."""
+    tile_sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    class Counting(Similarity):
+        def sets(self, texts):
+            tile_sizes.add([len(texts)])
+            return Similarity.sets(self, texts)
+
+    rows = [(0, bucket, n, 96, n, n == max(ids)) for bucket, ids in enumerate(buckets) for n in ids]
+    schema = "family BIGINT, bucket BIGINT, doc_id BIGINT, size BIGINT, class_id BIGINT, major BOOLEAN"
+    members, docs = small_frame(spark, rows, schema), documents(spark, texts)
+    links = near_duplicates._links_across_classes(members, docs, Counting(**parameters)).collect()
+    return lowest_connected({row[2] for row in rows}, links), tile_sizes.value
+
+
 @pytest.fixture
 def steps(monkeypatch):
     """The intermediate results that the operator stores, as they were planned."""
@@ -143,6 +160,33 @@ def test_only_members_that_share_a_bucket_are_linked_in_their_familys_tile(spark
     assert links.collect() == [(2, 1)]
 
 
+def test_a_family_of_several_blocks_is_not_sent_once_per_bucket(spark, no_broadcasts):
+    draw = random.Random(8)
+    texts = list(enumerate(" ".join(text[cut:]) for text in [words(draw, 100) for _ in range(20)] for cut in (0, 1)))
+    buckets = [draw.sample(range(40), 12) for _ in range(60)]
+    found, tile_sizes = tiled(spark, texts, buckets, block_shingles=6000)
+    twins = [(n, n + 1) for n in range(0, 40, 2) if any({n, n + 1} <= set(ids) for ids in buckets)]
+    assert twins and found == lowest_connected(range(40), twins)
+    assert sum(tile_sizes) <= 4 * 40 and max(tile_sizes) < 40
+
+
+def test_a_family_of_buckets_that_hardly_overlap_is_not_compared_all_with_all(spark):
+    draw = random.Random(9)
+    texts = [(n, " ".join(words(draw, 100))) for n in range(60)]
+    found, tile_sizes = tiled(spark, texts, [(n, n + 1) for n in range(59)], block_shingles=1000)
+    assert found == {n: n for n in range(60)} and sum(tile_sizes) <= 2 * 59
+
+
+def test_null_texts_and_repeated_ids_are_compared_in_a_family_of_several_blocks(spark):
+    draw = random.Random(10)
+    first, second = words(draw, 100), words(draw, 100)
+    rows = [(0, first), (1, first[1:]), (1, second), (2, second[1:]), (None, first), (3, [])]
+    rows += [(n, words(draw, 100)) for n in range(5, 20)]
+    texts = [(doc_id, " ".join(text)) for doc_id, text in rows] * 2 + [(4, None)]
+    found, _ = tiled(spark, texts, [range(n) for n in range(10, 21)], block_shingles=7100)
+    assert found == {n: n for n in range(20)} | {1: 0, 2: 0}
+
+
 def test_repeated_rows_and_ids_are_verified_through_each_of_their_texts(spark, no_broadcasts):
     draw = random.Random(5)
     first, second = words(draw, 100), words(draw, 100)
